@@ -15,20 +15,22 @@ def delivery_value() -> Column:
     return value_of(units_after("cancelled_units"))
 
 
+def promised_for(first_day: date, last_day: date) -> Column:
+    """Whether a promise falls on a day of the range, as bounds that a scan can apply."""
+    start, end = (F.lit(day).cast("timestamp_ntz") for day in (first_day, last_day + timedelta(days=1)))
+    return (F.col("updated_promise_time") >= start) & (F.col("updated_promise_time") < end)
+
+
 def promised_lines(order_items: DataFrame, promises: DataFrame, first_day: date, last_day: date) -> DataFrame:
     """The order rows promised for a day of the range, with ``delivery_day`` and ``promises``.
 
     ``promises`` counts the line's promises for that day. A newer promise for another day does not
     withdraw them.
     """
-    promised = F.col("updated_promise_time")
-    # Bounds on the timestamp itself reach the scan, which a comparison of its day would not.
-    start, end = (F.lit(day).cast("timestamp_ntz") for day in (first_day, last_day + timedelta(days=1)))
+    day = F.col("updated_promise_time").cast("date")
     due = (
-        promises.where((promised >= start) & (promised < end))
-        .groupBy(
-            F.col("promised_entity_id").alias("order_item_id"), promised.cast("date").alias("delivery_day")
-        )
+        promises.where(promised_for(first_day, last_day))
+        .groupBy(F.col("promised_entity_id").alias("order_item_id"), day.alias("delivery_day"))
         .agg(F.count("*").alias("promises"))
     )
     return order_items.join(due, "order_item_id")

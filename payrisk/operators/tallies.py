@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from typing import NamedTuple
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from payrisk.functions.arithmetic import money_total
 
 
-class Tally(NamedTuple):
+@dataclass(frozen=True)
+class Tally:
     """The ledger rows that meet a condition, reported as ``<name>Count`` and ``<name>Value``."""
 
     name: str
@@ -22,10 +23,13 @@ class Tally(NamedTuple):
         """The names of the count and of the total."""
         return f"{self.name}Count", f"{self.name}Value"
 
+    def count(self) -> Column:
+        """Aggregate: the number of rows that meet the condition."""
+        return F.count_if(self.condition()).alias(self.columns[0])
+
     def aggregates(self) -> tuple[Column, Column]:
         """The two figures as conditional aggregates, so that many tallies share one pass."""
-        counted, (count, value) = self.condition(), self.columns
-        return F.count_if(counted).alias(count), money_total(F.when(counted, F.col("amount"))).alias(value)
+        return self.count(), money_total(F.when(self.condition(), F.col("amount"))).alias(self.columns[1])
 
     def per_shop(self, ledger: DataFrame) -> DataFrame:
         """This tally alone, for the ids that have a row meeting the condition."""

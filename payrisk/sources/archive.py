@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payrisk.functions.parsing import MONTHS
 from payrisk.sources.concurrency import run_concurrently
-from payrisk.sources.scratch import scratch_folder
+from payrisk.sources.scratch import split_by
 from payrisk.sources.store import MissingTableError, TableStore, plain_name
 
 PRODUCTION = "production"
@@ -52,16 +53,14 @@ class ReportArchive:
         rows = self._store(label).read(table)
         return rows.select(*(F.lit(value).alias(name) for name, value in origin.items()), "*")
 
-    def publish_by_day(self, table: str, rows: DataFrame, day_column: str, days: Iterable[date]) -> None:
-        """Replace the table in the report of each given day by that day's rows, even by none."""
-        folder = scratch_folder(self.spark, "by-day")
-        rows.write.partitionBy(day_column).parquet(folder)
-        split = self.spark.read.schema(rows.schema).parquet(folder).select(*rows.columns)
+    def publish_by_day(self, table: str, rows: DataFrame, day_column: str, days: Iterable[date]) -> DataFrame:
+        """Replace the table of each given day by that day's rows, even by none, and return what is stored."""
+        split = split_by(rows, day_column)
 
-        def publish(day: date) -> None:
-            self.report(day).replace({table: split.where(F.col(day_column) == day)})
+        def publish(day: date) -> DataFrame:
+            return self.report(day).replace({table: split.where(F.col(day_column) == day)}).read(table)
 
-        run_concurrently(self.spark, publish, days)
+        return reduce(DataFrame.union, run_concurrently(publish, days).values(), split.limit(0))
 
     def _published_name(self, day: date) -> str | None:
         spellings = dict.fromkeys(dated_name(day, padded) for padded in (self._padded, not self._padded))

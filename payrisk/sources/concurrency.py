@@ -1,4 +1,4 @@
-"""Running independent Spark writes side by side."""
+"""Running independent Spark actions side by side."""
 
 from __future__ import annotations
 
@@ -9,15 +9,19 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-MAX_CONCURRENT_JOBS = 8
+MAX_CONCURRENT_JOBS = 10
 
 Item = TypeVar("Item")
+Result = TypeVar("Result")
 
 
-def run_concurrently(spark: SparkSession, action: Callable[[Item], object], items: Iterable[Item]) -> None:
-    """Run the action for every item, wait for all of them, and raise the first failure."""
+def run_concurrently(action: Callable[[Item], Result], items: Iterable[Item]) -> dict[Item, Result]:
+    """The action's result for every item. All actions end before the first failure is raised."""
+    items = list(items)
+    if len(items) <= 1:
+        return {item: action(item) for item in items}
+    spark = SparkSession.active()
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        # Wrapping per item gives each thread its own copy of the caller's job group and tags.
-        outcomes = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
-    for outcome in outcomes:
-        outcome.result()
+        # Each thread gets a copy of its own of the caller's job group and tags.
+        outcomes = {item: pool.submit(inheritable_thread_target(spark)(action), item) for item in items}
+    return {item: outcome.result() for item, outcome in outcomes.items()}

@@ -31,7 +31,19 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def output_folder(spark: SparkSession, output_dir: str | None) -> str:
+    """The folder that a job writes under: the one given, or else a new one for a trial run."""
+    return str(output_dir).rstrip("/") if output_dir else scratch_folder(spark, "trial")
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows now and keep them in the shared folder, cutting their lineage."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def split_by(rows: DataFrame, column: str) -> DataFrame:
+    """Like ``materialize``, with one folder per value, so that a filter on the column reads only its rows."""
+    folder = scratch_folder(rows.sparkSession, "split")
+    rows.write.partitionBy(column).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder).select(*rows.columns)

@@ -18,7 +18,7 @@ from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
@@ -44,18 +44,24 @@ class _Entry:
     key: list[str] = field(default_factory=list)
     upserts: list[str] = field(default_factory=list)
 
+    @property
+    def upsert_schema(self) -> StructType:
+        return StructType.fromJson(self.schema).add(_REMOVED, BooleanType())
+
 
 class Version:
-    """The tables of a store as one manifest lists them. Later changes do not affect it."""
+    """The content of a store as one manifest lists it. Later changes do not affect it."""
 
-    def __init__(
-        self, spark: SparkSession, path: str, number: int, position: int | None, entries: dict[str, _Entry]
-    ) -> None:
+    def __init__(self, spark: SparkSession, path: str, number: int, manifest: dict) -> None:
+        self.number = number
+        self.position: int | None = manifest.get("position")
         self._spark = spark
         self._path = path
-        self._entries = entries
-        self.number = number
-        self.position = position
+        self._entries = {table: _Entry(**entry) for table, entry in manifest.get("tables", {}).items()}
+        self._attachments: dict[str, str] = manifest.get("attachments", {})
+
+    def __contains__(self, table: str) -> bool:
+        return table in self._entries
 
     @property
     def tables(self) -> list[str]:
@@ -68,15 +74,25 @@ class Version:
 
     def read(self, table: str) -> DataFrame:
         """The rows of one table."""
-        if table not in self._entries:
+        if table not in self:
             raise MissingTableError(f"{self._path} holds no table {table!r}")
         entry = self._entries[table]
         base = self._scan(entry.base, StructType.fromJson(entry.schema))
-        return _apply(base, self._latest_upserts(entry), entry.key) if entry.upserts else base
+        if not entry.upserts:
+            return base
+        changes = self._latest_upserts(entry)
+        return without_key_in(base, changes, entry.key).unionByName(_kept(changes))
+
+    def read_or_empty(self, table: str, like: DataFrame) -> DataFrame:
+        """The rows of one table, or no rows with the columns of ``like`` if it is not stored yet."""
+        return self.read(table) if table in self else like.limit(0)
+
+    def attachment(self, name: str) -> str:
+        """The path of something other than a table that was stored, such as a fitted model."""
+        return f"{self._path}/{self._attachments[name]}"
 
     def _latest_upserts(self, entry: _Entry) -> DataFrame:
-        schema = StructType.fromJson(entry.schema).add(_REMOVED, BooleanType())
-        upserts = [self._scan(folder, schema) for folder in entry.upserts]
+        upserts = [self._scan(folder, entry.upsert_schema) for folder in entry.upserts]
         if len(upserts) == 1:
             return upserts[0]
         numbered = (rows.withColumn("_order", F.lit(order)) for order, rows in enumerate(upserts))
@@ -91,35 +107,47 @@ class Version:
 class Draft(Version):
     """The next version while it is being written. Only the draft itself sees its writes."""
 
-    def replace(self, table: str, rows: DataFrame) -> None:
-        """Create the table, or replace all its rows."""
-        self._entries[table] = _Entry(rows.schema.jsonValue(), self._write(table, rows))
+    def replace(self, table: str, rows: DataFrame) -> DataFrame:
+        """Create the table or replace all its rows, and return them as stored."""
+        self._entries[table] = _Entry(rows.schema.toNullable().jsonValue(), self._write(table, rows))
+        return self.read(table)
 
-    def upsert(self, table: str, rows: DataFrame, key: Sequence[str], remove: Column | None = None) -> None:
-        """Insert or replace rows by key, writing only those rows. Null is a key value like any other.
+    def upsert(
+        self, table: str, rows: DataFrame, key: Sequence[str], remove_if: str | None = None
+    ) -> DataFrame:
+        """Insert or replace rows by key, writing only those rows, and return them as stored.
 
-        ``rows`` must hold each key once. A row for which ``remove`` is true deletes its key.
+        ``rows`` must hold each key once; null is a key value like any other. ``remove_if`` names a
+        flag, not stored itself, with which a row deletes its key instead.
         """
-        removed = F.lit(False) if remove is None else remove.eqNullSafe(True)
-        if table not in self._entries:
-            self.replace(table, rows.where(~removed))
-            return
+        if remove_if:
+            changes = rows.withColumn(_REMOVED, F.col(remove_if).eqNullSafe(True)).drop(remove_if)
+        else:
+            changes = rows.withColumn(_REMOVED, F.lit(False))
+        if table not in self:
+            return self.replace(table, _kept(changes))
+
         entry = self._entries[table]
-        changes = rows.select(*StructType.fromJson(entry.schema).names, removed.alias(_REMOVED))
-        upserts = [*entry.upserts, self._write(table, changes)]
-        self._entries[table] = replace(entry, key=list(key), upserts=upserts)
-        if len(upserts) >= MAX_UPSERTS:
+        folder = self._write(table, changes.to(entry.upsert_schema))
+        self._entries[table] = replace(entry, key=list(key), upserts=[*entry.upserts, folder])
+        if len(self._entries[table].upserts) >= MAX_UPSERTS:
             self.replace(table, self.read(table))
+        return _kept(self._scan(folder, entry.upsert_schema))
 
-    def _write(self, table: str, rows: DataFrame) -> str:
-        folder = f"{plain_name(table)}/{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self._path}/{folder}")
-        return folder
+    def attach(self, name: str) -> str:
+        """A new path to save an attachment under."""
+        self._attachments[name] = _new_folder(name)
+        return self.attachment(name)
 
-    def manifest(self) -> str:
+    def manifest(self) -> dict:
         """The manifest that makes this draft the current version."""
         tables = {table: asdict(entry) for table, entry in self._entries.items()}
-        return json.dumps({"position": self.position, "tables": tables})
+        return {"position": self.position, "tables": tables, "attachments": self._attachments}
+
+    def _write(self, table: str, rows: DataFrame) -> str:
+        folder = _new_folder(table)
+        rows.write.parquet(f"{self._path}/{folder}")
+        return folder
 
 
 class TableStore:
@@ -145,27 +173,26 @@ class TableStore:
 
         ``position`` records how far the input has been merged, in the same step as the rows.
         """
-        number, reached, entries = self._newest_manifest()
-        draft = Draft(self.spark, self.path, number + 1, reached if position is None else position, entries)
+        number, manifest = self._newest_manifest()
+        draft = Draft(self.spark, self.path, number + 1, manifest)
+        if position is not None:
+            draft.position = position
         yield draft
-        self._manifests.create_text(_manifest_name(draft.number), draft.manifest())
+        self._manifests.create_text(_manifest_name(draft.number), json.dumps(draft.manifest()))
 
-    def replace(self, tables: Mapping[str, DataFrame]) -> None:
+    def replace(self, tables: Mapping[str, DataFrame]) -> Version:
         """Create or replace these tables in one change, leaving the others alone."""
         with self.change() as draft:
-            run_concurrently(self.spark, lambda table: draft.replace(table, tables[table]), tables)
+            run_concurrently(lambda table: draft.replace(table, tables[table]), tables)
+        return self.current()
 
-    def _newest_manifest(self) -> tuple[int, int | None, dict[str, _Entry]]:
+    def _newest_manifest(self) -> tuple[int, dict]:
         # Manifests are numbered without gaps, so a long-running job lists the folder only once.
-        number = self._newest_seen or len(self._manifests.names())
+        number = self._newest_seen or max(map(_manifest_number, self._manifests.names()), default=0)
         while self._manifests.holds(_manifest_name(number + 1)):
             number += 1
         self._newest_seen = number
-        if not number:
-            return 0, None, {}
-        manifest = json.loads(self._manifests.read_text(_manifest_name(number)))
-        entries = {table: _Entry(**entry) for table, entry in manifest["tables"].items()}
-        return number, manifest["position"], entries
+        return number, json.loads(self._manifests.read_text(_manifest_name(number))) if number else {}
 
 
 def plain_name(name: str) -> str:
@@ -175,9 +202,17 @@ def plain_name(name: str) -> str:
     return name
 
 
+def _new_folder(name: str) -> str:
+    return f"{plain_name(name)}/{uuid.uuid4().hex}"
+
+
 def _manifest_name(number: int) -> str:
     return f"{number:010d}.json"
 
 
-def _apply(base: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
-    return without_key_in(base, changes, key).unionByName(changes.where(~F.col(_REMOVED)).drop(_REMOVED))
+def _manifest_number(name: str) -> int:
+    return int(name.removesuffix(".json"))
+
+
+def _kept(changes: DataFrame) -> DataFrame:
+    return changes.where(~F.col(_REMOVED)).drop(_REMOVED)

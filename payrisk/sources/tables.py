@@ -6,6 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from payrisk.sources.concurrency import run_concurrently
 from payrisk.sources.schemas import conform
 
 
@@ -35,6 +36,11 @@ class Tables:
         """The same tables, with the named ones taken from elsewhere."""
         return Tables(lambda table: frames[table] if table in frames else self[table])
 
+    def open(self, *tables: str) -> dict[str, DataFrame]:
+        """Open and check several tables side by side, as listing each one's files takes a while."""
+        run_concurrently(self.__getitem__, (table for table in tables if table not in self._opened))
+        return {table: self[table] for table in tables}
+
     def __getitem__(self, table: str) -> DataFrame:
         if table not in self._opened:
             self._opened[table] = conform(self._open_table(table), table)

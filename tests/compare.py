@@ -4,6 +4,7 @@ import math
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
 
 from payrisk.sources.schemas import SCHEMAS
 from payrisk.sources.tables import table_path
@@ -16,7 +17,7 @@ def run_sql(sql, data_dir):
             path = Path(table_path(data_dir, table))
             files = path / "*.parquet" if path.is_dir() else path
             database.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{files}')")
-        return database.execute(sql).to_arrow_table()
+        return pa.table(database.sql(sql))
 
 
 def assert_matches_sql(result, sql, data_dir):
