@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,6 +21,11 @@ def count_total(count: Column | str) -> Column:
     return F.coalesce(F.sum(count), F.lit(0))
 
 
+def sums(columns: Iterable[str]) -> list[Column]:
+    """Aggregates: the sum of each column under the column's own name."""
+    return [F.sum(name).alias(name) for name in columns]
+
+
 def prorated_value(units: Column, line_amount: Column, quantity: Column) -> Column:
     """The part of a line's amount that ``units`` stand for; null for a quantity of zero."""
     return F.try_divide(units * line_amount.cast("double"), quantity)

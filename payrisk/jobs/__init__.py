@@ -1,6 +1,6 @@
 """Batch jobs that store their results.
 
-A job's entry point takes ``(spark, data_dir)``, optional settings and ``output_dir``, and returns
+A job's entry point takes ``(spark, source)``, optional settings and ``output_dir``, and returns
 what it stored. Without ``output_dir`` it makes a trial run in a new folder of the shared scratch
 space. Every job can be run again, or restarted after a stop, without doubling anything.
 """

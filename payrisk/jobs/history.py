@@ -11,6 +11,7 @@ from payrisk.plans.book import Book
 from payrisk.settings import DEFAULTS, Settings
 from payrisk.sources.scratch import output_folder, split_by
 from payrisk.sources.store import TableStore
+from payrisk.sources.tables import Source
 
 HISTORY = "history"
 TRACKED_COLUMNS = ("note", "deliver", "takecheck", "take_credit")
@@ -59,8 +60,8 @@ def _runs_from(report: DataFrame, day: date) -> DataFrame:
 
 
 def decision_history_merge(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, output_dir: str | None = None
 ) -> DataFrame:
     """Bring the stored history of decisions up to the newest dated report, and return it."""
     store = TableStore(spark, f"{output_folder(spark, output_dir)}/decision_history")
-    return merge_reports(store, Book.open(spark, data_dir, settings).legacy_reports)
+    return merge_reports(store, Book.open(spark, source, settings).legacy_reports)

@@ -18,6 +18,7 @@ from payrisk.settings import DEFAULTS, Policy, Settings
 from payrisk.sources.concurrency import run_concurrently
 from payrisk.sources.scratch import materialize, output_folder
 from payrisk.sources.store import TableStore
+from payrisk.sources.tables import Source
 
 LIMITS, CHEQUES, COLLECTIONS = "limits", "cheques", "collections"
 _KEYS = {LIMITS: ["bid"], CHEQUES: ["sheet_row"], COLLECTIONS: ["sheet_row"]}
@@ -62,17 +63,17 @@ def apply_rows(store: TableStore, new_cheques: DataFrame, new_collections: DataF
 
 
 def store_limits(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, output_dir: str | None = None
 ) -> DataFrame:
     """Work out the limits from full history and store them as the base for later updates."""
-    return start(_store(spark, output_dir), Book.open(spark, data_dir, settings))
+    return start(_store(spark, output_dir), Book.open(spark, source, settings))
 
 
 def update_limits(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, output_dir: str | None = None
 ) -> DataFrame:
     """Apply the new or edited rows in a folder's two ledgers to the stored limits."""
-    arrivals = Book.open(spark, data_dir, settings)
+    arrivals = Book.open(spark, source, settings)
     return apply_rows(_store(spark, output_dir), arrivals.cheques, arrivals.collections, settings.policy)
 
 

@@ -9,6 +9,7 @@ from payrisk.plans.book import Book
 from payrisk.settings import DEFAULTS, Settings
 from payrisk.sources.scratch import materialize, output_folder
 from payrisk.sources.store import TableStore
+from payrisk.sources.tables import Source
 
 LEDGER = "cheques"
 CHANGE_LOG = "change_log"
@@ -48,8 +49,8 @@ def _changes(stored: DataFrame, export: DataFrame) -> DataFrame:
 
 
 def merge_cheque_export(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, output_dir: str | None = None
 ) -> DataFrame:
     """Merge a fresh export of the cheque ledger into the stored one, and return the change log."""
     store = TableStore(spark, f"{output_folder(spark, output_dir)}/cheque_ledger")
-    return merge_export(store, Book.open(spark, data_dir, settings).cheques)
+    return merge_export(store, Book.open(spark, source, settings).cheques)

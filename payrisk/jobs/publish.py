@@ -15,6 +15,7 @@ from payrisk.settings import DEFAULTS, Settings
 from payrisk.sources.archive import PRODUCTION, STAGING, ReportArchive
 from payrisk.sources.scratch import materialize, output_folder
 from payrisk.sources.store import Version
+from payrisk.sources.tables import Source
 
 CALL_LIST = "call_list"
 SUPPORT_VIEW = "support_view"
@@ -42,11 +43,11 @@ def publish(book: Book, archive: ReportArchive, with_audit_dump: bool = False) -
 
 
 def publish_daily_reports(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, output_dir: str | None = None
 ) -> DataFrame:
     """Publish the day's three reports, and return what they say about each shop."""
     archive = ReportArchive(spark, output_folder(spark, output_dir), PRODUCTION)
-    published = publish(Book.open(spark, data_dir, settings), archive)
+    published = publish(Book.open(spark, source, settings), archive)
 
     decisions = published.read(SUPPORT_VIEW).select("bid", *DECISION_COLUMNS)
     exported = published.read(SUPPLY_CHAIN_VIEW).select(
@@ -58,7 +59,7 @@ def publish_daily_reports(
 
 def publish_staging_reports(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     settings: Settings = DEFAULTS,
     output_dir: str | None = None,
     namespace: str = STAGING,
@@ -67,13 +68,13 @@ def publish_staging_reports(
     if namespace.lower() == PRODUCTION:
         raise ValueError("a staging run must not write to the production namespace")
     archive = ReportArchive(spark, output_folder(spark, output_dir), namespace)
-    published = publish(Book.open(spark, data_dir, settings), archive, with_audit_dump=True)
+    published = publish(Book.open(spark, source, settings), archive, with_audit_dump=True)
     return _dated(published.read(AUDIT_DUMP), settings)
 
 
 def call_list_by_day(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     settings: Settings = DEFAULTS,
     output_dir: str | None = None,
     first_day: date | None = None,
@@ -90,7 +91,7 @@ def call_list_by_day(
         raise ValueError(f"the last day, {last_day}, lies before the first, {first_day}")
     days = [first_day + timedelta(days=offset) for offset in range((last_day - first_day).days + 1)]
 
-    book = Book.open(spark, data_dir, settings)
+    book = Book.open(spark, source, settings)
     due = deliveries.delivery_values(book.due_lines(first_day, last_day), book.real_buyers)
     needed = calls.call_list(due, book.limits, book.policy).select(
         "delivery_day", "bid", "phonenumber", "order_value", "callReason"

@@ -14,6 +14,7 @@ from payrisk.settings import DEFAULTS, Settings
 from payrisk.sources.archive import STAGING, ReportArchive
 from payrisk.sources.scratch import materialize, output_folder
 from payrisk.sources.store import MissingTableError, TableStore, Version
+from payrisk.sources.tables import Source
 
 log = logging.getLogger(__name__)
 
@@ -58,10 +59,10 @@ def check(book: Book, staged: TableStore, results: TableStore) -> Version:
 
 
 def reconcile_reports(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, output_dir: str | None = None
 ) -> DataFrame:
     """Stage the day's report, check it against the older system's, and return one row per finding."""
-    book, root = Book.open(spark, data_dir, settings), output_folder(spark, output_dir)
+    book, root = Book.open(spark, source, settings), output_folder(spark, output_dir)
     staged = ReportArchive(spark, root, STAGING).report(settings.as_of)
     stage(book, staged)
     results = check(book, staged, ReportArchive(spark, root, RESULTS).report(settings.as_of))

@@ -13,7 +13,7 @@ from payrisk.sources.archive import ReportArchive
 from payrisk.sources.schemas import WAREHOUSE
 from payrisk.sources.scratch import output_folder
 from payrisk.sources.store import TableStore, Version
-from payrisk.sources.tables import Tables
+from payrisk.sources.tables import Source, Tables
 
 SNAPSHOTS = "warehouse"
 
@@ -39,9 +39,9 @@ def control_totals(table: str, rows: DataFrame) -> DataFrame:
 
 
 def warehouse_load(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, output_dir: str | None = None
 ) -> DataFrame:
     """Store the warehouse exports under the run date, and return control totals of the stored copy."""
     archive = ReportArchive(spark, output_folder(spark, output_dir), SNAPSHOTS)
-    stored = take_snapshot(Tables.from_folder(spark, data_dir), archive.report(settings.as_of))
+    stored = take_snapshot(Tables.of(spark, source), archive.report(settings.as_of))
     return reduce(DataFrame.union, (control_totals(table, stored.read(table)) for table in WAREHOUSE))

@@ -10,6 +10,7 @@ from payrisk.plans.book import Book
 from payrisk.settings import DEFAULTS, Settings
 from payrisk.sources.archive import ReportArchive
 from payrisk.sources.scratch import output_folder
+from payrisk.sources.tables import Source
 
 VALIDATION = "validation"
 QUARANTINE = "quarantine"
@@ -21,7 +22,7 @@ class UnreadableCellsError(ValueError):
 
 def ledger_validation(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     settings: Settings = DEFAULTS,
     output_dir: str | None = None,
     strict: bool = False,
@@ -30,7 +31,7 @@ def ledger_validation(
 
     With ``strict`` a bad date or amount fails the job, after the cells have been stored.
     """
-    book = Book.open(spark, data_dir, settings)
+    book = Book.open(spark, source, settings)
     cells = quality.unusable_cells(book.tables.open(*quality.CHECKED_CELLS), book.known_shops)
     report = ReportArchive(spark, output_folder(spark, output_dir), VALIDATION).report(settings.as_of)
     quarantined = report.replace({QUARANTINE: cells}).read(QUARANTINE)

@@ -23,6 +23,7 @@ from payrisk.sources.archive import ReportArchive
 from payrisk.sources.concurrency import run_concurrently
 from payrisk.sources.scratch import output_folder
 from payrisk.sources.store import Draft, Version
+from payrisk.sources.tables import Source
 
 BOUNCE_RISK = "bounce_risk"
 
@@ -80,13 +81,13 @@ def evaluate(scores: DataFrame) -> DataFrame:
 
 
 def bounce_risk_model(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, output_dir: str | None = None
 ) -> DataFrame:
     """Train on the cheques before ``settings.train_before``, and score the later ones.
 
     The model, the scores and their quality are stored together under the run date.
     """
-    book = Book.open(spark, data_dir, settings)
+    book = Book.open(spark, source, settings)
     store = ReportArchive(spark, output_folder(spark, output_dir), BOUNCE_RISK).report(settings.as_of)
     with store.change() as draft:
         train(book, settings.train_before, draft)

@@ -13,6 +13,7 @@ from payrisk.functions.bounces import customer_fault, recognised_label
 from payrisk.plans.book import Book
 from payrisk.settings import DEFAULTS, Settings
 from payrisk.sources.scratch import materialize
+from payrisk.sources.tables import Source
 
 # From this share of a text's votes on, a suggestion is safe enough to accept after a glance.
 CONFIDENT_SUPPORT = 0.5
@@ -54,9 +55,9 @@ def _trigrams() -> Column:
     return F.array_distinct(F.regexp_extract_all(words, F.lit("(?=(...))"), 1))
 
 
-def bounce_reason_suggestions(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def bounce_reason_suggestions(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Every unrecognised bounce text with its likeliest label, and whether that would count against shops."""
-    ledger = Book.open(spark, data_dir, settings).tables["cheque_ledger"]
+    ledger = Book.open(spark, source, settings).tables["cheque_ledger"]
     texts = materialize(
         ledger.where(F.trim("bounce_reason") != "")
         .groupBy(F.col("bounce_reason").alias("reason_text"))

@@ -21,6 +21,7 @@ from payrisk.settings import DEFAULTS, Settings
 from payrisk.sources.archive import ReportArchive
 from payrisk.sources.scratch import output_folder
 from payrisk.sources.store import Draft, Version
+from payrisk.sources.tables import Source
 
 REPAYMENT_DAYS = "repayment_days"
 
@@ -80,13 +81,13 @@ def evaluate(scores: DataFrame, stored: Version) -> DataFrame:
 
 
 def repayment_days_model(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, output_dir: str | None = None
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, output_dir: str | None = None
 ) -> DataFrame:
     """Train on the collections before ``settings.train_before``, and forecast the later ones.
 
     The model, the forecasts and their quality are stored together under the run date.
     """
-    book = Book.open(spark, data_dir, settings)
+    book = Book.open(spark, source, settings)
     store = ReportArchive(spark, output_folder(spark, output_dir), REPAYMENT_DAYS).report(settings.as_of)
     with store.change() as draft:
         train(book, settings.train_before, draft)

@@ -12,6 +12,7 @@ from payrisk.operators import limits
 from payrisk.plans.book import Book
 from payrisk.settings import DEFAULTS, Settings
 from payrisk.sources.scratch import materialize
+from payrisk.sources.tables import Source
 
 _MAX_STARTS = 10
 
@@ -68,9 +69,9 @@ def _fit(points: DataFrame, segments: int) -> KMeansModel:
 
 
 def shop_payment_segments(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, segments: int = 5
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, segments: int = 5
 ) -> DataFrame:
     """Each shop's ordering and payment features, and the segment they put it in."""
-    book = Book.open(spark, data_dir, settings)
+    book = Book.open(spark, source, settings)
     figures = book.order_features, book.cheque_totals, book.credit_totals
     return with_segment(behaviour(limits.rule_inputs(book.shops, *figures)), segments)

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from payrisk.functions.arithmetic import guarded_ratio, prorated_value
+from payrisk.functions.arithmetic import count_total, guarded_ratio, prorated_value, sums
 
 CATALOGUE_LINKS = ("sp_id", "product_id", "pvid")
 
@@ -91,17 +91,21 @@ def line_outcomes(lines: DataFrame, item_attempts: DataFrame) -> DataFrame:
     return outcomes.withColumn("weight", F.col("copies") * F.greatest("attempts", F.lit(1)))
 
 
-def sum_per_shop(lines: DataFrame, owners: DataFrame, by: Sequence[str], **terms: Column) -> DataFrame:
-    """Sum each term per buyer, then per owner, within the groups named in ``by``.
+def aggregate_per_shop(lines: DataFrame, owners: DataFrame, by: Sequence[str], *totals: Column) -> DataFrame:
+    """Take the totals per buyer, then the same totals of those per owner, within the groups of ``by``.
 
     ``owners`` has one row per ``buyer_id``; its other columns, such as ``bid``, lead the result.
     """
-    per_buyer = lines.groupBy("buyer_id", *by).agg(*(F.sum(term).alias(name) for name, term in terms.items()))
+    per_buyer = lines.groupBy("buyer_id", *by).agg(*totals)
     owner = [name for name in owners.columns if name != "buyer_id"]
-    totals = (F.sum(name).alias(name) for name in terms)
     return per_buyer.join(owners, "buyer_id").groupBy(*owner, *by).agg(*totals)
 
 
+def sum_per_shop(lines: DataFrame, owners: DataFrame, by: Sequence[str], **terms: Column) -> DataFrame:
+    """``aggregate_per_shop`` for the sums of the given expressions."""
+    return aggregate_per_shop(lines.withColumns(terms), owners, by, *sums(terms))
+
+
 def order_history(outcomes: DataFrame, owners: DataFrame) -> DataFrame:
     """Per shop: order days, order value, packaged-goods sales, reattempts, returns, attempted lines."""
     value = F.col("net_value") * F.col("weight")
@@ -112,12 +116,16 @@ def order_history(outcomes: DataFrame, owners: DataFrame) -> DataFrame:
         "return_orderitems": F.col("returns") * F.col("copies"),
         "attempted_orderitems": (F.col("attempts") > 0).cast("int"),
     }
-    kept_lines = (F.col("net_units") > 0).cast("int")
-    days = sum_per_shop(outcomes, owners, ["order_date"], kept_lines=kept_lines, **terms)
-    return days.groupBy("bid").agg(
-        F.count(F.when(F.col("kept_lines") > 0, F.col("order_date"))).alias("order_dates"),
-        *(F.sum(name).alias(name) for name in terms),
+    # Distinct order days are counted exactly as bits, 64 days to a row, which keeps the shuffles small.
+    calendar = {
+        "span": F.shiftright(F.unix_date("order_date"), 6),
+        "days": F.when(F.col("net_units") > 0, F.expr("shiftleft(1L, unix_date(order_date) & 63)")),
+    }
+    totals = sums(terms)
+    spans = aggregate_per_shop(
+        outcomes.withColumns(terms | calendar), owners, ["span"], F.bit_or("days").alias("days"), *totals
     )
+    return spans.groupBy("bid").agg(count_total(F.bit_count("days")).alias("order_dates"), *totals)
 
 
 def order_features(history: DataFrame) -> DataFrame:

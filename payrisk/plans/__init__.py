@@ -1,5 +1,6 @@
-"""Ready-made queries over a folder of Parquet exports.
+"""Ready-made queries.
 
-Every query takes ``(spark, data_dir)`` and optional settings. ``Book`` wires the stages they share,
-and ``sql/`` states each result once more in plain SQL for the tests to compare with.
+Every query takes a session, a folder of exports or ready-made ``Tables``, and optional settings.
+``Book`` wires the stages they share, and ``sql/`` states each result once more in plain SQL for the
+tests to compare with.
 """

@@ -7,48 +7,49 @@ from pyspark.sql import DataFrame, SparkSession
 from payrisk.operators import cheques, quality, visits, what_if
 from payrisk.plans.book import Book
 from payrisk.settings import DEFAULTS, Settings
+from payrisk.sources.tables import Source
 
 
-def warehouse_link_audit(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def warehouse_link_audit(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """How many order rows, and how much money, drop out of order history through broken links."""
-    book = Book.open(spark, data_dir, settings)
+    book = Book.open(spark, source, settings)
     tables = book.tables
     return quality.broken_links(tables["order_items"], tables["buyers"], book.known_shops, tables["listings"])
 
 
-def repeated_item_inflation(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def repeated_item_inflation(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """How far repeated attempts and reloaded rows inflate each shop's order value and reattempt rate."""
-    book = Book.open(spark, data_dir, settings)
+    book = Book.open(spark, source, settings)
     return quality.repeat_inflation(book.line_outcomes, book.buyer_shops, book.policy)
 
 
-def credit_amount_misreads(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def credit_amount_misreads(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """The shops whose debt and credit limit are wrong because amounts are read by their digits alone."""
-    book = Book.open(spark, data_dir, settings)
+    book = Book.open(spark, source, settings)
     return what_if.credit_amount_misreads(book.tables["credit_ledger"], book.credit_decisions, book.policy)
 
 
-def duplicate_cheque_entries(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def duplicate_cheque_entries(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Cheques typed into the ledger more than once, and the value and bounces they add to a record."""
-    ledger = Book.open(spark, data_dir, settings).tables["cheque_ledger"]
+    ledger = Book.open(spark, source, settings).tables["cheque_ledger"]
     return quality.duplicate_cheques(cheques.numbered_cheques(ledger))
 
 
-def visit_ledger_match(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def visit_ledger_match(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Each cheque taken on a visit with its ledger entry, showing those that were never recorded."""
-    tables = Book.open(spark, data_dir, settings).tables
+    tables = Book.open(spark, source, settings).tables
     taken = visits.cheques_taken(tables["store_visits"])
     return visits.match_to_ledger(taken, cheques.numbered_cheques(tables["cheque_ledger"]))
 
 
-def unknown_ledger_ids(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def unknown_ledger_ids(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Ledger ids that match no shop, the open bounces they hide, and the shop probably meant."""
-    book = Book.open(spark, data_dir, settings)
+    book = Book.open(spark, source, settings)
     return quality.unknown_ledger_ids(book.cheques, book.collections, book.known_shops)
 
 
 def frequent_unmatched_reasons(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The most common bounce texts that no pattern recognises, as candidates for new patterns."""
-    return quality.frequent_unmatched_reasons(Book.open(spark, data_dir, settings).tables["cheque_ledger"])
+    return quality.frequent_unmatched_reasons(Book.open(spark, source, settings).tables["cheque_ledger"])

@@ -10,7 +10,11 @@ from pyspark.sql import functions as F
 
 from payrisk.operators import calls, cheques, credit, deliveries, legacy, limits, orders, shops
 from payrisk.settings import DEFAULTS, Settings
-from payrisk.sources.tables import Tables
+from payrisk.sources.tables import Source, Tables
+
+ORDER_TABLES = ("order_items", "listings", "item_attempts", "buyers", "businesses")
+STANDING_TABLES = ("businesses", "exception_lists", "credit_accounts", "credit_ledger", "cheque_ledger")
+DELIVERY_TABLES = ("order_items", "promises", "buyers", "businesses")
 
 
 class Book:
@@ -26,9 +30,9 @@ class Book:
         self.policy = settings.policy
 
     @classmethod
-    def open(cls, spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> Book:
-        """The book over a folder of Parquet exports."""
-        return cls(Tables.from_folder(spark, data_dir), settings)
+    def open(cls, spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> Book:
+        """The book over a folder of exports or ready-made tables."""
+        return cls(Tables.of(spark, source), settings)
 
     @cached_property
     def known_shops(self) -> DataFrame:
@@ -68,6 +72,7 @@ class Book:
     @cached_property
     def order_history(self) -> DataFrame:
         """Order and delivery totals per shop that has ordered."""
+        self.tables.open(*ORDER_TABLES)
         return orders.order_history(self.line_outcomes, self.buyer_shops)
 
     @cached_property
@@ -108,6 +113,7 @@ class Book:
     @cached_property
     def standing(self) -> DataFrame:
         """Each shop's tag, terms and ledger figures: all that the rules read except order history."""
+        self.tables.open(*STANDING_TABLES)
         named = self.tagged_shops.select("bid", "storename", "exceptions")
         return limits.rule_inputs(named, self.credit_terms, self.credit_totals, self.cheque_totals)
 
@@ -119,6 +125,7 @@ class Book:
     @cached_property
     def limit_inputs(self) -> DataFrame:
         """Everything the rules read, one row per shop and without gaps."""
+        self.tables.open(*STANDING_TABLES, *ORDER_TABLES)
         return limits.rule_inputs(self.standing, self.order_features).select(*limits.INPUT_COLUMNS)
 
     @cached_property
@@ -134,6 +141,7 @@ class Book:
     @cached_property
     def deliveries(self) -> DataFrame:
         """The run date's deliveries per shop and phone number."""
+        self.tables.open(*DELIVERY_TABLES)
         values = deliveries.delivery_values(self.due_lines(), self.real_buyers)
         return deliveries.named_deliveries(values, self.known_shops)
 

@@ -10,68 +10,69 @@ from payrisk.functions.labels import yes_no
 from payrisk.operators import calls, credit, limits, release, views
 from payrisk.plans.book import Book
 from payrisk.settings import DEFAULTS, Settings
+from payrisk.sources.tables import Source
 
 
-def zero_fill(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def zero_fill(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """The credit profile as the rules see it, with 0 in place of every missing number and text."""
-    book = Book.open(spark, data_dir, settings)
+    book = Book.open(spark, source, settings)
     return limits.zero_fill(credit.profile(book.shops, book.credit_terms, book.credit_totals))
 
 
-def limit_inputs(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def limit_inputs(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Everything the rules read about each shop, before any of them is applied."""
-    return Book.open(spark, data_dir, settings).limit_inputs
+    return Book.open(spark, source, settings).limit_inputs
 
 
-def bounced_outstanding(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def bounced_outstanding(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Each shop's unpaid bounces: of cheques, of credit and in total."""
-    decided = Book.open(spark, data_dir, settings).credit_decisions
+    decided = Book.open(spark, source, settings).credit_decisions
     return decided.select("bid", "currBouncedCount", "currCreditBouncedCount", "totalBouncedOutstanding")
 
 
-def deliver_gate(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def deliver_gate(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Whether each shop may receive a delivery today."""
-    return Book.open(spark, data_dir, settings).credit_decisions.select("bid", "deliver")
+    return Book.open(spark, source, settings).credit_decisions.select("bid", "deliver")
 
 
-def cheque_eligibility_v0(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def cheque_eligibility_v0(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Whether each shop may pay by cheque under the live rule."""
-    book = Book.open(spark, data_dir, settings.with_policy(cheque_version="v0"))
+    book = Book.open(spark, source, settings.with_policy(cheque_version="v0"))
     return book.standing.select("bid", yes_no(rules.may_pay_by_cheque(book.policy)).alias("takeCheque"))
 
 
-def cheque_eligibility_v1(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def cheque_eligibility_v1(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Whether each shop may pay by cheque under the alternative rule."""
-    return daily_limits(spark, data_dir, settings.with_policy(cheque_version="v1")).select("bid", "takeCheque")
+    return daily_limits(spark, source, settings.with_policy(cheque_version="v1")).select("bid", "takeCheque")
 
 
-def round_up_to_step(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def round_up_to_step(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Each id's largest cheque from before there were limits, and that amount rounded up to a step."""
-    book = Book.open(spark, data_dir, settings)
+    book = Book.open(spark, source, settings)
     rounded = arithmetic.round_up_to_step(F.col("grandpaMax"), book.policy.grandfather_step)
     return book.cheque_totals.select("bid", "grandpaMax", rounded.alias("rounded_max")).dropna()
 
 
-def cheque_limit(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def cheque_limit(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """The largest cheque each shop may give today, with the figures it follows from."""
-    decided = daily_limits(spark, data_dir, settings)
+    decided = daily_limits(spark, source, settings)
     return decided.select("bid", "takeCheque", "grandpaMax", "order_dates", "maxChequeAmountToday")
 
 
-def cash_credit_limit(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def cash_credit_limit(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Each shop's credit product and its limit per purchase, which is fixed for the cash product."""
-    decided = Book.open(spark, data_dir, settings).credit_decisions
+    decided = Book.open(spark, source, settings).credit_decisions
     return decided.select("bid", "creditProduct", "creditTransactionLimit")
 
 
-def credit_eligibility(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def credit_eligibility(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Whether each shop may buy on credit today."""
-    return Book.open(spark, data_dir, settings).credit_decisions.select("bid", "creditActive", "takeCredit")
+    return Book.open(spark, source, settings).credit_decisions.select("bid", "creditActive", "takeCredit")
 
 
-def credit_limit(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def credit_limit(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """How much each shop may buy on credit today, with the figures it follows from."""
-    return Book.open(spark, data_dir, settings).credit_decisions.select(
+    return Book.open(spark, source, settings).credit_decisions.select(
         "bid",
         "takeCredit",
         "creditTransactionLimit",
@@ -81,14 +82,14 @@ def credit_limit(spark: SparkSession, data_dir: str, settings: Settings = DEFAUL
     )
 
 
-def daily_limits(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def daily_limits(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """For every shop: whether to deliver, take a cheque or give credit today, and up to what amount."""
-    return Book.open(spark, data_dir, settings).limits
+    return Book.open(spark, source, settings).limits
 
 
-def cheque_limits_v1(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def cheque_limits_v1(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """The cheque decisions of the same limits job with the alternative rule switched on."""
-    return daily_limits(spark, data_dir, settings.with_policy(cheque_version="v1")).select(
+    return daily_limits(spark, source, settings.with_policy(cheque_version="v1")).select(
         "bid",
         "exceptions",
         "deliver",
@@ -100,44 +101,44 @@ def cheque_limits_v1(spark: SparkSession, data_dir: str, settings: Settings = DE
     )
 
 
-def delivery_limit_join(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def delivery_limit_join(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Today's deliveries beside their shops' limits, which are null for a shop without any."""
-    book = Book.open(spark, data_dir, settings)
+    book = Book.open(spark, source, settings)
     return calls.with_limits(book.deliveries, book.limits)
 
 
-def call_reason(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def call_reason(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """The verdict on every one of today's deliveries, including those that need no call."""
-    return calls.with_call_reason(delivery_limit_join(spark, data_dir, settings), settings.policy)
+    return calls.with_call_reason(delivery_limit_join(spark, source, settings), settings.policy)
 
 
-def call_list(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def call_list(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Today's deliveries that are blocked or reach a limit, with the reason to call the shop."""
-    return Book.open(spark, data_dir, settings).calls
+    return Book.open(spark, source, settings).calls
 
 
-def credit_item_release(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def credit_item_release(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Which of today's order lines fit each shop's credit limit, for offering a part delivery."""
-    book = Book.open(spark, data_dir, settings)
+    book = Book.open(spark, source, settings)
     return release.release_on_credit(book.due_lines(), book.real_buyers, book.credit_decisions)
 
 
-def support_view(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def support_view(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """The support team's daily report."""
-    return views.support_view(daily_limits(spark, data_dir, settings))
+    return views.support_view(daily_limits(spark, source, settings))
 
 
-def recode_export_values(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def recode_export_values(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Each shop's payment flags and credit product in the supply-chain system's codes."""
-    coded = views.with_export_codes(daily_limits(spark, data_dir, settings), settings.policy)
+    coded = views.with_export_codes(daily_limits(spark, source, settings), settings.policy)
     return coded.select("bid", "takeCheque", "takeCredit", "creditProduct")
 
 
-def supply_chain_view(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def supply_chain_view(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """The daily import file of the supply-chain system."""
-    return views.supply_chain_view(daily_limits(spark, data_dir, settings), settings.policy)
+    return views.supply_chain_view(daily_limits(spark, source, settings), settings.policy)
 
 
-def legacy_view(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def legacy_view(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Today's limits in the older system's layout."""
-    return views.legacy_view(daily_limits(spark, data_dir, settings))
+    return views.legacy_view(daily_limits(spark, source, settings))

@@ -11,128 +11,129 @@ from payrisk.operators import cheques, credit, quality
 from payrisk.operators.joins import with_figures
 from payrisk.plans.book import Book
 from payrisk.settings import DEFAULTS, Settings
+from payrisk.sources.tables import Source
 
 
-def clean_amounts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def clean_amounts(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Every cheque amount as typed, beside the number it is read as."""
-    ledger, typed = Book.open(spark, data_dir, settings).tables["cheque_ledger"], F.col("amount")
+    ledger, typed = Book.open(spark, source, settings).tables["cheque_ledger"], F.col("amount")
     return ledger.select("sheet_row", typed.alias("typed"), parsing.money(typed).alias("amount"))
 
 
-def clean_digits(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def clean_digits(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Every replacement time as typed, beside the number that its digits form."""
-    ledger, typed = Book.open(spark, data_dir, settings).tables["cheque_ledger"], F.col("replacement_days")
+    ledger, typed = Book.open(spark, source, settings).tables["cheque_ledger"], F.col("replacement_days")
     return ledger.select("sheet_row", typed.alias("typed"), parsing.digits(typed).alias("repldays"))
 
 
-def clean_dates(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def clean_dates(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Every cheque date as typed, beside the day it is read as."""
-    ledger, typed = Book.open(spark, data_dir, settings).tables["cheque_ledger"], F.col("cheque_date")
+    ledger, typed = Book.open(spark, source, settings).tables["cheque_ledger"], F.col("cheque_date")
     return ledger.select("sheet_row", typed.alias("typed"), parsing.ledger_date(typed).alias("date"))
 
 
-def ledger_dates(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def ledger_dates(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """The date spellings of both ledgers, showing which are unreadable or ambiguous."""
-    tables = Book.open(spark, data_dir, settings).tables
+    tables = Book.open(spark, source, settings).tables
     return quality.date_spellings(tables["cheque_ledger"], tables["credit_ledger"])
 
 
-def classify_bounce_reason(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def classify_bounce_reason(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Every bounce reason as typed, beside its label."""
-    ledger, typed = Book.open(spark, data_dir, settings).tables["cheque_ledger"], F.col("bounce_reason")
+    ledger, typed = Book.open(spark, source, settings).tables["cheque_ledger"], F.col("bounce_reason")
     return ledger.select("sheet_row", typed.alias("typed"), bounce_label(typed).alias("bouncereason"))
 
 
-def customer_fault_flag(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def customer_fault_flag(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Every cheque's bounce label, and whether it counts against the shop."""
-    return Book.open(spark, data_dir, settings).cheques.select("sheet_row", "bid", "bouncereason", "custBounce")
+    return Book.open(spark, source, settings).cheques.select("sheet_row", "bid", "bouncereason", "custBounce")
 
 
-def bounce_reason_labels(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def bounce_reason_labels(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """The distinct bounce texts with their frequency, label and customer-fault flag."""
-    return cheques.reason_labels(Book.open(spark, data_dir, settings).tables["cheque_ledger"])
+    return cheques.reason_labels(Book.open(spark, source, settings).tables["cheque_ledger"])
 
 
-def cheque_ledger_clean(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def cheque_ledger_clean(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """The cheque ledger as typed rows."""
-    return Book.open(spark, data_dir, settings).cheques
+    return Book.open(spark, source, settings).cheques
 
 
-def cheque_totals(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def cheque_totals(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Per ledger id: its dated cheques, the value of all its cheques, and their mean replacement time."""
-    totals = Book.open(spark, data_dir, settings).cheque_totals
+    totals = Book.open(spark, source, settings).cheque_totals
     return totals.select("bid", "totalChequesEver", "totalChequesValue", "avgRepayTime")
 
 
-def cheque_outstanding(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def cheque_outstanding(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """The ids with cheques that were collected but have not cleared."""
-    return cheques.UNCLEARED.per_shop(Book.open(spark, data_dir, settings).cheques)
+    return cheques.UNCLEARED.per_shop(Book.open(spark, source, settings).cheques)
 
 
-def cheque_bounced_now(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def cheque_bounced_now(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """The ids with cheques that bounced through their own fault and are still unpaid."""
-    return cheques.BOUNCED_NOW.per_shop(Book.open(spark, data_dir, settings).cheques)
+    return cheques.BOUNCED_NOW.per_shop(Book.open(spark, source, settings).cheques)
 
 
-def cheque_bounced_ever(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def cheque_bounced_ever(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """The ids with cheques that ever bounced through their own fault."""
-    return cheques.BOUNCED_EVER.per_shop(Book.open(spark, data_dir, settings).cheques)
+    return cheques.BOUNCED_EVER.per_shop(Book.open(spark, source, settings).cheques)
 
 
-def grandfather_max(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def grandfather_max(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """The largest good cheque of each id that paid by cheque before there were limits."""
-    return Book.open(spark, data_dir, settings).cheque_totals.select("bid", "grandpaMax").dropna()
+    return Book.open(spark, source, settings).cheque_totals.select("bid", "grandpaMax").dropna()
 
 
-def cheque_profile(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def cheque_profile(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """The cheque stage of the daily run: each shop's totals, open cheques, bounces and old maximum."""
-    book = Book.open(spark, data_dir, settings)
+    book = Book.open(spark, source, settings)
     return cheques.profile(book.shops, book.cheque_totals)
 
 
-def first_cheque_bounced(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def first_cheque_bounced(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Each shop's first cheque day, and 1 if it bounced a cheque of that day; null without cheques."""
-    book = Book.open(spark, data_dir, settings)
+    book = Book.open(spark, source, settings)
     return with_figures(book.shops.select("bid"), cheques.first_cheques(book.cheques)).drop("first_bounce")
 
 
-def active_credit_flag(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def active_credit_flag(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """The ids that have an active credit account."""
-    return Book.open(spark, data_dir, settings).credit_terms.select("bid", "creditActive")
+    return Book.open(spark, source, settings).credit_terms.select("bid", "creditActive")
 
 
-def active_credit_terms(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def active_credit_terms(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """The one set of credit terms that applies to each id with an active account."""
-    return Book.open(spark, data_dir, settings).credit_terms
+    return Book.open(spark, source, settings).credit_terms
 
 
-def credit_ledger_clean(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def credit_ledger_clean(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """The credit ledger as typed rows."""
-    return Book.open(spark, data_dir, settings).collections
+    return Book.open(spark, source, settings).collections
 
 
-def credit_bounced_now(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def credit_bounced_now(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """The ids with credit collections that bounced and are still unpaid, whoever was at fault."""
-    return credit.BOUNCED_NOW.per_shop(Book.open(spark, data_dir, settings).collections)
+    return credit.BOUNCED_NOW.per_shop(Book.open(spark, source, settings).collections)
 
 
-def credit_outstanding(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def credit_outstanding(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """The ids with credit collections that have not cleared."""
-    return credit.UNPAID.per_shop(Book.open(spark, data_dir, settings).collections)
+    return credit.UNPAID.per_shop(Book.open(spark, source, settings).collections)
 
 
-def credit_bounced_ever(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def credit_bounced_ever(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """The ids with credit collections that ever bounced."""
-    return credit.BOUNCED_EVER.per_shop(Book.open(spark, data_dir, settings).collections)
+    return credit.BOUNCED_EVER.per_shop(Book.open(spark, source, settings).collections)
 
 
-def credit_usage(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def credit_usage(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Per ledger id: its collections, their value, and the mean days and attempts to repay."""
-    totals = Book.open(spark, data_dir, settings).credit_totals
+    totals = Book.open(spark, source, settings).credit_totals
     return totals.select("bid", *credit.USED.columns, "creditAvgRepayDays", "creditAvgRepayAttempts")
 
 
-def credit_profile(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def credit_profile(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """The credit stage of the daily run: each shop's terms, debt, bounces and repayment habits."""
-    book = Book.open(spark, data_dir, settings)
+    book = Book.open(spark, source, settings)
     return credit.profile(book.shops, book.credit_terms, book.credit_totals)

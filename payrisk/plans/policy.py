@@ -8,54 +8,55 @@ from payrisk.operators import calls, cheques, trends, what_if
 from payrisk.operators.joins import of_shops
 from payrisk.plans.book import Book
 from payrisk.settings import DEFAULTS, Settings
+from payrisk.sources.tables import Source
 
 
-def policy_switch_impact(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def policy_switch_impact(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """The size of a switch from the live cheque rule to the alternative, by type of business."""
-    book = Book.open(spark, data_dir, settings)
+    book = Book.open(spark, source, settings)
     recent = cheques.recent(book.cheques, settings)
     return what_if.switch_impact(book.limit_inputs, book.shops, recent, book.policy)
 
 
-def policy_threshold_sweep(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def policy_threshold_sweep(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """How many shops could pay by cheque, and for how much, under each setting of the thresholds."""
-    return what_if.threshold_sweep(Book.open(spark, data_dir, settings).limit_inputs, settings.policy)
+    return what_if.threshold_sweep(Book.open(spark, source, settings).limit_inputs, settings.policy)
 
 
-def cheque_limit_backtest(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def cheque_limit_backtest(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Every past cheque against the limit that its shop's history would have given on that day."""
-    book = Book.open(spark, data_dir, settings)
+    book = Book.open(spark, source, settings)
     return what_if.limit_backtest(book.cheques, book.order_days, book.shops, book.policy)
 
 
-def cheque_amount_quantiles(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def cheque_amount_quantiles(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Typical and large cheque amounts per business type and month, to judge the fixed limits by."""
-    book = Book.open(spark, data_dir, settings)
+    book = Book.open(spark, source, settings)
     return trends.amount_quantiles(book.cheques, book.shops)
 
 
-def corrected_call_list(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def corrected_call_list(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """The call list with its three known quirks corrected, beside the original verdict."""
-    book = Book.open(spark, data_dir, settings)
+    book = Book.open(spark, source, settings)
     return calls.corrected_call_list(book.deliveries, book.limits, book.policy)
 
 
-def rolling_reattempt_rate(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def rolling_reattempt_rate(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Each shop's reattempt rate over the last period, where the alternative rule uses all time."""
-    book = Book.open(spark, data_dir, settings)
+    book = Book.open(spark, source, settings)
     attempts = book.tables["item_attempts"]
     return trends.rolling_reattempt_rate(book.order_lines, attempts, book.buyer_shops, settings)
 
 
-def whitelist_review(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def whitelist_review(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """What each whitelisted shop gets only because it is on the whitelist."""
-    return what_if.whitelist_review(Book.open(spark, data_dir, settings).limits, settings.policy)
+    return what_if.whitelist_review(Book.open(spark, source, settings).limits, settings.policy)
 
 
 def cheques_above_credit_limit(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Whether shops with active credit still pay by cheque because their credit limit is too small."""
-    book = Book.open(spark, data_dir, settings)
+    book = Book.open(spark, source, settings)
     terms = of_shops(book.credit_terms, book.shops)
     return what_if.cheques_above_credit_limit(cheques.recent(book.cheques, settings), terms, book.policy)

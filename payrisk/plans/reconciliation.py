@@ -13,11 +13,12 @@ from payrisk.operators.joins import of_shops
 from payrisk.plans.book import Book
 from payrisk.settings import DEFAULTS, Settings
 from payrisk.sources.scratch import materialize
+from payrisk.sources.tables import Source
 
 
-def date_label(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def date_label(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """The older system's reports by day, with their size and both spellings of their dated name."""
-    days = Book.open(spark, data_dir, settings).tables["legacy_report"].groupBy("report_date")
+    days = Book.open(spark, source, settings).tables["legacy_report"].groupBy("report_date")
     day = F.col("report_date")
     return days.agg(
         labels.date_label(day).alias("label"),
@@ -26,9 +27,9 @@ def date_label(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
     )
 
 
-def legacy_flag_normalise(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def legacy_flag_normalise(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """The older system's delivery and credit codes as typed, beside the yes or no they are read as."""
-    return Book.open(spark, data_dir, settings).tables["legacy_report"].select(
+    return Book.open(spark, source, settings).tables["legacy_report"].select(
         "sheet_row",
         F.col("deliver").alias("deliver_code"),
         legacy.deliver_flag(F.col("deliver")).alias("deliver"),
@@ -37,90 +38,90 @@ def legacy_flag_normalise(spark: SparkSession, data_dir: str, settings: Settings
     )
 
 
-def legacy_report_clean(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def legacy_report_clean(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """The older system's reports as typed rows, one per day and shop."""
-    return Book.open(spark, data_dir, settings).legacy_reports
+    return Book.open(spark, source, settings).legacy_reports
 
 
-def snapshot_align(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def snapshot_align(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Each shop's row in the older report beside its new row and the figures that explain changes."""
-    book = Book.open(spark, data_dir, settings)
+    book = Book.open(spark, source, settings)
     return reconcile.align_with_limits(book.legacy_report, book.limits)
 
 
-def column_mismatch_counts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def column_mismatch_counts(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """For every report column, the number of shops on which the two systems disagree."""
-    return reconcile.mismatch_counts(snapshot_align(spark, data_dir, settings))
+    return reconcile.mismatch_counts(snapshot_align(spark, source, settings))
 
 
 def column_diff_rows(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     settings: Settings = DEFAULTS,
     column: str = "maxcheckamountaccepted_today",
 ) -> DataFrame:
     """The shops on which the two systems disagree in one column, with both values."""
-    return reconcile.differing_rows(snapshot_align(spark, data_dir, settings), column)
+    return reconcile.differing_rows(snapshot_align(spark, source, settings), column)
 
 
 def snapshot_drilldown(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     settings: Settings = DEFAULTS,
     tag: str = labels.WHITELISTED,
     bids: Sequence[str] = (),
 ) -> DataFrame:
     """Both systems' full rows for the shops in ``bids``, or else for all that carry the tag today."""
-    book = Book.open(spark, data_dir, settings)
+    book = Book.open(spark, source, settings)
     selected = F.col("bid").isin(list(bids)) if bids else F.col("note") == tag
     return reconcile.drilldown(book.legacy_report, views.legacy_view(book.limits), selected)
 
 
-def report_coverage_gaps(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def report_coverage_gaps(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """The shops that only one of the two systems reports on."""
-    book = Book.open(spark, data_dir, settings)
+    book = Book.open(spark, source, settings)
     return reconcile.coverage_gaps(book.legacy_reports, book.known_shops, book.shops, settings.as_of)
 
 
-def cheque_change_v0(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def cheque_change_v0(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Why shops' cheque decisions differ between the older report and the live rule."""
     live = settings.with_policy(cheque_version="v0")
-    return reconcile.cheque_changes(snapshot_align(spark, data_dir, live), live.policy)
+    return reconcile.cheque_changes(snapshot_align(spark, source, live), live.policy)
 
 
-def cheque_change_v1(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def cheque_change_v1(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Why shops' cheque decisions would differ between the older report and the alternative rule."""
-    book = Book.open(spark, data_dir, settings)
+    book = Book.open(spark, source, settings)
     return reconcile.changes_under_alternative(book.legacy_report, book.limit_inputs, book.policy)
 
 
-def credit_change(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def credit_change(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Why shops' credit decisions differ between the two systems."""
-    return reconcile.credit_changes(snapshot_align(spark, data_dir, settings), settings.policy)
+    return reconcile.credit_changes(snapshot_align(spark, source, settings), settings.policy)
 
 
-def change_reason_counts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def change_reason_counts(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """The reasons for changed credit decisions, ranked by the number of shops they affect."""
-    return reconcile.credit_reason_counts(snapshot_align(spark, data_dir, settings), settings.policy)
+    return reconcile.credit_reason_counts(snapshot_align(spark, source, settings), settings.policy)
 
 
-def cohort_semi_join(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def cohort_semi_join(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Every cheque ever given by the shops that would lose cheques because they have credit."""
-    book = Book.open(spark, data_dir, settings)
+    book = Book.open(spark, source, settings)
     changes = reconcile.changes_under_alternative(book.legacy_report, book.limit_inputs, book.policy)
     return of_shops(book.cheques, reconcile.losing_cheques(changes))
 
 
-def lost_cheque_usage(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def lost_cheque_usage(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """How much those shops paid by cheque recently."""
-    book = Book.open(spark, data_dir, settings)
+    book = Book.open(spark, source, settings)
     changes = reconcile.changes_under_alternative(book.legacy_report, book.limit_inputs, book.policy)
     return reconcile.lost_cheque_usage(changes, book.cheques, settings)
 
 
-def lost_cheque_impact(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def lost_cheque_impact(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """The full audit row of each of them that did, and whether it used its credit too."""
-    book = Book.open(spark, data_dir, settings)
+    book = Book.open(spark, source, settings)
     audit = views.audit_dump(materialize(book.limits))
     changes = reconcile.changes_under_alternative(book.legacy_report, audit, book.policy)
     usage = reconcile.lost_cheque_usage(changes, book.cheques, settings)

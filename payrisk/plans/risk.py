@@ -8,87 +8,88 @@ from payrisk.operators import cheques, exposure, links, shops, trends, trust, vi
 from payrisk.operators.joins import of_shops, with_figures
 from payrisk.plans.book import Book
 from payrisk.settings import DEFAULTS, Settings
+from payrisk.sources.tables import Source
 
 
-def exposure_rollup(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def exposure_rollup(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """The money at risk in cheques and credit by business subtype, by type and overall."""
-    book = Book.open(spark, data_dir, settings)
+    book = Book.open(spark, source, settings)
     return exposure.rollup(exposure.shop_exposures(book.shops, book.cheque_totals, book.credit_totals))
 
 
-def exposure_aging(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def exposure_aging(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Every shop's uncleared cheques, open bounces and credit debt by age on the run date."""
-    book = Book.open(spark, data_dir, settings)
+    book = Book.open(spark, source, settings)
     return exposure.aging(book.cheques, book.collections, book.shops, settings.as_of)
 
 
 def top_exposures_by_locality(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, top: int = 10
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, top: int = 10
 ) -> DataFrame:
     """For collection agents: the shops with the most money at risk in each delivery locality."""
-    book = Book.open(spark, data_dir, settings)
+    book = Book.open(spark, source, settings)
     exposures = exposure.shop_exposures(book.shops, book.cheque_totals, book.credit_totals)
     return exposure.top_by_locality(shops.per_shipping_locality(exposures), top)
 
 
-def daily_credit_balance(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def daily_credit_balance(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """The lender's open credit on every past day, rebuilt from collection dates and repayment times."""
-    collections = Book.open(spark, data_dir, settings).collections
+    collections = Book.open(spark, source, settings).collections
     return exposure.daily_credit_balance(collections, settings.history_start, settings.as_of)
 
 
-def bounce_trend_monthly(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def bounce_trend_monthly(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Each bounce reason's share of cheques from month to month."""
-    return trends.monthly_bounce_shares(Book.open(spark, data_dir, settings).cheques)
+    return trends.monthly_bounce_shares(Book.open(spark, source, settings).cheques)
 
 
-def bounce_vintage(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def bounce_vintage(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Cohorts of new cheque payers, compared by how soon their first own bounce comes."""
-    book = Book.open(spark, data_dir, settings)
+    book = Book.open(spark, source, settings)
     return trends.bounce_vintage(of_shops(cheques.first_cheques(book.cheques), book.shops), settings.as_of)
 
 
 def orders_around_first_bounce(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The business lost after a shop's first bounce, seen in its orders before and after."""
-    book = Book.open(spark, data_dir, settings)
+    book = Book.open(spark, source, settings)
     firsts = of_shops(cheques.first_cheques(book.cheques), book.shops)
     return trends.orders_around_first_bounce(firsts, book.order_days, settings)
 
 
-def visits_during_open_bounce(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def visits_during_open_bounce(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """The days on which a shop was visited although a bounced cheque should have blocked delivery."""
-    book = Book.open(spark, data_dir, settings)
+    book = Book.open(spark, source, settings)
     return visits.during_open_bounce(book.tables["store_visits"], book.cheques)
 
 
-def active_payers_estimate(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def active_payers_estimate(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """For every day, about how many shops were visited, and paid by cheque, in the last period."""
-    tables = Book.open(spark, data_dir, settings).tables
+    tables = Book.open(spark, source, settings).tables
     return visits.active_payers(tables["store_visits"], settings.period_days)
 
 
-def trust_factors(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def trust_factors(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Every shop's rank on reattempts, returns, repayment speed, cheque bounces and credit bounces."""
-    return _ranked_factors(Book.open(spark, data_dir, settings)).drop("has_history")
+    return _ranked_factors(Book.open(spark, source, settings)).drop("has_history")
 
 
-def trust_score(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def trust_score(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Those five ranks weighed into one score of up to 100 per shop, with the factor that costs most."""
-    return trust.score(_ranked_factors(Book.open(spark, data_dir, settings)))
+    return trust.score(_ranked_factors(Book.open(spark, source, settings)))
 
 
-def linked_shop_groups(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def linked_shop_groups(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Groups of shops tied together by shared phone numbers, showing one owner's combined bounces."""
-    book = Book.open(spark, data_dir, settings)
+    book = Book.open(spark, source, settings)
     records = with_figures(book.tagged_shops, book.cheque_totals).fillna(0)
     return links.shop_groups(records, links.shared_phones(book.tables["buyers"], book.shops))
 
 
-def blacklist_distance(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def blacklist_distance(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Shops that may be dodging the blacklist, by their distance over shared phones from a listed one."""
-    book = Book.open(spark, data_dir, settings)
+    book = Book.open(spark, source, settings)
     return links.blacklist_distance(book.tagged_shops, links.shared_phones(book.tables["buyers"], book.shops))
 
 

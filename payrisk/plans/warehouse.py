@@ -9,90 +9,91 @@ from payrisk.operators import deliveries, orders, shops, visits
 from payrisk.operators.joins import with_figures
 from payrisk.plans.book import Book
 from payrisk.settings import DEFAULTS, Settings
+from payrisk.sources.tables import Source
 
 
-def business_exclusions(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def business_exclusions(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """The businesses that remain once test records and excluded ids are dropped."""
-    return Book.open(spark, data_dir, settings).shops.drop("addresses")
+    return Book.open(spark, source, settings).shops.drop("addresses")
 
 
-def business_spine(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def business_spine(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """The ids that every per-shop table has exactly one row for."""
-    return Book.open(spark, data_dir, settings).shops.select("bid")
+    return Book.open(spark, source, settings).shops.select("bid")
 
 
-def exception_tag(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def exception_tag(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Each shop's tag: BL, WL or NONE. The blacklist wins over the whitelist."""
-    return Book.open(spark, data_dir, settings).tagged_shops.select("bid", "exceptions")
+    return Book.open(spark, source, settings).tagged_shops.select("bid", "exceptions")
 
 
-def business_profile(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def business_profile(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """The real shops with their tag, one row per shipping locality."""
-    return shops.business_profile(Book.open(spark, data_dir, settings).tagged_shops)
+    return shops.business_profile(Book.open(spark, source, settings).tagged_shops)
 
 
-def prorated_value(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def prorated_value(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Each order row's value when delivered, net of cancellations, and in the end, net of returns too."""
-    return Book.open(spark, data_dir, settings).tables["order_items"].select(
+    return Book.open(spark, source, settings).tables["order_items"].select(
         "order_item_id",
         deliveries.delivery_value().alias("delivery_value"),
         orders.value_of(orders.kept_units()).alias("net_value"),
     )
 
 
-def order_item_enrich(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def order_item_enrich(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """The order rows that lead to both a shop and a category, with their net units and value."""
-    book = Book.open(spark, data_dir, settings)
+    book = Book.open(spark, source, settings)
     return orders.with_shop(book.order_lines, book.buyer_shops)
 
 
-def delivery_attempt_join(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def delivery_attempt_join(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Every order row, linked to a shop or not, beside each attempt to deliver it."""
-    tables = Book.open(spark, data_dir, settings).tables
+    tables = Book.open(spark, source, settings).tables
     lines = tables["order_items"].select("order_item_id", "buyer_id", "quantity")
     return orders.with_attempts(lines, tables["item_attempts"])
 
 
-def order_item_facts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def order_item_facts(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """The rows behind order history: linked and valued order rows, once per delivery attempt."""
-    book = Book.open(spark, data_dir, settings)
+    book = Book.open(spark, source, settings)
     lines = orders.with_shop(book.order_lines, book.buyer_shops)
     return orders.with_attempts(lines, book.tables["item_attempts"])
 
 
-def order_history(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def order_history(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Each shop's order days, order value, packaged-goods sales, reattempts and returns."""
-    return Book.open(spark, data_dir, settings).order_history
+    return Book.open(spark, source, settings).order_history
 
 
-def delivery_quality(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def delivery_quality(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Each shop's reattempts, returns of its own doing, and order lines with any attempt."""
-    history = Book.open(spark, data_dir, settings).order_history
+    history = Book.open(spark, source, settings).order_history
     return history.select("bid", "reattempt_orderitems", "return_orderitems", "attempted_orderitems")
 
 
-def guarded_ratio(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def guarded_ratio(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Each shop's reattempt, return and packaged-goods shares, 0 where there is nothing to divide by."""
-    return Book.open(spark, data_dir, settings).order_features.drop("order_dates", "order_value")
+    return Book.open(spark, source, settings).order_features.drop("order_dates", "order_value")
 
 
-def business_features(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def business_features(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """The warehouse stage of the daily run: the profile with order figures, null without orders."""
-    book = Book.open(spark, data_dir, settings)
+    book = Book.open(spark, source, settings)
     features = book.order_features
     return shops.business_profile(with_figures(book.tagged_shops, features), *features.drop("bid").columns)
 
 
-def delivery_due_filter(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def delivery_due_filter(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """The order rows promised to a real buyer for the run date, with their number of promises."""
-    book = Book.open(spark, data_dir, settings)
+    book = Book.open(spark, source, settings)
     due = book.due_lines().join(book.real_buyers, "buyer_id", "left_semi")
     return due.select("order_item_id", "buyer_id", "promises")
 
 
-def delivery_promise_join(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def delivery_promise_join(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """The run date's order rows with shop, phone, value and whether the shop is a cheque customer."""
-    book = Book.open(spark, data_dir, settings)
+    book = Book.open(spark, source, settings)
     habits = visits.cheque_usage_days(book.tables["store_visits"], book.policy)
     recipients = with_figures(book.real_buyers, book.known_shops, habits).fillna({"cheque_customer": False})
     return book.due_lines().join(recipients, "buyer_id").select(
@@ -106,12 +107,12 @@ def delivery_promise_join(spark: SparkSession, data_dir: str, settings: Settings
     )
 
 
-def deliveries_due(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def deliveries_due(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """The value promised for the run date, per shop and phone number."""
-    return Book.open(spark, data_dir, settings).deliveries
+    return Book.open(spark, source, settings).deliveries
 
 
-def cheque_usage_days(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+def cheque_usage_days(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """The days on which a cheque was taken at each shop, and whether that makes it a cheque customer."""
-    book = Book.open(spark, data_dir, settings)
+    book = Book.open(spark, source, settings)
     return visits.cheque_usage_days(book.tables["store_visits"], book.policy)

@@ -16,8 +16,8 @@ Result = TypeVar("Result")
 
 
 def run_concurrently(action: Callable[[Item], Result], items: Iterable[Item]) -> dict[Item, Result]:
-    """The action's result for every item. All actions end before the first failure is raised."""
-    items = list(items)
+    """The action's result for every distinct item. All actions end before the first failure is raised."""
+    items = list(dict.fromkeys(items))
     if len(items) <= 1:
         return {item: action(item) for item in items}
     spark = SparkSession.active()

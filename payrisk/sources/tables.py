@@ -7,30 +7,41 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from payrisk.sources.concurrency import run_concurrently
-from payrisk.sources.schemas import conform
+from payrisk.sources.files import Folder
+from payrisk.sources.schemas import SHEETS, conform
+from payrisk.sources.sheets import read_sheet
 
+OpenTable = Callable[[str], DataFrame]
 
-def table_path(data_dir: str, table: str) -> str:
-    """Where a table's Parquet file, or folder of files, lies in a folder of exports."""
-    return f"{str(data_dir).rstrip('/')}/{table}.parquet"
+
+def table_path(data_dir: str, table: str, suffix: str = "parquet") -> str:
+    """Where a table's file, or folder of files, lies in a folder of exports."""
+    return f"{str(data_dir).rstrip('/')}/{table}.{suffix}"
+
+
+def read_export(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """The export ``<table>.parquet``, or ``<table>.csv`` for a sheet that has only that."""
+    if table in SHEETS:
+        folder = Folder(spark, str(data_dir))
+        if not folder.holds(f"{table}.parquet") and folder.holds(f"{table}.csv"):
+            return read_sheet(spark, table_path(data_dir, table, "csv"), table)
+    return spark.read.parquet(table_path(data_dir, table))
 
 
 class Tables:
-    """Input tables by name. Each is opened on first use and held to its declared schema."""
+    """Input tables by name. Each is opened on first use and held to its declared schema.
+
+    ``open_table`` gives the rows for a name: ``spark.table``, a snapshot's ``read``, or any function.
+    """
 
-    def __init__(self, open_table: Callable[[str], DataFrame]) -> None:
+    def __init__(self, open_table: OpenTable) -> None:
         self._open_table = open_table
         self._opened: dict[str, DataFrame] = {}
 
     @classmethod
-    def from_folder(cls, spark: SparkSession, data_dir: str) -> Tables:
-        """Parquet exports named ``<data_dir>/<table>.parquet``."""
-        return cls(lambda table: spark.read.parquet(table_path(data_dir, table)))
-
-    @classmethod
-    def from_catalog(cls, spark: SparkSession, database: str) -> Tables:
-        """Tables named ``<database>.<table>`` in the session's catalog."""
-        return cls(lambda table: spark.table(f"{database}.{table}"))
+    def of(cls, spark: SparkSession, source: Source) -> Tables:
+        """The tables in a folder of exports. Ready-made tables pass unchanged."""
+        return source if isinstance(source, Tables) else cls(lambda table: read_export(spark, source, table))
 
     def replacing(self, **frames: DataFrame) -> Tables:
         """The same tables, with the named ones taken from elsewhere."""
@@ -45,3 +56,6 @@ class Tables:
         if table not in self._opened:
             self._opened[table] = conform(self._open_table(table), table)
         return self._opened[table]
+
+
+Source = str | Tables

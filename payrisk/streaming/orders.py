@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payrisk.functions import rules
+from payrisk.functions.arithmetic import sums
 from payrisk.operators import calls, deliveries, orders
 from payrisk.plans.book import Book
 from payrisk.settings import DEFAULTS, Settings
@@ -50,7 +51,7 @@ def stream_daily_orders(
         new = draft.upsert("lines", new, ["order_item_id"])
         terms = {"order_lines": F.lit(1), "order_value": F.col("value")}
         days = orders.sum_per_shop(new, owners, ["order_date"], **terms)
-        accumulate(draft, "days", days, ["bid", "order_date"], *(F.sum(name).alias(name) for name in terms))
+        accumulate(draft, "days", days, ["bid", "order_date"], *sums(terms))
 
     return keep_current(stream_store(spark, output_dir, "daily_orders"), lines, add, pace).read("days")
 

@@ -35,7 +35,7 @@ UNTIL_EXHAUSTED = Pace()
 def arrivals(spark: SparkSession, data_dir: str, table: str, pace: Pace) -> DataFrame:
     """A table's Parquet files as a stream. Files that are already there must fit its schema."""
     try:
-        Tables.from_folder(spark, data_dir).open(table)
+        Tables.of(spark, data_dir).open(table)
     except AnalysisException as error:
         if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
             raise
