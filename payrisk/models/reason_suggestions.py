@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from payrisk.functions.bounces import customer_fault, recognised_label
+from payrisk.operators.joins import lookup
 from payrisk.plans.book import Book
 from payrisk.settings import DEFAULTS, Settings
 from payrisk.sources.scratch import materialize
@@ -41,7 +42,7 @@ def suggest(texts: DataFrame, votes: DataFrame) -> DataFrame:
     )
     # Rounding keeps the order of addition from deciding a tie.
     support = F.round(F.sum(F.col("vote") / F.col("voters")), 9).alias("support")
-    tallied = trigrams.join(votes, "trigram").groupBy("first_row", "label").agg(support)
+    tallied = lookup(trigrams, votes, ["trigram"]).groupBy("first_row", "label").agg(support)
     best = tallied.groupBy("first_row").agg(
         F.max_by("label", F.struct("support", "label")).alias("suggested_label"),
         F.max("support").alias("support"),
@@ -65,7 +66,7 @@ def bounce_reason_suggestions(spark: SparkSession, source: Source, settings: Set
         .withColumn("label", recognised_label(F.col("reason_text")))
     )
     recognised = F.col("label").isNotNull()
-    votes = materialize(learn_votes(texts.where(recognised)))
+    votes = learn_votes(texts.where(recognised))
     return suggest(texts.where(~recognised), votes).select(
         "reason_text",
         "ledger_rows",

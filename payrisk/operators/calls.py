@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from payrisk.functions import rules
 from payrisk.functions.labels import is_yes, yes_no
+from payrisk.operators.joins import lookup
 from payrisk.settings import Policy
 
 LIMITS_SHOWN = (
@@ -34,7 +35,7 @@ CALL_LOG_COLUMNS = ("cdName", "calledTimestamp", "custResponse")
 
 def with_limits(deliveries: DataFrame, limits: DataFrame, how: str = "left") -> DataFrame:
     """Each delivery with the limits and payment habits of its shop."""
-    return deliveries.join(limits.select("bid", *LIMITS_SHOWN), "bid", how)
+    return lookup(deliveries, limits.select("bid", *LIMITS_SHOWN), ["bid"], how)
 
 
 def with_call_reason(deliveries: DataFrame, policy: Policy) -> DataFrame:

@@ -27,13 +27,14 @@ def promised_lines(order_items: DataFrame, promises: DataFrame, first_day: date,
     ``promises`` counts the line's promises for that day. A newer promise for another day does not
     withdraw them.
     """
-    day = F.col("updated_promise_time").cast("date")
-    due = (
-        promises.where(promised_for(first_day, last_day))
-        .groupBy(F.col("promised_entity_id").alias("order_item_id"), day.alias("delivery_day"))
-        .agg(F.count("*").alias("promises"))
+    due = promises.where(promised_for(first_day, last_day)).select(
+        F.col("promised_entity_id").alias("order_item_id"),
+        F.col("updated_promise_time").cast("date").alias("delivery_day"),
     )
-    return order_items.join(due, "order_item_id")
+    counted = due.groupBy(*due.columns).agg(F.count("*").alias("promises"))
+    # This bound drops no match. Where ids rise with time, it lets the scan skip nearly all of history.
+    not_older = F.col("order_item_id") >= due.select(F.min("order_item_id")).scalar()
+    return order_items.where(not_older).join(counted, "order_item_id")
 
 
 def delivery_values(due_lines: DataFrame, buyers: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Joins that attach figures to shops, or restrict a table to the keys of another."""
+"""Joins that attach figures to shops or rows, or restrict a table to the keys of another."""
 
 from __future__ import annotations
 
@@ -20,16 +20,23 @@ def of_shops(rows: DataFrame, cohort: DataFrame) -> DataFrame:
     return rows.join(cohort.select("bid"), "bid", "left_semi").select(*rows.columns)
 
 
+def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join rows, of which one key may have very many, to a table by that key. Null matches null.
+
+    Adaptive execution splits a hot key over many tasks only if the join has shuffles of its own, which
+    it lacks when a step before or after it is grouped by the same key. A null-safe join always has
+    them. A table that proves small is still broadcast instead.
+    """
+    renamed = {name: f"_{name}_in_table" for name in key}
+    same_key = [F.col(name).eqNullSafe(F.col(other)) for name, other in renamed.items()]
+    return rows.join(table.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
+
+
 def with_key_in(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in ``others``, with null equal to null."""
-    return _filter_by_key(rows, others, key, "left_semi")
+    return lookup(rows, others.select(*key), key, "left_semi")
 
 
 def without_key_in(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key does not occur in ``others``, with null equal to null."""
-    return _filter_by_key(rows, others, key, "left_anti")
-
-
-def _filter_by_key(rows: DataFrame, others: DataFrame, key: Sequence[str], how: str) -> DataFrame:
-    keys = others.select(*(F.col(name).alias(f"_other_{name}") for name in key))
-    return rows.join(keys, [F.col(name).eqNullSafe(F.col(f"_other_{name}")) for name in key], how)
+    return lookup(rows, others.select(*key), key, "left_anti")

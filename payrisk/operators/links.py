@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from payrisk.functions.labels import BLACKLISTED
 from payrisk.functions.parsing import phone_digits
 from payrisk.operators import graph
-from payrisk.operators.joins import of_shops
+from payrisk.operators.joins import lookup, with_key_in
 from payrisk.sources.scratch import materialize
 
 _STEPS_PER_LINK = 2
@@ -21,7 +21,7 @@ _STEPS_PER_LINK = 2
 def shared_phones(buyers: DataFrame, shops: DataFrame) -> DataFrame:
     """The edges from shops to the usable phones that they share with another of the shops."""
     phones = buyers.select(F.col("businessid").alias("bid"), phone_digits(F.col("phonenumber")).alias("phone"))
-    holders = of_shops(phones.dropna(), shops).distinct()
+    holders = with_key_in(phones.dropna(), shops, ["bid"]).distinct()
     # Removing sole holders by shop and phone, instead of keeping shared phones, leaves hubs spread out.
     sole = holders.groupBy("phone").agg(F.min("bid").alias("bid"), F.count("*").alias("holders"))
     shared = holders.join(sole.where(F.col("holders") == 1), ["bid", "phone"], "left_anti")
@@ -41,8 +41,7 @@ def shop_groups(shops: DataFrame, edges: DataFrame) -> DataFrame:
         F.count_if(F.col("exceptions") == BLACKLISTED).alias("group_blacklisted"),
         F.sum("everBouncedCount").alias("group_bounces"),
     )
-    # Spark can split a giant group's side of the join only if the other side is a stored table.
-    return members.select("bid", "component").join(materialize(groups), "component").drop("component")
+    return lookup(members.select("bid", "component"), groups, ["component"]).drop("component")
 
 
 def blacklist_distance(shops: DataFrame, edges: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from payrisk.functions.arithmetic import MONEY_TOTAL
 from payrisk.functions.labels import is_yes
+from payrisk.operators.joins import lookup
 from payrisk.operators.ordering import BLOCK, in_ordered_blocks, rows_before, total_before, with_total_before
 from payrisk.operators.orders import distinct_lines, units_after, with_shop
 
@@ -23,7 +24,7 @@ def release_on_credit(due_lines: DataFrame, buyers: DataFrame, decisions: DataFr
     balances = decisions.where(is_yes("deliver") & is_yes("takeCredit")).select("bid", "credit_limit_today")
     lines = due_lines.select("order_item_id", "buyer_id", "src_created_time", _value_in_cents().alias("item_value"))
     lines = with_shop(distinct_lines(lines.where(F.col("item_value") > 0)), buyers)
-    return release_in_order(lines.join(balances, "bid"))
+    return release_in_order(lookup(lines, balances, ["bid"]))
 
 
 def release_in_order(lines: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from payrisk.functions import rules
 from payrisk.functions.arithmetic import MONEY, MONEY_TOTAL, count_total, money_total, round_up_to_step
 from payrisk.functions.labels import UNLISTED, WHITELISTED, is_yes, yes_no
 from payrisk.operators import cheques, credit, limits
-from payrisk.operators.joins import of_shops
+from payrisk.operators.joins import lookup, of_shops
 from payrisk.operators.ordering import total_before
 from payrisk.settings import Policy
 
@@ -113,7 +113,7 @@ def cheques_above_credit_limit(recent_cheques: DataFrame, terms: DataFrame, poli
     allowed = limits.zero_fill(terms).withColumn("creditTransactionLimit", rules.transaction_limit(policy))
     excess = F.when(F.col("amount") > limit, F.col("amount") - limit)
     return (
-        recent_cheques.join(allowed, "bid")
+        lookup(recent_cheques, allowed, ["bid"])
         .groupBy("bid", "creditProduct", "creditTransactionLimit")
         .agg(
             F.count("*").alias("recent_cheques"),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from payrisk.functions import labels
 from payrisk.operators import legacy, reconcile, views
-from payrisk.operators.joins import of_shops
+from payrisk.operators.joins import with_key_in
 from payrisk.plans.book import Book
 from payrisk.settings import DEFAULTS, Settings
 from payrisk.sources.scratch import materialize
@@ -109,7 +109,7 @@ def cohort_semi_join(spark: SparkSession, source: Source, settings: Settings = D
     """Every cheque ever given by the shops that would lose cheques because they have credit."""
     book = Book.open(spark, source, settings)
     changes = reconcile.changes_under_alternative(book.legacy_report, book.limit_inputs, book.policy)
-    return of_shops(book.cheques, reconcile.losing_cheques(changes))
+    return with_key_in(book.cheques, reconcile.losing_cheques(changes), ["bid"])
 
 
 def lost_cheque_usage(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:

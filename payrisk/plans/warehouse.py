@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payrisk.operators import deliveries, orders, shops, visits
-from payrisk.operators.joins import with_figures
+from payrisk.operators.joins import lookup, with_figures
 from payrisk.plans.book import Book
 from payrisk.settings import DEFAULTS, Settings
 from payrisk.sources.tables import Source
@@ -95,7 +95,8 @@ def delivery_promise_join(spark: SparkSession, source: Source, settings: Setting
     """The run date's order rows with shop, phone, value and whether the shop is a cheque customer."""
     book = Book.open(spark, source, settings)
     habits = visits.cheque_usage_days(book.tables["store_visits"], book.policy)
-    recipients = with_figures(book.real_buyers, book.known_shops, habits).fillna({"cheque_customer": False})
+    about_shop = book.known_shops.join(habits, "bid", "full")
+    recipients = lookup(book.real_buyers, about_shop, ["bid"], "left").fillna({"cheque_customer": False})
     return book.due_lines().join(recipients, "buyer_id").select(
         "order_item_id",
         "bid",

@@ -11,6 +11,10 @@ SESSION_CONFIG = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording the Python call site of every column expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A daily run generates more classes than the default of 100, and its reports share most of them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # An application has one user, so streams and batch writes can share those classes too.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
