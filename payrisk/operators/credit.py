@@ -57,7 +57,7 @@ def clean_ledger(ledger: DataFrame, policy: Policy, *extra: Column) -> DataFrame
     """Type the collections that name a shop, keeping any ``extra`` expressions over the raw cells."""
     return ledger.where(F.col("cust_id") != "").select(
         "sheet_row",
-        F.col("cust_id").alias("bid"),
+        as_typed(F.col("cust_id")).alias("bid"),
         collection_amount(policy.read_credit_amounts_as_money).alias("amount"),
         as_typed(F.col("confirmed_cleared")).alias("status"),
         as_typed(F.col("ever_bounced")).alias("ever_bounced"),

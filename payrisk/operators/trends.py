@@ -3,18 +3,19 @@
 from __future__ import annotations
 
 from datetime import date
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from payrisk.functions.arithmetic import count_total, money_total
+from payrisk.functions.arithmetic import MONEY, count_total, money_total
 from payrisk.functions.bounces import NO_BOUNCE, STANDARD_LABELS
 from payrisk.operators.orders import attempt_counts, distinct_lines, sum_per_shop
 from payrisk.settings import Settings
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
-# An estimated quantile is off by at most one part in this many of a group's rows.
-_QUANTILE_ACCURACY = 2_000
+# Smaller groups are exact. In larger ones an estimate is off by less than 0.1% of the rows.
+_SKETCH_SIZE = 8_000
 
 
 def monthly_bounce_shares(cheques: DataFrame) -> DataFrame:
@@ -65,16 +66,20 @@ def _months_from(month: Column, day: Column) -> Column:
 
 
 def amount_quantiles(cheques: DataFrame, shops: DataFrame) -> DataFrame:
-    """Estimated typical and large cheque amounts per business type and month."""
-    estimates = F.percentile_approx("amount", list(QUANTILES.values()), _QUANTILE_ACCURACY)
-    groups = (
+    """Estimated typical and large cheque amounts per business type and month.
+
+    The sketch holds whole cents instead of doubles, so every estimate is an amount that occurred.
+    """
+    sketch = F.kll_sketch_agg_bigint((F.col("amount") * 100).cast("bigint"), _SKETCH_SIZE)
+    estimates = (
+        (F.kll_sketch_get_quantile_bigint(sketch, F.lit(rank)) * F.lit(Decimal("0.01"))).cast(MONEY).alias(name)
+        for name, rank in QUANTILES.items()
+    )
+    return (
         cheques.dropna(subset=["date", "amount"])
         .join(shops.select("bid", "businesstype"), "bid")
         .groupBy("businesstype", F.trunc("date", "month").alias("cheque_month"))
-        .agg(F.count("*").alias("cheques"), estimates.alias("estimates"))
-    )
-    return groups.withColumns({name: F.col("estimates")[index] for index, name in enumerate(QUANTILES)}).drop(
-        "estimates"
+        .agg(F.count("*").alias("cheques"), *estimates)
     )
 
 

@@ -54,6 +54,8 @@ class Policy:
     def __post_init__(self) -> None:
         if self.cheque_version not in CHEQUE_VERSIONS:
             raise ValueError(f"cheque_version must be one of {CHEQUE_VERSIONS}")
+        if self.grandfather_step <= 0:
+            raise ValueError("grandfather_step must be positive")
 
 
 @dataclass(frozen=True)
@@ -66,6 +68,10 @@ class Settings:
     period_days: int = 30
     policy: Policy = Policy()
 
+    def __post_init__(self) -> None:
+        if self.period_days <= 0:
+            raise ValueError("period_days must be positive")
+
     @property
     def recent_from(self) -> date:
         """The first day that counts as recent: one full period before the run date."""
@@ -93,7 +99,7 @@ def _overridden(defaults: Any, values: Mapping[str, Any]) -> Any:
         default = getattr(defaults, name)
         if isinstance(default, Policy) and isinstance(value, Mapping):
             value = _overridden(default, value)
-        elif isinstance(value, list):
+        elif isinstance(value, list) and all(isinstance(item, str) for item in value):
             value = tuple(value)
         elif isinstance(default, float) and type(value) is int:
             value = float(value)

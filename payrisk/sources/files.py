@@ -12,6 +12,7 @@ class Folder:
     """A folder reached through the session's Hadoop configuration. It need not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
+        self.path = path
         self._path_class = spark._jvm.org.apache.hadoop.fs.Path
         self._path = self._path_class(path)
         self._file_system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -39,4 +40,4 @@ class Folder:
             stream.write(text.encode())
         if self.holds(name) or not self._file_system.rename(draft, self._path_class(self._path, name)):
             self._file_system.delete(draft, False)
-            raise FileExistsError(f"{self._path.toString()}/{name}")
+            raise FileExistsError(f"{self.path}/{name}")

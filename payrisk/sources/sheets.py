@@ -17,6 +17,7 @@ _DIALECT = {
     "encoding": "UTF-8",
     "quote": '"',
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
     "lineSep": "\n",
@@ -34,11 +35,24 @@ def read_sheet(
     so a file cannot be split: a large export should come in many files.
     """
     export = spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False).csv(path)
+    if _has_windows_line_ends(spark, path):
+        export = _without_carriage_returns(export)
     export = export.withColumnsRenamed(dict(headers or {}))
     require_columns(export.columns, sheet)
     return export.select(*(_cell(field) for field in SHEETS[sheet]))
 
 
+def _has_windows_line_ends(spark: SparkSession, path: str) -> bool:
+    return any(line.value.endswith("\r") for line in spark.read.text(path, lineSep="\n").head(1))
+
+
+def _without_carriage_returns(export: DataFrame) -> DataFrame:
+    # Telling Spark about the longer line end instead would also rewrite the line breaks inside cells.
+    last = export.columns[-1].removesuffix("\r")
+    renamed = export.withColumnRenamed(export.columns[-1], last)
+    return renamed.withColumn(last, F.regexp_replace(F.col(f"`{last}`"), r"\r\z", ""))
+
+
 def _cell(field: StructField) -> Column:
     cell = F.col(field.name)
     return (as_typed(cell) if field.dataType == StringType() else cell.cast(field.dataType)).alias(field.name)

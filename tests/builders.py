@@ -29,11 +29,14 @@ def tables(spark, **rows):
     return Tables(lambda table: spark.createDataFrame(arrow_table(table, rows.get(table, [])), SCHEMAS[table]))
 
 
-def write_tables(folder, **rows):
-    """The same as a folder of Parquet exports."""
+def write_tables(folder, streamed=(), **rows):
+    """The same as a folder of Parquet exports. Streamed tables start as folders without files."""
     Path(folder).mkdir(parents=True, exist_ok=True)
     for table in SCHEMAS:
-        pq.write_table(arrow_table(table, rows.get(table, [])), table_path(folder, table))
+        if table in streamed:
+            Path(table_path(folder, table)).mkdir()
+        else:
+            pq.write_table(arrow_table(table, rows.get(table, [])), table_path(folder, table))
     return str(folder)
 
 
