@@ -44,7 +44,7 @@ def money(cell: Column, decimal_type: str = MONEY) -> Column:
 def whole_number(cell: Column) -> Column:
     """A count written like an amount (``1,200`` or ``3.0``); a fraction gives null."""
     number = money(cell, MONEY_TOTAL)
-    return F.when(number % 1 == 0, number.try_cast("bigint"))
+    return F.when(number == F.floor(number), number.try_cast("bigint"))
 
 
 def digits(cell: Column, number_type: str = "bigint") -> Column:

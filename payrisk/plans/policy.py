@@ -1,4 +1,4 @@
-"""Queries for judging the policy: what it grants, and what other rules or thresholds would."""
+"""Queries for weighing up the policy: what it grants, and what other rules or thresholds would."""
 
 from __future__ import annotations
 
@@ -30,7 +30,7 @@ def cheque_limit_backtest(spark: SparkSession, source: Source, settings: Setting
 
 
 def cheque_amount_quantiles(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
-    """Typical and large cheque amounts per business type and month, to judge the fixed limits by."""
+    """Typical and large cheque amounts per business type and month, to hold the fixed limits against."""
     book = Book.open(spark, source, settings)
     return trends.amount_quantiles(book.cheques, book.shops)
 

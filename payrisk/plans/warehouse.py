@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from payrisk.operators import deliveries, orders, shops, visits
 from payrisk.operators.joins import lookup, with_figures

@@ -60,7 +60,7 @@ class ReportArchive:
         def publish(day: date) -> DataFrame:
             return self.report(day).replace({table: split.where(F.col(day_column) == day)}).read(table)
 
-        return reduce(DataFrame.union, run_concurrently(publish, days).values(), split.limit(0))
+        return reduce(DataFrame.union, run_concurrently(publish, days).values())
 
     def _published_name(self, day: date) -> str | None:
         spellings = dict.fromkeys(dated_name(day, padded) for padded in (self._padded, not self._padded))

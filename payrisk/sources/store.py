@@ -85,7 +85,7 @@ class Version:
 
     def read_or_empty(self, table: str, like: DataFrame) -> DataFrame:
         """The rows of one table, or no rows with the columns of ``like`` if it is not stored yet."""
-        return self.read(table) if table in self else like.limit(0)
+        return self.read(table) if table in self else like.where(F.lit(False))
 
     def attachment(self, name: str) -> str:
         """The path of something other than a table that was stored, such as a fitted model."""
