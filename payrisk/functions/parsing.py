@@ -15,9 +15,9 @@ MONTHS = ("Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct",
 _NUMBER = r"^[+-]?(?:\d++(?:\.\d*+)?|\.\d++)\z"
 _YEAR = r"(?!0000)\d{4}"
 _TIME = r"(?:[01]?\d|2[0-3]):[0-5]?\d:[0-5]?\d"
-_ISO_DATE = rf"^{_YEAR}-\d\d?-\d\d?(?: {_TIME})?\z"
-_SLASH_DATE = rf"^(\d\d?)/(\d\d?)/({_YEAR})\z"
-_NAMED_DATE = rf"^\d\d?-[A-Za-z]{{3}}-(?:{_YEAR}|\d\d)\z"
+_ISO_DATE = rf"^ *{_YEAR}-\d\d?-\d\d?(?: {_TIME})? *\z"
+_SLASH_DATE = rf"^ *(\d\d?)/(\d\d?)/({_YEAR}) *\z"
+_NAMED_DATE = rf"^ *\d\d?-[A-Za-z]{{3}}-(?:{_YEAR}|\d\d) *\z"
 
 
 def as_typed(cell: Column) -> Column:
@@ -59,19 +59,17 @@ def ledger_date(cell: Column) -> Column:
     ``09-Mar-17``. A date with slashes is read month first, and day first where that gives no real
     day. The result does not depend on the session's time zone or parser policy.
     """
-    text = F.trim(cell)
     return (
-        F.when(text.rlike(_ISO_DATE), F.substring_index(text, " ", 1).try_cast("date"))
-        .when(text.rlike(_SLASH_DATE), F.coalesce(*_slash_readings(text)))
-        .when(text.rlike(_NAMED_DATE), _named_month_date(text))
+        F.when(cell.rlike(_ISO_DATE), cell.try_cast("date"))
+        .when(cell.rlike(_SLASH_DATE), F.coalesce(*_slash_readings(cell)))
+        .when(cell.rlike(_NAMED_DATE), _named_month_date(F.trim(cell)))
     )
 
 
 def is_ambiguous_date(cell: Column) -> Column:
     """Whether reading the month first and reading the day first give two different days."""
-    text = F.trim(cell)
-    month_first, day_first = _slash_readings(text)
-    return F.coalesce(text.rlike(_SLASH_DATE) & (month_first != day_first), F.lit(False))
+    month_first, day_first = _slash_readings(cell)
+    return F.coalesce(cell.rlike(_SLASH_DATE) & (month_first != day_first), F.lit(False))
 
 
 def _slash_readings(text: Column) -> tuple[Column, Column]:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from payrisk.plans.book import Book
 from payrisk.settings import DEFAULTS, Settings
-from payrisk.sources.scratch import output_folder, split_by
+from payrisk.sources.scratch import output_folder, scratch_table
 from payrisk.sources.store import TableStore
 from payrisk.sources.tables import Source
 
@@ -43,7 +43,7 @@ def merge_reports(store: TableStore, reports: DataFrame) -> DataFrame:
     pending = reports.select("report_date", "bid", *TRACKED_COLUMNS)
     if merged_until is not None:
         pending = pending.where(F.col("report_date") > date.fromordinal(merged_until))
-    pending = split_by(pending, "report_date")
+    pending = scratch_table(pending, partition_by="report_date")
     for (day,) in sorted(pending.select("report_date").distinct().collect()):
         merge_report(store, pending.where(F.col("report_date") == day), day)
     return store.current().read_or_empty(HISTORY, _runs_from(pending, date.max))

@@ -1,8 +1,8 @@
 """How likely a new cheque is to bounce through the shop's fault.
 
 The first guess is the shop's past bounce rate, smoothed towards a common one. A logistic regression
-corrects it by the cheque's amount and the shop's type and credit bounces. Order history is left out:
-it adds very little to these, and it is by far the largest input to read.
+corrects it by the cheque's amount and the shop's credit bounces. Order history is left out: it adds
+very little to these, and it is by far the largest input to read.
 """
 
 from __future__ import annotations
@@ -45,7 +45,7 @@ def train(book: Book, before: date, draft: Draft) -> None:
     past = book.cheques.where(F.col("date") < before)
     past_credit = book.collections.where(F.col("cheque_collected_date") < before)
     records = with_figures(
-        book.shops.select("bid", "businesstype"),
+        book.shops.select("bid"),
         past.groupBy("bid").agg(F.count("*").alias("cheques"), F.sum("custBounce").alias("bounces")),
         past_credit.groupBy("bid").agg(credit.USED.count(), credit.BOUNCED_EVER.count()),
     )

@@ -9,7 +9,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.ml.feature import FeatureHasher, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,12 +23,11 @@ log = logging.getLogger(__name__)
 MODEL, SHOP_RECORDS, SCORES, METRICS = "model", "shop_records", "scores", "metrics"
 
 TYPICAL_AMOUNT = 10_000
-_TYPE_BUCKETS = 64
 
 
 @dataclass(frozen=True)
 class Regression:
-    """A model over rows with ``label``, ``offset``, ``businesstype`` and the named numeric features.
+    """A model over rows with ``label``, ``offset`` and the named numeric features.
 
     ``prior_label`` is the outcome expected without any data. ``prior_rows`` is the strength of the
     penalty, as the number of rows that it takes to outweigh it.
@@ -58,9 +57,8 @@ class Regression:
         return GeneralizedLinearRegressionModel.load(stored.attachment(MODEL)).transform(self._vectorised(rows))
 
     def _vectorised(self, rows: DataFrame) -> DataFrame:
-        types = FeatureHasher(inputCols=["businesstype"], outputCol="type_flags", numFeatures=_TYPE_BUCKETS)
-        assembler = VectorAssembler(inputCols=[*self.features, "type_flags"], outputCol="features")
-        return assembler.transform(types.transform(rows.fillna(0, list(self.features))))
+        features = list(self.features)
+        return VectorAssembler(inputCols=features, outputCol="features").transform(rows.fillna(0, features))
 
 
 def relative_amount() -> Column:

@@ -46,7 +46,7 @@ def train(book: Book, before: date, draft: Draft) -> None:
     repaid = past.dropna(subset="actual_days").withColumn("label", F.log("actual_days"))
     product = F.col("creditProduct")
     records = with_figures(
-        book.shops.select("bid", "businesstype"),
+        book.shops.select("bid"),
         book.credit_terms.select(
             "bid",
             (product == book.policy.cash_product).cast("int").alias("cash"),

@@ -96,6 +96,11 @@ def first_cheques(cheques: DataFrame) -> DataFrame:
     return firsts.withColumn("bouncedFirstCheque", F.when(bounced_at_once, 1).otherwise(0))
 
 
+def dated_bounces(cheques: DataFrame) -> DataFrame:
+    """The cheques that bounced through a shop's fault and say which shop and when."""
+    return cheques.where(bounced_by_customer() & (F.col("bid") != "") & F.col("date").isNotNull())
+
+
 def recent(cheques: DataFrame, settings: Settings) -> DataFrame:
     """The cheques with a readable amount that are dated in the last period or later."""
     return cheques.where((F.col("date") >= settings.recent_from) & F.col("amount").isNotNull())

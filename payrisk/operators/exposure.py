@@ -102,11 +102,11 @@ def daily_credit_balance(collections: DataFrame, first_day: date, last_day: date
         "amount",
         F.greatest(began, F.lit(0)).alias("opens"),
         (began + F.least(days_open, days - began)).cast("int").alias("closes"),
-    ).where(F.col("opens") < F.col("closes"))
-
-    ends = F.stack(F.lit(2), "opens", F.lit(1), "closes", F.lit(-1)).alias("day", "sign")
+    )
+    # As a filter, this condition would be pushed below the parsing of the cells and repeat all of it.
+    signs = F.when(F.col("opens") < F.col("closes"), F.create_map("opens", F.lit(1), "closes", F.lit(-1)))
     per_shop = (
-        spells.select("bid", "amount", ends)
+        spells.select("bid", "amount", F.explode(signs).alias("day", "sign"))
         .groupBy("bid", "day")
         .agg(F.sum("sign").alias("open_collections"), F.sum(F.col("amount") * F.col("sign")).alias("open_value"))
     )

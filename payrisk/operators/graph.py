@@ -14,13 +14,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from payrisk.operators import graph_tasks
-from payrisk.sources.scratch import materialize
+from payrisk.operators.joins import with_key_in, without_key_in
+from payrisk.sources.scratch import scratch_table
 
 # Executors then need no copy of this package.
 cloudpickle.register_pickle_by_value(graph_tasks)
 
 # The largest component, in arcs, that one task searches by itself.
-TASK_ARCS = 200_000
+TASK_ARCS = 1_000_000
 _PRIORITY_DIGITS = 16
 
 
@@ -34,9 +35,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     merges = []
     for step in count():
-        leaders = materialize(_leaders(edges, step))
+        leaders = scratch_table(_leaders(edges, step))
         merges.append(leaders)
-        edges = materialize(_contracted(edges, leaders))
+        edges = scratch_table(_contracted(edges, leaders))
         if edges.isEmpty():
             break
     return reduce(_followed_back, reversed(merges)).withColumnRenamed("leader", "component")
@@ -72,33 +73,39 @@ def nearest_sources(edges: DataFrame, sources: DataFrame, task_arcs: int = TASK_
     """For each ``node`` that reaches a source: the nearest as ``origin``, and the ``steps`` to it.
 
     Of equally near sources the first by name wins. Components of at most ``task_arcs`` arcs are
-    searched to the end inside tasks. Larger ones advance one step at a time by joins, until what is
-    left of them is small enough too.
+    searched to the end inside tasks. Larger ones advance one step at a time by joins. That cuts them
+    into pieces, each of which goes to a task as soon as it is small enough.
     """
-    labelled = edges.join(connected_components(edges).toDF("start", "component"), "start")
-    arcs = labelled.select("component", F.stack(F.lit(2), "start", "end", "end", "start").alias("start", "end"))
-    frontier = sources.select("node", F.col("node").alias("origin"))
+    both_ways = F.stack(F.lit(2), "start", "end", "end", "start").alias("start", "end")
+    arcs = _with_component(edges).select("component", both_ways)
+    frontier = scratch_table(sources.select("node", F.col("node").alias("origin")))
     found = []
     for steps in count():
         found.append(frontier.withColumn("steps", F.lit(steps)))
-        arcs = materialize(arcs.join(frontier.toDF("start", "origin"), "start", "left"))
-        sizes = arcs.groupBy("component").count()
-        large = materialize(sizes.where(F.col("count") > task_arcs))
+        arcs = scratch_table(arcs.join(frontier.toDF("start", "origin"), "start", "left"))
+        large = arcs.groupBy("component").count().where(F.col("count") > task_arcs)
 
-        small = arcs.join(large, "component", "left_anti").repartition("component")
+        small = without_key_in(arcs, large, ["component"]).repartition("component")
         searched = small.mapInArrow(graph_tasks.local_search, "node string, origin string, steps int")
         found.append(searched.withColumn("steps", F.col("steps") + steps))
         if large.isEmpty():
             break
-        arcs, frontier = _advance(arcs.join(large, "component", "left_semi"), frontier)
+        arcs, frontier = _advance(with_key_in(arcs, large, ["component"]), frontier)
         if frontier.isEmpty():
             break
+        # Finding the pieces costs as much as several steps, so it is done at doubling intervals.
+        if (steps + 1).bit_count() == 1:
+            arcs = _with_component(scratch_table(arcs.drop("component")))
     return reduce(DataFrame.unionByName, found)
 
 
+def _with_component(edges: DataFrame) -> DataFrame:
+    return edges.join(connected_components(edges).toDF("start", "component"), "start")
+
+
 def _advance(arcs: DataFrame, frontier: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The arcs among the nodes beyond the frontier, and those of them that are one step from it."""
     outward = arcs.join(frontier.select(F.col("node").alias("end")), "end", "left_anti")
     crossed = F.col("origin").isNotNull()
     reached = outward.where(crossed).groupBy(F.col("end").alias("node")).agg(F.min("origin").alias("origin"))
-    return outward.where(~crossed).drop("origin"), materialize(reached)
+    return outward.where(~crossed).drop("origin"), scratch_table(reached)

@@ -13,7 +13,7 @@ from payrisk.functions.labels import BLACKLISTED
 from payrisk.functions.parsing import phone_digits
 from payrisk.operators import graph
 from payrisk.operators.joins import lookup, with_key_in
-from payrisk.sources.scratch import materialize
+from payrisk.sources.scratch import scratch_table
 
 _STEPS_PER_LINK = 2
 
@@ -25,12 +25,12 @@ def shared_phones(buyers: DataFrame, shops: DataFrame) -> DataFrame:
     # Removing sole holders by shop and phone, instead of keeping shared phones, leaves hubs spread out.
     sole = holders.groupBy("phone").agg(F.min("bid").alias("bid"), F.count("*").alias("holders"))
     shared = holders.join(sole.where(F.col("holders") == 1), ["bid", "phone"], "left_anti")
-    return materialize(shared.select(_shop_node().alias("start"), F.concat(F.lit("p"), "phone").alias("end")))
+    return scratch_table(shared.select(_shop_node().alias("start"), F.concat(F.lit("p"), "phone").alias("end")))
 
 
 def shop_groups(shops: DataFrame, edges: DataFrame) -> DataFrame:
     """Each shop with the first id, size, blacklisted shops and bounces of the group it belongs to."""
-    members = materialize(
+    members = scratch_table(
         shops.withColumn("node", _shop_node())
         .join(graph.connected_components(edges), "node", "left")
         .select("bid", "exceptions", "everBouncedCount", F.coalesce("component", "node").alias("component"))

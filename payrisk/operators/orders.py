@@ -71,7 +71,8 @@ def with_attempts(lines: DataFrame, item_attempts: DataFrame) -> DataFrame:
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
     """One row per order line, with the number of identical rows that reloads left as ``copies``."""
-    values = (F.any_value(name).alias(name) for name in lines.columns if name != "order_item_id")
+    # Copies are equal, so any aggregate gives their value; max has the smallest state to shuffle.
+    values = (F.max(name).alias(name) for name in lines.columns if name != "order_item_id")
     return lines.groupBy("order_item_id").agg(*values, F.count("*").alias("copies"))
 
 

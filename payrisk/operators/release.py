@@ -2,7 +2,12 @@
 
 Lines are tried in order. One that fits the balance is released and lowers it; one that does not is
 held, and later lines are still tried. That walk is sequential, and a chain may have any number of
-lines, so nearly all lines are first ruled out in parallel and only the rest are walked.
+lines, so nearly all of them are settled in parallel first:
+
+1. A running total releases the lines up to the first that does not fit. However high the limit, the
+   balance is then less than one line's value.
+2. Of the later lines, those that are certain to be held are ruled out.
+3. Only the rest, whose number is bounded by that balance, are walked.
 """
 
 from __future__ import annotations
@@ -15,6 +20,7 @@ from payrisk.functions.labels import is_yes
 from payrisk.operators.joins import lookup
 from payrisk.operators.ordering import BLOCK, in_ordered_blocks, rows_before, total_before, with_total_before
 from payrisk.operators.orders import distinct_lines, units_after, with_shop
+from payrisk.sources.scratch import materialize
 
 _ORDER = ("untimed", "src_created_time", "order_item_id")
 
@@ -22,45 +28,57 @@ _ORDER = ("untimed", "src_created_time", "order_item_id")
 def release_on_credit(due_lines: DataFrame, buyers: DataFrame, decisions: DataFrame) -> DataFrame:
     """For each due line of a shop that may buy on credit: whether it is released, and what is left."""
     balances = decisions.where(is_yes("deliver") & is_yes("takeCredit")).select("bid", "credit_limit_today")
-    lines = due_lines.select("order_item_id", "buyer_id", "src_created_time", _value_in_cents().alias("item_value"))
-    lines = with_shop(distinct_lines(lines.where(F.col("item_value") > 0)), buyers)
+    lines = due_lines.select("order_item_id", "buyer_id", "src_created_time", _rounded_value().alias("item_value"))
+    lines = with_shop(distinct_lines(lines.where(F.col("item_value") > 0)), buyers.select("buyer_id", "bid"))
     return release_in_order(lookup(lines, balances, ["bid"]))
 
 
 def release_in_order(lines: DataFrame) -> DataFrame:
     """Spend each shop's ``credit_limit_today`` on its lines, oldest first and untimed ones last."""
+    value, limit = F.col("item_value"), F.col("credit_limit_today")
     blocks = in_ordered_blocks(lines.withColumn("untimed", F.col("src_created_time").isNull()), "bid", _ORDER)
-    affordable = blocks.where(F.col("item_value") <= F.col("credit_limit_today"))
-    released = _walk(_contenders(_contenders(affordable, "bid", BLOCK), "bid"))
-
-    marked = blocks.join(released, "order_item_id", "left").fillna({"released": False})
-    spent = F.when(F.col("released"), F.col("item_value")).otherwise(0)
-    remaining = F.col("credit_limit_today") - F.col("spent_before").cast(MONEY_TOTAL) - spent
-    return with_total_before(marked, "bid", _ORDER, spent, "spent_before").select(
+    blocks = materialize(_with_balance(blocks, spends=value <= limit))
+    fits_outright = value <= F.col("balance")
+
+    later = blocks.where(~fits_outright & (value <= limit))
+    left_over = later.groupBy("bid").agg(F.max("balance").alias("balance"))
+    affordable = lookup(later.drop("balance"), left_over, ["bid"]).where(value <= F.col("balance"))
+    fits_later = _walk(_contenders(_contenders(affordable, "bid", BLOCK), "bid"))
+
+    marked = blocks.join(fits_later, "order_item_id", "left")
+    marked = marked.withColumn("released", fits_outright | F.col("fits_later").isNotNull())
+    remaining = F.col("balance") - F.when(F.col("released"), value).otherwise(0)
+    return _with_balance(marked, spends=F.col("released")).select(
         "order_item_id", "bid", "item_value", "released", remaining.cast(MONEY_TOTAL).alias("remaining")
     )
 
 
-def _value_in_cents() -> Column:
+def _rounded_value() -> Column:
     # Decimals, because a double can land on the wrong side of half a cent.
     amount = units_after("cancelled_units").cast("decimal(10,0)") * F.col("order_item_amount")
     return F.try_divide(amount, F.col("quantity")).cast(MONEY_TOTAL)
 
 
+def _with_balance(blocks: DataFrame, spends: Column) -> DataFrame:
+    """Set ``balance``: the limit less the shop's earlier lines that meet the condition."""
+    totalled = with_total_before(blocks, "bid", _ORDER, F.when(spends, F.col("item_value")), "spent")
+    balance = F.col("credit_limit_today") - F.col("spent").cast(MONEY_TOTAL)
+    return totalled.withColumn("balance", balance.cast(MONEY_TOTAL)).drop("spent")
+
+
 def _contenders(lines: DataFrame, *scope: str) -> DataFrame:
-    """Drop lines that are certain to be held, judging only by earlier lines of the same scope.
+    """Drop lines that are certain to be held, going only by earlier lines of the same scope.
 
     Lines are compared within a band of values that differ by less than a factor of two. Once a
-    band's lines add up to more than the limit, one of them has been held, so the balance covers at
-    most one more of the band, and that one is cheaper than all that were tried in between. The
-    number of lines that survive is thus bounded by the limit, however many the shop has.
+    band's lines add up to more than the balance, one of them has been held, so what is left covers at
+    most one more of the band, and that one is cheaper than all that were tried in between.
     """
-    value, limit = F.col("item_value"), F.col("credit_limit_today")
+    value = F.col("item_value")
     banded = lines.withColumn("band", F.length(F.bin((value * 100).cast("bigint"))))
     band = Window.partitionBy(*scope, "band").orderBy(*_ORDER)
     cheapest_since_overrun = F.min(F.when(F.col("overrun"), value)).over(rows_before(band))
     return (
-        banded.withColumn("overrun", total_before(value, band) > limit)
+        banded.withColumn("overrun", total_before(value, band) > F.col("balance"))
         .withColumn("cheapest", cheapest_since_overrun)
         .where(F.col("cheapest").isNull() | (value < F.col("cheapest")))
         .select(*lines.columns)
@@ -68,7 +86,7 @@ def _contenders(lines: DataFrame, *scope: str) -> DataFrame:
 
 
 def _walk(contenders: DataFrame) -> DataFrame:
-    """The ids of the released lines, found by going through each shop's contenders in order."""
+    """The lines that fit, found by going through each shop's contenders in order."""
 
     def try_line(state: Column, line: Column) -> Column:
         after_release = F.struct(
@@ -78,7 +96,7 @@ def _walk(contenders: DataFrame) -> DataFrame:
         return F.when(line.item_value <= state.balance, after_release).otherwise(state)
 
     queue = F.sort_array(F.collect_list(F.struct(*_ORDER, "item_value")))
-    queues = contenders.groupBy("bid", "credit_limit_today").agg(queue.alias("queue"))
-    start = F.struct(F.col("credit_limit_today").alias("balance"), F.array().cast("array<bigint>").alias("ids"))
+    queues = contenders.groupBy("bid", "balance").agg(queue.alias("queue"))
+    start = F.struct("balance", F.array().cast("array<bigint>").alias("ids"))
     ids = F.aggregate("queue", start, try_line).ids
-    return queues.select(F.explode(ids).alias("order_item_id"), F.lit(True).alias("released"))
+    return queues.select(F.explode(ids).alias("order_item_id"), F.lit(True).alias("fits_later"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from payrisk.functions.arithmetic import MONEY_TOTAL, money_total
 from payrisk.functions.parsing import cheque_number
-from payrisk.operators.cheques import bounced_by_customer
+from payrisk.operators.cheques import BOUNCED_NOW, dated_bounces
 from payrisk.operators.ordering import rows_before
 from payrisk.settings import Policy
 
@@ -71,15 +71,22 @@ def cheques_taken(visits: DataFrame) -> DataFrame:
 
 def match_to_ledger(taken: DataFrame, entries: DataFrame) -> DataFrame:
     """Each distinct cheque taken, with the first ledger entry that records it in time, if any."""
-    entry = F.struct("date", "sheet_row", "amount").alias("entry")
-    events = taken.select(*CHEQUE_KEY, F.col("attempt_date").alias("day"), F.lit(True).alias("taken")).unionByName(
-        entries.select(*CHEQUE_KEY, F.col("date").alias("day"), entry), allowMissingColumns=True
+    visited = taken.select(*CHEQUE_KEY, F.col("attempt_date").alias("day"), F.lit(True).alias("taken"))
+    entered = entries.select(*CHEQUE_KEY, F.col("date").alias("day"), "sheet_row", "amount")
+    days = (
+        visited.unionByName(entered, allowMissingColumns=True)
+        .groupBy(*CHEQUE_KEY, "day")
+        .agg(
+            F.bool_or("taken").alias("taken"),
+            F.min("sheet_row").alias("sheet_row"),
+            F.min_by("amount", "sheet_row").alias("amount"),
+        )
     )
-    days = events.groupBy(*CHEQUE_KEY, "day").agg(F.bool_or("taken").alias("taken"), F.min("entry").alias("entry"))
 
+    entry = F.when(F.col("sheet_row").isNotNull(), F.struct("day", "sheet_row", "amount"))
     latest_first = Window.partitionBy(*CHEQUE_KEY).orderBy(F.desc_nulls_last("day"))
-    next_entry = F.last("entry", ignorenulls=True).over(latest_first)
-    lag_days = F.datediff("entry.date", "day")
+    next_entry = F.last(entry, ignorenulls=True).over(latest_first)
+    lag_days = F.datediff("entry.day", "day")
     recorded = (lag_days <= RECORDING_DAYS).eqNullSafe(True)
     return (
         days.withColumn("entry", next_entry)
@@ -126,13 +133,14 @@ def during_open_bounce(visits: DataFrame, cheques: DataFrame) -> DataFrame:
 def _bounce_events(cheques: DataFrame) -> DataFrame:
     """The days, as day numbers, on which a shop's bounces open, close and become its oldest open one."""
     bounced_on = F.unix_date("date")
-    days_to_repay = F.least(F.coalesce("repldays", F.lit(0)), _NEVER - bounced_on)
-    closes = F.when(F.col("finalstatus") == "Bounced", _NEVER).otherwise(bounced_on + days_to_repay)
+    # A bounce made good within a day opens and closes on the same day, and so is never open.
+    days_to_repay = F.least(F.greatest("repldays", F.lit(1)), _NEVER - bounced_on)
+    closes = F.when(F.col("unpaid"), _NEVER).otherwise(bounced_on + days_to_repay)
     spells = (
-        cheques.where(bounced_by_customer() & (F.col("bid") != ""))
-        .groupBy("bid", "date", (bounced_on + 1).alias("opens"), closes.cast("int").alias("closes"))
+        dated_bounces(cheques)
+        .groupBy("bid", "date", "repldays", BOUNCED_NOW.condition().alias("unpaid"))
         .agg(F.count("*").alias("bounces"), money_total("amount").alias("value"))
-        .where(F.col("opens") < F.col("closes"))
+        .withColumns({"opens": bounced_on + 1, "closes": closes.cast("int")})
     )
     # A bounce is the oldest open one from the day on which all earlier ones have closed.
     earlier = rows_before(Window.partitionBy("bid").orderBy("opens", "closes"))

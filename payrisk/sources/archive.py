@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from payrisk.functions.parsing import MONTHS
 from payrisk.sources.concurrency import run_concurrently
-from payrisk.sources.scratch import split_by
+from payrisk.sources.scratch import scratch_table
 from payrisk.sources.store import MissingTableError, TableStore, plain_name
 
 PRODUCTION = "production"
@@ -55,7 +55,7 @@ class ReportArchive:
 
     def publish_by_day(self, table: str, rows: DataFrame, day_column: str, days: Iterable[date]) -> DataFrame:
         """Replace the table of each given day by that day's rows, even by none, and return what is stored."""
-        split = split_by(rows, day_column)
+        split = scratch_table(rows, partition_by=day_column)
 
         def publish(day: date) -> DataFrame:
             return self.report(day).replace({table: split.where(F.col(day_column) == day)}).read(table)

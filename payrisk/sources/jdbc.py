@@ -5,42 +5,44 @@ Only plain table scans are sent to the database. Joins and aggregation happen in
 
 from __future__ import annotations
 
+import string
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-# The number or date column by whose ranges each large table is read in parallel.
-SPLIT_COLUMNS = {
+# Tables that are read in parallel by ranges of a number or date column.
+RANGE_COLUMNS = {
     "order_items": "order_item_id",
     "item_attempts": "orderitem_id",
     "promises": "promised_entity_id",
     "store_visits": "attempt_date",
 }
-_DEFAULT_OPTIONS = {"fetchsize": "10000", "preferTimestampNTZ": "true"}
+# Tables that have only a text id, and are read in parallel by its last digit.
+TEXT_IDS = {"businesses": "businessid", "buyers": "customerid", "addresses": "addressentityid"}
 
+_DEFAULT_OPTIONS = {"numPartitions": "16", "fetchsize": "10000", "preferTimestampNTZ": "true"}
 
-def read_database_table(
-    spark: SparkSession, connection: Mapping[str, str], table: str, connections: int = 16
-) -> DataFrame:
-    """One table, read over up to ``connections`` connections.
 
-    ``connection`` holds Spark's JDBC options, at least ``url``. The database's JDBC library must be
-    on the cluster's class path.
-    """
+def read_database_table(spark: SparkSession, connection: Mapping[str, object], table: str) -> DataFrame:
+    """One table of the warehouse.
 
-    def read(**options: str) -> DataFrame:
-        return spark.read.format("jdbc").options(**{**_DEFAULT_OPTIONS, **connection, **options}).load()
-
-    column = SPLIT_COLUMNS.get(table)
-    if column is None:
-        return read(dbtable=table)
-    low, high = read(query=f"SELECT MIN({column}) AS lowest, MAX({column}) AS highest FROM {table}").first()
-    if low is None:
-        return read(dbtable=table)
-    return read(
-        dbtable=table,
-        partitionColumn=column,
-        lowerBound=str(low),
-        upperBound=str(high),
-        numPartitions=str(connections),
-    )
+    ``connection`` holds Spark's JDBC options: at least ``url``, and ``numPartitions`` for the number of
+    ranges. The database's JDBC library must be on the cluster's class path.
+    """
+    options = _DEFAULT_OPTIONS | {name: str(value) for name, value in connection.items()}
+    url = options.pop("url")
+    if table in TEXT_IDS:
+        return spark.read.jdbc(url, table, predicates=by_last_digit(TEXT_IDS[table]), properties=options)
+
+    if column := RANGE_COLUMNS.get(table):
+        bounds = f"(SELECT MIN({column}) AS lowest, MAX({column}) AS highest FROM {table}) bounds"
+        low, high = spark.read.jdbc(url, bounds, properties=options).first()
+        if low is not None:
+            options |= {"partitionColumn": column, "lowerBound": str(low), "upperBound": str(high)}
+    return spark.read.jdbc(url, table, properties=options)
+
+
+def by_last_digit(column: str) -> list[str]:
+    """SQL conditions of which every row meets exactly one."""
+    endings = [f"{column} LIKE '%{digit}'" for digit in string.digits]
+    return [*endings, f"{column} IS NULL OR NOT ({' OR '.join(endings)})"]

@@ -42,8 +42,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def split_by(rows: DataFrame, column: str) -> DataFrame:
-    """Like ``materialize``, with one folder per value, so that a filter on the column reads only its rows."""
-    folder = scratch_folder(rows.sparkSession, "split")
-    rows.write.partitionBy(column).parquet(folder)
+def scratch_table(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+    """Like ``materialize``, but as a Parquet table.
+
+    Loops need this form: a checkpoint inherits its plan's size estimate, and multiplying those from
+    pass to pass soon stalls the planner. With ``partition_by``, a filter on that column reads only
+    its own rows.
+    """
+    folder = scratch_folder(rows.sparkSession, "table")
+    rows.write.parquet(folder, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder).select(*rows.columns)

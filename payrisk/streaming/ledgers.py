@@ -110,8 +110,7 @@ def stream_bounce_episodes(
     pace: Pace = UNTIL_EXHAUSTED,
 ) -> DataFrame:
     """Group each shop's own bounces into episodes, to tell one bad spell from repeated trouble."""
-    cleaned = cheques.clean_ledger(arrivals(spark, data_dir, "cheque_ledger", pace))
-    bounces = cleaned.where(cheques.bounced_by_customer() & (F.col("bid") != "") & F.col("date").isNotNull())
+    bounces = cheques.dated_bounces(cheques.clean_ledger(arrivals(spark, data_dir, "cheque_ledger", pace)))
     store = stream_store(spark, output_dir, "bounce_episodes")
     return keep_current(store, bounces.select("bid", "date", "amount"), _merge_episodes, pace).read("episodes")
 

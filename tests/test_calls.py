@@ -90,6 +90,8 @@ def test_release_equals_a_walk_over_all_lines(spark, config):
     draw = random.Random(7)
     cents = {
         "chain": (500_000, [draw.randrange(1, 90_000) for _ in range(6000)]),
+        "generous limit": (10**8, [draw.randrange(1, 90_000) for _ in range(3000)]),
+        "dearest first": (1000, [5000, 600, 5000, 600, 400]),
         "falling": (10_000, list(range(3000, 0, -1))),
         "just too dear": (1000, [value for step in range(500) for value in (1, 1000 - step)]),
         "equal": (1000, [300] * 500),
@@ -98,7 +100,7 @@ def test_release_equals_a_walk_over_all_lines(spark, config):
     } | {
         f"shop {number}": (draw.randrange(300), [draw.randrange(1, 130) for _ in range(40)]) for number in range(150)
     }
-    rows, expected, ids = [], {}, iter(draw.sample(range(10**6), 20_000))
+    rows, expected, ids = [], {}, iter(draw.sample(range(10**6), 25_000))
     for bid, (limit, values) in cents.items():
         balance = limit
         for minute, value in enumerate(values):

@@ -3,6 +3,7 @@
 import random
 from collections import defaultdict
 from itertools import pairwise
+from unittest.mock import Mock
 
 import pytest
 
@@ -64,6 +65,18 @@ def test_nearest_sources_in_tasks_by_joins_and_both(spark, chain_length, task_ar
     assert by_key(found, "node", "steps", "origin") == nearest_by_search(edges, sources)
 
 
+def test_sources_cut_an_oversized_chain_into_pieces_for_tasks(spark, monkeypatch):
+    chain = [f"n{number:04}" for number in range(2000)]
+    edges, sources = list(pairwise(chain)), chain[::200]
+    advance = Mock(wraps=graph._advance)
+    monkeypatch.setattr(graph, "_advance", advance)
+
+    starts = spark.createDataFrame([(source,) for source in sources], "node string")
+    found = graph.nearest_sources(frame(spark, edges), starts, task_arcs=500)
+    assert by_key(found, "node", "steps", "origin") == nearest_by_search(edges, sources)
+    assert advance.call_count == 1
+
+
 def test_only_usable_phones_of_real_shops_link(spark):
     phones = {
         "B10": ["555-01", "000"],

@@ -15,7 +15,7 @@ from payrisk.models.regression import METRICS
 from payrisk.models.segments import shop_payment_segments
 from payrisk.operators.joins import of_shops
 from payrisk.sources.archive import ReportArchive
-from tests.builders import bounce, by_key, cheque, collection, shop, tables
+from tests.builders import account, bounce, by_key, cheque, collection, shop, tables
 
 CUTOFF, TODAY = date(2017, 9, 1), date(2017, 11, 28)
 
@@ -75,6 +75,34 @@ def test_repayment_forecast_beats_the_mean_without_seeing_outcomes(spark, sample
     assert again == pytest.approx(dict(zip(scored.sheet_row, scored.predicted_days)), rel=1e-9)
 
 
+def test_the_models_learn_a_planted_effect_and_apply_it_to_new_shops(spark):
+    draw, known = random.Random(2), [f"K{number}" for number in range(600)]
+    products = {bid: draw.choice(["Lender-CASH", "Lender-PDC"]) for bid in known}
+    days = {"Lender-CASH": "5", "Lender-PDC": "30"}
+    source = tables(
+        spark,
+        businesses=[shop(bid) for bid in [*known, *days]],
+        credit_accounts=[account(bid, product) for bid, product in [*products.items(), *zip(days, days)]],
+        cheque_ledger=[
+            cheque("Lender-CASH", "2017-10-01", "1000"),
+            cheque("Lender-PDC", "2017-10-01", "90000"),
+            *(
+                (bounce if draw.random() < rate else cheque)(bid, amount=amount)
+                for bid in known
+                for amount, rate in (("1000", 0.03), ("90000", 0.4))
+            ),
+        ],
+        credit_ledger=[
+            *(collection(bid, status="Pending", cheque_collected_date="2017-10-01") for bid in days),
+            *(collection(bid, cheque_collected_date="2017-06-01", days_to_repay=days[products[bid]]) for bid in known),
+        ],
+    )
+    risks = by_key(bounce_risk.bounce_risk_model(spark, source), "sheet_row", "bounce_probability")
+    assert risks == pytest.approx({1: 0.03, 2: 0.4}, abs=0.05)
+    forecasts = by_key(repayment.repayment_days_model(spark, source), "bid", "predicted_days")
+    assert forecasts == pytest.approx({"Lender-CASH": 5, "Lender-PDC": 30}, rel=0.1)
+
+
 @pytest.mark.parametrize("history", ["none", "all good", "all bad", "awkward"])
 def test_predictions_stay_in_range_whatever_there_is_to_learn(spark, awkward_dir, history):
     past = {"all good": [cheque("B1")] * 300, "all bad": [bounce("B1")] * 300}.get(history, [])

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from payrisk import Tables
-from payrisk.sources.jdbc import read_database_table
+from payrisk.sources.jdbc import by_last_digit, read_database_table
 from payrisk.sources.normalised import flattened
 from payrisk.sources.schemas import SCHEMAS, SchemaError, conform
 from payrisk.sources.scratch import shared_folder
@@ -136,21 +136,26 @@ def test_a_normalised_warehouse_is_flattened(spark):
 @pytest.mark.parametrize(
     ("table", "bounds", "split"),
     [
-        ("order_items", (5, 900), ("order_item_id", "5", "900", "4")),
-        ("store_visits", (date(2016, 6, 1), date(2017, 1, 2)), ("attempt_date", "2016-06-01", "2017-01-02", "4")),
-        ("order_items", (None, None), (None,) * 4),
-        ("listings", None, (None,) * 4),
+        ("order_items", (5, 900), ("order_item_id", "5", "900")),
+        ("store_visits", (date(2016, 6, 1), date(2017, 1, 2)), ("attempt_date", "2016-06-01", "2017-01-02")),
+        ("order_items", (None, None), (None, None, None)),
+        ("listings", None, (None, None, None)),
     ],
 )
 def test_large_database_tables_are_requested_in_ranges(table, bounds, split):
     session = Mock()
-    request = session.read.format.return_value.options
-    request.return_value.load.return_value.first.return_value = bounds
-    read_database_table(session, {"url": "jdbc:example:warehouse"}, table, connections=4)
+    session.read.jdbc.return_value.first.return_value = bounds
+    read_database_table(session, {"url": "jdbc:example:warehouse", "numPartitions": 4}, table)
 
-    options = request.call_args.kwargs
-    assert (options["url"], options["dbtable"]) == ("jdbc:example:warehouse", table)
-    assert tuple(map(options.get, ("partitionColumn", "lowerBound", "upperBound", "numPartitions"))) == split
+    request = session.read.jdbc.call_args
+    options = request.kwargs["properties"]
+    assert (*request.args, options["numPartitions"]) == ("jdbc:example:warehouse", table, "4")
+    assert tuple(map(options.get, ("partitionColumn", "lowerBound", "upperBound"))) == split
+
+
+def test_every_text_id_is_requested_exactly_once(spark):
+    ids = spark.createDataFrame([(None,), ("",), ("B",), ("B1 ",), *((f"B{n}",) for n in range(12))], "id string")
+    assert all(row.count(True) == 1 for row in ids.selectExpr(*by_last_digit("id")).collect())
 
 
 def test_a_cluster_must_name_its_shared_folder():

@@ -1,6 +1,7 @@
 """Streams give the batch result however their rows are ordered, batched and interrupted."""
 
 import random
+import time
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
@@ -35,9 +36,11 @@ STREAMED_TABLES = {
 
 
 def deliver(data_dir, table, rows):
-    """Add a file of Arrow rows to a streamed table."""
+    """Add a file of Arrow rows to a streamed table, so that it appears whole."""
     folder = Path(table_path(data_dir, table))
-    pq.write_table(rows, folder / f"part-{len(list(folder.iterdir()))}.parquet")
+    upload = folder / "_upload"
+    pq.write_table(rows, upload)
+    upload.rename(folder / f"part-{len(list(folder.iterdir()))}.parquet")
 
 
 @pytest.fixture(scope="module")
@@ -126,6 +129,25 @@ def test_an_alert_that_no_longer_holds_is_withdrawn(spark, tmp_path):
     assert alerts_after(2) == []
 
 
+def test_with_an_interval_a_stream_waits_for_more_files(spark, tmp_path):
+    data_dir = write_tables(tmp_path / "in", streamed=["promises"])
+    store, pace = TableStore(spark, tmp_path / "latest_promise"), Pace(interval="100 milliseconds")
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(orders.stream_latest_promise, spark, data_dir, output_dir=tmp_path, pace=pace)
+        try:
+            for batch in range(2):
+                deliver(data_dir, "promises", arrow_table("promises", [promise(batch)]))
+                deadline = time.monotonic() + 60
+                while not store.current().has_reached(batch):
+                    assert time.monotonic() < deadline and not running.done()
+                    time.sleep(0.1)
+        finally:
+            for query in spark.streams.active:
+                query.processAllAvailable()
+                query.stop()
+    assert running.result().count() == 2
+
+
 def test_rows_with_unreadable_cells_are_quarantined_as_typed(spark, tmp_path):
     ledger = [cheque("B1"), cheque("B1", day=""), cheque("B1", day="soon"), cheque("B1", amount="Rs 5"), {}]
     ledgers.stream_cheque_ingest(spark, write_tables(tmp_path / "in", cheque_ledger=ledger), output_dir=tmp_path)
