@@ -18,7 +18,7 @@ from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
@@ -26,8 +26,9 @@ from payrisk.operators.joins import without_key_in
 from payrisk.sources.concurrency import run_concurrently
 from payrisk.sources.files import Folder
 
-# Reading a table merges its upserts, so it is rewritten whole once it has this many.
-MAX_UPSERTS = 12
+# So many upserts are merged into one, so many merged ones again, and so on. The folders to read and
+# the times that a row is rewritten then grow only with the logarithm of the number of upserts.
+MERGE_FACTOR = 4
 _REMOVED = "_removed"
 
 
@@ -43,6 +44,7 @@ class _Entry:
     base: str
     key: list[str] = field(default_factory=list)
     upserts: list[str] = field(default_factory=list)
+    upserts_made: int = 0
 
     @property
     def upsert_schema(self) -> StructType:
@@ -72,15 +74,15 @@ class Version:
         """Whether the input at this position, such as a batch number, is already merged."""
         return self.position is not None and self.position >= position
 
-    def read(self, table: str) -> DataFrame:
-        """The rows of one table."""
+    def read(self, table: str, keys: Column | None = None) -> DataFrame:
+        """The rows of one table. ``keys`` is a condition on key columns that every scan applies."""
         if table not in self:
             raise MissingTableError(f"{self._path} holds no table {table!r}")
         entry = self._entries[table]
-        base = self._scan(entry.base, StructType.fromJson(entry.schema))
+        base = self._scan(entry.base, StructType.fromJson(entry.schema), keys)
         if not entry.upserts:
             return base
-        changes = self._latest_upserts(entry)
+        changes = self._latest_changes(entry, entry.upserts, keys)
         return without_key_in(base, changes, entry.key).unionByName(_kept(changes))
 
     def read_or_empty(self, table: str, like: DataFrame) -> DataFrame:
@@ -91,8 +93,8 @@ class Version:
         """The path of something other than a table that was stored, such as a fitted model."""
         return f"{self._path}/{self._attachments[name]}"
 
-    def _latest_upserts(self, entry: _Entry) -> DataFrame:
-        upserts = [self._scan(folder, entry.upsert_schema) for folder in entry.upserts]
+    def _latest_changes(self, entry: _Entry, folders: Sequence[str], keys: Column | None = None) -> DataFrame:
+        upserts = [self._scan(folder, entry.upsert_schema, keys) for folder in folders]
         if len(upserts) == 1:
             return upserts[0]
         numbered = (rows.withColumn("_order", F.lit(order)) for order, rows in enumerate(upserts))
@@ -100,8 +102,9 @@ class Version:
         ranked = reduce(DataFrame.union, numbered).withColumn("_order", F.row_number().over(newest_first))
         return ranked.where(F.col("_order") == 1).drop("_order")
 
-    def _scan(self, folder: str, schema: StructType) -> DataFrame:
-        return self._spark.read.schema(schema).parquet(f"{self._path}/{folder}")
+    def _scan(self, folder: str, schema: StructType, keys: Column | None = None) -> DataFrame:
+        rows = self._spark.read.schema(schema).parquet(f"{self._path}/{folder}")
+        return rows if keys is None else rows.where(keys)
 
 
 class Draft(Version):
@@ -129,9 +132,8 @@ class Draft(Version):
 
         entry = self._entries[table]
         folder = self._write(table, changes.to(entry.upsert_schema))
-        self._entries[table] = replace(entry, key=list(key), upserts=[*entry.upserts, folder])
-        if len(self._entries[table].upserts) >= MAX_UPSERTS:
-            self.replace(table, self.read(table))
+        entry = replace(entry, key=list(key), upserts=[*entry.upserts, folder], upserts_made=entry.upserts_made + 1)
+        self._entries[table] = self._compacted(table, entry)
         return _kept(self._scan(folder, entry.upsert_schema))
 
     def attach(self, name: str) -> str:
@@ -144,6 +146,13 @@ class Draft(Version):
         tables = {table: asdict(entry) for table, entry in self._entries.items()}
         return {"position": self.position, "tables": tables, "attachments": self._attachments}
 
+    def _compacted(self, table: str, entry: _Entry) -> _Entry:
+        upserts, made = list(entry.upserts), entry.upserts_made
+        while made % MERGE_FACTOR == 0:
+            upserts[-MERGE_FACTOR:] = [self._write(table, self._latest_changes(entry, upserts[-MERGE_FACTOR:]))]
+            made //= MERGE_FACTOR
+        return replace(entry, upserts=upserts)
+
     def _write(self, table: str, rows: DataFrame) -> str:
         folder = _new_folder(table)
         rows.write.parquet(f"{self._path}/{folder}")

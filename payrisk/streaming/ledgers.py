@@ -166,11 +166,13 @@ def stream_unrecorded_cheques(
 
 def _merge_unrecorded(draft: Draft, batch: DataFrame) -> None:
     visit_key, entry_key = ["bid", "attempt_date", "cheque_number"], [*visits.CHEQUE_KEY, "date"]
-    with cached(batch.dropDuplicates([*visit_key, "date"])) as rows:
-        # Entries are kept for good, since the visit that one records may arrive at any later time.
-        draft.upsert("entries", rows.drop("attempt_date").dropna(subset="date"), entry_key)
-        taken = rows.select(*visit_key).dropna()
-        waiting = with_key_in(draft.read_or_empty("unrecorded", taken), rows, visits.CHEQUE_KEY)
-        entries = with_key_in(draft.read("entries"), rows, visits.CHEQUE_KEY)
-        matched = visits.match_to_ledger(taken.unionByName(waiting), entries)
-        draft.upsert("unrecorded", matched.select(*visit_key, "recorded"), visit_key, remove_if="recorded")
+    taken = batch.select(*visit_key).dropna()
+    entered = batch.drop("attempt_date").dropna(subset="date").dropDuplicates(entry_key)
+    # Entries are kept for good, since the visit that one records may arrive at any later time.
+    entered = draft.upsert("entries", entered, entry_key)
+
+    not_before_visits = F.col("date") >= taken.agg(F.min("attempt_date")).first()[0]
+    missing = visits.match_to_ledger(taken, draft.read("entries", keys=not_before_visits)).where(~F.col("recorded"))
+    waiting = with_key_in(draft.read_or_empty("unrecorded", taken), entered, visits.CHEQUE_KEY)
+    cleared = visits.match_to_ledger(waiting, with_key_in(entered, waiting, visits.CHEQUE_KEY)).where("recorded")
+    draft.upsert("unrecorded", missing.union(cleared).select(*visit_key, "recorded"), visit_key, remove_if="recorded")

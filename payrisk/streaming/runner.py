@@ -91,12 +91,12 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def stored_near(draft: Draft, table: str, rows: DataFrame, column: str) -> DataFrame:
-    """The stored rows within the range that a batch covers in one column.
+    """The stored rows within the range that a batch covers in one key column.
 
     Batches mostly hold recent ids and days, so Parquet statistics let this skip most of the table.
     """
     low, high = rows.agg(F.min(column), F.max(column)).first()
-    return draft.read(table).where(F.col(column).between(low, high))
+    return draft.read(table, keys=F.col(column).between(low, high))
 
 
 def accumulate(draft: Draft, table: str, rows: DataFrame, key: Sequence[str], *combine: Column) -> DataFrame:

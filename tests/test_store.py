@@ -2,6 +2,7 @@
 
 import random
 from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -56,7 +57,7 @@ def test_names_are_checked(spark, store):
 
 
 def test_upserts_behave_like_a_dict(spark, store, monkeypatch):
-    monkeypatch.setattr(storage, "MAX_UPSERTS", 4)
+    monkeypatch.setattr(storage, "MERGE_FACTOR", 2)
     draw, expected = random.Random(3), {}
     for batch in range(8):
         keys = draw.sample([None, "", *"abcdef"], draw.randrange(6))
@@ -69,6 +70,10 @@ def test_upserts_behave_like_a_dict(spark, store, monkeypatch):
         expected = {key: value for key, value in expected.items() if key not in keys} | kept
         assert by_key(written, "key", "value") == kept
         assert by_key(store.read("t"), "key", "value") == expected
+    some = store.current().read("t", keys=F.col("key") >= "c")
+    assert by_key(some, "key", "value") == {key: value for key, value in expected.items() if (key or "") >= "c"}
+    folders = {Path(file).parent for file in store.read("t").inputFiles()}
+    assert len(folders) == 4, "the first write, and the seven upserts merged into four, two and one"
     assert store.current().has_reached(7) and not store.current().has_reached(8)
 
 
