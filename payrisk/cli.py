@@ -1,4 +1,4 @@
-"""The command line: ``list`` the queries and jobs, ``run`` one, or ``read`` a stored table."""
+"""The command line: ``list`` the queries and jobs, ``run`` one, or look into a store."""
 
 from __future__ import annotations
 
@@ -21,7 +21,7 @@ from payrisk.sources.jdbc import read_database_table
 from payrisk.sources.normalised import flattened
 from payrisk.sources.schemas import SHEETS
 from payrisk.sources.sheets import write_sheet
-from payrisk.sources.store import TableStore
+from payrisk.sources.store import MissingTableError, TableStore
 from payrisk.sources.tables import OpenTable, Tables, read_export
 from payrisk.streaming.runner import Pace
 
@@ -29,6 +29,8 @@ from payrisk.streaming.runner import Pace
 _OPTIONS = {
     "output_dir": {"required": True, "help": "the folder under which the job keeps its tables"},
     "namespace": {"help": "the name to publish under"},
+    "staged_dir": {"help": "check the report already staged under this folder"},
+    "keep_new_shops": {"action": "store_true", "help": "also show shops that only the new report lists"},
     "first_day": {"type": date.fromisoformat, "help": "the first delivery day"},
     "last_day": {"type": date.fromisoformat, "help": "the last delivery day"},
     "strict": {"action": "store_true", "help": "fail on any unreadable date or amount"},
@@ -62,6 +64,10 @@ def _parser() -> argparse.ArgumentParser:
     read.add_argument("table", nargs="?", help="leave out to list the tables")
     _add_result_options(read)
     read.set_defaults(command=_read)
+
+    superseded = commands.add_parser("superseded", help="list the folders that a store no longer needs")
+    superseded.add_argument("store", help="the folder of a report or of a job's tables")
+    superseded.set_defaults(command=_superseded)
     return parser
 
 
@@ -77,6 +83,7 @@ def _add_query_options(parser: argparse.ArgumentParser, query: Callable[..., Dat
         parser.add_argument("--files-per-batch", type=int, default=Pace.files_per_batch)
         parser.add_argument("--interval", help='keep running and look for files this often, e.g. "1 minute"')
     else:
+        parser.add_argument("--headers", type=_toml, help="a TOML file that maps CSV headers to column names")
         warehouse = parser.add_mutually_exclusive_group()
         warehouse.add_argument("--snapshot", help="read the warehouse from this stored snapshot")
         warehouse.add_argument("--jdbc", type=_toml, help="or from a database: a TOML file of JDBC options")
@@ -115,7 +122,7 @@ def _run(query: Callable[..., DataFrame], arguments: argparse.Namespace) -> None
 
 
 def _tables(spark: SparkSession, arguments: argparse.Namespace) -> Tables:
-    exports: OpenTable = partial(read_export, spark, arguments.data)
+    exports: OpenTable = partial(read_export, spark, arguments.data, headers=arguments.headers)
     warehouse = exports
     if arguments.snapshot:
         warehouse = TableStore(spark, arguments.snapshot).current().read
@@ -128,12 +135,19 @@ def _tables(spark: SparkSession, arguments: argparse.Namespace) -> Tables:
 
 def _read(arguments: argparse.Namespace) -> None:
     stored = TableStore(build_session(), arguments.store).current()
+    if not stored.number:
+        raise MissingTableError(f"nothing is stored in {arguments.store}")
     if arguments.table:
         _deliver(stored.read(arguments.table), arguments)
     else:
         print(*stored.tables, sep="\n")
 
 
+def _superseded(arguments: argparse.Namespace) -> None:
+    for folder in TableStore(build_session(), arguments.store).superseded_folders():
+        print(folder)
+
+
 def _deliver(result: DataFrame, arguments: argparse.Namespace) -> None:
     if arguments.to_parquet:
         result.write.parquet(arguments.to_parquet)

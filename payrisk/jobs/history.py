@@ -30,6 +30,7 @@ def merge_report(store: TableStore, report: DataFrame, day: date) -> None:
         running = draft.read_or_empty(HISTORY, listed).where("is_current")
         run = F.struct(*listed.columns)
         paired = running.select("bid", run.alias("old")).join(listed.select("bid", run.alias("new")), "bid", "full")
+        # A missing side has a null id, and so differs from any listed one.
         old, new = (F.struct(*(f"{side}.{name}" for name in ("bid", *TRACKED_COLUMNS))) for side in ("old", "new"))
 
         closed = F.col("old").withField("valid_to", F.lit(day)).withField("is_current", F.lit(False))

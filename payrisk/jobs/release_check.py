@@ -59,12 +59,20 @@ def check(book: Book, staged: TableStore, results: TableStore) -> Version:
 
 
 def reconcile_reports(
-    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, output_dir: str | None = None
+    spark: SparkSession,
+    source: Source,
+    settings: Settings = DEFAULTS,
+    output_dir: str | None = None,
+    staged_dir: str | None = None,
 ) -> DataFrame:
-    """Stage the day's report, check it against the older system's, and return one row per finding."""
+    """Stage the day's report, check it against the older system's, and return one row per finding.
+
+    With ``staged_dir``, the output folder of an earlier check, the report staged there is used instead.
+    """
     book, root = Book.open(spark, source, settings), output_folder(spark, output_dir)
-    staged = ReportArchive(spark, root, STAGING).report(settings.as_of)
-    stage(book, staged)
+    staged = ReportArchive(spark, staged_dir or root, STAGING).report(settings.as_of)
+    if not staged_dir:
+        stage(book, staged)
     results = check(book, staged, ReportArchive(spark, root, RESULTS).report(settings.as_of))
 
     def findings(table: str, *columns: str) -> DataFrame:

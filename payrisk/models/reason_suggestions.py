@@ -16,7 +16,8 @@ from payrisk.settings import DEFAULTS, Settings
 from payrisk.sources.scratch import materialize
 from payrisk.sources.tables import Source
 
-# From this share of a text's votes on, a suggestion is safe enough to accept after a glance.
+# The shares of a text's votes that a label needs to be suggested at all, and to be safe to accept.
+MIN_SUPPORT = 0.25
 CONFIDENT_SUPPORT = 0.5
 
 
@@ -35,7 +36,7 @@ def learn_votes(labelled: DataFrame) -> DataFrame:
 def suggest(texts: DataFrame, votes: DataFrame) -> DataFrame:
     """Add ``suggested_label`` and its ``support`` from 0 to 1 to texts keyed by ``first_row``.
 
-    A text that has nothing in common with any learnt one gets no label.
+    A text that has little in common with the learnt ones gets no label.
     """
     trigrams = texts.withColumn("trigrams", _trigrams()).select(
         "first_row", F.size("trigrams").alias("voters"), F.explode("trigrams").alias("trigram")
@@ -43,9 +44,9 @@ def suggest(texts: DataFrame, votes: DataFrame) -> DataFrame:
     # Rounding keeps the order of addition from deciding a tie.
     support = F.round(F.sum(F.col("vote") / F.col("voters")), 9).alias("support")
     tallied = lookup(trigrams, votes, ["trigram"]).groupBy("first_row", "label").agg(support)
+    leader, lead = F.max_by("label", F.struct("support", "label")), F.max("support")
     best = tallied.groupBy("first_row").agg(
-        F.max_by("label", F.struct("support", "label")).alias("suggested_label"),
-        F.max("support").alias("support"),
+        F.when(lead >= MIN_SUPPORT, leader).alias("suggested_label"), lead.alias("support")
     )
     return texts.join(best, "first_row", "left").fillna({"support": 0.0})
 

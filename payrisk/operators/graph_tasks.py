@@ -2,28 +2,35 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+# Any share of the edges can be contracted alone, so a task holds only this many Arrow batches at a time.
+_BATCHES_AT_ONCE = 100
 
-def local_leaders(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each node, the first node by name that these edges alone connect it to."""
-    if not (batches := list(batches)):
-        return
-    names, start, end = _numbered(pa.Table.from_batches(batches))
+
+def local_leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each node, the first node by name that the edges held with it connect it to."""
+    while held := list(islice(batches, _BATCHES_AT_ONCE)):
+        yield _leaders(pa.Table.from_batches(held))
+
+
+def _leaders(edges: pa.Table) -> pa.RecordBatch:
+    names, start, end = _numbered(edges)
     leader = np.arange(len(names))
     while (leader[start] != leader[end]).any():
         ends = leader[start], leader[end]
         np.minimum.at(leader, np.maximum(*ends), np.minimum(*ends))
         while (leader != leader[leader]).any():
             leader = leader[leader]
-    yield pa.record_batch({"node": names, "leader": names.take(leader)})
+    return pa.record_batch({"node": names, "leader": names.take(leader)})
 
 
-def local_search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def local_search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Search breadth first from every ``start`` that has an ``origin``; the first origin wins a tie."""
     if not (batches := list(batches)):
         return
@@ -39,6 +46,7 @@ def local_search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     frontier = np.flatnonzero(origin != unreached)
     while frontier.size:
+        # Arcs are sorted by start, so those that leave the frontier are one slice per node.
         degree = first_arc[frontier + 1] - first_arc[frontier]
         leaving = np.repeat(first_arc[frontier + 1] - degree.cumsum(), degree) + np.arange(degree.sum())
         leaving = leaving[origin[end[leaving]] == unreached]

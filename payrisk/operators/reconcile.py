@@ -66,9 +66,9 @@ def align(current: DataFrame, new: DataFrame, keep_new_shops: bool = False) -> D
     return old_side.join(new_side, "bid", "full" if keep_new_shops else "left")
 
 
-def align_with_limits(current: DataFrame, decided: DataFrame) -> DataFrame:
+def align_with_limits(current: DataFrame, decided: DataFrame, keep_new_shops: bool = False) -> DataFrame:
     """The current report aligned with a limits table, which yields both the new side and the figures."""
-    return align(current, legacy_view(decided, *audit_figures()))
+    return align(current, legacy_view(decided, *audit_figures()), keep_new_shops)
 
 
 def differs(column: str) -> Column:

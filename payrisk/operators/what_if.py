@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from payrisk.functions import rules
-from payrisk.functions.arithmetic import MONEY, MONEY_TOTAL, count_total, money_total, round_up_to_step
+from payrisk.functions.arithmetic import MONEY_TOTAL, count_total, money_total, round_up_to_step
 from payrisk.functions.labels import UNLISTED, WHITELISTED, is_yes, yes_no
 from payrisk.operators import cheques, credit, limits
 from payrisk.operators.joins import lookup, of_shops
@@ -68,6 +68,7 @@ def threshold_sweep(
     grid = {"cheque_bounces": cheque_bounces, "total_bounces": total_bounces, "order_days": order_days}
     for name, values in grid.items():
         trials = trials.withColumn(name, F.explode(F.lit(sorted(set(values)))))
+    # The rules only compare with their thresholds, so a column can stand in for each number.
     accepted, limit = _cheque_verdict(
         replace(
             policy,
@@ -161,7 +162,7 @@ def limit_backtest(cleaned: DataFrame, order_days: DataFrame, shops: DataFrame,
 
 def credit_amount_misreads(credit_ledger: DataFrame, decisions: DataFrame, policy: Policy) -> DataFrame:
     """The shops with a collection that loses its sign or decimal point when only digits are read."""
-    corrected = credit.collection_amount(as_money=True).cast(MONEY).alias("corrected")
+    corrected = credit.collection_amount(as_money=True).alias("corrected")
     misread = (
         credit.clean_ledger(credit_ledger, policy, corrected)
         .groupBy("bid")

@@ -43,10 +43,12 @@ def legacy_report_clean(spark: SparkSession, source: Source, settings: Settings
     return Book.open(spark, source, settings).legacy_reports
 
 
-def snapshot_align(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+def snapshot_align(
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, keep_new_shops: bool = False
+) -> DataFrame:
     """Each shop's row in the older report beside its new row and the figures that explain changes."""
     book = Book.open(spark, source, settings)
-    return reconcile.align_with_limits(book.legacy_report, book.limits)
+    return reconcile.align_with_limits(book.legacy_report, book.limits, keep_new_shops)
 
 
 def column_mismatch_counts(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
@@ -108,14 +110,14 @@ def change_reason_counts(spark: SparkSession, source: Source, settings: Settings
 def cohort_semi_join(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Every cheque ever given by the shops that would lose cheques because they have credit."""
     book = Book.open(spark, source, settings)
-    changes = reconcile.changes_under_alternative(book.legacy_report, book.limit_inputs, book.policy)
+    changes = cheque_change_v1(spark, book.tables, settings)
     return with_key_in(book.cheques, reconcile.losing_cheques(changes), ["bid"])
 
 
 def lost_cheque_usage(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """How much those shops paid by cheque recently."""
     book = Book.open(spark, source, settings)
-    changes = reconcile.changes_under_alternative(book.legacy_report, book.limit_inputs, book.policy)
+    changes = cheque_change_v1(spark, book.tables, settings)
     return reconcile.lost_cheque_usage(changes, book.cheques, settings)
 
 

@@ -13,9 +13,12 @@ SESSION_CONFIG = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A daily run generates more classes than the default of 100, and its reports share most of them.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
     # An application has one user, so streams and batch writes can share those classes too.
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Adaptive execution renders the plan again after every stage.
+    "spark.sql.ui.explainMode": "simple",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

@@ -70,6 +70,12 @@ class Version:
         """The sorted names of the tables."""
         return sorted(self._entries)
 
+    @property
+    def folders(self) -> set[str]:
+        """The folders, relative to the store, that this version needs."""
+        of_tables = (folder for entry in self._entries.values() for folder in (entry.base, *entry.upserts))
+        return {*of_tables, *self._attachments.values()}
+
     def has_reached(self, position: int) -> bool:
         """Whether the input at this position, such as a batch number, is already merged."""
         return self.position is not None and self.position >= position
@@ -165,7 +171,7 @@ class TableStore:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._manifests = Folder(spark, f"{self.path}/_manifests")
+        self._manifests = self._folder("_manifests")
         self._newest_seen = 0
 
     def current(self) -> Version:
@@ -195,6 +201,16 @@ class TableStore:
             run_concurrently(lambda table: draft.replace(table, tables[table]), tables)
         return self.current()
 
+    def superseded_folders(self) -> list[str]:
+        """The paths of earlier and failed writes, which can be removed while no job uses the store."""
+        needed = self.current().folders
+        parents = sorted({folder.partition("/")[0] for folder in needed})
+        found = (f"{parent}/{name}" for parent in parents for name in self._folder(parent).names())
+        return [f"{self.path}/{folder}" for folder in found if folder not in needed]
+
+    def _folder(self, name: str) -> Folder:
+        return Folder(self.spark, f"{self.path}/{name}")
+
     def _newest_manifest(self) -> tuple[int, dict]:
         # Manifests are numbered without gaps, so a long-running job lists the folder only once.
         number = self._newest_seen or max(map(_manifest_number, self._manifests.names()), default=0)

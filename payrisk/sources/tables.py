@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,12 +19,17 @@ def table_path(data_dir: str, table: str, suffix: str = "parquet") -> str:
     return f"{str(data_dir).rstrip('/')}/{table}.{suffix}"
 
 
-def read_export(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """The export ``<table>.parquet``, or ``<table>.csv`` for a sheet that has only that."""
+def read_export(
+    spark: SparkSession, data_dir: str, table: str, headers: Mapping[str, Mapping[str, str]] | None = None
+) -> DataFrame:
+    """The export ``<table>.parquet``, or ``<table>.csv`` for a sheet that has only that.
+
+    ``headers`` maps, per sheet, the spellings in its CSV file to the declared column names.
+    """
     if table in SHEETS:
         folder = Folder(spark, str(data_dir))
         if not folder.holds(f"{table}.parquet") and folder.holds(f"{table}.csv"):
-            return read_sheet(spark, table_path(data_dir, table, "csv"), table)
+            return read_sheet(spark, table_path(data_dir, table, "csv"), table, (headers or {}).get(table))
     return spark.read.parquet(table_path(data_dir, table))
 
 

@@ -9,6 +9,7 @@ import pytest
 
 from payrisk import Settings, cli
 from payrisk.catalog import entry_points
+from payrisk.sources.store import MissingTableError
 from tests.builders import bounce, by_key, promise, shop, write_tables
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -48,6 +49,28 @@ def test_a_day_from_snapshot_to_spreadsheet(tmp_path, capsys):
     assert limits == {"Shop B1": "12000.00", "Shop B2": "0.00"}
 
 
+def test_a_sheet_can_keep_its_own_headers(tmp_path, capsys):
+    (tmp_path / "credit_accounts.csv").write_text(
+        "Row,businessid,bid,Status,transactional_limit,overall_limit,product\n1,B5,,ACTIVE,,,\n2,B6,,CLOSED,,,\n"
+    )
+    (tmp_path / "headers.toml").write_text('[credit_accounts]\nRow = "sheet_row"\nStatus = "account_status"\n')
+    run("active_credit_flag", str(tmp_path), "--headers", tmp_path / "headers.toml")
+    shown = capsys.readouterr().out
+    assert "B5" in shown and "B6" not in shown
+
+
+def test_a_rerun_leaves_superseded_folders(tmp_path, empty_dir, capsys):
+    report = str(tmp_path / "validation" / "Jan_05_2018")
+    with pytest.raises(MissingTableError):
+        cli.main(["read", report])
+    for _ in range(2):
+        run("ledger_validation", empty_dir, "--strict", "--output-dir", tmp_path)
+    capsys.readouterr()
+    cli.main(["superseded", report])
+    (folder,) = capsys.readouterr().out.splitlines()
+    assert folder.startswith(f"{report}/quarantine/")
+
+
 def test_a_stream_can_write_its_result(spark, tmp_path):
     data_dir = write_tables(tmp_path / "in", promises=[promise(1), promise(1)])
     run("stream_latest_promise", data_dir, "--output-dir", tmp_path, "--to-parquet", tmp_path / "result")

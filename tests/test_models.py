@@ -162,8 +162,7 @@ def test_misspelt_reasons_get_the_label_of_their_original(spark, sample_dir):
     result = reason_suggestions.bounce_reason_suggestions(spark, ledger)
     suggested = by_key(result, "reason_text", "suggested_label", "confident")
 
-    assert suggested.pop("zzqq") == suggested.pop("12345") == (None, False)
-    assert not suggested.pop("leaf torn")[1]
+    assert suggested.pop("zzqq") == suggested.pop("12345") == suggested.pop("leaf torn") == (None, False)
     assert len(suggested) > 60
     assert np.mean([label == truth[text] for text, (label, _) in suggested.items()]) >= 0.95
     assert all(label == truth[text] for text, (label, confident) in suggested.items() if confident)

@@ -56,6 +56,12 @@ def test_a_dropped_shop_differs_and_a_new_one_only_on_request(limits):
         reconcile.differing_rows(reconcile.align(current, new), "bid")
 
 
+def test_a_check_of_an_earlier_staging_run_needs_that_run(spark, tiny_dir, tmp_path):
+    with pytest.raises(MissingTableError, match="earlier/staging/Nov_28_2017"):
+        release_check.reconcile_reports(spark, tiny_dir, output_dir=tmp_path, staged_dir=tmp_path / "earlier")
+    assert not list(tmp_path.iterdir())
+
+
 def test_findings_are_logged_and_stored_beside_other_tables(spark, tiny_dir, tmp_path, caplog):
     book = Book.open(spark, tiny_dir)
     staged, results = TableStore(spark, tmp_path / "staged"), TableStore(spark, tmp_path / "results")

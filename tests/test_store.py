@@ -42,6 +42,15 @@ def test_a_failed_write_raises_and_publishes_nothing(spark, store):
     assert ids(TableStore(spark, store.path).read("a")) == [0, 1]
 
 
+def test_superseded_folders_are_those_that_no_table_reads(spark, store):
+    first = store.replace({"kept": spark.range(1), "replaced": spark.range(1)})
+    with store.change() as draft:
+        draft.replace("replaced", spark.range(2))
+        draft.upsert("kept", spark.range(2), ["id"])
+    (superseded,) = store.superseded_folders()
+    assert all(superseded in file for file in first.read("replaced").inputFiles())
+
+
 def test_of_two_writers_the_later_fails(spark, store):
     with pytest.raises(FileExistsError), store.change() as draft:
         draft.replace("a", spark.range(1))
