@@ -7,7 +7,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from payrisk.operators.orders import sum_per_shop, units_after, value_of
+from payrisk.operators.orders import distinct_lines, sum_per_shop, units_after, value_of
 
 
 def delivery_value() -> Column:
@@ -22,10 +22,10 @@ def promised_for(first_day: date, last_day: date) -> Column:
 
 
 def promised_lines(order_items: DataFrame, promises: DataFrame, first_day: date, last_day: date) -> DataFrame:
-    """The order rows promised for a day of the range, with ``delivery_day`` and ``promises``.
+    """One row per order line and ``delivery_day`` of the range that it is promised for.
 
-    ``promises`` counts the line's promises for that day. A newer promise for another day does not
-    withdraw them.
+    ``copies`` counts the line's rows and ``promises`` its promises for that day. A newer promise for
+    another day does not withdraw them.
     """
     due = promises.where(promised_for(first_day, last_day)).select(
         F.col("promised_entity_id").alias("order_item_id"),
@@ -34,12 +34,13 @@ def promised_lines(order_items: DataFrame, promises: DataFrame, first_day: date,
     counted = due.groupBy(*due.columns).agg(F.count("*").alias("promises"))
     # This bound drops no match. Where ids rise with time, it lets the scan skip nearly all of history.
     not_older = F.col("order_item_id") >= due.select(F.min("order_item_id")).scalar()
-    return order_items.where(not_older).join(counted, "order_item_id")
+    return distinct_lines(order_items.where(not_older)).join(counted, "order_item_id")
 
 
 def delivery_values(due_lines: DataFrame, buyers: DataFrame) -> DataFrame:
-    """``order_value`` per shop, phone number and ``delivery_day``; a line counts once per promise."""
-    return sum_per_shop(due_lines, buyers, ["delivery_day"], order_value=delivery_value() * F.col("promises"))
+    """``order_value`` per shop, phone number and ``delivery_day``; a line counts per copy and promise."""
+    value = delivery_value() * F.col("copies") * F.col("promises")
+    return sum_per_shop(due_lines, buyers, ["delivery_day"], order_value=value)
 
 
 def named_deliveries(values: DataFrame, shops: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from payrisk.functions.arithmetic import MONEY_TOTAL
 from payrisk.functions.labels import is_yes
 from payrisk.operators.joins import lookup
 from payrisk.operators.ordering import BLOCK, in_ordered_blocks, rows_before, total_before, with_total_before
-from payrisk.operators.orders import distinct_lines, units_after, with_shop
+from payrisk.operators.orders import units_after, with_shop
 from payrisk.sources.scratch import materialize
 
 _ORDER = ("untimed", "src_created_time", "order_item_id")
@@ -29,7 +29,7 @@ def release_on_credit(due_lines: DataFrame, buyers: DataFrame, decisions: DataFr
     """For each due line of a shop that may buy on credit: whether it is released, and what is left."""
     balances = decisions.where(is_yes("deliver") & is_yes("takeCredit")).select("bid", "credit_limit_today")
     lines = due_lines.select("order_item_id", "buyer_id", "src_created_time", _rounded_value().alias("item_value"))
-    lines = with_shop(distinct_lines(lines.where(F.col("item_value") > 0)), buyers.select("buyer_id", "bid"))
+    lines = with_shop(lines.where(F.col("item_value") > 0), buyers.select("buyer_id", "bid"))
     return release_in_order(lookup(lines, balances, ["bid"]))
 
 

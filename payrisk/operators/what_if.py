@@ -112,15 +112,15 @@ def cheques_above_credit_limit(recent_cheques: DataFrame, terms: DataFrame, poli
     """Per shop with active credit: its recent cheques, and by how much they exceed its credit terms."""
     limit = F.col("creditTransactionLimit")
     allowed = limits.zero_fill(terms).withColumn("creditTransactionLimit", rules.transaction_limit(policy))
-    excess = F.when(F.col("amount") > limit, F.col("amount") - limit)
+    above = F.when(F.col("amount") > limit, F.col("count"))
     return (
-        lookup(recent_cheques, allowed, ["bid"])
+        lookup(recent_cheques.groupBy("bid", "amount").count(), allowed, ["bid"])
         .groupBy("bid", "creditProduct", "creditTransactionLimit")
         .agg(
-            F.count("*").alias("recent_cheques"),
+            F.sum("count").alias("recent_cheques"),
             F.max("amount").alias("largest_cheque"),
-            F.count(excess).alias("cheques_above"),
-            money_total(excess).alias("shortfall"),
+            count_total(above).alias("cheques_above"),
+            money_total((F.col("amount") - limit) * above).alias("shortfall"),
         )
     )
 

@@ -134,7 +134,7 @@ class Book:
         return limits.decide(self.limit_inputs, self.policy)
 
     def due_lines(self, first_day: date | None = None, last_day: date | None = None) -> DataFrame:
-        """The order rows promised for a range of days, by default only the run date."""
+        """The order lines promised for a range of days, by default only the run date."""
         days = first_day or self.settings.as_of, last_day or self.settings.as_of
         return deliveries.promised_lines(self.tables["order_items"], self.tables["promises"], *days)
 

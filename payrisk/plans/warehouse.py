@@ -84,14 +84,14 @@ def business_features(spark: SparkSession, source: Source, settings: Settings =
 
 
 def delivery_due_filter(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
-    """The order rows promised to a real buyer for the run date, with their number of promises."""
+    """The order lines promised to a real buyer for the run date, with their copies and promises."""
     book = Book.open(spark, source, settings)
     due = book.due_lines().join(book.real_buyers, "buyer_id", "left_semi")
-    return due.select("order_item_id", "buyer_id", "promises")
+    return due.select("order_item_id", "buyer_id", "copies", "promises")
 
 
 def delivery_promise_join(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
-    """The run date's order rows with shop, phone, value and whether the shop is a cheque customer."""
+    """The run date's order lines with shop, phone, value and whether the shop is a cheque customer."""
     book = Book.open(spark, source, settings)
     habits = visits.cheque_usage_days(book.tables["store_visits"], book.policy)
     about_shop = book.known_shops.join(habits, "bid", "full")
@@ -102,6 +102,7 @@ def delivery_promise_join(spark: SparkSession, source: Source, settings: Setting
         "storename",
         "phonenumber",
         "cheque_customer",
+        "copies",
         "promises",
         deliveries.delivery_value().alias("delivery_value"),
     )
