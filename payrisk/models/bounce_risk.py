@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from payrisk.models.regression import SCORES, SHOP_RECORDS, Regression, relative_amount, report_metrics
 from payrisk.operators import credit
 from payrisk.operators.joins import with_figures
+from payrisk.operators.salting import with_shop_columns
 from payrisk.plans.book import Book
 from payrisk.settings import DEFAULTS, Settings
 from payrisk.sources.archive import ReportArchive
@@ -52,7 +53,7 @@ def train(book: Book, before: date, draft: Draft) -> None:
     records = draft.replace(SHOP_RECORDS, records.fillna(0))
     # A cheque is taken out of its shop's record, or the features would give its outcome away.
     others = {"cheques": F.col("cheques") - 1, "bounces": F.col("bounces") - F.col("custBounce")}
-    training = _with_features(past.join(records, "bid").withColumns(others))
+    training = _with_features(with_shop_columns(past, records).withColumns(others))
     _REGRESSION.fit(training.withColumn("label", F.col("custBounce")), draft)
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from payrisk.models.regression import SCORES, SHOP_RECORDS, Regression, relative_amount, report_metrics
 from payrisk.operators import credit
 from payrisk.operators.joins import with_figures
+from payrisk.operators.salting import with_shop_columns
 from payrisk.plans.book import Book
 from payrisk.settings import DEFAULTS, Settings
 from payrisk.sources.archive import ReportArchive
@@ -59,7 +60,7 @@ def train(book: Book, before: date, draft: Draft) -> None:
     records = draft.replace(SHOP_RECORDS, records.fillna(0))
     # A repayment is taken out of its shop's record, or the features would give its outcome away.
     others = {"repayments": F.col("repayments") - 1, "log_days": F.col("log_days") - F.col("label")}
-    _REGRESSION.fit(_with_features(repaid.join(records, "bid").withColumns(others)), draft)
+    _REGRESSION.fit(_with_features(with_shop_columns(repaid, records).withColumns(others)), draft)
 
 
 def score(collections: DataFrame, stored: Version) -> DataFrame:

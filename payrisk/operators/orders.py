@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from payrisk.functions.arithmetic import count_total, guarded_ratio, prorated_value, sums
+from payrisk.operators.salting import salted_join
 
 CATALOGUE_LINKS = ("sp_id", "product_id", "pvid")
 
@@ -50,13 +51,13 @@ def catalogued_lines(order_items: DataFrame, listings: DataFrame) -> DataFrame:
     )
 
 
-def with_shop(lines: DataFrame, owners: DataFrame) -> DataFrame:
+def with_shop(lines: DataFrame, owners: DataFrame, hot_buyers: Sequence[str] = ()) -> DataFrame:
     """The lines with ``bid`` in place of ``buyer_id``; those of other buyers drop out."""
     columns = ["bid" if name == "buyer_id" else name for name in lines.columns]
-    return lines.join(owners, "buyer_id").select(*columns)
+    return salted_join(lines, owners, "buyer_id", hot_buyers).select(*columns)
 
 
-def with_attempts(lines: DataFrame, item_attempts: DataFrame) -> DataFrame:
+def with_attempts(lines: DataFrame, item_attempts: DataFrame, hot_lines: Sequence[int] = ()) -> DataFrame:
     """One row per order row and delivery attempt; a line never attempted keeps one row."""
     attempts = item_attempts.select(
         F.col("orderitem_id").alias("order_item_id"),
@@ -66,7 +67,7 @@ def with_attempts(lines: DataFrame, item_attempts: DataFrame) -> DataFrame:
         "return_quantity",
         "isfillrate",
     )
-    return lines.join(attempts, "order_item_id", "left").fillna({"attempted": False})
+    return salted_join(lines, attempts, "order_item_id", hot_lines, "left").fillna({"attempted": False})
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:

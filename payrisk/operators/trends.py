@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from payrisk.functions.arithmetic import MONEY, count_total, money_total
 from payrisk.functions.bounces import NO_BOUNCE, STANDARD_LABELS
 from payrisk.operators.orders import attempt_counts, distinct_lines, sum_per_shop
+from payrisk.operators.salting import with_shop_columns
 from payrisk.settings import Settings
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
@@ -76,8 +77,8 @@ def amount_quantiles(cheques: DataFrame, shops: DataFrame) -> DataFrame:
         for name, rank in QUANTILES.items()
     )
     return (
-        cheques.dropna(subset=["date", "amount"])
-        .join(shops.select("bid", "businesstype"), "bid")
+        with_shop_columns(cheques, shops.select("bid", "businesstype"))
+        .dropna(subset=["date", "amount"])
         .groupBy("businesstype", F.trunc("date", "month").alias("cheque_month"))
         .agg(F.count("*").alias("cheques"), *estimates)
     )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from payrisk.operators import deliveries, orders, shops, visits
 from payrisk.operators.joins import lookup, with_figures
+from payrisk.operators.salting import hot_keys
 from payrisk.plans.book import Book
 from payrisk.settings import DEFAULTS, Settings
 from payrisk.sources.tables import Source
@@ -43,21 +44,24 @@ def prorated_value(spark: SparkSession, source: Source, settings: Settings = DEF
 def order_item_enrich(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """The order rows that lead to both a shop and a category, with their net units and value."""
     book = Book.open(spark, source, settings)
-    return orders.with_shop(book.order_lines, book.buyer_shops)
+    hot = hot_keys(book.tables["order_items"], "buyer_id")
+    return orders.with_shop(book.order_lines, book.buyer_shops, hot["buyer_id"])
 
 
 def delivery_attempt_join(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Every order row, linked to a shop or not, beside each attempt to deliver it."""
     tables = Book.open(spark, source, settings).tables
     lines = tables["order_items"].select("order_item_id", "buyer_id", "quantity")
-    return orders.with_attempts(lines, tables["item_attempts"])
+    hot = hot_keys(lines, "order_item_id")
+    return orders.with_attempts(lines, tables["item_attempts"], hot["order_item_id"])
 
 
 def order_item_facts(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """The rows behind order history: linked and valued order rows, once per delivery attempt."""
     book = Book.open(spark, source, settings)
-    lines = orders.with_shop(book.order_lines, book.buyer_shops)
-    return orders.with_attempts(lines, book.tables["item_attempts"])
+    hot = hot_keys(book.tables["order_items"], "buyer_id", "order_item_id")
+    lines = orders.with_shop(book.order_lines, book.buyer_shops, hot["buyer_id"])
+    return orders.with_attempts(lines, book.tables["item_attempts"], hot["order_item_id"])
 
 
 def order_history(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:

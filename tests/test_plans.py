@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from payrisk import Book, Tables
 from payrisk.catalog import entry_points
-from payrisk.operators import ordering
+from payrisk.operators import ordering, salting
 from payrisk.operators.joins import lookup
 from payrisk.sql_definitions import definition
 from tests.builders import by_key
@@ -93,6 +93,31 @@ def test_a_lookup_splits_a_hot_key_between_two_aggregations(spark, plan):
         assert "skew=true" in plan(below)
 
 
+def test_salting_spreads_identical_rows_and_null_keys(spark):
+    key = F.when(F.col("id") % 3 == 0, -1).when(F.col("id") % 3 == 1, F.col("id"))
+    rows = spark.range(6 * salting.HOT_ROWS, numPartitions=16).select(key.alias("key"))
+    table = spark.createDataFrame([(-1, "a"), (-1, "b"), (1, "c"), (None, "d")], "key long, value string")
+    hot = salting.hot_keys(rows, "key")["key"]
+    assert set(hot) == {-1, None}
+
+    with configured(spark, AS_IF_LARGE):
+        joined = salting.salted_join(rows, table, "key", hot, "left").withColumn("task", F.spark_partition_id())
+        spread = joined.groupBy("value").agg(F.count("*").alias("rows"), (F.count_distinct("task") > 4).alias("wide"))
+        third = 2 * salting.HOT_ROWS
+        expected = {"a": (third, True), "b": (third, True), "c": (1, False), None: (2 * third - 1, True)}
+        assert by_key(spread, "value", "rows", "wide") == expected
+
+
+def test_salting_changes_no_order_fact(spark, awkward_dir, plan, monkeypatch):
+    monkeypatch.setattr(salting, "HOT_ROWS", 2)
+    source = Tables.of(spark, awkward_dir)
+    scattered = source.replacing(order_items=source["order_items"].repartition(5))
+    with configured(spark, AS_IF_LARGE):
+        facts = QUERIES["order_item_facts"](spark, scattered)
+        assert "_salt" in plan(facts)
+        assert_matches_sql(facts, definition("order_item_facts"), awkward_dir)
+
+
 def test_a_running_total_spreads_a_large_group_over_blocks(spark):
     rows = spark.range(3000).withColumn("group", F.greatest(F.col("id") - 2990, F.lit(0)))
     with configured(spark, AS_IF_LARGE):
