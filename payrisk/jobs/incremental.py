@@ -2,6 +2,7 @@
 
 The store holds the limits and both cleaned ledgers. An update reads no orders and parses only the
 arriving rows. Ledger rows are identified by ``sheet_row``, so a replayed batch is never counted twice.
+A row that was deleted or emptied in its sheet drops out only with the next full run.
 """
 
 from __future__ import annotations

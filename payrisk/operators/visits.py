@@ -53,7 +53,8 @@ def active_payers(visits: DataFrame, period_days: int) -> DataFrame:
             F.hll_sketch_agg(F.when(F.col("cheque").isNotNull(), shop), _SKETCH_PRECISION).alias("cheque_shops"),
         )
     )
-    estimates = (F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in days.columns[2:])
+    sketched = ("visited_shops", "cheque_shops")
+    estimates = (F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in sketched)
     return (
         days.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(period_days - 1))))
         .groupBy(F.date_add("attempt_date", "age").alias("attempt_date"))

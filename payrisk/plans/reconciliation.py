@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from payrisk.functions import labels
 from payrisk.operators import legacy, reconcile, views
-from payrisk.operators.joins import with_key_in
+from payrisk.operators.salting import with_shop_columns
 from payrisk.plans.book import Book
 from payrisk.settings import DEFAULTS, Settings
 from payrisk.sources.scratch import materialize
@@ -110,8 +110,8 @@ def change_reason_counts(spark: SparkSession, source: Source, settings: Settings
 def cohort_semi_join(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Every cheque ever given by the shops that would lose cheques because they have credit."""
     book = Book.open(spark, source, settings)
-    changes = cheque_change_v1(spark, book.tables, settings)
-    return with_key_in(book.cheques, reconcile.losing_cheques(changes), ["bid"])
+    cohort = reconcile.losing_cheques(cheque_change_v1(spark, book.tables, settings))
+    return with_shop_columns(book.cheques, cohort.select("bid")).select(*book.cheques.columns)
 
 
 def lost_cheque_usage(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:

@@ -11,11 +11,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payrisk.operators.joins import with_key_in
+from payrisk.sources.files import Folder
 from payrisk.sources.schemas import SCHEMAS
 from payrisk.sources.scratch import output_folder
 from payrisk.sources.store import Draft, TableStore, Version
 from payrisk.sources.tables import Tables, table_path
 
+_PROGRESS = "_progress"
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -57,6 +60,8 @@ def keep_current(
     A batch's number is stored with its writes, so a batch that Spark replays after a stop is skipped.
     The stream's checkpoint lies inside the store, as the two are only meaningful together.
     """
+    if store.current().position is not None and not Folder(store.spark, store.path).holds(_PROGRESS):
+        raise RuntimeError(f"{store.path} has lost its {_PROGRESS} folder; start again in a new output folder")
 
     def merge_once(batch: DataFrame, number: int) -> None:
         if store.current().has_reached(number):
@@ -68,7 +73,7 @@ def keep_current(
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(merge_once).trigger(**trigger)
-    query = writer.start(checkpointLocation=f"{store.path}/_progress")
+    query = writer.start(checkpointLocation=f"{store.path}/{_PROGRESS}")
     try:
         query.awaitTermination()
     finally:

@@ -148,6 +148,13 @@ def test_with_an_interval_a_stream_waits_for_more_files(spark, tmp_path):
     assert running.result().count() == 2
 
 
+def test_a_store_without_its_checkpoint_is_refused(spark, empty_dir, tmp_path):
+    with TableStore(spark, tmp_path / "latest_promise").change(position=4) as draft:
+        draft.replace("promises", spark.range(1))
+    with pytest.raises(RuntimeError, match="has lost"):
+        orders.stream_latest_promise(spark, empty_dir, output_dir=tmp_path)
+
+
 def test_rows_with_unreadable_cells_are_quarantined_as_typed(spark, tmp_path):
     ledger = [cheque("B1"), cheque("B1", day=""), cheque("B1", day="soon"), cheque("B1", amount="Rs 5"), {}]
     ledgers.stream_cheque_ingest(spark, write_tables(tmp_path / "in", cheque_ledger=ledger), output_dir=tmp_path)
