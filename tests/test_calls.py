@@ -92,6 +92,7 @@ def test_release_equals_a_walk_over_all_lines(spark, config):
         "chain": (500_000, [draw.randrange(1, 90_000) for _ in range(6000)]),
         "generous limit": (10**8, [draw.randrange(1, 90_000) for _ in range(3000)]),
         "dearest first": (1000, [5000, 600, 5000, 600, 400]),
+        "last of its band fits": (1000, [500, 600, 255, *[255] * 20, 250, 246, 250, 245, 245]),
         "falling": (10_000, list(range(3000, 0, -1))),
         "just too dear": (1000, [value for step in range(500) for value in (1, 1000 - step)]),
         "equal": (1000, [300] * 500),
