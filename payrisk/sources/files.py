@@ -1,4 +1,4 @@
-"""Small text files on any file system that Spark can read."""
+"""Small files on any file system that Spark can read."""
 
 from __future__ import annotations
 
@@ -34,10 +34,14 @@ class Folder:
             return stream.readAllBytes().decode()
 
     def create_text(self, name: str, text: str) -> None:
+        """``create_bytes`` for a text."""
+        self.create_bytes(name, text.encode())
+
+    def create_bytes(self, name: str, content: bytes) -> None:
         """Create a file that appears whole or not at all. An existing one raises an error."""
         draft = self._path_class(self._path, f".{uuid.uuid4().hex}")
         with closing(self._file_system.create(draft, False)) as stream:
-            stream.write(text.encode())
+            stream.write(content)
         if self.holds(name) or not self._file_system.rename(draft, self._path_class(self._path, name)):
             self._file_system.delete(draft, False)
             raise FileExistsError(f"{self.path}/{name}")
