@@ -5,14 +5,27 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from payrisk.llm import warc
 from payrisk.llm.decontamination import find_contamination
 from payrisk.llm.language import fit_language_model, identify_language
 from payrisk.llm.lexicon import Lexicon, learn_lexicon
 from payrisk.llm.licenses import LICENSE_NAMES, scan_licenses
+from payrisk.llm.near_duplicates import near_duplicate_classes
+from payrisk.llm.packing import cut_into_pieces, pack_pieces
 from payrisk.llm.quality import fit_quality_model, score_quality
+from payrisk.llm.surrogates import replace_personal_data
+from payrisk.llm.token_files import read_token_files, write_token_files
+from payrisk.llm.tokens import tokenizer_file
 from payrisk.llm.toxicity import TOXIC_SCORE, score_toxicity
+from payrisk.sources.scratch import output_folder, scratch_folder
 from payrisk.sources.tables import table_path
 
+TOKENIZER = "word_bpe_49k.json"
+FILE_END_ID = 2
+PACKING_END_ID = 1
+SURROGATE_KEY = "spark.payrisk.surrogates.secret"
+
+_TRIAL_KEY = "for trial runs only"
 _ID = ["doc_id"]
 
 
@@ -32,6 +45,17 @@ def training_lexicon(spark: SparkSession, data_dir: str) -> Lexicon:
     return learn_lexicon(read_table(spark, data_dir, "documents"), labels)
 
 
+def surrogate_key(spark: SparkSession) -> str:
+    """The session's key for surrogates. Without one a public key is used, which suits trial runs only."""
+    return spark.conf.get(SURROGATE_KEY, _TRIAL_KEY)
+
+
+def packed_layout(docs: DataFrame) -> DataFrame:
+    """Where every piece of the documents lies in the training sequences, with a checksum of its ids."""
+    pieces = cut_into_pieces(docs, tokenizer_file(TOKENIZER), PACKING_END_ID)
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text statistics, its calibrated quality and whether it is kept."""
     docs = read_table(spark, data_dir, "documents")
@@ -86,5 +110,50 @@ def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def archived_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Archive all pages, normalise the archives, and describe each page's record as it is read back."""
+    archives = warc.write_archives(read_table(spark, data_dir, "pages"), scratch_folder(spark, "archives"))
+    records = warc.read_records(warc.normalise_archives(archives, output_folder(spark, output_dir)))
+
+    def field(name: str) -> Column:
+        return F.col("fields")[name.lower()]
+
+    revisit = field("WARC-Type") == "revisit"
+    size = F.when(revisit, field(warc.PAYLOAD_LENGTH).cast("long")).otherwise(F.length("payload"))
+    stated_digest = F.substring_index(field("WARC-Payload-Digest"), ":", -1)
+    return records.select(
+        field(warc.PAGE_ID).cast("long").alias("page_id"),
+        size.alias("payload_bytes"),
+        F.when(revisit, stated_digest).otherwise(warc.payload_digest(F.col("payload"))).alias("payload_digest"),
+        field("WARC-Type").alias("record_type"),
+        field(warc.REFERS_TO_PAGE).cast("long").alias("refers_to"),
+    )
+
+
+def token_file_contents(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write all documents as coded token files, and describe each one's ids as they are read back."""
+    folder = output_folder(spark, output_dir)
+    write_token_files(read_table(spark, data_dir, "documents"), folder, tokenizer_file(TOKENIZER), FILE_END_ID)
+    return read_token_files(spark, folder).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+
+
+def surrogate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text with surrogates for its personal data, and the number and kinds of those."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return replace_personal_data(docs, surrogate_key(spark), "kinds").select(
+        "doc_id", "text", F.size("kinds").cast("long").alias("n_replaced"), _listed(F.col("kinds")).alias("kinds")
+    )
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The place of every piece of every document in training sequences of 4096 tokens."""
+    return packed_layout(read_table(spark, data_dir, "documents"))
+
+
+def duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of exact and near copies, and whether it is the one to keep."""
+    return near_duplicate_classes(read_table(spark, data_dir, "documents"))
+
+
 def _listed(values: Column) -> Column:
     return F.array_join(F.array_sort(F.array_distinct(values)), ",")

@@ -25,9 +25,9 @@ def new_folder(spark: SparkSession, folder: str) -> str:
     return str(folder).rstrip("/")
 
 
-def task_file(folder: str, suffix: str, number: int = 0) -> str:
-    """The path of one of the running task's files. Every attempt at the task uses the same."""
-    return f"{folder}/part-{TaskContext.get().partitionId():06d}-{number:04d}{suffix}"
+def task_file(suffix: str) -> str:
+    """The name of the running task's file. Every attempt at the task uses the same."""
+    return f"part-{TaskContext.get().partitionId():08d}{suffix}"
 
 
 def open_file(path: str) -> pa.NativeFile:
