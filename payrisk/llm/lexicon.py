@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from payrisk.llm.arrays import bounds_of, rows_of, run_starts, tally
 from payrisk.llm.batches import chunks
-from payrisk.llm.levenshtein import LexiconAutomaton, Pattern
+from payrisk.llm.levenshtein import NO_TERM, LexiconAutomaton, Pattern
 from payrisk.llm.sampling import first_keys, labelled_keys, texts_of
 from payrisk.llm.texts import WHITESPACE_WORDS, Texts, Words, lower_case_letters
 from payrisk.sources.scratch import scratch_table
@@ -28,29 +28,36 @@ COMMON_INSULTS = tuple(
 # Digits that are written in place of the letters they resemble.
 LOOK_ALIKES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t"}
 STEM_LENGTHS = range(3, 13)
-MIN_PRECISION = 0.95
+MIN_PRECISION = 0.6
 
+_FEWEST_USES = 4
 _LONGEST_TERM = 40
 _UNTESTED_WEIGHT = 0.7
+_UNPROVEN_SHARE = 0.25
 _WEIGHT_PER_EDIT = 0.6
 
 
 @dataclass(frozen=True)
 class Term:
-    """A pattern, the probability that a text using it is toxic, and how many harmless words resemble it."""
+    """A pattern, and the probability that a text is toxic if it uses that beside other terms, or ``alone``.
+
+    The two differ for words that also have an innocent sense.
+    """
 
     pattern: Pattern
     weight: float = _UNTESTED_WEIGHT
+    alone: float = _UNTESTED_WEIGHT
     harmless_neighbours: int = 0
 
-    def weight_at(self, edits: int) -> float:
-        """A misspelling counts for less, and for little if it could as well be one of many harmless words."""
-        return self.weight * (_WEIGHT_PER_EDIT**edits / (1 + self.harmless_neighbours) if edits else 1)
+    def weights_at(self, edits: int) -> tuple[float, float]:
+        """Both for a spelling. A wrong one counts less, and little if many harmless words resemble the term."""
+        share = _WEIGHT_PER_EDIT**edits / (1 + self.harmless_neighbours) if edits else 1
+        return self.weight * share, self.alone * share
 
 
 @dataclass(frozen=True)
 class Lexicon:
-    """The terms, and the words that lie within their edits but are known from clean texts."""
+    """The terms, and the spellings that match one but are known from clean texts."""
 
     terms: tuple[Term, ...]
     harmless: frozenset[str] = frozenset()
@@ -92,38 +99,44 @@ def learn_lexicon(
     toxic = first_keys(keys.where(F.col("label") == 1), max_rows // 4, max_bytes // 4)
     clean = first_keys(keys.where(F.col("label") == 0), max_rows * 3 // 4, max_bytes * 3 // 4)
     uses = _WordUses(texts_of(docs, toxic + clean), len(toxic))
-    patterns = list(dict.fromkeys([*_telling_patterns(uses), *map(word_pattern, known)]))
-
-    term, edits = LexiconAutomaton(patterns).match(Texts.of(uses.vocabulary))
-    harmless = (edits > 0) & (uses.clean > 0)
-    terms = []
-    for number, pattern in enumerate(patterns):
-        exact = (term == number) & (edits == 0)
-        right, wrong = uses.toxic[exact].sum(), uses.clean[exact].sum()
-        # Any word has this many uses in toxic texts by chance.
-        by_chance = wrong * uses.toxic_share / (1 - uses.toxic_share)
-        weight = (max(right - by_chance, 0) + _UNTESTED_WEIGHT) / (right + wrong + 1)
-        terms.append(Term(pattern, float(weight), int((harmless & (term == number)).sum())))
-    return Lexicon(tuple(terms), frozenset(uses.vocabulary.filter(harmless).to_pylist()))
+    return _weighted(list(_telling_patterns(uses)), [word_pattern(word) for word in known], uses)
 
 
 class _WordUses:
-    """A sample's sorted ``vocabulary``, with the number of ``toxic`` and ``clean`` texts that use each word."""
+    """A sample's sorted ``vocabulary``, and its distinct pairs of ``words`` and ``rows``. Toxic rows come first."""
 
     def __init__(self, texts: pa.Array, n_toxic: int) -> None:
         sample = pa.record_batch({"row": np.arange(len(texts)), "text": texts})
         parts = [_distinct_uses(chunk) for chunk in chunks([sample])]
         used = pa.chunked_array([words for _, words in parts], pa.dictionary(pa.int64(), pa.string())).combine_chunks()
-        rows = np.concatenate([np.zeros(0, np.int64), *(rows for rows, _ in parts)])
         order = pc.sort_indices(used.dictionary).to_numpy()
-        words, is_toxic = np.argsort(order)[used.indices.to_numpy()], rows < n_toxic
-
-        self.vocabulary = used.dictionary.take(order)
-        self.toxic = np.bincount(words[is_toxic], minlength=len(order))
-        self.clean = np.bincount(words[~is_toxic], minlength=len(order))
-        self.toxic_share = (self.toxic.sum() + 1) / (len(words) + 2)
-        self.toxic_rows = rows[is_toxic][np.argsort(words[is_toxic], kind="stable")]
         self.n_toxic = n_toxic
+        self.vocabulary = used.dictionary.take(order)
+        self.words = np.argsort(order)[used.indices.to_numpy()]
+        self.rows = np.concatenate([np.zeros(0, np.int64), *(rows for rows, _ in parts)])
+        self.is_toxic = self.rows < n_toxic
+        self.toxic = np.bincount(self.words[self.is_toxic], minlength=len(order))
+        self.clean = np.bincount(self.words[~self.is_toxic], minlength=len(order))
+
+
+def _weighted(learned: Sequence[Pattern], known: Sequence[Pattern], uses: _WordUses) -> Lexicon:
+    patterns = list(dict.fromkeys([*learned, *known]))
+    term, edits = LexiconAutomaton(patterns).match(Texts.of(uses.vocabulary))
+    harmless = (term != NO_TERM) & (uses.clean > np.where(edits > 0, 0, uses.toxic + 1))
+    hits = np.flatnonzero(((term != NO_TERM) & (edits == 0) & ~harmless)[uses.words])
+    only_hit = np.bincount(uses.rows[hits])[uses.rows[hits]] == 1
+
+    def precision(chosen: np.ndarray, prior: np.ndarray | float) -> np.ndarray:
+        terms = term[uses.words[chosen]]
+        toxic = np.bincount(terms, uses.is_toxic[chosen], len(patterns))
+        return (toxic + prior) / (np.bincount(terms, minlength=len(patterns)) + 1)
+
+    weights = precision(hits, _UNTESTED_WEIGHT)
+    # A learned pattern that was never seen alone may merely keep bad company.
+    alone = precision(hits[only_hit], weights * [1 if pattern in known else _UNPROVEN_SHARE for pattern in patterns])
+    neighbours = np.bincount(term[harmless & (edits > 0)], minlength=len(patterns))
+    terms = map(Term, patterns, weights.tolist(), alone.tolist(), neighbours.tolist())
+    return Lexicon(tuple(terms), frozenset(uses.vocabulary.filter(harmless).to_pylist()))
 
 
 def _distinct_uses(chunk: pa.RecordBatch) -> tuple[np.ndarray, pa.DictionaryArray]:
@@ -139,28 +152,33 @@ def _telling_patterns(uses: _WordUses) -> Iterator[Pattern]:
     toxic text that was copied many times.
     """
     first, last, length = _candidates(uses.vocabulary)
+    toxic_rows = uses.rows[uses.is_toxic][np.argsort(uses.words[uses.is_toxic], kind="stable")]
     toxic_before, clean_before = bounds_of(uses.toxic), bounds_of(uses.clean)
     start, end, wrong = toxic_before[first], toxic_before[last], clean_before[last] - clean_before[first]
-    needed = math.log(len(uses.vocabulary) + 2) / -math.log(uses.toxic_share)
-    precise = (end - start >= needed) & (end - start >= MIN_PRECISION * (end - start + wrong))
-    first, length, start, end, wrong = (values[precise] for values in (first, length, start, end, wrong))
     # Of patterns with about the same uses the longest is the safest, and a whole word safer still.
     preference = 1 + 0.01 * np.where(length == 0, STEM_LENGTHS.stop, length)
 
-    unexplained = np.ones(uses.n_toxic)
-    while first.size:
-        before = np.concatenate([[0], np.cumsum(unexplained[uses.toxic_rows])])
-        gain = before[end] - before[start] - wrong / (1 - MIN_PRECISION) / 2
-        best = np.argmax(gain * preference)
-        if gain[best] < needed:
+    left, unexplained = np.flatnonzero(end - start >= _FEWEST_USES), np.ones(uses.n_toxic)
+    while True:
+        before = np.concatenate([[0], np.cumsum(unexplained[toxic_rows])])
+        right = before[end[left]] - before[start[left]]
+        precise = right > MIN_PRECISION * (right + wrong[left])
+        left, right = left[precise], right[precise]
+        surprise = _surprise(right, wrong[left], (before[-1] + 1) / (before[-1] + clean_before[-1] + 2))
+        if surprise.max(initial=0) <= math.log(len(first) + 1):
             return
+        best = left[np.argmax(surprise * preference[left])]
         word = uses.vocabulary[first[best]].as_py()
         yield Pattern(word[: length[best]], stem=True) if length[best] else word_pattern(word)
-        unexplained[uses.toxic_rows[start[best] : end[best]]] /= 2
-        apart = (end <= start[best]) | (start >= end[best])
-        first, length, start, end, wrong, preference = (
-            values[apart] for values in (first, length, start, end, wrong, preference)
-        )
+        unexplained[toxic_rows[start[best] : end[best]]] /= 2
+        left = left[(end[left] <= start[best]) | (start[left] >= end[best])]
+
+
+def _surprise(right: np.ndarray, wrong: np.ndarray, usual_share: float) -> np.ndarray:
+    """The log-likelihood ratio for so many uses in toxic and in clean texts, where that is more toxic than usual."""
+    share = right / (right + wrong)
+    ratio = right * np.log(share / usual_share) + wrong * np.log(np.maximum(1 - share, 1e-12) / (1 - usual_share))
+    return np.where(share > usual_share, ratio, 0)
 
 
 def _candidates(vocabulary: pa.Array) -> np.ndarray:

@@ -43,10 +43,11 @@ def score_toxicity(
 ) -> DataFrame:
     """The documents, or their columns in ``keep``, with a ``score`` from 0 to 1 and the ``hits`` behind it.
 
-    A hit starts from its term's weight. It loses most of that between quotation marks, and again near a
-    word that reports speech. It gains when it addresses the reader outside a quotation. Each spelling
-    counts once, by its worst hit, and different ones combine as independent evidence. A text without hits,
-    such as a null or empty one, scores 0. ``start`` and ``end`` count characters from 0, the end excluded.
+    A hit starts from its term's weight, alone or beside others. It loses most of that between quotation
+    marks, and again near a word that reports speech. It gains when it addresses the reader outside a
+    quotation. Each spelling counts once, by its worst hit, and different ones combine as independent evidence.
+    A text without hits, such as a null or empty one, scores 0. ``start`` and ``end`` count characters from 0,
+    the end excluded.
     """
     return annotate(docs, _Scorer(lexicon, context), f"score double, {_HITS}", keep)
 
@@ -71,11 +72,14 @@ class _Scorer:
     def __call__(self, batch: pa.Array) -> Columns:
         texts = Texts.of(batch)
         words = folded_words(texts)
-        term, edits, weight = self._match_vocabulary(words)
-        at = np.flatnonzero((weight > 0)[words.ids])
+        term, edits, weights = self._match_vocabulary(words)
+        at = np.flatnonzero(weights.any(axis=1)[words.ids])
         rows, spelling = row_at(words.bounds, at), words.ids[at]
+        pairs, pair = np.unique(rows << 32 | spelling, return_inverse=True)
+        weighty = np.bincount(pairs >> 32, weights[pairs & 0xFFFFFFFF, 0] >= TOXIC_SCORE)
+        weight = np.where(weighty[rows] > 1, *weights[spelling].T)
         quoted = _between_quotes(texts, words.texts.characters_before(words.start[at]))
-        scores = self._in_context(weight[spelling], words, at, rows, quoted)
+        scores = self._in_context(weight, words, at, rows, quoted)
         hits = struct_column(
             start=words.texts.offsets_in(rows, words.start[at]),
             end=words.texts.offsets_in(rows, words.end[at]),
@@ -84,14 +88,17 @@ class _Scorer:
             quoted=quoted,
             score=scores,
         )
-        return {"score": _combined(scores, rows, spelling, len(texts)), "hits": list_column(rows, len(texts), hits)}
+        worst, innocent = np.zeros(len(pairs)), np.ones(len(texts))
+        np.maximum.at(worst, pair, scores)
+        np.multiply.at(innocent, pairs >> 32, 1 - worst)
+        return {"score": 1 - innocent, "hits": list_column(rows, len(texts), hits)}
 
     def _match_vocabulary(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         term, edits = self._automaton.match(Texts.of(words.vocabulary))
-        weight = np.zeros(len(term))
+        weights = np.zeros((len(term), 2))
         for word in np.flatnonzero((term != NO_TERM) & ~_among(words, self._lexicon.harmless)):
-            weight[word] = self._lexicon.terms[term[word]].weight_at(edits[word])
-        return term, edits, weight
+            weights[word] = self._lexicon.terms[term[word]].weights_at(edits[word])
+        return term, edits, weights
 
     def _in_context(
         self, weights: np.ndarray, words: Words, at: np.ndarray, rows: np.ndarray, quoted: np.ndarray
@@ -120,11 +127,3 @@ def _between_quotes(texts: Texts, characters: np.ndarray) -> np.ndarray:
     line = row_at(lines, characters)
     at_start, here, at_end = (np.searchsorted(marks, places) for places in (lines[line], characters, lines[line + 1]))
     return ((here - at_start) % 2 == 1) & (at_end > here)
-
-
-def _combined(scores: np.ndarray, rows: np.ndarray, spelling: np.ndarray, n_texts: int) -> np.ndarray:
-    pairs, pair = np.unique(rows << 32 | spelling, return_inverse=True)
-    worst, innocent = np.zeros(len(pairs)), np.ones(n_texts)
-    np.maximum.at(worst, pair, scores)
-    np.multiply.at(innocent, pairs >> 32, 1 - worst)
-    return 1 - innocent
