@@ -1,9 +1,9 @@
 """Texts as TF-IDF weighted sets of word shingles.
 
-A shingle weighs its count in the text times ``1 + log10(documents / documents that have it)``. Document
-frequencies have a floor: a shingle that makes up less than one part in ``resolution`` of all the corpus's
-(document, shingle) pairs counts as being that frequent. So a text does not lose weight merely by having a few
-copies, weights mean the same at every corpus size, and at most ``resolution`` frequencies need to be known.
+A shingle weighs ``1 + log10(its count in the text)`` times ``1 + log10(documents / documents that have it)``.
+Document frequencies have a floor: a shingle that makes up less than one part in ``resolution`` of all the
+corpus's (document, shingle) pairs counts as being that frequent. So a text does not lose weight merely by having
+a few copies, weights mean the same at every corpus size, and at most ``resolution`` frequencies need to be known.
 Those are found and counted exactly over all documents, without shuffling a single shingle.
 """
 
@@ -66,7 +66,7 @@ class ShingleWeights:
         idf = np.full(len(bags.hashes), self.rare_idf)
         is_common, places = find_sorted(self.common, bags.hashes)
         idf[is_common] = self.common_idf[places]
-        return bags._replace(amounts=bags.amounts * idf)
+        return bags._replace(amounts=(1 + np.log10(bags.amounts)) * idf)
 
 
 def fit_shingle_weights(docs: DataFrame, width: int, resolution: int = RESOLUTION) -> ShingleWeights:
