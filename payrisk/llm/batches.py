@@ -104,13 +104,16 @@ def annotate(
     source = docs if keep is None else docs.select(*dict.fromkeys([*keep, "text"]))
     source = source.drop(*new.names).withColumn("text", valid_text())
     kept = StructType([field for field in source.schema if keep is None or field.name in keep])
+    # Python workers cannot be sent columns with names such as "a.b", so all but the text travel by number.
+    sent = source.toDF(*(name if name == "text" else str(place) for place, name in enumerate(source.columns)))
+    places = [place for place, name in enumerate(source.columns) if name in kept.names]
 
     def run(batches: Batches) -> Batches:
         for chunk in chunks(batches, chunk_bytes):
-            columns = chunk.select(kept.names).columns + _typed(describe(chunk["text"]), layout)
+            columns = chunk.select(places).columns + _typed(describe(chunk["text"]), layout)
             yield pa.record_batch(columns, names=kept.names + new.names)
 
-    return source.mapInArrow(run, StructType(kept.fields + new.fields))
+    return sent.mapInArrow(run, StructType(kept.fields + new.fields))
 
 
 def _typed(columns: Columns, layout: pa.Schema) -> list[pa.Array]:
