@@ -34,7 +34,7 @@ _FEWEST_USES = 4
 _LONGEST_TERM = 40
 _UNTESTED_WEIGHT = 0.7
 _UNPROVEN_SHARE = 0.25
-_WEIGHT_PER_EDIT = 0.6
+_WEIGHT_PER_EDIT = 0.7
 
 
 @dataclass(frozen=True)
@@ -51,7 +51,7 @@ class Term:
 
     def weights_at(self, edits: int) -> tuple[float, float]:
         """Both for a spelling. A wrong one counts less, and little if many harmless words resemble the term."""
-        share = _WEIGHT_PER_EDIT**edits / (1 + self.harmless_neighbours) if edits else 1
+        share = _WEIGHT_PER_EDIT**edits / (1 + 2 * self.harmless_neighbours) if edits else 1
         return self.weight * share, self.alone * share
 
 
