@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 from array import array
 from functools import lru_cache
 from pathlib import Path
@@ -17,9 +18,14 @@ from payrisk.llm.texts import WHITESPACE_WORDS, Texts, Words
 
 ID_TYPE = np.dtype("<u4")
 
-_REMEMBERED_WORDS = 600_000
+_REMEMBERED_WORDS = 1_000_000
 _LONGEST_REMEMBERED = 48
-_PROBE = "It's  two\twords,\n then 12 more "
+# Latin and Cyrillic letters that normalise one by one, whatever stands beside them.
+_SIMPLE_LETTERS = "".join(re.findall("[A-Za-zÀ-ÖØ-öø-ÿА-я]", "".join(map(chr, range(ord("я") + 1)))))
+_SIMPLE_WORD = re.compile(f"([{_SIMPLE_LETTERS}]+)([.,;:!?]*)")
+# Texts on which a tokenizer must show that it allows a short cut.
+_SPACED_PROBE = "It's  two\twords,\n then 12 more "
+_SIMPLE_PROBES = [_SIMPLE_LETTERS, "Déjà.", "camelCase,", "STRAßE?!", "Слово;", "a:"]
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -51,7 +57,11 @@ def ids_column(ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
 
 
 class _Encoder:
-    """A tokenizer that, if it discards white space anyway, sees each distinct word only once."""
+    """A tokenizer with two short cuts, each taken only if it gives the same ids.
+
+    If white space is discarded anyway, each distinct word is encoded once and remembered. And a word of simple
+    letters skips the general normaliser, which costs several times more than the model behind it.
+    """
 
     def __init__(self, definition: str) -> None:
         # Spark already runs one task per core.
@@ -59,13 +69,21 @@ class _Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        whole, *parts = self._tokenize([_PROBE.encode(), *_PROBE.encode().split()])
-        self._word_by_word = whole == b"".join(parts)
+        self._model = self._tokenizer.model
         self._known: dict[bytes, bytes] = {}
+        self._spelling = {ord(letter): self._as_the_model_sees(letter) for letter in _SIMPLE_LETTERS}
+
+        whole, *parts = self._tokenize([_SPACED_PROBE, *_SPACED_PROBE.split()])
+        self._word_by_word = whole == b"".join(parts)
+        simple = [self._simple(*_SIMPLE_WORD.fullmatch(word).groups()) for word in _SIMPLE_PROBES]
+        added = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
+        inside_words = any(_SIMPLE_WORD.fullmatch(f"a{token}") for token in added)
+        self._simple_words = simple == self._tokenize(_SIMPLE_PROBES) and not inside_words
+        self._known.clear()
 
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         if not self._word_by_word:
-            return _joined(self._tokenize(texts.each()))
+            return _joined(self._tokenize([text.decode() for text in texts.each()]))
         words = Words(texts, WHITESPACE_WORDS)
         ids, bounds = _joined(self._recall(words.vocabulary.to_numpy(zero_copy_only=False).tolist()))
         lengths = np.diff(bounds)[words.ids]
@@ -74,16 +92,33 @@ class _Encoder:
     def _recall(self, words: list[bytes]) -> list[bytes]:
         if len(self._known) > _REMEMBERED_WORDS:
             self._known.clear()
-        encoded = list(map(self._known.get, words))
-        missing = [place for place, ids in enumerate(encoded) if ids is None]
-        for place, ids in zip(missing, self._tokenize([words[place] for place in missing])):
-            encoded[place] = ids
-            if len(words[place]) <= _LONGEST_REMEMBERED:
-                self._known[words[place]] = ids
-        return encoded
-
-    def _tokenize(self, texts: list[bytes]) -> list[bytes]:
-        encodings = self._tokenizer.encode_batch_fast([text.decode() for text in texts], add_special_tokens=False)
+        return [ids or self._learn(word) for word, ids in zip(words, map(self._known.get, words))]
+
+    def _learn(self, word: bytes) -> bytes:
+        text = word.decode()
+        simple = self._simple_words and _SIMPLE_WORD.fullmatch(text)
+        return self._remember(word, self._simple(*simple.groups()) if simple else self._tokenize([text])[0])
+
+    def _simple(self, letters: str, marks: str) -> bytes:
+        if (ids := self._known.get(letters.encode())) is None:
+            tokens = self._model.tokenize(letters.translate(self._spelling))
+            ids = self._remember(letters.encode(), array("I", [token.id for token in tokens]).tobytes())
+        if marks:
+            ids += self._known.get(marks.encode()) or self._remember(marks.encode(), self._tokenize([marks])[0])
+        return ids
+
+    def _remember(self, word: bytes, ids: bytes) -> bytes:
+        if len(word) <= _LONGEST_REMEMBERED:
+            self._known[word] = ids
+        return ids
+
+    def _as_the_model_sees(self, letter: str) -> str:
+        normaliser, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        letter = normaliser.normalize_str(letter) if normaliser else letter
+        return "".join(piece for piece, _ in splitter.pre_tokenize_str(letter)) if splitter else letter
+
+    def _tokenize(self, texts: list[str]) -> list[bytes]:
+        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [array("I", encoding.ids).tobytes() for encoding in encodings]
 
 
