@@ -39,10 +39,12 @@ def _any_of(words: Iterable[str]) -> str:
 
 
 _GIVEN_NAME = _any_of(ALL_GIVEN_NAMES)
-# The lookahead spares most words the long lists.
+_TITLE = _any_of(TITLES)
+_LOWER_CASE_INITIALS = "".join(sorted({title[0] for title in TITLES if title.islower()}))
+# The lookaheads spare most places the long lists.
 PERSON = (
-    rf"(?=\p{{L}}++\.? \p{{Lu}})(?:{_any_of(TITLES)} (?:{_any_of(TITLES)} )?{_NAME_WORD}(?: {_NAME_WORD})?"
-    rf"|{_GIVEN_NAME} (?:{_GIVEN_NAME} )?{_NAME_WORD})"
+    rf"(?=[\p{{Lu}}{_LOWER_CASE_INITIALS}]\p{{L}}++\.? \p{{Lu}}){WORD_START}"
+    rf"(?:(?:{_TITLE} ){{1,2}}{_NAME_WORD}(?: {_NAME_WORD})?|(?:{_GIVEN_NAME} ){{1,2}}{_NAME_WORD}){WORD_END}"
 )
 
 
@@ -52,7 +54,7 @@ class Kind:
 
     ``value`` reduces a mention, ``draw`` makes a stand-in value from a value, a seed and the number of failed
     attempts, and ``render`` spells a stand-in value as a mention was spelt. The values of a ``closed`` kind
-    come from a fixed list and stand in for each other.
+    come from a fixed list and stand in for each other. ``hint`` is a quick pattern that every mention contains.
     """
 
     name: str
@@ -61,6 +63,7 @@ class Kind:
     value: Callable[[Column], Column] = lambda mention: mention
     render: Callable[[Column, Column], Column] = lambda mention, stand_in: stand_in
     closed: bool = False
+    hint: str = r"\d"
 
 
 def _roll(seed: Column, place: Column | int, sides: Column | int) -> Column:
@@ -82,7 +85,8 @@ def _scrambled(text: Column, seed: Column, latin: str = string.ascii_lowercase)
         scripts = (F.when(character.rlike(rf"\p{{Is{script}}}"), letters) for script, letters in _ALPHABETS.items())
         letter = _pick(F.coalesce(*scripts, F.lit(latin)), seed, place)
         return (
-            F.when(character.rlike(r"\d"), _pick(string.digits, seed, place))
+            F.when(character.between("0", "9"), _pick(string.digits, seed, place))
+            .when(character.between("a", "z"), _pick(latin, seed, place))
             .when(character.rlike(r"\p{Lu}"), F.upper(letter))
             .when(character.rlike(r"\p{L}"), letter)
             .otherwise(character)
@@ -179,6 +183,7 @@ FORMATTED_KINDS = (
         _draw_email,
         value=F.lower,
         render=lambda mention, stand_in: F.when(mention == F.upper(mention), F.upper(stand_in)).otherwise(stand_in),
+        hint="@",
     ),
     Kind(
         "secret",
@@ -186,6 +191,7 @@ FORMATTED_KINDS = (
         _draw_secret,
         value=lambda mention: F.substr(mention, F.length(_secret_prefix(mention)) + 1),
         render=lambda mention, stand_in: F.concat(_secret_prefix(mention), stand_in),
+        hint="[-=:_I](?<=[=:_]|A[KS]I|xox.-)",
     ),
     Kind("ip_address", rf"(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.?\d)", _draw_ip_address),
     Kind("iban", r"[A-Z]{2}\d\d(?: ?[A-Z\d]{4}){2,6}(?: ?[A-Z\d]{0,3}\d){1,2}", _draw_iban, _compact, _in_layout),

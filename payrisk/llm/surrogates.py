@@ -36,7 +36,7 @@ def replace_personal_data(docs: DataFrame, key: str, kinds_column: str | None =
     """
     rows = docs.select(F.struct("*").alias("doc"))
     text = F.col("doc.text").cast("string")
-    has_mention = F.coalesce(text.rlike(f"{WORD_START}(?:{_FORMATTED}|{PERSON}){WORD_END}"), F.lit(False))
+    has_mention = _has_mention(text)
     marked = scratch_table(
         rows.where(has_mention)
         .withColumns({"row": F.monotonically_increasing_id(), "names": _name_words(text)})
@@ -96,8 +96,17 @@ def _by_kind(kinds: Sequence[Kind], expression: Callable[[Kind], Column]) -> Col
     return F.coalesce(*(F.when(F.col("kind") == each.name, expression(each)) for each in kinds))
 
 
+def _has_mention(text: Column) -> Column:
+    """Most texts have none, and are cleared by the quick hints alone."""
+    found = F.lit(False)
+    for hint in dict.fromkeys(kind.hint for kind in FORMATTED_KINDS):
+        patterns = "|".join(kind.pattern for kind in FORMATTED_KINDS if kind.hint == hint)
+        found |= text.rlike(hint) & text.rlike(f"{WORD_START}(?:{patterns}){WORD_END}")
+    return F.coalesce(found | text.rlike(PERSON), F.lit(False))
+
+
 def _name_words(text: Column) -> Column:
-    persons = F.regexp_extract_all(text, F.lit(f"{WORD_START}{PERSON}{WORD_END}"), 0)
+    persons = F.regexp_extract_all(text, F.lit(PERSON), 0)
     return F.array_except(F.flatten(F.transform(persons, lambda person: F.split(person, " "))), F.lit(list(TITLES)))
 
 
