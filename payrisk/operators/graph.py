@@ -14,14 +14,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from payrisk.operators import graph_tasks
-from payrisk.operators.joins import with_key_in, without_key_in
+from payrisk.operators.joins import with_key_in
 from payrisk.sources.scratch import scratch_table
 
 # Executors then need no copy of this package.
 cloudpickle.register_pickle_by_value(graph_tasks)
 
-# The largest component, in arcs, that one task searches by itself.
-TASK_ARCS = 1_000_000
+CHUNK_EDGES = 200_000
 _PRIORITY_DIGITS = 16
 
 
@@ -33,14 +32,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
     expectation. Here a task follows all edges it holds instead of only one, and since any edge may
     lie in any task, hubs need no care.
     """
+    return _contraction(edges).select("node", F.col("leader").alias("component"))
+
+
+def _contraction(edges: DataFrame) -> DataFrame:
+    """Each ``node`` with its last ``leader``, and as ``path`` its places in the merges, from the last to the first."""
     merges = []
     for step in count():
         leaders = scratch_table(_leaders(edges, step))
         merges.append(leaders)
-        edges = scratch_table(_contracted(edges, leaders))
+        edges = scratch_table(_contracted(edges, leaders.drop("path")))
         if edges.isEmpty():
-            break
-    return reduce(_followed_back, reversed(merges)).withColumnRenamed("leader", "component")
+            return reduce(_followed_back, reversed(merges))
 
 
 def _leaders(edges: DataFrame, step: int) -> DataFrame:
@@ -49,10 +52,11 @@ def _leaders(edges: DataFrame, step: int) -> DataFrame:
         return F.concat(priority, node).alias(node)
 
     proposals = edges.select(with_priority("start"), with_priority("end")).mapInArrow(
-        graph_tasks.local_leaders, "node string, leader string"
+        graph_tasks.local_leaders, "node string, leader string, place int"
     )
-    best = proposals.groupBy("node").agg(F.min("leader").alias("leader"))
-    return best.select(*(F.substr(name, F.lit(_PRIORITY_DIGITS + 1)).alias(name) for name in best.columns))
+    best = proposals.groupBy("node").agg(F.min("leader").alias("leader"), F.min_by("place", "leader").alias("place"))
+    names = (F.substr(name, F.lit(_PRIORITY_DIGITS + 1)).alias(name) for name in ("node", "leader"))
+    return best.select(*names, F.array("place").alias("path"))
 
 
 def _contracted(edges: DataFrame, leaders: DataFrame) -> DataFrame:
@@ -65,47 +69,46 @@ def _contracted(edges: DataFrame, leaders: DataFrame) -> DataFrame:
 
 
 def _followed_back(later: DataFrame, earlier: DataFrame) -> DataFrame:
-    followed = earlier.join(later.toDF("leader", "final"), "leader", "left")
-    return followed.select("node", F.coalesce("final", "leader").alias("leader"))
+    followed = earlier.join(later.toDF("leader", "final", "above"), "leader", "left")
+    path = F.coalesce(F.concat("above", "path"), "path")
+    return followed.select("node", F.coalesce("final", "leader").alias("leader"), path.alias("path"))
 
 
-def nearest_sources(edges: DataFrame, sources: DataFrame, task_arcs: int = TASK_ARCS) -> DataFrame:
-    """For each ``node`` that reaches a source: the nearest as ``origin``, and the ``steps`` to it.
+def nearest_sources(edges: DataFrame, sources: DataFrame, chunk_edges: int = CHUNK_EDGES) -> DataFrame:
+    """For each ``node`` that reaches a source: the ``steps`` to the nearest, and that source as ``origin``.
 
-    Of equally near sources the first by name wins. Components of at most ``task_arcs`` arcs are
-    searched to the end inside tasks. Larger ones advance one step at a time by joins. That cuts them
-    into pieces, each of which goes to a task as soon as it is small enough.
+    Of equally near sources the first by name wins. The edges are cut into chunks of neighbours, each of at
+    most ``chunk_edges``. A pass carries distances right through every chunk in which one has improved, and
+    takes the least at the nodes that chunks share. So the passes count the chunks that a shortest path
+    crosses, not its steps.
     """
-    both_ways = F.stack(F.lit(2), "start", "end", "end", "start").alias("start", "end")
-    arcs = _with_component(edges).select("component", both_ways)
-    frontier = scratch_table(sources.select("node", F.col("node").alias("origin")))
-    found = []
-    for steps in count():
-        found.append(frontier.withColumn("steps", F.lit(steps)))
-        arcs = scratch_table(arcs.join(frontier.toDF("start", "origin"), "start", "left"))
-        large = arcs.groupBy("component").count().where(F.col("count") > task_arcs)
-
-        small = without_key_in(arcs, large, ["component"]).repartition("component")
-        searched = small.mapInArrow(graph_tasks.local_search, "node string, origin string, steps int")
-        found.append(searched.withColumn("steps", F.col("steps") + steps))
-        if large.isEmpty():
-            break
-        arcs, frontier = _advance(with_key_in(arcs, large, ["component"]), frontier)
-        if frontier.isEmpty():
-            break
-        # Finding the pieces costs as much as several steps, so it is done at doubling intervals.
-        if (steps + 1).bit_count() == 1:
-            arcs = _with_component(scratch_table(arcs.drop("component")))
-    return reduce(DataFrame.unionByName, found)
-
-
-def _with_component(edges: DataFrame) -> DataFrame:
-    return edges.join(connected_components(edges).toDF("start", "component"), "start")
-
-
-def _advance(arcs: DataFrame, frontier: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The arcs among the nodes beyond the frontier, and those of them that are one step from it."""
-    outward = arcs.join(frontier.select(F.col("node").alias("end")), "end", "left_anti")
-    crossed = F.col("origin").isNotNull()
-    reached = outward.where(crossed).groupBy(F.col("end").alias("node")).agg(F.min("origin").alias("origin"))
-    return outward.where(~crossed).drop("origin"), scratch_table(reached)
+    chunks = scratch_table(_in_chunks(edges, chunk_edges))
+    known = improved = scratch_table(sources.select("node", F.lit(0).alias("steps"), F.col("node").alias("origin")))
+    members = chunks.select("chunk", F.explode(F.array("start", "end")).alias("node")).distinct()
+    shared = members.groupBy("node").count().where(F.col("count") > 1).select("node")
+    gates = scratch_table(with_key_in(members, shared.union(known.select("node")), ["node"]))
+    while not improved.isEmpty():
+        offered = with_key_in(_spread(chunks, gates, improved), gates, ["node"])
+        least = scratch_table(_least(known, offered))
+        known, improved = least.drop("improved"), least.where("improved").drop("improved")
+    return _least(known, _spread(chunks, gates, known)).drop("improved")
+
+
+def _in_chunks(edges: DataFrame, chunk_edges: int) -> DataFrame:
+    """The edges with a ``chunk``. Sorting by the contraction's paths keeps the nodes that merged early together."""
+    order = ["leader", "path", "end"]
+    placed = edges.join(_contraction(edges).withColumnRenamed("node", "start"), "start")
+    in_order = placed.repartitionByRange(*order).sortWithinPartitions(*order)
+    return in_order.select("start", "end", F.expr(f"monotonically_increasing_id() DIV {chunk_edges}").alias("chunk"))
+
+
+def _spread(chunks: DataFrame, gates: DataFrame, distances: DataFrame) -> DataFrame:
+    seeds = gates.join(distances, "node")
+    seeded = with_key_in(chunks, seeds, ["chunk"]).unionByName(seeds, allowMissingColumns=True)
+    return seeded.groupBy("chunk").applyInArrow(graph_tasks.local_search, "node string, steps int, origin string")
+
+
+def _least(known: DataFrame, offered: DataFrame) -> DataFrame:
+    both = known.withColumn("improved", F.lit(False)).unionByName(offered.withColumn("improved", F.lit(True)))
+    least = F.min(F.struct("steps", "origin", "improved"))
+    return both.groupBy("node").agg(least.alias("least")).select("node", "least.*")

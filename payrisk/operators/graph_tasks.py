@@ -1,64 +1,53 @@
-"""The array work that a task does on its own share of a graph's edges."""
+"""What a task does on one bounded chunk of a graph's edges."""
 
 from __future__ import annotations
 
+import heapq
+from collections import defaultdict
 from collections.abc import Iterator
 from itertools import islice
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
 # Any share of the edges can be contracted alone, so a task holds only this many Arrow batches at a time.
-_BATCHES_AT_ONCE = 100
+_BATCHES_AT_ONCE = 25
 
 
 def local_leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each node, the first node by name that the edges held with it connect it to."""
-    while held := list(islice(batches, _BATCHES_AT_ONCE)):
-        yield _leaders(pa.Table.from_batches(held))
-
-
-def _leaders(edges: pa.Table) -> pa.RecordBatch:
-    names, start, end = _numbered(edges)
-    leader = np.arange(len(names))
-    while (leader[start] != leader[end]).any():
-        ends = leader[start], leader[end]
-        np.minimum.at(leader, np.maximum(*ends), np.minimum(*ends))
-        while (leader != leader[leader]).any():
-            leader = leader[leader]
-    return pa.record_batch({"node": names, "leader": names.take(leader)})
-
-
-def local_search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Search breadth first from every ``start`` that has an ``origin``; the first origin wins a tie."""
-    if not (batches := list(batches)):
-        return
-    arcs = pa.Table.from_batches(batches).sort_by("start")
-    names, start, end = _numbered(arcs)
-    first_arc = np.searchsorted(start, np.arange(len(names) + 1))
+    """For each node, the first node by name that the edges held with it connect it to.
 
-    origins = pc.unique(arcs["origin"]).drop_null().sort()
-    unreached = len(origins)
-    origin = np.full(len(names), unreached)
-    origin[start] = pc.index_in(arcs["origin"], origins).fill_null(unreached).to_numpy()
-    steps = np.zeros(len(names), np.int32)
-
-    frontier = np.flatnonzero(origin != unreached)
-    while frontier.size:
-        # Arcs are sorted by start, so those that leave the frontier are one slice per node.
-        degree = first_arc[frontier + 1] - first_arc[frontier]
-        leaving = np.repeat(first_arc[frontier + 1] - degree.cumsum(), degree) + np.arange(degree.sum())
-        leaving = leaving[origin[end[leaving]] == unreached]
-        np.minimum.at(origin, end[leaving], origin[start[leaving]])
-        steps[end[leaving]] = steps[frontier[0]] + 1
-        frontier = np.unique(end[leaving])
-
-    found = np.flatnonzero(steps)
-    yield pa.record_batch({"node": names.take(found), "origin": origins.take(origin[found]), "steps": steps[found]})
-
-
-def _numbered(edges: pa.Table) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """The sorted node names, and each edge's two ends as positions among them."""
-    names = pc.unique(pa.chunked_array(edges["start"].chunks + edges["end"].chunks)).sort()
-    return names, pc.index_in(edges["start"], names).to_numpy(), pc.index_in(edges["end"], names).to_numpy()
+    ``place`` numbers the nodes as a depth-first walk from that leader meets them.
+    """
+    while held := list(islice(batches, _BATCHES_AT_ONCE)):
+        neighbours, leaders = _neighbours(pa.Table.from_batches(held)), {}
+        for leader in sorted(neighbours):
+            waiting = [leader]
+            while waiting:
+                if (node := waiting.pop()) not in leaders:
+                    leaders[node] = leader
+                    waiting += neighbours[node]
+        places = pa.array(range(len(leaders)), pa.int32())
+        yield pa.record_batch({"node": list(leaders), "leader": list(leaders.values()), "place": places})
+
+
+def local_search(chunk: pa.Table) -> pa.Table:
+    """The least ``steps`` and ``origin`` of every node that the edges lead to from the rows that have these."""
+    is_edge = chunk["origin"].is_null()
+    neighbours, nearest = _neighbours(chunk.filter(is_edge)), {}
+    waiting = sorted(zip(*chunk.select(["steps", "origin", "node"]).drop_null().to_pydict().values()))
+    while waiting:
+        steps, origin, node = heapq.heappop(waiting)
+        if node not in nearest:
+            nearest[node] = steps, origin
+            for neighbour in neighbours[node]:
+                heapq.heappush(waiting, (steps + 1, origin, neighbour))
+    steps, origins = zip(*nearest.values())
+    return pa.table({"node": list(nearest), "steps": pa.array(steps, pa.int32()), "origin": origins})
+
+
+def _neighbours(edges: pa.Table) -> defaultdict[str, list[str]]:
+    neighbours = defaultdict(list)
+    for start, end in zip(edges["start"].to_pylist(), edges["end"].to_pylist()):
+        neighbours[start].append(end)
+        neighbours[end].append(start)
+    return neighbours

@@ -56,25 +56,27 @@ def test_components(spark, chain_length, config):
     assert all(nodes == set(nearest_by_search(edges, [min(nodes)])) for nodes in members.values())
 
 
-@pytest.mark.parametrize(("chain_length", "task_arcs"), [(1500, graph.TASK_ARCS), (100, 250), (3, 0)])
-def test_nearest_sources_in_tasks_by_joins_and_both(spark, chain_length, task_arcs):
+@pytest.mark.parametrize(("chain_length", "chunk_edges"), [(1500, graph.CHUNK_EDGES), (100, 60)])
+def test_nearest_sources_in_one_chunk_and_in_many(spark, chain_length, chunk_edges):
     edges = mixed_graph(chain_length)
     sources = ["leaf9", "leaf10", "\U0001f600", "Ａ", "alone", *(f"n{number}" for number in range(0, 150, 7))]
     starts = spark.createDataFrame([(source,) for source in sources], "node string")
-    found = graph.nearest_sources(frame(spark, edges), starts, task_arcs)
+    found = graph.nearest_sources(frame(spark, edges), starts, chunk_edges)
     assert by_key(found, "node", "steps", "origin") == nearest_by_search(edges, sources)
 
 
-def test_sources_cut_an_oversized_chain_into_pieces_for_tasks(spark, monkeypatch):
-    chain = [f"n{number:04}" for number in range(2000)]
-    edges, sources = list(pairwise(chain)), chain[::200]
-    advance = Mock(wraps=graph._advance)
-    monkeypatch.setattr(graph, "_advance", advance)
+def test_a_chain_over_many_chunks_takes_far_fewer_passes_than_steps(spark, monkeypatch):
+    draw = random.Random(0)
+    chain = [f"n{number}" for number in draw.sample(range(3000), 3000)]
+    edges = draw.sample(list(pairwise(chain)), 2999)
+    spread = Mock(wraps=graph._spread)
+    monkeypatch.setattr(graph, "_spread", spread)
 
-    starts = spark.createDataFrame([(source,) for source in sources], "node string")
-    found = graph.nearest_sources(frame(spark, edges), starts, task_arcs=500)
-    assert by_key(found, "node", "steps", "origin") == nearest_by_search(edges, sources)
-    assert advance.call_count == 1
+    found = graph.nearest_sources(frame(spark, edges), spark.createDataFrame([(chain[0],)], "node string"), 300)
+    assert by_key(found, "node", "steps") == {node: steps for steps, node in enumerate(chain)}
+    chunk_sizes = by_key(spread.call_args.args[0].groupBy("chunk").count(), "chunk", "count").values()
+    assert len(chunk_sizes) >= 10 and max(chunk_sizes) <= 300
+    assert spread.call_count <= 40
 
 
 def test_only_usable_phones_of_real_shops_link(spark):
