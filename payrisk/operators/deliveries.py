@@ -7,6 +7,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from payrisk.operators.id_filters import may_be_among
 from payrisk.operators.orders import distinct_lines, sum_per_shop, units_after, value_of
 
 
@@ -32,9 +33,7 @@ def promised_lines(order_items: DataFrame, promises: DataFrame, first_day: date,
         F.col("updated_promise_time").cast("date").alias("delivery_day"),
     )
     counted = due.groupBy(*due.columns).agg(F.count("*").alias("promises"))
-    # This bound drops no match. Where ids rise with time, it lets the scan skip nearly all of history.
-    not_older = F.col("order_item_id") >= due.select(F.min("order_item_id")).scalar()
-    return distinct_lines(order_items.where(not_older)).join(counted, "order_item_id")
+    return distinct_lines(order_items.where(may_be_among(due, "order_item_id"))).join(counted, "order_item_id")
 
 
 def delivery_values(due_lines: DataFrame, buyers: DataFrame) -> DataFrame:
