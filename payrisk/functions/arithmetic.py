@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 MONEY = "decimal(18,2)"
 MONEY_TOTAL = "decimal(28,2)"
 
+# Adding up doubles errs by far less than this share of their absolute values.
+_ROUNDING_ERROR = 1e-12
+
 
 def money_total(amount: Column | str) -> Column:
     """Aggregate: the exact sum of the amounts, 0 when there is nothing to add."""
@@ -31,6 +34,21 @@ def prorated_value(units: Column, line_amount: Column, quantity: Column) -> Colu
     return F.try_divide(units * line_amount.cast("double"), quantity)
 
 
+def prorated_money(units: Column, line_amount: Column, quantity: Column) -> Column:
+    """The same part, rounded exactly to cents with halves away from zero."""
+    cents = (line_amount * 100).cast("decimal(18,0)") * units.cast("decimal(10,0)")
+    divisor = F.nullif(F.abs(quantity.cast("decimal(10,0)")), F.lit(0))
+    # Only a multiple of the divisor is divided, so the division itself rounds nothing.
+    rest = F.abs(cents) % divisor
+    rounded = ((F.abs(cents) - rest) / divisor).cast("decimal(28,0)") + (2 * rest >= divisor).cast("int")
+    return (F.when((cents < 0) == (quantity < 0), rounded).otherwise(-rounded) / 100).cast(MONEY_TOTAL)
+
+
+def without_rounding_error(total: Column, absolute_total: Column) -> Column:
+    """A sum of doubles, or exactly 0 where its terms cancel out but for their rounding."""
+    return F.when(F.abs(total) <= absolute_total * _ROUNDING_ERROR, 0.0).otherwise(total)
+
+
 def guarded_ratio(numerator: Column, denominator: Column) -> Column:
     """The quotient as a double: 0 for a denominator of 0, otherwise null for a null operand."""
     return F.when(denominator == 0, 0.0).otherwise(numerator.cast("double") / denominator)

@@ -59,7 +59,7 @@ def train(book: Book, before: date, draft: Draft) -> None:
 
 def score(cheques: DataFrame, stored: Version) -> DataFrame:
     """The stored model's ``bounce_probability``, and the smoothed rate alone as ``baseline``."""
-    rows = _with_features(cheques.join(stored.read(SHOP_RECORDS), "bid"))
+    rows = _with_features(with_shop_columns(cheques, stored.read(SHOP_RECORDS)))
     return _REGRESSION.predict(rows, stored).select(
         "sheet_row", "bid", "custBounce", F.col("prediction").alias("bounce_probability"), "baseline"
     )

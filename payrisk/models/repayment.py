@@ -65,7 +65,7 @@ def train(book: Book, before: date, draft: Draft) -> None:
 
 def score(collections: DataFrame, stored: Version) -> DataFrame:
     """The stored model's ``predicted_days`` for each collection, beside ``actual_days`` if known."""
-    rows = _with_features(_with_actual_days(collections).join(stored.read(SHOP_RECORDS), "bid"))
+    rows = _with_features(with_shop_columns(_with_actual_days(collections), stored.read(SHOP_RECORDS)))
     days = F.least(F.greatest(F.exp("prediction"), F.lit(MIN_DAYS)), F.lit(MAX_DAYS))
     return _REGRESSION.predict(rows, stored).select("sheet_row", "bid", "actual_days", days.alias("predicted_days"))
 

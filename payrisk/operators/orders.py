@@ -13,8 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from payrisk.functions.arithmetic import count_total, guarded_ratio, prorated_value, sums
-from payrisk.operators.salting import salted_join
+from payrisk.functions.arithmetic import count_total, guarded_ratio, prorated_value, sums, without_rounding_error
+from payrisk.operators.salting import hot_keys, salted_join
 
 CATALOGUE_LINKS = ("sp_id", "product_id", "pvid")
 
@@ -67,7 +67,9 @@ def with_attempts(lines: DataFrame, item_attempts: DataFrame, hot_lines: Sequenc
         "return_quantity",
         "isfillrate",
     )
-    return salted_join(lines, attempts, "order_item_id", hot_lines, "left").fillna({"attempted": False})
+    much_attempted = hot_keys(attempts, "order_item_id")["order_item_id"]
+    joined = salted_join(lines, attempts, "order_item_id", hot_lines, "left", hot_in_table=much_attempted)
+    return joined.fillna({"attempted": False})
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
@@ -113,6 +115,7 @@ def order_history(outcomes: DataFrame, owners: DataFrame) -> DataFrame:
     value = F.col("net_value") * F.col("weight")
     terms = {
         "order_value": value,
+        "turnover": F.abs(value),
         "fmcg_sales": F.when(F.col("distributed"), value),
         "reattempt_orderitems": F.col("reattempts") * F.col("copies"),
         "return_orderitems": F.col("returns") * F.col("copies"),
@@ -127,7 +130,9 @@ def order_history(outcomes: DataFrame, owners: DataFrame) -> DataFrame:
     spans = aggregate_per_shop(
         outcomes.withColumns(terms | calendar), owners, ["span"], F.bit_or("days").alias("days"), *totals
     )
-    return spans.groupBy("bid").agg(count_total(F.bit_count("days")).alias("order_dates"), *totals)
+    shops = spans.groupBy("bid").agg(count_total(F.bit_count("days")).alias("order_dates"), *totals)
+    order_value = without_rounding_error(F.col("order_value"), F.col("turnover"))
+    return shops.withColumn("order_value", order_value).drop("turnover")
 
 
 def order_features(history: DataFrame) -> DataFrame:

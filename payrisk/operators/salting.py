@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 HOT_ROWS = 100_000
@@ -29,16 +29,30 @@ def hot_keys(rows: DataFrame, *columns: str) -> dict[str, list]:
     }
 
 
-def salted_join(rows: DataFrame, table: DataFrame, key: str, hot: Sequence, how: str = "inner") -> DataFrame:
-    """An inner or left join in which the rows of hot keys stay as spread out as they came."""
-    if not hot:
+def salted_join(
+    rows: DataFrame, table: DataFrame, key: str, hot: Sequence, how: str = "inner", hot_in_table: Sequence = ()
+) -> DataFrame:
+    """An inner or left join in which the rows of hot keys stay as spread out as they came.
+
+    ``hot`` are keys with very many of the rows, and ``hot_in_table`` keys with very many in the table. The
+    other side's rows of such a key are copied to every salt.
+    """
+    hot_in_table = [value for value in hot_in_table if value is not None]
+    if not hot and not hot_in_table:
         return rows.join(table, key, how)
-    is_hot = F.col(key).isin(list(hot))
+    spread_table = F.col(key).isin(hot_in_table).eqNullSafe(True)
+    spread_rows = F.col(key).isin(list(hot)) & ~spread_table
+
+    def salted(side: DataFrame, spread: Column, copied: Column) -> DataFrame:
+        own, every = F.array(F.pmod(F.spark_partition_id(), _SALTS)), F.sequence(F.lit(0), F.lit(_SALTS - 1))
+        return side.withColumn("_salt", F.explode(F.when(spread, own).when(copied, every).otherwise(F.lit([0]))))
+
     # A null key matches nothing, so its rows can be spread without copying any of the table.
-    salt = F.when(is_hot | F.col(key).isNull(), F.pmod(F.spark_partition_id(), _SALTS)).otherwise(0)
-    every_salt = F.sequence(F.lit(0), F.when(is_hot, _SALTS - 1).otherwise(0))
-    copied = table.withColumn("_salt", F.explode(every_salt))
-    return rows.withColumn("_salt", salt).join(copied, [key, "_salt"], how).drop("_salt")
+    joined = salted(rows, spread_rows | F.col(key).isNull(), spread_table).join(
+        salted(table, spread_table, spread_rows).withColumn("_matched", F.lit(True)), [key, "_salt"], how
+    )
+    # A copied row has its matches under some salts, and must not count as unmatched under the others.
+    return joined.where(F.col("_matched").isNotNull() | ~spread_table).drop("_salt", "_matched")
 
 
 def with_shop_columns(ledger: DataFrame, shops: DataFrame) -> DataFrame:
