@@ -64,8 +64,8 @@ def _fit(points: DataFrame, segments: int) -> KMeansModel:
     for seed in range(_MAX_STARTS):
         model = KMeans(k=segments, weightCol="count", seed=seed, maxIter=200, tol=5e-3).fit(points)
         if sum(size > 0 for size in model.summary.clusterSizes) == segments:
-            break
-    return model
+            return model
+    raise RuntimeError(f"{_MAX_STARTS} starts of k-means all left a segment empty; ask for fewer than {segments}")
 
 
 def shop_payment_segments(

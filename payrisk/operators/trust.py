@@ -69,14 +69,14 @@ def score(ranked: DataFrame) -> DataFrame:
     """A score above 0 and up to 100: each factor takes away its points times the shop's rank on it.
 
     ``weakest_factor`` names the factor that costs most, null for a perfect score. A shop without any
-    history also scores 100, and ``has_history`` tells it from one that has earned that.
+    history has earned no score, and gets null.
     """
     lost = {factor.column: F.col(factor.rank) * factor.points for factor in FACTORS}
     most_lost = F.greatest(*lost.values())
     weakest = F.coalesce(*(F.when(points == most_lost, name) for name, points in lost.items()))
     return ranked.select(
         "bid",
-        (100 - sum(lost.values())).alias("trust_score"),
+        F.when(F.col("has_history"), 100 - sum(lost.values())).alias("trust_score"),
         F.when(most_lost > 0, weakest).alias("weakest_factor"),
         "has_history",
         *lost,
