@@ -16,27 +16,31 @@ from pyspark.sql import DataFrame, SparkSession
 
 from payrisk.catalog import entry_points
 from payrisk.session import build_session
-from payrisk.settings import Settings
+from payrisk.settings import Settings, SourceNames
 from payrisk.sources.jdbc import read_database_table
 from payrisk.sources.normalised import flattened
 from payrisk.sources.schemas import SHEETS
 from payrisk.sources.sheets import write_sheet
-from payrisk.sources.store import MissingTableError, TableStore
+from payrisk.sources.store import MissingTableError, TableStore, Version
 from payrisk.sources.tables import OpenTable, Tables, read_export
 from payrisk.streaming.runner import Pace
 
 # How the parameters that only some queries have are given.
 _OPTIONS = {
     "output_dir": {"required": True, "help": "the folder under which the job keeps its tables"},
-    "namespace": {"help": "the name to publish under"},
-    "staged_dir": {"help": "check the report already staged under this folder"},
+    "namespace": {"help": "the name under which the run is staged"},
+    "staged_dir": {"help": "the output folder of the staging run to check"},
     "keep_new_shops": {"action": "store_true", "help": "also show shops that only the new report lists"},
-    "first_day": {"type": date.fromisoformat, "help": "the first delivery day"},
-    "last_day": {"type": date.fromisoformat, "help": "the last delivery day"},
+    "first_day": {"type": date.fromisoformat, "help": "the first day to cover"},
+    "last_day": {"type": date.fromisoformat, "help": "the last day to cover"},
     "strict": {"action": "store_true", "help": "fail on any unreadable date or amount"},
     "column": {"help": "the report column to compare"},
     "tag": {"help": "the tag of the shops to show: WL, BL or NONE"},
     "bids": {"nargs": "+", "help": "the shops to show, instead of a tag"},
+    "reasons": {
+        "type": lambda path: Settings.from_mapping(_toml(path)).policy.bounce_reasons,
+        "help": "a TOML file of settings with the bounce reasons to try",
+    },
     "top": {"type": int, "help": "shops per locality"},
     "segments": {"type": int, "help": "the number of segments"},
 }
@@ -76,17 +80,18 @@ def _add_query_options(parser: argparse.ArgumentParser, query: Callable[..., Dat
     parser.add_argument("--data", required=True, help="the folder of exports")
     parser.add_argument("--as-of", required=True, type=date.fromisoformat, help="the run date, as YYYY-MM-DD")
     parser.add_argument("--settings", type=_toml, default={}, help="a TOML file of settings")
+    parser.add_argument("--headers", type=_toml, default={}, help="a TOML file that maps CSV headers to column names")
     for name in filter(_OPTIONS.__contains__, parameters):
         parser.add_argument(f"--{name.replace('_', '-')}", default=parameters[name].default, **_OPTIONS[name])
 
     if "pace" in parameters:
         parser.add_argument("--files-per-batch", type=int, default=Pace.files_per_batch)
         parser.add_argument("--interval", help='keep running and look for files this often, e.g. "1 minute"')
-    else:
-        parser.add_argument("--headers", type=_toml, help="a TOML file that maps CSV headers to column names")
+    if "source" in parameters:
         warehouse = parser.add_mutually_exclusive_group()
         warehouse.add_argument("--snapshot", help="read the warehouse from this stored snapshot")
         warehouse.add_argument("--jdbc", type=_toml, help="or from a database: a TOML file of JDBC options")
+        parser.add_argument("--stored", nargs="+", default=[], help="prefer the input tables kept in these stores")
         parser.add_argument("--normalised", action="store_true", help="the warehouse is in normal form")
     _add_result_options(parser)
     parser.set_defaults(command=partial(_run, query))
@@ -112,31 +117,39 @@ def _list(arguments: argparse.Namespace) -> None:
 
 def _run(query: Callable[..., DataFrame], arguments: argparse.Namespace) -> None:
     settings = replace(Settings.from_mapping(arguments.settings), as_of=arguments.as_of)
+    settings = replace(settings, names=replace(settings.names, columns=settings.names.columns | arguments.headers))
     options = {name: value for name, value in vars(arguments).items() if name in _OPTIONS}
-    spark = build_session()
     if "interval" in arguments:
-        source, options["pace"] = arguments.data, Pace(arguments.files_per_batch, arguments.interval)
-    else:
-        source = _tables(spark, arguments)
+        options["pace"] = Pace(arguments.files_per_batch, arguments.interval)
+    spark = build_session()
+    source = _tables(spark, arguments, settings.names) if "jdbc" in arguments else arguments.data
     _deliver(query(spark, source, settings, **options), arguments)
 
 
-def _tables(spark: SparkSession, arguments: argparse.Namespace) -> Tables:
-    exports: OpenTable = partial(read_export, spark, arguments.data, headers=arguments.headers)
+def _tables(spark: SparkSession, arguments: argparse.Namespace, names: SourceNames) -> Tables:
+    exports: OpenTable = partial(read_export, spark, arguments.data, names=names)
     warehouse = exports
     if arguments.snapshot:
         warehouse = TableStore(spark, arguments.snapshot).current().read
     elif arguments.jdbc:
-        warehouse = partial(read_database_table, spark, arguments.jdbc)
+        warehouse = partial(read_database_table, spark, arguments.jdbc, names=names)
     if arguments.normalised:
         warehouse = flattened(warehouse)
-    return Tables(lambda table: exports(table) if table in SHEETS else warehouse(table))
+    tables = Tables(lambda table: exports(table) if table in SHEETS else warehouse(table))
+    for stored in map(partial(_stored, spark), arguments.stored):
+        tables = tables.replacing(**{table: stored.read(table) for table in stored.tables})
+    return tables
 
 
-def _read(arguments: argparse.Namespace) -> None:
-    stored = TableStore(build_session(), arguments.store).current()
+def _stored(spark: SparkSession, path: str) -> Version:
+    stored = TableStore(spark, path).current()
     if not stored.number:
-        raise MissingTableError(f"nothing is stored in {arguments.store}")
+        raise MissingTableError(f"nothing is stored in {path}")
+    return stored
+
+
+def _read(arguments: argparse.Namespace) -> None:
+    stored = _stored(build_session(), arguments.store)
     if arguments.table:
         _deliver(stored.read(arguments.table), arguments)
     else:

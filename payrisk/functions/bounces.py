@@ -2,48 +2,27 @@
 
 from __future__ import annotations
 
-from typing import NamedTuple
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from payrisk.functions.parsing import as_typed
+from payrisk.settings import Policy
 
-
-class BounceReason(NamedTuple):
-    """A label, the pattern that recognises it anywhere in a text, and whose fault it is."""
-
-    label: str
-    pattern: str
-    customer_fault: bool
-
-
-# The standard bounce reasons in order of priority: the first matching pattern gives the label.
-BOUNCE_REASONS = (
-    BounceReason("Insufficient Funds", "[Ii]nsufficient", True),
-    BounceReason("Connectivity", "onnectivity", False),
-    BounceReason("Other Reasons", "[Oo]thers", False),
-    BounceReason("Signature Mismatch", "[Ss]ignature", True),
-    BounceReason("Exceeds Arrangement", "(?i)exceed", True),
-    BounceReason("Words_Figures Differ", "mount|[Ww]ords|[Dd]iffer", False),
-    BounceReason("Wrong Date", "[Dd]ate", False),
-    BounceReason("Customer Blocked", "[Bb]lock", True),
-    BounceReason("Drawer Issue", "[Dd]raw", True),
-)
-STANDARD_LABELS = tuple(reason.label for reason in BOUNCE_REASONS)
 NO_BOUNCE = "NA"
 
 
-def recognised_label(text: Column) -> Column:
+def recognised_label(text: Column, policy: Policy) -> Column:
     """The label of the first pattern found in the text, null if there is none."""
-    return F.coalesce(*(F.when(text.rlike(reason.pattern), reason.label) for reason in BOUNCE_REASONS))
+    labels = (F.when(text.rlike(reason.pattern), reason.label) for reason in policy.bounce_reasons)
+    return F.coalesce(*labels, F.lit(None).cast("string"))
 
 
-def bounce_label(text: Column) -> Column:
+def bounce_label(text: Column, policy: Policy) -> Column:
     """``NA`` for a blank, else the recognised label, else the text itself."""
-    return F.when(as_typed(text) == "", NO_BOUNCE).otherwise(F.coalesce(recognised_label(text), text))
+    return F.when(as_typed(text) == "", NO_BOUNCE).otherwise(F.coalesce(recognised_label(text, policy), text))
 
 
-def customer_fault(label: Column) -> Column:
-    """1 for a label that counts against the shop, else 0."""
-    return label.isin(*(reason.label for reason in BOUNCE_REASONS if reason.customer_fault)).cast("int")
+def customer_fault(text: Column, policy: Policy) -> Column:
+    """1 if the first pattern found in the text counts against the shop, else 0."""
+    flags = (F.when(text.rlike(reason.pattern), int(reason.customer_fault)) for reason in policy.bounce_reasons)
+    return F.coalesce(F.when(as_typed(text) == "", 0), *flags, F.lit(0))

@@ -1,4 +1,4 @@
-"""One table that tells which decisions held for a shop at any time."""
+"""Tables that tell which decisions held for a shop at any time: as reported, or rebuilt from the records."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from payrisk.operators import limits, timeline
 from payrisk.plans.book import Book
 from payrisk.settings import DEFAULTS, Settings
 from payrisk.sources.scratch import output_folder, scratch_table
@@ -16,9 +17,12 @@ from payrisk.sources.tables import Source
 HISTORY = "history"
 TRACKED_COLUMNS = ("note", "deliver", "takecheck", "take_credit")
 
+# The partition of the open runs. Those that a day closes get a partition named after it.
+_OPEN = "open"
+
 
 def merge_report(store: TableStore, report: DataFrame, day: date) -> None:
-    """Close the runs that a day's report ends and open those it starts. Other rows are not rewritten.
+    """Close the runs that a day's report ends and open those it starts. Closed runs are never rewritten.
 
     A run ends when a tracked column changes or the shop is missing from the report. Days must come
     oldest first: one that is not after the last merged day changes nothing.
@@ -27,15 +31,16 @@ def merge_report(store: TableStore, report: DataFrame, day: date) -> None:
         return
     listed = _runs_from(report, day)
     with store.change(position=day.toordinal()) as draft:
-        running = draft.read_or_empty(HISTORY, listed).where("is_current")
+        running = draft.read_or_empty(HISTORY, listed, [_OPEN])
         run = F.struct(*listed.columns)
         paired = running.select("bid", run.alias("old")).join(listed.select("bid", run.alias("new")), "bid", "full")
         # A missing side has a null id, and so differs from any listed one.
         old, new = (F.struct(*(f"{side}.{name}" for name in ("bid", *TRACKED_COLUMNS))) for side in ("old", "new"))
 
         closed = F.col("old").withField("valid_to", F.lit(day)).withField("is_current", F.lit(False))
-        changes = paired.where(old != new).select(F.inline(F.array(closed, "new")))
-        draft.upsert(HISTORY, changes.where(F.col("bid").isNotNull()), ["bid", "valid_from"])
+        runs = paired.select(F.inline(F.when(old != new, F.array(closed, "new")).otherwise(F.array("old"))))
+        partition = F.coalesce(F.col("valid_to").cast("string"), F.lit(_OPEN))
+        draft.replace_partitions(HISTORY, runs.where(F.col("bid").isNotNull()), partition, [_OPEN, str(day)])
 
 
 def merge_reports(store: TableStore, reports: DataFrame) -> DataFrame:
@@ -66,3 +71,31 @@ def decision_history_merge(
     """Bring the stored history of decisions up to the newest dated report, and return it."""
     store = TableStore(spark, f"{output_folder(spark, output_dir)}/decision_history")
     return merge_reports(store, Book.open(spark, source, settings).legacy_reports)
+
+
+def limits_backfill(
+    spark: SparkSession,
+    source: Source,
+    settings: Settings = DEFAULTS,
+    output_dir: str | None = None,
+    first_day: date | None = None,
+    last_day: date | None = None,
+) -> DataFrame:
+    """Rebuild and store every shop's decisions for a range of past days, as runs of equal days.
+
+    The range lasts from the start of cheque limits to the run date unless given. Lists and credit accounts
+    keep no history, so today's apply throughout. A rerun replaces the stored table.
+    """
+    first_day, last_day = first_day or settings.policy.grandfather_before, last_day or settings.as_of
+    if last_day < first_day:
+        raise ValueError(f"the last day, {last_day}, lies before the first, {first_day}")
+    book = Book.open(spark, source, settings)
+    changes = [
+        timeline.order_changes(book.line_outcomes, book.buyer_shops),
+        timeline.cheque_changes(book.cheques, book.policy),
+        timeline.credit_changes(book.collections),
+    ]
+    shops = limits.rule_inputs(book.tagged_shops.select("bid", "exceptions"), book.credit_terms)
+    runs = timeline.decision_runs(shops, changes, book.policy, first_day, last_day)
+    store = TableStore(spark, f"{output_folder(spark, output_dir)}/limits_backfill")
+    return store.replace({HISTORY: runs}).read(HISTORY)

@@ -17,17 +17,22 @@ from payrisk.operators.joins import of_shops, with_figures
 from payrisk.plans.book import Book
 from payrisk.settings import DEFAULTS, Policy, Settings
 from payrisk.sources.concurrency import run_concurrently
-from payrisk.sources.scratch import materialize, output_folder
+from payrisk.sources.keyed import KeyedTable, by_range, by_shop
+from payrisk.sources.scratch import output_folder, scratch_table
 from payrisk.sources.store import TableStore
 from payrisk.sources.tables import Source
 
-LIMITS, CHEQUES, COLLECTIONS = "limits", "cheques", "collections"
-_KEYS = {LIMITS: ["bid"], CHEQUES: ["sheet_row"], COLLECTIONS: ["sheet_row"]}
+LIMITS = KeyedTable("limits", ("bid",), by_shop)
+CHEQUES = KeyedTable("cheques", ("sheet_row",), by_range("sheet_row"))
+COLLECTIONS = KeyedTable("collections", ("sheet_row",), by_range("sheet_row"))
 
 
 def start(store: TableStore, book: Book) -> DataFrame:
     """Store a full run's limits with the ledgers they rest on, and return the stored limits."""
-    return store.replace({LIMITS: book.limits, CHEQUES: book.cheques, COLLECTIONS: book.collections}).read(LIMITS)
+    rows = {LIMITS: book.limits, CHEQUES: book.cheques, COLLECTIONS: book.collections}
+    with store.change() as draft:
+        run_concurrently(lambda table: table.replace(draft, rows[table]), rows)
+    return store.read(LIMITS.name)
 
 
 def apply_rows(store: TableStore, new_cheques: DataFrame, new_collections: DataFrame, policy: Policy) -> DataFrame:
@@ -36,22 +41,24 @@ def apply_rows(store: TableStore, new_cheques: DataFrame, new_collections: DataF
     The result has every stored shop's decisions, three of its earlier ones, and its ``new_rows``.
     """
     before = store.current()
-    arriving = {CHEQUES: materialize(new_cheques), COLLECTIONS: materialize(new_collections)}
-    mentions, ledgers = [], {}
-    for name, rows in arriving.items():
-        stored = before.read(name)
-        ledgers[name] = stored.join(rows, "sheet_row", "left_anti").unionByName(rows)
+    arriving = {CHEQUES: scratch_table(new_cheques), COLLECTIONS: scratch_table(new_collections)}
+    mentions = []
+    for table, rows in arriving.items():
         # An edit may move a row to another shop, which touches its former shop too.
-        replaced = stored.join(rows, "sheet_row", "left_semi")
+        replaced = before.read(table.name).join(rows, "sheet_row", "left_semi")
         mentions += [rows.select("bid", F.lit(1).alias("new_rows")), replaced.select("bid", F.lit(0))]
-    touched = materialize(reduce(DataFrame.union, mentions).groupBy("bid").agg(F.sum("new_rows").alias("new_rows")))
+    touched = scratch_table(reduce(DataFrame.union, mentions).groupBy("bid").agg(F.sum("new_rows").alias("new_rows")))
+
+    def ledger(table: KeyedTable) -> DataFrame:
+        stored = of_shops(before.read(table.name), touched)
+        return stored.join(arriving[table], "sheet_row", "left_anti").unionByName(arriving[table])
 
-    old_limits = before.read(LIMITS)
+    old_limits = before.read(LIMITS.name)
     unchanged = of_shops(old_limits, touched).select(*limits.SHOP_COLUMNS, *limits.TERMS_COLUMNS, "creditActive")
-    totals = credit.totals(ledgers[COLLECTIONS]), cheques.totals(ledgers[CHEQUES], policy)
+    totals = credit.totals(ledger(COLLECTIONS)), cheques.totals(ledger(CHEQUES), policy)
     upserts = arriving | {LIMITS: limits.decide(limits.rule_inputs(unchanged, *totals), policy)}
     with store.change() as draft:
-        run_concurrently(lambda name: draft.upsert(name, upserts[name], _KEYS[name]), upserts)
+        run_concurrently(lambda table: table.upsert(draft, upserts[table]), upserts)
 
     earlier = old_limits.select(
         "bid",
@@ -59,7 +66,7 @@ def apply_rows(store: TableStore, new_cheques: DataFrame, new_collections: DataF
         F.col("takeCheque").alias("takeCheque_before"),
         F.col("credit_limit_today").alias("credit_limit_before"),
     )
-    decisions = store.read(LIMITS).select("bid", *limits.DECISION_COLUMNS)
+    decisions = store.read(LIMITS.name).select("bid", *limits.DECISION_COLUMNS)
     return with_figures(decisions, earlier, touched).fillna({"new_rows": 0})
 
 

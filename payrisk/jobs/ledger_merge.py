@@ -7,21 +7,22 @@ from pyspark.sql import functions as F
 
 from payrisk.plans.book import Book
 from payrisk.settings import DEFAULTS, Settings
+from payrisk.sources.keyed import KeyedTable, by_range
 from payrisk.sources.scratch import materialize, output_folder
 from payrisk.sources.store import TableStore
 from payrisk.sources.tables import Source
 
-LEDGER = "cheques"
+LEDGER = KeyedTable("cheques", ("sheet_row",), by_range("sheet_row"))
 CHANGE_LOG = "change_log"
 
 
 def merge_export(store: TableStore, cleaned: DataFrame) -> DataFrame:
     """Make the stored ledger equal to a cleaned full export, and return what that changed.
 
-    Only changed rows are written. They are also added to the stored log, under the number of the
-    merge, in the same step. An export without changes writes nothing.
+    Only partitions with a change are rewritten. The changes are added to the stored log, under the number
+    of the merge, in the same step. An export without changes writes nothing.
     """
-    changes = materialize(_changes(store.current().read_or_empty(LEDGER, cleaned), cleaned))
+    changes = materialize(_changes(store.current().read_or_empty(LEDGER.name, cleaned), cleaned))
     log = changes.select(
         "sheet_row",
         "action",
@@ -29,13 +30,13 @@ def merge_export(store: TableStore, cleaned: DataFrame) -> DataFrame:
         F.col("old.finalstatus").alias("old_status"),
         F.col("new.finalstatus").alias("new_status"),
     )
-    if LEDGER in store.current() and changes.isEmpty():
+    if LEDGER.name in store.current() and changes.isEmpty():
         return log
     with store.change() as draft:
         rows = changes.select("sheet_row", "new.*", F.col("new").isNull().alias("deleted"))
-        draft.upsert(LEDGER, rows, ["sheet_row"], remove_if="deleted")
-        numbered = log.withColumn("merge", F.lit(draft.number))
-        return draft.upsert(CHANGE_LOG, numbered, ["merge", "sheet_row"]).drop("merge")
+        LEDGER.upsert(draft, rows, remove_if="deleted")
+        draft.append(CHANGE_LOG, log.withColumn("merge", F.lit(draft.number)))
+    return log
 
 
 def _changes(stored: DataFrame, export: DataFrame) -> DataFrame:

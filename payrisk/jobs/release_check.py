@@ -1,4 +1,4 @@
-"""The check before a release: hold the staged report against the older system's, and keep the findings."""
+"""The checks before a release: hold a staged run against the older system's report, or against production."""
 
 from __future__ import annotations
 
@@ -7,29 +7,31 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payrisk.jobs.publish import AUDIT_DUMP
+from payrisk.jobs.publish import AUDIT_DUMP, CALL_LIST, SUPPLY_CHAIN_VIEW, SUPPORT_VIEW
 from payrisk.operators import reconcile, views
+from payrisk.operators.joins import of_shops, stacked, with_figures
 from payrisk.plans.book import Book
 from payrisk.settings import DEFAULTS, Settings
-from payrisk.sources.archive import STAGING, ReportArchive
+from payrisk.sources.archive import PRODUCTION, STAGING, ReportArchive
 from payrisk.sources.scratch import materialize, output_folder
 from payrisk.sources.store import MissingTableError, TableStore, Version
 from payrisk.sources.tables import Source
 
 log = logging.getLogger(__name__)
 
-LEGACY_VIEW = "legacy_view"
+# The namespace in which a check stages the limits for itself, apart from any staging run.
+CANDIDATE = "release_candidate"
 RESULTS = "release_check"
 # The tables of the results report.
 CHEQUE_CHANGES = "chequeStatusChanged"
 CREDIT_CHANGES = "creditStatusChanged"
 LOSING_CHEQUES = "ChequeUsersWhoLose"
+DIFFERENCES = "differences"
 
 
 def stage(book: Book, staged: TableStore) -> None:
-    """Store the limits in the older system's layout, together with their audit dump."""
-    limits = materialize(book.limits)
-    staged.replace({LEGACY_VIEW: views.legacy_view(limits), AUDIT_DUMP: views.audit_dump(limits)})
+    """Store the audit dump of the limits, of which the report in the older system's layout is a projection."""
+    staged.replace({AUDIT_DUMP: views.audit_dump(book.limits)})
 
 
 def check(book: Book, staged: TableStore, results: TableStore) -> Version:
@@ -37,23 +39,23 @@ def check(book: Book, staged: TableStore, results: TableStore) -> Version:
 
     A missing report raises ``MissingTableError``. Other tables of ``results`` are left alone.
     """
-    version = staged.current()
-    new, audit = version.read(LEGACY_VIEW), version.read(AUDIT_DUMP)
-    current = materialize(book.legacy_report)
-    if current.isEmpty():
+    audit = staged.read(AUDIT_DUMP)
+    aligned = materialize(reconcile.align_with_alternative(book.legacy_report, audit, book.policy))
+    if aligned.isEmpty():
         raise MissingTableError(f"the older system has no report of {book.settings.as_of}")
-
-    aligned = reconcile.align(current, reconcile.with_audit_figures(new, audit))
     for column, mismatches in reconcile.mismatch_counts(aligned).collect():
         log.info("%s differs for %d shops", column, mismatches)
 
-    under_alternative = reconcile.changes_under_alternative(current, audit, book.policy)
-    usage = reconcile.lost_cheque_usage(under_alternative, book.cheques, book.settings)
+    losing = with_figures(
+        of_shops(audit, reconcile.losing_cheques(reconcile.alternative_changes(aligned, book.policy))),
+        book.cheques.groupBy("bid").agg(reconcile.recent_cheque_use(book.settings)),
+        book.collections.groupBy("bid").agg(reconcile.recent_credit_use(book.settings)),
+    )
     return results.replace(
         {
             CHEQUE_CHANGES: reconcile.cheque_changes(aligned, book.policy),
             CREDIT_CHANGES: reconcile.credit_changes(aligned, book.policy),
-            LOSING_CHEQUES: reconcile.lost_cheque_impact(usage, book.collections, audit, book.settings),
+            LOSING_CHEQUES: reconcile.lost_cheque_impact(losing),
         }
     )
 
@@ -64,13 +66,15 @@ def reconcile_reports(
     settings: Settings = DEFAULTS,
     output_dir: str | None = None,
     staged_dir: str | None = None,
+    namespace: str = STAGING,
 ) -> DataFrame:
     """Stage the day's report, check it against the older system's, and return one row per finding.
 
-    With ``staged_dir``, the output folder of an earlier check, the report staged there is used instead.
+    With ``staged_dir``, the output folder of a staging run, the run stored there under ``namespace`` is
+    checked instead. A staging run is never changed.
     """
     book, root = Book.open(spark, source, settings), output_folder(spark, output_dir)
-    staged = ReportArchive(spark, staged_dir or root, STAGING).report(settings.as_of)
+    staged = ReportArchive(spark, staged_dir or root, namespace if staged_dir else CANDIDATE).report(settings.as_of)
     if not staged_dir:
         stage(book, staged)
     results = check(book, staged, ReportArchive(spark, root, RESULTS).report(settings.as_of))
@@ -84,3 +88,26 @@ def reconcile_reports(
     return changes.withColumnRenamed("takeChequeStatus", "status").unionByName(
         findings(LOSING_CHEQUES, "Amount_count", "Amount_sum"), allowMissingColumns=True
     )
+
+
+def compare_with_production(
+    spark: SparkSession,
+    production_dir: str,
+    settings: Settings = DEFAULTS,
+    output_dir: str | None = None,
+    staged_dir: str | None = None,
+    namespace: str = STAGING,
+) -> DataFrame:
+    """Store and return every row and cell of the three reports that a staged run would change in production.
+
+    Only the two stored runs of the run date are read; the staged one lies beside production unless
+    ``staged_dir`` is given. A missing or incomplete run raises ``MissingTableError`` before anything is written.
+    """
+    live = ReportArchive(spark, production_dir, PRODUCTION).report(settings.as_of).current()
+    staged = ReportArchive(spark, staged_dir or production_dir, namespace).report(settings.as_of).current()
+    found = []
+    for report, key in {CALL_LIST: ["bid", "phonenumber"], SUPPORT_VIEW: ["bid"], SUPPLY_CHAIN_VIEW: ["bid"]}.items():
+        old, new = (run.read(report).withColumnRenamed("BusinessId", "bid") for run in (live, staged))
+        found.append(reconcile.cell_differences(old, new, key).select(F.lit(report).alias("report"), "*"))
+    results = ReportArchive(spark, output_folder(spark, output_dir), RESULTS).report(settings.as_of)
+    return results.replace({DIFFERENCES: stacked(found)}).read(DIFFERENCES)

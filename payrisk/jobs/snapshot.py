@@ -43,5 +43,5 @@ def warehouse_load(
 ) -> DataFrame:
     """Store the warehouse exports under the run date, and return control totals of the stored copy."""
     archive = ReportArchive(spark, output_folder(spark, output_dir), SNAPSHOTS)
-    stored = take_snapshot(Tables.of(spark, source), archive.report(settings.as_of))
+    stored = take_snapshot(Tables.of(spark, source, settings.names), archive.report(settings.as_of))
     return reduce(DataFrame.union, (control_totals(table, stored.read(table)) for table in WAREHOUSE))

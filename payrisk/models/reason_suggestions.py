@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from payrisk.functions.bounces import customer_fault, recognised_label
+from payrisk.functions.bounces import recognised_label
 from payrisk.operators.joins import lookup
 from payrisk.plans.book import Book
 from payrisk.settings import DEFAULTS, Settings
@@ -64,16 +64,17 @@ def bounce_reason_suggestions(spark: SparkSession, source: Source, settings: Set
         ledger.where(F.trim("bounce_reason") != "")
         .groupBy(F.col("bounce_reason").alias("reason_text"))
         .agg(F.count("*").alias("ledger_rows"), F.min("sheet_row").alias("first_row"))
-        .withColumn("label", recognised_label(F.col("reason_text")))
+        .withColumn("label", recognised_label(F.col("reason_text"), settings.policy))
     )
     recognised = F.col("label").isNotNull()
     votes = learn_votes(texts.where(recognised))
+    faults = [reason.label for reason in settings.policy.bounce_reasons if reason.customer_fault]
     return suggest(texts.where(~recognised), votes).select(
         "reason_text",
         "ledger_rows",
         "first_row",
         "suggested_label",
-        customer_fault(F.col("suggested_label")).alias("suggested_custBounce"),
+        F.col("suggested_label").isin(faults).cast("int").alias("suggested_custBounce"),
         "support",
         (F.col("support") >= CONFIDENT_SUPPORT).alias("confident"),
     )

@@ -38,6 +38,12 @@ def with_limits(deliveries: DataFrame, limits: DataFrame, how: str = "left") ->
     return lookup(deliveries, limits.select("bid", *LIMITS_SHOWN), ["bid"], how)
 
 
+def with_call_tracking(deliveries: DataFrame) -> DataFrame:
+    """Add the columns of the verdict and the call log, null until ``with_call_reason`` fills them."""
+    unset = F.lit(None).cast("string")
+    return deliveries.withColumns(dict.fromkeys(("callRequired", "callReason", *CALL_LOG_COLUMNS), unset))
+
+
 def with_call_reason(deliveries: DataFrame, policy: Policy) -> DataFrame:
     """Add ``callRequired``, ``callReason`` and a blank call log to deliveries that carry limits."""
     reason = rules.call_reason(policy)

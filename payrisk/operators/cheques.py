@@ -27,38 +27,38 @@ def has_amount() -> Column:
     return without_commas(as_typed(F.col("amount"))) != ""
 
 
-def clean_ledger(ledger: DataFrame, *extra: Column) -> DataFrame:
+def clean_ledger(ledger: DataFrame, policy: Policy, *extra: Column) -> DataFrame:
     """Type the ledger's rows, keeping any ``extra`` expressions over the raw cells.
 
     An unreadable cell becomes null and its row stays, so that a bounce still counts.
     """
-    label = bounce_label(F.col("bounce_reason"))
+    reason = F.col("bounce_reason")
     return ledger.where(has_amount()).select(
         "sheet_row",
         ledger_date(F.col("cheque_date")).alias("date"),
         as_typed(F.col("bid")).alias("bid"),
         money(F.col("amount")).alias("amount"),
         as_typed(F.col("final_status")).alias("finalstatus"),
-        label.alias("bouncereason"),
+        bounce_label(reason, policy).alias("bouncereason"),
         digits(F.col("replacement_days")).alias("repldays"),
-        customer_fault(label).alias("custBounce"),
+        customer_fault(reason, policy).alias("custBounce"),
         *extra,
     )
 
 
-def numbered_cheques(ledger: DataFrame) -> DataFrame:
+def numbered_cheques(ledger: DataFrame, policy: Policy) -> DataFrame:
     """The cleaned rows that carry a cheque number, which is added as ``cheque_number``."""
-    cheques = clean_ledger(ledger, cheque_number(F.col("cheque_no")).alias("cheque_number"))
+    cheques = clean_ledger(ledger, policy, cheque_number(F.col("cheque_no")).alias("cheque_number"))
     return cheques.where(F.col("cheque_number").isNotNull())
 
 
-def reason_labels(ledger: DataFrame) -> DataFrame:
+def reason_labels(ledger: DataFrame, policy: Policy) -> DataFrame:
     """Every distinct bounce text with its number of rows, its label and its customer-fault flag."""
     texts = ledger.groupBy(as_typed(F.col("bounce_reason")).alias("reason_text"))
     return (
         texts.agg(F.count("*").alias("ledger_rows"))
-        .withColumn("bouncereason", bounce_label(F.col("reason_text")))
-        .withColumn("custBounce", customer_fault(F.col("bouncereason")))
+        .withColumn("bouncereason", bounce_label(F.col("reason_text"), policy))
+        .withColumn("custBounce", customer_fault(F.col("reason_text"), policy))
     )
 
 
@@ -68,8 +68,11 @@ def grandfathered_max(policy: Policy) -> Column:
     return F.max(F.when(qualifies, F.col("amount"))).alias("grandpaMax")
 
 
-def totals(cheques: DataFrame, policy: Policy) -> DataFrame:
-    """All cheque figures per ledger id, in one pass. Undated cheques add value but are not counted."""
+def totals(cheques: DataFrame, policy: Policy, *extra: Column) -> DataFrame:
+    """All cheque figures per ledger id, and any ``extra`` aggregates, in one pass.
+
+    Undated cheques add value but are not counted.
+    """
     return cheques.groupBy("bid").agg(
         F.count("date").alias("totalChequesEver"),
         money_total("amount").alias("totalChequesValue"),
@@ -78,6 +81,7 @@ def totals(cheques: DataFrame, policy: Policy) -> DataFrame:
         *BOUNCED_NOW.aggregates(),
         *BOUNCED_EVER.aggregates(),
         grandfathered_max(policy),
+        *extra,
     )
 
 

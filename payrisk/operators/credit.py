@@ -69,12 +69,16 @@ def clean_ledger(ledger: DataFrame, policy: Policy, *extra: Column) -> DataFrame
     )
 
 
-def totals(collections: DataFrame) -> DataFrame:
-    """All credit figures per ledger id, in one pass. Blank days and attempts count as 0 in the means."""
+def totals(collections: DataFrame, *extra: Column) -> DataFrame:
+    """All credit figures per ledger id, and any ``extra`` aggregates, in one pass.
+
+    Blank days and attempts count as 0 in the means.
+    """
     return collections.groupBy("bid").agg(
         *(aggregate for tally in TALLIES for aggregate in tally.aggregates()),
         F.avg("repayDays").alias("creditAvgRepayDays"),
         F.avg("repayAttempts").alias("creditAvgRepayAttempts"),
+        *extra,
     )
 
 

@@ -1,8 +1,9 @@
-"""Joins that attach figures to shops or rows, or restrict a table to the keys of another."""
+"""Attaching figures to shops or rows, stacking tables, and restricting one to the keys of another."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +16,11 @@ def with_figures(shops: DataFrame, *figures: DataFrame) -> DataFrame:
     return shops
 
 
+def stacked(tables: Iterable[DataFrame]) -> DataFrame:
+    """The rows of all tables, matched by column name and null in the columns that a table lacks."""
+    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)
+
+
 def of_shops(rows: DataFrame, cohort: DataFrame) -> DataFrame:
     """The rows whose ``bid`` is in the cohort, each kept once however often the cohort names it."""
     return rows.join(cohort.select("bid"), "bid", "left_semi").select(*rows.columns)

@@ -73,6 +73,6 @@ def decide_credit(inputs: DataFrame, policy: Policy) -> DataFrame:
     return with_terms.withColumns({"takeCredit": yes_no(granted), "credit_limit_today": limit})
 
 
-def decide(inputs: DataFrame, policy: Policy) -> DataFrame:
-    """The limits table: the inputs with every decision of the policy."""
-    return decide_credit(decide_cheques(decide_delivery(inputs), policy), policy).select(*LIMIT_COLUMNS)
+def decide(inputs: DataFrame, policy: Policy, *extra: str) -> DataFrame:
+    """The limits table: the inputs with every decision of the policy, and then any ``extra`` columns."""
+    return decide_credit(decide_cheques(decide_delivery(inputs), policy), policy).select(*LIMIT_COLUMNS, *extra)

@@ -101,18 +101,20 @@ def unknown_ledger_ids(cleaned_cheques: DataFrame, collections: DataFrame, known
     return unknown.join(suggestions, repaired_shop_id(F.col("typed_id")) == F.col("suggested_bid"), "left")
 
 
-def frequent_unmatched_reasons(cheque_ledger: DataFrame, min_percent: int = 2) -> DataFrame:
+def frequent_unmatched_reasons(cheque_ledger: DataFrame, policy: Policy, min_percent: int = 2) -> DataFrame:
     """The bounce texts, ignoring case and outer spaces, that make up a notable part of the unrecognised.
 
     Texts are counted before they are matched, so the patterns run once per distinct text. The counts
     are exact.
     """
     typed = F.col("bounce_reason")
+    # As a filter, this condition would be pushed below the counting.
+    if_unmatched = F.explode(F.when(recognised_label(typed, policy).isNull(), F.array("count")))
     unmatched = (
         cheque_ledger.where(F.trim(typed) != "")
         .groupBy(typed)
         .count()
-        .where(recognised_label(typed).isNull())
+        .withColumn("count", if_unmatched)
         .groupBy(ascii_lower(F.trim(typed)).alias("reason_text"))
         .agg(F.sum("count").alias("estimated_rows"))
     )

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from payrisk.functions import rules
 from payrisk.functions.arithmetic import money_total
-from payrisk.functions.labels import is_yes
-from payrisk.operators import cheques, limits
+from payrisk.functions.labels import is_yes, yes_no
+from payrisk.operators import cheques
 from payrisk.operators.joins import of_shops
 from payrisk.operators.views import LEGACY_LAYOUT, legacy_view
 from payrisk.settings import Policy, Settings
@@ -43,6 +43,7 @@ _CHEQUE_REASONS = {
     "v1": (LISTING, HAS_CREDIT, PRODUCT, *_BOUNCE_REASONS, REATTEMPTS, RELAXED),
 }
 _CREDIT_REASONS = (LISTING, NO_ACCOUNT, PRODUCT, *_BOUNCE_REASONS, REATTEMPTS)
+_ALTERNATIVE = "takecheck_alternative"
 
 
 def audit_figures() -> list[Column]:
@@ -50,11 +51,6 @@ def audit_figures() -> list[Column]:
     return [F.col("creditActive"), rules.lifetime_bounces().alias("totalEverBounced"), F.col("reattempt_pct")]
 
 
-def with_audit_figures(report: DataFrame, audit: DataFrame) -> DataFrame:
-    """A stored report with the explaining figures from the audit dump of the same run."""
-    return report.join(audit.select("bid", *audit_figures()), "bid", "left")
-
-
 def align(current: DataFrame, new: DataFrame, keep_new_shops: bool = False) -> DataFrame:
     """Each shop's row in the current report beside its row in the new one, null if it has none.
 
@@ -89,6 +85,39 @@ def differing_rows(aligned: DataFrame, column: str) -> DataFrame:
     return aligned.where(differs(column)).select("bid", *_both_sides(column))
 
 
+def cell_differences(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Between two versions of any report: a row per key that was added or removed, and per cell that changed.
+
+    Null equals null, in keys too, and doubles that differ only by rounding are equal. A column that one
+    version lacks counts as null there. Values are given as text.
+    """
+    both = old.withColumn("_new", F.lit(False)).unionByName(
+        new.withColumn("_new", F.lit(True)), allowMissingColumns=True
+    )
+    types = dict(both.drop(*key, "_new").dtypes)
+    row, is_new = F.struct(*(F.col(f"`{name}`") for name in types)), F.col("_new")
+    paired = both.groupBy(*key).agg(F.max(F.when(~is_new, row)).alias("old"), F.max(F.when(is_new, row)).alias("new"))
+
+    def finding(change: str, name: str | None = None, *values: Column) -> Column:
+        cells = (name, change, *(values or (None, None)))
+        titles = ("column_name", "change", "old_value", "new_value")
+        return F.struct(*(F.lit(cell).cast("string").alias(title) for cell, title in zip(cells, titles)))
+
+    def changed(name: str) -> Column:
+        before, after = F.col("old")[name], F.col("new")[name]
+        same = before.eqNullSafe(after)
+        if types[name] == "double":
+            same |= (F.abs(before - after) <= 1e-9 * F.greatest(F.abs(before), F.lit(1))).eqNullSafe(True)
+        return F.when(~same, finding("changed", name, before, after))
+
+    findings = (
+        F.when(F.col("old").isNull(), F.array(finding("added")))
+        .when(F.col("new").isNull(), F.array(finding("removed")))
+        .otherwise(F.array_compact(F.array(*map(changed, types))))
+    )
+    return paired.select(*key, F.inline(findings))
+
+
 def drilldown(current: DataFrame, new: DataFrame, selected: Column) -> DataFrame:
     """The full rows, from both reports, of the shops whose new row meets a condition."""
     row = F.struct(*COMPARED_COLUMNS)
@@ -98,7 +127,7 @@ def drilldown(current: DataFrame, new: DataFrame, selected: Column) -> DataFrame
     return sides.where(F.col("row").isNotNull()).select("side", "bid", "row.*")
 
 
-def cheque_changes(aligned: DataFrame, policy: Policy) -> DataFrame:
+def cheque_changes(aligned: DataFrame, policy: Policy, *extra: str) -> DataFrame:
     """The shops whose cheque decision changed, each with its likeliest reason under the policy."""
     changed = _explained(aligned, "takecheck", _CHEQUE_REASONS[policy.cheque_version], policy)
     return changed.select(
@@ -110,13 +139,25 @@ def cheque_changes(aligned: DataFrame, policy: Policy) -> DataFrame:
         *_both_sides("pdc_bounced_cheques"),
         "reattempt_pct",
         "totalEverBounced",
+        *extra,
     )
 
 
-def changes_under_alternative(current: DataFrame, inputs: DataFrame, policy: Policy) -> DataFrame:
-    """The cheque changes there would be if the alternative rule were applied to the same inputs."""
-    alternative = replace(policy, cheque_version="v1")
-    return cheque_changes(align_with_limits(current, limits.decide(inputs, alternative)), alternative)
+def align_with_alternative(current: DataFrame, decided: DataFrame, policy: Policy, *extra: Column) -> DataFrame:
+    """``align_with_limits``, with the alternative rule's cheque decision and any ``extra`` expressions too."""
+    alternative = yes_no(rules.may_pay_by_cheque(replace(policy, cheque_version="v1"))).alias(_ALTERNATIVE)
+    return align(current, legacy_view(decided, *audit_figures(), alternative, *extra))
+
+
+def alternative_changes(aligned: DataFrame, policy: Policy, *extra: str) -> DataFrame:
+    """The cheque changes of such aligned rows if the alternative rule were applied to the same inputs."""
+    switched = aligned.withColumn("takecheck_y", F.col(_ALTERNATIVE))
+    return cheque_changes(switched, replace(policy, cheque_version="v1"), *extra)
+
+
+def changes_under_alternative(current: DataFrame, decided: DataFrame, policy: Policy) -> DataFrame:
+    """The cheque changes between the current report and a limits table under the alternative rule."""
+    return alternative_changes(align_with_alternative(current, decided, policy), policy)
 
 
 def credit_changes(aligned: DataFrame, policy: Policy) -> DataFrame:
@@ -156,19 +197,27 @@ def lost_cheque_usage(changes: DataFrame, cleaned_cheques: DataFrame, settings:
     return of_shops(cheques.usage(cheques.recent(cleaned_cheques, settings)), losing_cheques(changes))
 
 
-def lost_cheque_impact(
-    usage: DataFrame, collections: DataFrame, audit: DataFrame, settings: Settings
-) -> DataFrame:
-    """The audit rows of those shops, with their recent cheque use and, if any, recent credit use."""
-    credit_use = (
-        collections.where(F.col("cheque_collected_date") >= settings.recent_from)
-        .groupBy("bid")
-        .agg(
-            F.count("net_collection_amount").alias("net_collection_amount_count"),
-            money_total("net_collection_amount").alias("net_collection_amount_sum"),
-        )
+def recent_cheque_use(settings: Settings) -> Column:
+    """Aggregate ``cheque_use``: the number and value of recent cheques with an amount, null without any."""
+    amount = F.when(F.col("date") >= settings.recent_from, F.col("amount"))
+    figures = F.struct(F.count(amount).alias("Amount_count"), money_total(amount).alias("Amount_sum"))
+    return F.when(F.count(amount) > 0, figures).alias("cheque_use")
+
+
+def recent_credit_use(settings: Settings) -> Column:
+    """Aggregate ``credit_use``: the number and value of recent net amounts, null without a recent collection."""
+    recent = F.col("cheque_collected_date") >= settings.recent_from
+    amount = F.when(recent, F.col("net_collection_amount"))
+    figures = F.struct(
+        F.count(amount).alias("net_collection_amount_count"), money_total(amount).alias("net_collection_amount_sum")
     )
-    return audit.join(usage, "bid").join(credit_use, "bid", "left")
+    return F.when(F.bool_or(recent), figures).alias("credit_use")
+
+
+def lost_cheque_impact(audit: DataFrame) -> DataFrame:
+    """Of audit rows with ``cheque_use`` and ``credit_use``, those that paid by cheque, with these figures."""
+    columns = audit.drop("cheque_use", "credit_use").columns
+    return audit.where(F.col("cheque_use").isNotNull()).select(*columns, "cheque_use.*", "credit_use.*")
 
 
 def coverage_gaps(reports: DataFrame, known: DataFrame, shops: DataFrame, as_of: date) -> DataFrame:

@@ -8,21 +8,24 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from payrisk.functions.arithmetic import MONEY, count_total, money_total
-from payrisk.functions.bounces import NO_BOUNCE, STANDARD_LABELS
+from payrisk.functions.arithmetic import MONEY, count_total, money_total, sums
+from payrisk.functions.bounces import NO_BOUNCE
+from payrisk.operators.cheques import bounced_by_customer
+from payrisk.operators.joins import of_shops
 from payrisk.operators.orders import attempt_counts, distinct_lines, sum_per_shop
 from payrisk.operators.salting import with_shop_columns
-from payrisk.settings import Settings
+from payrisk.settings import Policy, Settings
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 # Smaller groups are exact. In larger ones an estimate is off by less than 0.1% of the rows.
 _SKETCH_SIZE = 8_000
 
 
-def monthly_bounce_shares(cheques: DataFrame) -> DataFrame:
+def monthly_bounce_shares(cheques: DataFrame, policy: Policy) -> DataFrame:
     """Each label's share of a month's cheques, beside its share in the month before."""
     reason = F.col("bouncereason")
-    label = F.when(reason.isin(NO_BOUNCE, *STANDARD_LABELS), reason).otherwise("Unmatched")
+    known = [NO_BOUNCE, *(rule.label for rule in policy.bounce_reasons)]
+    label = F.when(reason.isin(known), reason).otherwise("Unmatched")
     months = cheques.groupBy(F.trunc("date", "month").alias("month"), label.alias("label")).agg(
         F.count("*").alias("cheques"), F.sum("amount").alias("amount")
     )
@@ -62,6 +65,27 @@ def bounce_vintage(first_cheques: DataFrame, as_of: date) -> DataFrame:
     )
 
 
+def recovery_curve(cheques: DataFrame, shops: DataFrame, as_of: date) -> DataFrame:
+    """Per bounce reason and days since the bounce: the Kaplan-Meier share of cheques that have been made good.
+
+    A cheque that is still unpaid counts as at risk up to its age, which a mean repayment time leaves out.
+    """
+    still_open = F.col("finalstatus") == "Bounced"
+    observed = F.when(still_open, F.datediff(F.lit(as_of), "date")).when(F.col("repldays") > 0, F.col("repldays"))
+    per_shop = (
+        cheques.where(bounced_by_customer() & (F.col("date") <= as_of))
+        .groupBy("bid", "bouncereason", observed.alias("days"))
+        .agg(F.count_if(~still_open).alias("repaid"), F.count_if(still_open).alias("still_open"))
+    )
+    times = of_shops(per_shop.dropna(), shops).groupBy("bouncereason", "days").agg(*sums(["repaid", "still_open"]))
+    reason = Window.partitionBy("bouncereason")
+    at_risk = F.sum(F.col("repaid") + F.col("still_open")).over(reason.orderBy(F.desc("days")))
+    unpaid_share = F.product(1 - F.col("repaid") / F.col("at_risk")).over(reason.orderBy("days"))
+    return times.withColumn("at_risk", at_risk).select(
+        "bouncereason", "days", "at_risk", "repaid", "still_open", (1 - unpaid_share).alias("recovered_share")
+    )
+
+
 def _months_from(month: Column, day: Column) -> Column:
     return F.months_between(F.trunc(day, "month"), month).cast("int")
 

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import replace
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from payrisk.functions import rules
 from payrisk.functions.arithmetic import MONEY_TOTAL, count_total, money_total, round_up_to_step
+from payrisk.functions.bounces import customer_fault
 from payrisk.functions.labels import UNLISTED, WHITELISTED, is_yes, yes_no
 from payrisk.operators import cheques, credit, limits
 from payrisk.operators.joins import lookup, of_shops
@@ -86,6 +88,21 @@ def threshold_sweep(
     )
 
 
+def bounce_rule_impact(ledger: DataFrame, decided: DataFrame, policy: Policy, trial: Policy) -> DataFrame:
+    """The shops with a cheque whose fault the trial's bounce reasons see differently, decided under both."""
+    flag_now = customer_fault(F.col("bounce_reason"), policy).alias("flag_now")
+    reflagged = F.count_if(F.col("custBounce") != F.col("flag_now")).alias("reflagged_cheques")
+    figures = cheques.totals(cheques.clean_ledger(ledger, trial, flag_now), trial, reflagged)
+
+    compared = ("everBouncedCount", *limits.DECISION_COLUMNS)
+    before = {f"{name}_before": F.col(name) for name in compared}
+    affected = figures.where(F.col("reflagged_cheques") > 0)
+    inputs = decided.withColumns(before).drop(*limits.CHEQUE_COLUMNS).join(affected, "bid")
+    pairs = ((F.col(f"{name}_before"), F.col(name).alias(f"{name}_after")) for name in compared)
+    after = limits.decide(limits.zero_fill(inputs), trial, "reflagged_cheques", *before)
+    return after.select("bid", "reflagged_cheques", *chain.from_iterable(pairs))
+
+
 def whitelist_review(decisions: DataFrame, policy: Policy) -> DataFrame:
     """What each whitelisted shop would be refused, and how much it is granted, thanks to the list."""
     unlisted = decisions.where(F.col("exceptions") == WHITELISTED).withColumn("exceptions", F.lit(UNLISTED))

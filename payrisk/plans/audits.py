@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from payrisk.operators import cheques, quality, visits, what_if
+from payrisk.operators import cheques, payments, quality, visits, what_if
 from payrisk.plans.book import Book
 from payrisk.settings import DEFAULTS, Settings
 from payrisk.sources.tables import Source
@@ -32,14 +32,23 @@ def credit_amount_misreads(spark: SparkSession, source: Source, settings: Settin
 def duplicate_cheque_entries(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Cheques typed into the ledger more than once, and the value and bounces they add to a record."""
     ledger = Book.open(spark, source, settings).tables["cheque_ledger"]
-    return quality.duplicate_cheques(cheques.numbered_cheques(ledger))
+    return quality.duplicate_cheques(cheques.numbered_cheques(ledger, settings.policy))
 
 
 def visit_ledger_match(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Each cheque taken on a visit with its ledger entry, showing those that were never recorded."""
     tables = Book.open(spark, source, settings).tables
     taken = visits.cheques_taken(tables["store_visits"])
-    return visits.match_to_ledger(taken, cheques.numbered_cheques(tables["cheque_ledger"]))
+    return visits.match_to_ledger(taken, cheques.numbered_cheques(tables["cheque_ledger"], settings.policy))
+
+
+def delivery_payment_match(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+    """Each day's delivered goods against the payments recorded for them, and payments without a delivery."""
+    book = Book.open(spark, source, settings)
+    goods = payments.delivered_goods(
+        book.tables["order_items"], book.tables["listings"], book.tables["item_attempts"], book.buyer_shops
+    )
+    return payments.match_payments(goods, book.cheques, book.collections, book.shops)
 
 
 def unknown_ledger_ids(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
@@ -52,4 +61,5 @@ def frequent_unmatched_reasons(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The most common bounce texts that no pattern recognises, as candidates for new patterns."""
-    return quality.frequent_unmatched_reasons(Book.open(spark, source, settings).tables["cheque_ledger"])
+    ledger = Book.open(spark, source, settings).tables["cheque_ledger"]
+    return quality.frequent_unmatched_reasons(ledger, settings.policy)

@@ -32,7 +32,7 @@ class Book:
     @classmethod
     def open(cls, spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> Book:
         """The book over a folder of exports or ready-made tables."""
-        return cls(Tables.of(spark, source), settings)
+        return cls(Tables.of(spark, source, settings.names), settings)
 
     @cached_property
     def known_shops(self) -> DataFrame:
@@ -88,7 +88,7 @@ class Book:
     @cached_property
     def cheques(self) -> DataFrame:
         """The cleaned cheque ledger."""
-        return cheques.clean_ledger(self.tables["cheque_ledger"])
+        return cheques.clean_ledger(self.tables["cheque_ledger"], self.policy)
 
     @cached_property
     def cheque_totals(self) -> DataFrame:

@@ -102,9 +102,9 @@ def cheque_limits_v1(spark: SparkSession, source: Source, settings: Settings = D
 
 
 def delivery_limit_join(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
-    """Today's deliveries beside their shops' limits, which are null for a shop without any."""
+    """Today's deliveries beside their shops' limits, null for a shop without any, and unset call columns."""
     book = Book.open(spark, source, settings)
-    return calls.with_limits(book.deliveries, book.limits)
+    return calls.with_call_tracking(calls.with_limits(book.deliveries, book.limits))
 
 
 def call_reason(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:

@@ -41,7 +41,7 @@ def ledger_dates(spark: SparkSession, source: Source, settings: Settings = DEFAU
 def classify_bounce_reason(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Every bounce reason as typed, beside its label."""
     ledger, typed = Book.open(spark, source, settings).tables["cheque_ledger"], F.col("bounce_reason")
-    return ledger.select("sheet_row", typed.alias("typed"), bounce_label(typed).alias("bouncereason"))
+    return ledger.select("sheet_row", typed.alias("typed"), bounce_label(typed, settings.policy).alias("bouncereason"))
 
 
 def customer_fault_flag(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
@@ -51,7 +51,7 @@ def customer_fault_flag(spark: SparkSession, source: Source, settings: Settings
 
 def bounce_reason_labels(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """The distinct bounce texts with their frequency, label and customer-fault flag."""
-    return cheques.reason_labels(Book.open(spark, source, settings).tables["cheque_ledger"])
+    return cheques.reason_labels(Book.open(spark, source, settings).tables["cheque_ledger"], settings.policy)
 
 
 def cheque_ledger_clean(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:

@@ -2,14 +2,27 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from payrisk.operators import calls, cheques, trends, what_if
 from payrisk.operators.joins import of_shops
 from payrisk.plans.book import Book
-from payrisk.settings import DEFAULTS, Settings
+from payrisk.settings import BOUNCE_REASONS, DEFAULTS, BounceReason, Settings
 from payrisk.sources.tables import Source
 
+# Today's reasons and three more faults of the shop, all matched whatever their case.
+PROPOSED_REASONS = tuple(
+    reason._replace(pattern=f"(?i){reason.pattern}")
+    for reason in (
+        *BOUNCE_REASONS,
+        BounceReason("Account Closed", "closed", True),
+        BounceReason("Payment Stopped", "stopped", True),
+        BounceReason("Insufficient Funds", "no funds", True),
+    )
+)
+
 
 def policy_switch_impact(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """The size of a switch from the live cheque rule to the alternative, by type of business."""
@@ -23,6 +36,17 @@ def policy_threshold_sweep(spark: SparkSession, source: Source, settings: Settin
     return what_if.threshold_sweep(Book.open(spark, source, settings).limit_inputs, settings.policy)
 
 
+def bounce_rule_impact(
+    spark: SparkSession,
+    source: Source,
+    settings: Settings = DEFAULTS,
+    reasons: Sequence[BounceReason] = PROPOSED_REASONS,
+) -> DataFrame:
+    """Whose bounces, decisions and limits would change under another list of bounce reasons."""
+    book, trial = Book.open(spark, source, settings), settings.with_policy(bounce_reasons=tuple(reasons))
+    return what_if.bounce_rule_impact(book.tables["cheque_ledger"], book.limits, book.policy, trial.policy)
+
+
 def cheque_limit_backtest(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Every past cheque against the limit that its shop's history would have given on that day."""
     book = Book.open(spark, source, settings)

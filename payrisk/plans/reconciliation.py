@@ -8,11 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payrisk.functions import labels
-from payrisk.operators import legacy, reconcile, views
+from payrisk.operators import cheques, credit, legacy, limits, reconcile, views
 from payrisk.operators.salting import with_shop_columns
-from payrisk.plans.book import Book
+from payrisk.plans.book import ORDER_TABLES, STANDING_TABLES, Book
 from payrisk.settings import DEFAULTS, Settings
-from payrisk.sources.scratch import materialize
 from payrisk.sources.tables import Source
 
 
@@ -94,7 +93,7 @@ def cheque_change_v0(spark: SparkSession, source: Source, settings: Settings = D
 def cheque_change_v1(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Why shops' cheque decisions would differ between the older report and the alternative rule."""
     book = Book.open(spark, source, settings)
-    return reconcile.changes_under_alternative(book.legacy_report, book.limit_inputs, book.policy)
+    return reconcile.changes_under_alternative(book.legacy_report, book.limits, book.policy)
 
 
 def credit_change(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
@@ -124,7 +123,16 @@ def lost_cheque_usage(spark: SparkSession, source: Source, settings: Settings =
 def lost_cheque_impact(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """The full audit row of each of them that did, and whether it used its credit too."""
     book = Book.open(spark, source, settings)
-    audit = views.audit_dump(materialize(book.limits))
-    changes = reconcile.changes_under_alternative(book.legacy_report, audit, book.policy)
-    usage = reconcile.lost_cheque_usage(changes, book.cheques, settings)
-    return reconcile.lost_cheque_impact(usage, book.collections, audit, settings)
+    book.tables.open(*STANDING_TABLES, *ORDER_TABLES, "legacy_report")
+    # Only shops with credit can be among them, and the pass that sums up a ledger also sums its recent rows.
+    inputs = limits.rule_inputs(
+        book.tagged_shops.select("bid", "storename", "exceptions").join(book.credit_terms, "bid"),
+        credit.totals(book.collections, reconcile.recent_credit_use(settings)),
+        cheques.totals(book.cheques, book.policy, reconcile.recent_cheque_use(settings)),
+        book.order_features,
+    )
+    audit = views.audit_dump(limits.decide(inputs, book.policy, "cheque_use", "credit_use"))
+    whole_row = F.struct(*audit.columns).alias("audit")
+    aligned = reconcile.align_with_alternative(book.legacy_report, audit, book.policy, whole_row)
+    losing = reconcile.losing_cheques(reconcile.alternative_changes(aligned, book.policy, "audit"))
+    return reconcile.lost_cheque_impact(losing.select("audit.*"))

@@ -40,7 +40,7 @@ def daily_credit_balance(spark: SparkSession, source: Source, settings: Settings
 
 def bounce_trend_monthly(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Each bounce reason's share of cheques from month to month."""
-    return trends.monthly_bounce_shares(Book.open(spark, source, settings).cheques)
+    return trends.monthly_bounce_shares(Book.open(spark, source, settings).cheques, settings.policy)
 
 
 def bounce_vintage(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
@@ -49,6 +49,12 @@ def bounce_vintage(spark: SparkSession, source: Source, settings: Settings = DEF
     return trends.bounce_vintage(of_shops(cheques.first_cheques(book.cheques), book.shops), settings.as_of)
 
 
+def bounce_recovery_curve(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+    """How quickly the bounced cheques of each reason are made good, counting those that are still unpaid."""
+    book = Book.open(spark, source, settings)
+    return trends.recovery_curve(book.cheques, book.shops, settings.as_of)
+
+
 def orders_around_first_bounce(
     spark: SparkSession, source: Source, settings: Settings = DEFAULTS
 ) -> DataFrame:

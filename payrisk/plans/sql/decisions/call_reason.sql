@@ -1,5 +1,6 @@
 -- uses: delivery_limit_join, calls_on_any_day
-SELECT delivery.*, if(needed.bid IS NULL, 'no', 'yes') AS callRequired,
+SELECT delivery.* EXCLUDE (callRequired, callReason, cdName, calledTimestamp, custResponse),
+       if(needed.bid IS NULL, 'no', 'yes') AS callRequired,
        coalesce(needed.callReason, 'Call Not Required') AS callReason,
        '' AS cdName, '' AS calledTimestamp, '' AS custResponse
 FROM delivery_limit_join delivery

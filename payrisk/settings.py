@@ -1,15 +1,37 @@
-"""The payment policy and the dates of a run."""
+"""The payment policy, the dates of a run, and the names that its input goes by."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass, fields, replace
+from dataclasses import dataclass, field, fields, replace
 from datetime import date, timedelta
-from typing import Any
+from typing import Any, NamedTuple
 
 CHEQUE_VERSIONS = ("v0", "v1")
 
 
+class BounceReason(NamedTuple):
+    """A label, the regular expression that recognises it anywhere in a text, and whose fault it is."""
+
+    label: str
+    pattern: str
+    customer_fault: bool
+
+
+# The standard bounce reasons in order of priority.
+BOUNCE_REASONS = (
+    BounceReason("Insufficient Funds", "[Ii]nsufficient", True),
+    BounceReason("Connectivity", "onnectivity", False),
+    BounceReason("Other Reasons", "[Oo]thers", False),
+    BounceReason("Signature Mismatch", "[Ss]ignature", True),
+    BounceReason("Exceeds Arrangement", "(?i)exceed", True),
+    BounceReason("Words_Figures Differ", "mount|[Ww]ords|[Dd]iffer", False),
+    BounceReason("Wrong Date", "[Dd]ate", False),
+    BounceReason("Customer Blocked", "[Bb]lock", True),
+    BounceReason("Drawer Issue", "[Dd]raw", True),
+)
+
+
 @dataclass(frozen=True)
 class Policy:
     """Every threshold, list and product name that a decision depends on."""
@@ -19,6 +41,9 @@ class Policy:
     excluded_buyers: tuple[str, ...] = ("C8",)
     test_shop_names: tuple[str, ...] = ("Test", "Testing")
 
+    # How the reason for a bounce is read: the first matching pattern decides.
+    bounce_reasons: tuple[BounceReason, ...] = BOUNCE_REASONS
+
     # Who may pay by cheque. "v0" is the live rule and "v1" the alternative.
     cheque_version: str = "v0"
     barring_cheque_bounces: int = 3
@@ -58,15 +83,32 @@ class Policy:
             raise ValueError("grandfather_step must be positive")
 
 
+@dataclass(frozen=True)
+class SourceNames:
+    """The source's own names, each mapped to the declared one: of tables, and per declared table of columns."""
+
+    tables: dict[str, str] = field(default_factory=dict)
+    columns: dict[str, dict[str, str]] = field(default_factory=dict)
+
+    def table(self, table: str) -> str:
+        """What the source calls a declared table."""
+        return _source_name(self.tables, table)
+
+    def column(self, table: str, column: str) -> str:
+        """What the source calls a declared column."""
+        return _source_name(self.columns.get(table, {}), column)
+
+
 @dataclass(frozen=True)
 class Settings:
-    """The run date, the periods that analyses cover, and the policy in force."""
+    """The run date, the periods that analyses cover, the policy in force, and the names of the input."""
 
     as_of: date = date(2017, 11, 28)
     history_start: date = date(2016, 6, 1)
     train_before: date = date(2017, 9, 1)
     period_days: int = 30
     policy: Policy = Policy()
+    names: SourceNames = field(default_factory=SourceNames, hash=False)
 
     def __post_init__(self) -> None:
         if self.period_days <= 0:
@@ -90,15 +132,28 @@ class Settings:
 DEFAULTS = Settings()
 
 
+def _source_name(declared_names: Mapping[str, str], declared: str) -> str:
+    return next((theirs for theirs, ours in declared_names.items() if ours == declared), declared)
+
+
+def _bounce_reason(values: Any) -> BounceReason:
+    expected = {"label": str, "pattern": str, "customer_fault": bool}
+    if not isinstance(values, Mapping) or {name: type(value) for name, value in values.items()} != expected:
+        raise ValueError("each of bounce_reasons needs a label, a pattern and customer_fault")
+    return BounceReason(**values)
+
+
 def _overridden(defaults: Any, values: Mapping[str, Any]) -> Any:
-    known = {field.name for field in fields(defaults)}
+    known = {setting.name for setting in fields(defaults)}
     changes = {}
     for name, value in values.items():
         if name not in known:
             raise ValueError(f"unknown setting {name!r}")
         default = getattr(defaults, name)
-        if isinstance(default, Policy) and isinstance(value, Mapping):
+        if isinstance(default, Policy | SourceNames) and isinstance(value, Mapping):
             value = _overridden(default, value)
+        elif name == "bounce_reasons" and isinstance(value, list):
+            value = tuple(map(_bounce_reason, value))
         elif isinstance(value, list) and all(isinstance(item, str) for item in value):
             value = tuple(value)
         elif isinstance(default, float) and type(value) is int:

@@ -13,7 +13,8 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path
-        self._path_class = spark._jvm.org.apache.hadoop.fs.Path
+        self._hadoop = spark._jvm.org.apache.hadoop
+        self._path_class = self._hadoop.fs.Path
         self._path = self._path_class(path)
         self._file_system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -33,6 +34,13 @@ class Folder:
         with closing(self._file_system.open(self._path_class(self._path, name))) as stream:
             return stream.readAllBytes().decode()
 
+    def read_start(self, name: str, size: int) -> bytes:
+        """The first bytes of one file, inflated if its name says that it is compressed."""
+        path = self._path_class(self._path, name)
+        codec = self._hadoop.io.compress.CompressionCodecFactory(self._file_system.getConf()).getCodec(path)
+        with closing(self._file_system.open(path)) as stream:
+            return bytes((codec.createInputStream(stream) if codec else stream).readNBytes(size))
+
     def create_text(self, name: str, text: str) -> None:
         """``create_bytes`` for a text."""
         self.create_bytes(name, text.encode())

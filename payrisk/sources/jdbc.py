@@ -10,6 +10,9 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from payrisk.settings import SourceNames
+from payrisk.sources.tables import with_declared_names
+
 # Tables that are read in parallel by ranges of a number or date column.
 RANGE_COLUMNS = {
     "order_items": "order_item_id",
@@ -23,26 +26,29 @@ TEXT_IDS = {"businesses": "businessid", "buyers": "customerid", "addresses": "ad
 _DEFAULT_OPTIONS = {"numPartitions": "16", "fetchsize": "10000", "preferTimestampNTZ": "true"}
 
 
-def read_database_table(spark: SparkSession, connection: Mapping[str, object], table: str) -> DataFrame:
-    """One table of the warehouse.
+def read_database_table(
+    spark: SparkSession, connection: Mapping[str, object], table: str, names: SourceNames = SourceNames()
+) -> DataFrame:
+    """One table of the warehouse, asked for by the database's names and returned under the declared ones.
 
     ``connection`` holds Spark's JDBC options: at least ``url``, and ``numPartitions`` for the number of
-    ranges. The database's JDBC library must be on the cluster's class path.
+    scans. The database's JDBC library must be on the cluster's class path.
     """
     options = _DEFAULT_OPTIONS | {name: str(value) for name, value in connection.items()}
-    url = options.pop("url")
+    url, source, split = options.pop("url"), names.table(table), {}
     if table in TEXT_IDS:
-        return spark.read.jdbc(url, table, predicates=by_last_digit(TEXT_IDS[table]), properties=options)
-
-    if column := RANGE_COLUMNS.get(table):
-        bounds = f"(SELECT MIN({column}) AS lowest, MAX({column}) AS highest FROM {table}) bounds"
+        split["predicates"] = by_last_digit(names.column(table, TEXT_IDS[table]), int(options["numPartitions"]))
+    elif table in RANGE_COLUMNS:
+        column = names.column(table, RANGE_COLUMNS[table])
+        bounds = f"(SELECT MIN({column}) AS lowest, MAX({column}) AS highest FROM {source}) bounds"
         low, high = spark.read.jdbc(url, bounds, properties=options).first()
         if low is not None:
             options |= {"partitionColumn": column, "lowerBound": str(low), "upperBound": str(high)}
-    return spark.read.jdbc(url, table, properties=options)
+    return with_declared_names(spark.read.jdbc(url, source, properties=options, **split), table, names)
 
 
-def by_last_digit(column: str) -> list[str]:
-    """SQL conditions of which every row meets exactly one."""
-    endings = [f"{column} LIKE '%{digit}'" for digit in string.digits]
-    return [*endings, f"{column} IS NULL OR NOT ({' OR '.join(endings)})"]
+def by_last_digit(column: str, scans: int = 10) -> list[str]:
+    """At most that many SQL conditions, and at most ten, of which every row meets exactly one."""
+    groups = (string.digits[first::scans] for first in range(1, min(scans, 10)))
+    endings = [" OR ".join(f"{column} LIKE '%{digit}'" for digit in digits) for digits in groups]
+    return [*endings, f"{column} IS NULL OR NOT ({' OR '.join(endings) or '1 = 0'})"]

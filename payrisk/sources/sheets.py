@@ -2,14 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
-from pyspark.sql import Column, DataFrame, SparkSession
+import csv
+import io
+import re
+from collections import defaultdict
+from collections.abc import Iterable, Mapping
+from functools import partial, reduce
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField
+from pyspark.sql.types import StringType
 
 from payrisk.functions.parsing import as_typed
-from payrisk.sources.schemas import SHEETS, require_columns
+from payrisk.sources.concurrency import run_concurrently
+from payrisk.sources.files import Folder
+from payrisk.sources.schemas import SHEETS, SchemaError
 
 # The dialect of RFC 4180: a quote is escaped by doubling it, and a backslash is plain text.
 _DIALECT = {
@@ -22,40 +30,86 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
     "lineSep": "\n",
 }
+_LONGEST_HEADER = 1 << 16
+
+
+class Header(NamedTuple):
+    """The first row of a CSV file, and whether its lines end in a carriage return and a line feed."""
+
+    cells: tuple[str, ...]
+    windows_line_ends: bool
+
+    def names(self, spellings: Mapping[str, str]) -> list[str]:
+        """The cells, with the export's own spellings mapped to the declared names."""
+        return [spellings.get(cell, cell) for cell in self.cells]
+
+    def missing(self, sheet: str, spellings: Mapping[str, str]) -> list[str]:
+        """The declared columns of a sheet that it lacks."""
+        return [name for name in SHEETS[sheet].names if name not in self.names(spellings)]
 
 
 def read_sheet(
     spark: SparkSession, path: str, sheet: str, headers: Mapping[str, str] | None = None
 ) -> DataFrame:
-    """Read a sheet's export, one file or a folder of them, by header name.
+    """Read a sheet's export, one file or a folder of them, each file by its own header.
 
-    Cells stay text and blanks are empty, never null. Extra columns are ignored, a missing one
-    raises ``SchemaError``, and a file whose header differs from the others' fails the read.
-    ``headers`` maps the export's own spellings to the declared names. Cells may hold line breaks,
-    so a file cannot be split: a large export should come in many files.
+    Files may differ in column order, extra columns, line ending and byte order mark. Cells stay text and
+    blanks are empty, never null. A missing column raises ``SchemaError`` before a row is read. ``headers``
+    maps the export's own spellings to the declared names. Cells may hold line breaks, so a file cannot be
+    split: a large export should come in many files.
     """
-    export = spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False).csv(path)
-    if _has_windows_line_ends(spark, path):
-        export = _without_carriage_returns(export)
-    export = export.withColumnsRenamed(dict(headers or {}))
-    require_columns(export.columns, sheet)
-    return export.select(*(_cell(field) for field in SHEETS[sheet]))
+    return typed_cells(read_cells(spark, read_headers(spark, files_in(spark, path)), sheet, headers or {}), sheet)
 
 
-def _has_windows_line_ends(spark: SparkSession, path: str) -> bool:
-    return any(line.value.endswith("\r") for line in spark.read.text(path, lineSep="\n").head(1))
+def files_in(spark: SparkSession, path: str) -> list[str]:
+    """The file at a path, or the files in the folder there."""
+    return [file for (file,) in spark.read.load(path, "binaryFile").select("path").collect()]
 
 
-def _without_carriage_returns(export: DataFrame) -> DataFrame:
-    # Telling Spark about the longer line end instead would also rewrite the line breaks inside cells.
-    last = export.columns[-1].removesuffix("\r")
-    renamed = export.withColumnRenamed(export.columns[-1], last)
-    return renamed.withColumn(last, F.regexp_replace(F.col(f"`{last}`"), r"\r\z", ""))
+def read_headers(spark: SparkSession, paths: Iterable[str]) -> dict[str, Header]:
+    """The header of each file that is not empty. Nothing else of a file is read."""
+    headers = run_concurrently(partial(_read_header, spark), paths)
+    return {path: header for path, header in headers.items() if header}
 
 
-def _cell(field: StructField) -> Column:
-    cell = F.col(field.name)
-    return (as_typed(cell) if field.dataType == StringType() else cell.cast(field.dataType)).alias(field.name)
+def read_cells(spark: SparkSession, files: Mapping[str, Header], sheet: str, spellings: Mapping[str, str]) -> DataFrame:
+    """The sheet's columns as text, and each row's ``file``. Files with the same header share one scan."""
+    alike = defaultdict(list)
+    for path, header in files.items():
+        if missing := header.missing(sheet, spellings):
+            raise SchemaError(f"{sheet} lacks the columns {', '.join(missing)} in {path}")
+        alike[header].append(path)
+    scans = []
+    for header, paths in alike.items() or [(Header(tuple(SHEETS[sheet].names), False), [])]:
+        names = header.names(spellings)
+        cells = (as_typed(F.col(f"c{names.index(name)}")).alias(name) for name in SHEETS[sheet].names)
+        scans.append(_scan(spark, header, paths).select(*cells, "file"))
+    return reduce(DataFrame.union, scans)
+
+
+def typed_cells(cells: DataFrame, sheet: str) -> DataFrame:
+    """The sheet's columns in their declared types."""
+    typed = {field.name: field.dataType for field in SHEETS[sheet] if field.dataType != StringType()}
+    return cells.withColumns({name: F.col(name).cast(kind) for name, kind in typed.items()}).drop("file")
+
+
+def _read_header(spark: SparkSession, path: str) -> Header | None:
+    folder, _, name = path.rpartition("/")
+    start = Folder(spark, folder).read_start(name, _LONGEST_HEADER).decode("utf-8-sig", errors="replace")
+    lines = io.StringIO(start, newline="")
+    cells = next(filter(None, csv.reader(lines)), None)
+    return cells and Header(tuple(cells), start[: lines.tell()].endswith("\r\n"))
+
+
+def _scan(spark: SparkSession, header: Header, paths: list[str]) -> DataFrame:
+    columns = [f"c{number}" for number in range(len(header.cells))]
+    reader = spark.read.schema(", ".join(f"{name} string" for name in columns)).options(**_DIALECT, multiLine=True)
+    rows = reader.csv([re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths])
+    rows = rows.withColumn("file", F.struct("_metadata.file_modification_time", "_metadata.file_path"))
+    if not header.windows_line_ends:
+        return rows
+    # Telling Spark about the longer line end instead would also rewrite the line breaks inside cells.
+    return rows.withColumn(columns[-1], F.regexp_replace(columns[-1], r"\r\z", ""))
 
 
 def write_sheet(rows: DataFrame, path: str) -> None:

@@ -5,7 +5,7 @@ of every table. Readers follow the newest manifest, so a job that stops half way
 tables readable, and nothing is ever overwritten or deleted. A store takes one writer at a time.
 
     <store>/_manifests/0000000002.json
-    <store>/<table>/<random name>/part-*.parquet
+    <store>/<table>/<random name>/[partition=<name>/]part-*.parquet
 """
 
 from __future__ import annotations
@@ -13,23 +13,19 @@ from __future__ import annotations
 import json
 import re
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, field, replace
-from functools import reduce
+from dataclasses import asdict, dataclass
+from pathlib import PurePosixPath
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructType
+from pyspark.sql.types import StructType
 
-from payrisk.operators.joins import without_key_in
 from payrisk.sources.concurrency import run_concurrently
 from payrisk.sources.files import Folder
 
-# So many upserts are merged into one, so many merged ones again, and so on. The folders to read and
-# the times that a row is rewritten then grow only with the logarithm of the number of upserts.
-MERGE_FACTOR = 4
-_REMOVED = "_removed"
+_PARTITION = "partition"
 
 
 class MissingTableError(LookupError):
@@ -38,17 +34,11 @@ class MissingTableError(LookupError):
 
 @dataclass(frozen=True)
 class _Entry:
-    """A table in a manifest: its rows when last written whole, and the upserts since, oldest first."""
+    """A table in a manifest: its folders, by partition if it is partitioned and else in the order written."""
 
     schema: dict
-    base: str
-    key: list[str] = field(default_factory=list)
-    upserts: list[str] = field(default_factory=list)
-    upserts_made: int = 0
-
-    @property
-    def upsert_schema(self) -> StructType:
-        return StructType.fromJson(self.schema).add(_REMOVED, BooleanType())
+    folders: dict[str, str]
+    partitioned: bool = False
 
 
 class Version:
@@ -73,74 +63,63 @@ class Version:
     @property
     def folders(self) -> set[str]:
         """The folders, relative to the store, that this version needs."""
-        of_tables = (folder for entry in self._entries.values() for folder in (entry.base, *entry.upserts))
+        of_tables = (folder for entry in self._entries.values() for folder in entry.folders.values())
         return {*of_tables, *self._attachments.values()}
 
     def has_reached(self, position: int) -> bool:
         """Whether the input at this position, such as a batch number, is already merged."""
         return self.position is not None and self.position >= position
 
-    def read(self, table: str, keys: Column | None = None) -> DataFrame:
-        """The rows of one table. ``keys`` is a condition on key columns that every scan applies."""
+    def read(self, table: str, partitions: Collection[str] | None = None) -> DataFrame:
+        """The rows of one table, or of some of its partitions, as a plain scan."""
         if table not in self:
             raise MissingTableError(f"{self._path} holds no table {table!r}")
         entry = self._entries[table]
-        base = self._scan(entry.base, StructType.fromJson(entry.schema), keys)
-        if not entry.upserts:
-            return base
-        changes = self._latest_changes(entry, entry.upserts, keys)
-        return without_key_in(base, changes, entry.key).unionByName(_kept(changes))
+        if partitions is not None and not entry.partitioned:
+            raise ValueError(f"the table {table!r} of {self._path} has no partitions")
+        names = entry.folders if partitions is None else sorted(entry.folders.keys() & set(partitions))
+        folders = (f"{self._path}/{entry.folders[name]}" for name in names)
+        return self._spark.read.schema(StructType.fromJson(entry.schema)).parquet(*folders)
 
-    def read_or_empty(self, table: str, like: DataFrame) -> DataFrame:
-        """The rows of one table, or no rows with the columns of ``like`` if it is not stored yet."""
-        return self.read(table) if table in self else like.where(F.lit(False))
+    def read_or_empty(self, table: str, like: DataFrame, partitions: Collection[str] | None = None) -> DataFrame:
+        """As ``read``, or no rows with the columns of ``like`` if the table is not stored yet."""
+        return self.read(table, partitions) if table in self else like.where(F.lit(False))
 
     def attachment(self, name: str) -> str:
         """The path of something other than a table that was stored, such as a fitted model."""
         return f"{self._path}/{self._attachments[name]}"
 
-    def _latest_changes(self, entry: _Entry, folders: Sequence[str], keys: Column | None = None) -> DataFrame:
-        upserts = [self._scan(folder, entry.upsert_schema, keys) for folder in folders]
-        if len(upserts) == 1:
-            return upserts[0]
-        numbered = (rows.withColumn("_order", F.lit(order)) for order, rows in enumerate(upserts))
-        newest_first = Window.partitionBy(*entry.key).orderBy(F.desc("_order"))
-        ranked = reduce(DataFrame.union, numbered).withColumn("_order", F.row_number().over(newest_first))
-        return ranked.where(F.col("_order") == 1).drop("_order")
-
-    def _scan(self, folder: str, schema: StructType, keys: Column | None = None) -> DataFrame:
-        rows = self._spark.read.schema(schema).parquet(f"{self._path}/{folder}")
-        return rows if keys is None else rows.where(keys)
-
 
 class Draft(Version):
     """The next version while it is being written. Only the draft itself sees its writes."""
 
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
         """Create the table or replace all its rows, and return them as stored."""
-        self._entries[table] = _Entry(rows.schema.toNullable().jsonValue(), self._write(table, rows))
+        self._entries[table] = _Entry(_schema_of(rows), {"0": self._write(table, rows)})
         return self.read(table)
 
-    def upsert(
-        self, table: str, rows: DataFrame, key: Sequence[str], remove_if: str | None = None
-    ) -> DataFrame:
-        """Insert or replace rows by key, writing only those rows, and return them as stored.
+    def append(self, table: str, rows: DataFrame) -> None:
+        """Add rows as one more folder. Replacing the table by its own rows gathers them in one again."""
+        entry = self._entry(table, rows, partitioned=False)
+        entry.folders[str(len(entry.folders))] = self._write(table, rows.to(StructType.fromJson(entry.schema)))
 
-        ``rows`` must hold each key once; null is a key value like any other. ``remove_if`` names a
-        flag, not stored itself, with which a row deletes its key instead.
-        """
-        if remove_if:
-            changes = rows.withColumn(_REMOVED, F.col(remove_if).eqNullSafe(True)).drop(remove_if)
-        else:
-            changes = rows.withColumn(_REMOVED, F.lit(False))
-        if table not in self:
-            return self.replace(table, _kept(changes))
+    def replace_partitions(
+        self, table: str, rows: DataFrame, partition: Column, names: Collection[str] | None = None
+    ) -> None:
+        """Replace the named partitions, by default all, by rows that must all lie in those.
 
-        entry = self._entries[table]
-        folder = self._write(table, changes.to(entry.upsert_schema))
-        entry = replace(entry, key=list(key), upserts=[*entry.upserts, folder], upserts_made=entry.upserts_made + 1)
-        self._entries[table] = self._compacted(table, entry)
-        return _kept(self._scan(folder, entry.upsert_schema))
+        ``partition`` gives a row's partition as a plain name. A partition that gets no rows is dropped.
+        """
+        if names is None:
+            self._entries.pop(table, None)
+        entry = self._entry(table, rows, partitioned=True)
+        placed = rows.to(StructType.fromJson(entry.schema)).withColumn(_PARTITION, partition)
+        folder = self._write(table, placed.hint("rebalance", _PARTITION), _PARTITION)
+        for name in names or ():
+            entry.folders.pop(name, None)
+        for written in Folder(self._spark, f"{self._path}/{folder}").names():
+            if written.startswith(f"{_PARTITION}="):
+                entry.folders[written.partition("=")[2]] = f"{folder}/{written}"
 
     def attach(self, name: str) -> str:
         """A new path to save an attachment under."""
@@ -152,16 +131,15 @@ class Draft(Version):
         tables = {table: asdict(entry) for table, entry in self._entries.items()}
         return {"position": self.position, "tables": tables, "attachments": self._attachments}
 
-    def _compacted(self, table: str, entry: _Entry) -> _Entry:
-        upserts, made = list(entry.upserts), entry.upserts_made
-        while made % MERGE_FACTOR == 0:
-            upserts[-MERGE_FACTOR:] = [self._write(table, self._latest_changes(entry, upserts[-MERGE_FACTOR:]))]
-            made //= MERGE_FACTOR
-        return replace(entry, upserts=upserts)
+    def _entry(self, table: str, rows: DataFrame, partitioned: bool) -> _Entry:
+        entry = self._entries.setdefault(table, _Entry(_schema_of(rows), {}, partitioned))
+        if entry.partitioned != partitioned:
+            raise ValueError(f"the table {table!r} of {self._path} is laid out for another kind of write")
+        return entry
 
-    def _write(self, table: str, rows: DataFrame) -> str:
+    def _write(self, table: str, rows: DataFrame, partition_by: str | None = None) -> str:
         folder = _new_folder(table)
-        rows.write.parquet(f"{self._path}/{folder}")
+        rows.write.parquet(f"{self._path}/{folder}", partitionBy=partition_by)
         return folder
 
 
@@ -204,9 +182,9 @@ class TableStore:
     def superseded_folders(self) -> list[str]:
         """The paths of earlier and failed writes, which can be removed while no job uses the store."""
         needed = self.current().folders
-        parents = sorted({folder.partition("/")[0] for folder in needed})
-        found = (f"{parent}/{name}" for parent in parents for name in self._folder(parent).names())
-        return [f"{self.path}/{folder}" for folder in found if folder not in needed]
+        above = {str(parent) for folder in needed for parent in PurePosixPath(folder).parents[:-1]}
+        found = (f"{parent}/{name}" for parent in above for name in self._folder(parent).names() if name[0] != "_")
+        return sorted(f"{self.path}/{folder}" for folder in found if folder not in needed and folder not in above)
 
     def _folder(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path}/{name}")
@@ -239,5 +217,5 @@ def _manifest_number(name: str) -> int:
     return int(name.removesuffix(".json"))
 
 
-def _kept(changes: DataFrame) -> DataFrame:
-    return changes.where(~F.col(_REMOVED)).drop(_REMOVED)
+def _schema_of(rows: DataFrame) -> dict:
+    return rows.schema.toNullable().jsonValue()

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from payrisk.settings import SourceNames
 from payrisk.sources.concurrency import run_concurrently
 from payrisk.sources.files import Folder
 from payrisk.sources.schemas import SHEETS, conform
@@ -19,18 +20,25 @@ def table_path(data_dir: str, table: str, suffix: str = "parquet") -> str:
     return f"{str(data_dir).rstrip('/')}/{table}.{suffix}"
 
 
-def read_export(
-    spark: SparkSession, data_dir: str, table: str, headers: Mapping[str, Mapping[str, str]] | None = None
-) -> DataFrame:
-    """The export ``<table>.parquet``, or ``<table>.csv`` for a sheet that has only that.
+def comes_as_csv(spark: SparkSession, data_dir: str, table: str, names: SourceNames) -> bool:
+    """Whether the table is a sheet of which the folder has a CSV export and no other."""
+    folder, stem = Folder(spark, str(data_dir)), names.table(table)
+    return table in SHEETS and not folder.holds(f"{stem}.parquet") and folder.holds(f"{stem}.csv")
 
-    ``headers`` maps, per sheet, the spellings in its CSV file to the declared column names.
-    """
-    if table in SHEETS:
-        folder = Folder(spark, str(data_dir))
-        if not folder.holds(f"{table}.parquet") and folder.holds(f"{table}.csv"):
-            return read_sheet(spark, table_path(data_dir, table, "csv"), table, (headers or {}).get(table))
-    return spark.read.parquet(table_path(data_dir, table))
+
+def read_export(spark: SparkSession, data_dir: str, table: str, names: SourceNames = SourceNames()) -> DataFrame:
+    """The export ``<table>.parquet``, or ``<table>.csv`` for a sheet that has only that, under declared names."""
+    if comes_as_csv(spark, data_dir, table, names):
+        return read_sheet(spark, table_path(data_dir, names.table(table), "csv"), table, names.columns.get(table))
+    return with_declared_names(spark.read.parquet(table_path(data_dir, names.table(table))), table, names)
+
+
+def with_declared_names(rows: DataFrame, table: str, names: SourceNames) -> DataFrame:
+    """The source's rows with their columns renamed. One that merely has the name of a mapped column is dropped."""
+    if not (declared := names.columns.get(table)):
+        return rows
+    rows = rows.drop(*(set(declared.values()) - set(declared)))
+    return rows.toDF(*(declared.get(name, name) for name in rows.columns))
 
 
 class Tables:
@@ -44,9 +52,9 @@ class Tables:
         self._opened: dict[str, DataFrame] = {}
 
     @classmethod
-    def of(cls, spark: SparkSession, source: Source) -> Tables:
+    def of(cls, spark: SparkSession, source: Source, names: SourceNames = SourceNames()) -> Tables:
         """The tables in a folder of exports. Ready-made tables pass unchanged."""
-        return source if isinstance(source, Tables) else cls(lambda table: read_export(spark, source, table))
+        return source if isinstance(source, Tables) else cls(lambda table: read_export(spark, source, table, names))
 
     def replacing(self, **frames: DataFrame) -> Tables:
         """The same tables, with the named ones taken from elsewhere."""

@@ -1,8 +1,7 @@
 """Structured Streaming jobs that keep stored tables current as files arrive.
 
-A row counts however late it comes, so no job uses a watermark. Counters per shop live in Spark's
-state store. State that grows with history, such as the ids already seen, lives in Parquet tables
-instead, where it costs no executor memory.
+A row counts however late it comes, so no job uses a watermark. All state lives in the job's own
+Parquet tables, where it costs no executor memory and is published together with the results.
 
 An entry point takes the same arguments as a batch job, and a ``pace``. Run again with the same
 ``output_dir``, it resumes where it stopped.

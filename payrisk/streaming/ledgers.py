@@ -2,25 +2,37 @@
 
 from __future__ import annotations
 
+from datetime import date
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from payrisk.functions import rules
-from payrisk.functions.arithmetic import MONEY_TOTAL, money_total
+from payrisk.functions.arithmetic import MONEY_TOTAL, money_total, sums
 from payrisk.functions.labels import yes_no
 from payrisk.functions.parsing import as_typed
 from payrisk.operators import cheques, credit, limits, visits
-from payrisk.operators.joins import of_shops, with_key_in, without_key_in
+from payrisk.operators.joins import of_shops, with_key_in
 from payrisk.operators.ordering import rows_before
 from payrisk.plans.book import Book
 from payrisk.settings import DEFAULTS, Settings
-from payrisk.sources.scratch import materialize
-from payrisk.sources.store import Draft
-from payrisk.streaming.runner import UNTIL_EXHAUSTED, Pace, arrivals, cached, keep_current, stream_store
+from payrisk.sources.keyed import KeyedTable, by_month, by_shop
+from payrisk.sources.scratch import cached, materialize
+from payrisk.sources.store import Draft, TableStore
+from payrisk.streaming.runner import UNTIL_EXHAUSTED, Arrivals, Pace, keep_current, stream_store, together
 
 # A bounce at most this many days after the one before continues its episode.
 EPISODE_GAP_DAYS = 14
 
+BOUNCES = KeyedTable("bounces", ("bid",), by_shop)
+DECISIONS = KeyedTable("decisions", ("bid",), by_shop)
+DEBTS = KeyedTable("debts", ("bid",), by_shop)
+ACCOUNTS = KeyedTable("accounts", ("bid",), by_shop)
+EPISODES = KeyedTable("episodes", ("bid", "first_date"), by_shop)
+ENTRIES = KeyedTable("entries", (*visits.CHEQUE_KEY, "date"), by_month("date"))
+UNRECORDED = KeyedTable("unrecorded", ("bid", "attempt_date", "cheque_number"), by_month("attempt_date"))
+
 
 def stream_cheque_ingest(
     spark: SparkSession,
@@ -30,16 +42,18 @@ def stream_cheque_ingest(
     pace: Pace = UNTIL_EXHAUSTED,
 ) -> DataFrame:
     """Append cleaned cheques to a typed table, copying rows with an unreadable cell to a quarantine."""
-    ledger = arrivals(spark, data_dir, "cheque_ledger", pace)
-    unreadable_date = (as_typed(F.col("raw.cheque_date")) != "") & F.col("date").isNull()
-    cleaned = cheques.clean_ledger(ledger, F.struct(*ledger.columns).alias("raw"))
-    flagged = cleaned.withColumn("needs_review", F.col("amount").isNull() | unreadable_date)
+
+    def flagged(ledger: DataFrame) -> DataFrame:
+        unreadable_date = (as_typed(F.col("raw.cheque_date")) != "") & F.col("date").isNull()
+        cleaned = cheques.clean_ledger(ledger, settings.policy, F.struct(*ledger.columns).alias("raw"))
+        return cleaned.withColumn("needs_review", F.col("amount").isNull() | unreadable_date)
 
     def append(draft: Draft, batch: DataFrame) -> None:
-        draft.upsert("cheques", batch.drop("raw"), ["sheet_row"])
-        draft.upsert("quarantine", batch.where("needs_review").select("raw.*"), ["sheet_row"])
+        draft.append("cheques", batch.drop("raw"))
+        draft.append("quarantine", batch.where("needs_review").select("raw.*"))
 
-    return keep_current(stream_store(spark, output_dir, "cheque_ingest"), flagged, append, pace).read("cheques")
+    feed = Arrivals(spark, data_dir, settings.names, pace).of("cheque_ledger", flagged)
+    return keep_current(stream_store(spark, output_dir, "cheque_ingest"), feed, append, pace).read("cheques")
 
 
 def stream_delivery_blocks(
@@ -55,15 +69,17 @@ def stream_delivery_blocks(
     if book.policy.cheque_version == "v1":
         shops = materialize(limits.rule_inputs(shops, book.credit_terms, book.order_features))
 
-    entries = cheques.clean_ledger(arrivals(spark, data_dir, "cheque_ledger", pace)).unionByName(
-        credit.clean_ledger(arrivals(spark, data_dir, "credit_ledger", pace), book.policy),
-        allowMissingColumns=True,
+    arrivals = Arrivals(spark, data_dir, settings.names, pace)
+    entries = together(
+        arrivals.of("cheque_ledger", partial(cheques.clean_ledger, policy=book.policy)),
+        arrivals.of("credit_ledger", partial(credit.clean_ledger, policy=book.policy)),
     )
     tallies = (cheques.BOUNCED_NOW, cheques.BOUNCED_EVER, credit.BOUNCED_NOW, credit.BOUNCED_EVER)
-    bounces = entries.groupBy("bid").agg(*(tally.count() for tally in tallies))
 
-    def decide(draft: Draft, changed: DataFrame) -> None:
-        with cached(changed):
+    def decide(draft: Draft, batch: DataFrame) -> None:
+        with cached(batch.groupBy("bid").agg(*(tally.count() for tally in tallies))) as added:
+            BOUNCES.accumulate(draft, added, *sums(added.drop("bid").columns))
+            changed = of_shops(BOUNCES.near(draft, added), added)
             decisions = limits.decide_delivery(changed.join(shops, "bid")).select(
                 "bid",
                 "exceptions",
@@ -73,10 +89,10 @@ def stream_delivery_blocks(
                 "deliver",
                 yes_no(rules.may_pay_by_cheque(book.policy)).alias("takeCheque"),
             )
-            draft.upsert("decisions", decisions, ["bid"])
+            DECISIONS.upsert(draft, decisions)
 
     store = stream_store(spark, output_dir, "delivery_blocks")
-    return keep_current(store, bounces, decide, pace).read("decisions")
+    return keep_current(store, entries, decide, pace).read(DECISIONS.name)
 
 
 def stream_credit_headroom(
@@ -88,18 +104,20 @@ def stream_credit_headroom(
 ) -> DataFrame:
     """Keep each active credit account's debt and remaining room current as collections arrive."""
     accounts = Book.open(spark, data_dir, settings).credit_terms.select("bid", "creditOverallLimit")
-    collections = credit.clean_ledger(arrivals(spark, data_dir, "credit_ledger", pace), settings.policy)
-    debts = credit.UNPAID.per_shop(collections).toDF("bid", "open_collections", "open_value")
-
-    def update(draft: Draft, changed: DataFrame) -> None:
-        headroom = (F.col("creditOverallLimit") - F.col("open_value")).cast(MONEY_TOTAL)
-        with cached(changed):
+    arrivals = Arrivals(spark, data_dir, settings.names, pace)
+    collections = arrivals.of("credit_ledger", partial(credit.clean_ledger, policy=settings.policy))
+    headroom = (F.col("creditOverallLimit") - F.col("open_value")).cast(MONEY_TOTAL)
+
+    def update(draft: Draft, batch: DataFrame) -> None:
+        with cached(credit.UNPAID.per_shop(batch).toDF("bid", "open_collections", "open_value")) as added:
+            DEBTS.accumulate(draft, added, *sums(["open_collections"]), money_total("open_value").alias("open_value"))
+            changed = of_shops(DEBTS.near(draft, added), added)
             # The first batch also stores the accounts that owe nothing yet.
-            owing = accounts.join(changed, "bid", "inner" if "accounts" in draft else "left").fillna(0)
-            draft.upsert("accounts", owing.withColumns({"headroom": headroom, "overdrawn": headroom < 0}), ["bid"])
+            owing = accounts.join(changed, "bid", "inner" if ACCOUNTS.name in draft else "left").fillna(0)
+            ACCOUNTS.upsert(draft, owing.withColumns({"headroom": headroom, "overdrawn": headroom < 0}))
 
     store = stream_store(spark, output_dir, "credit_headroom")
-    return keep_current(store, debts, update, pace).read("accounts")
+    return keep_current(store, collections, update, pace).read(ACCOUNTS.name)
 
 
 def stream_bounce_episodes(
@@ -110,21 +128,21 @@ def stream_bounce_episodes(
     pace: Pace = UNTIL_EXHAUSTED,
 ) -> DataFrame:
     """Group each shop's own bounces into episodes, to tell one bad spell from repeated trouble."""
-    bounces = cheques.dated_bounces(cheques.clean_ledger(arrivals(spark, data_dir, "cheque_ledger", pace)))
+
+    def own_bounces(ledger: DataFrame) -> DataFrame:
+        return cheques.dated_bounces(cheques.clean_ledger(ledger, settings.policy)).select("bid", "date", "amount")
+
+    bounces = Arrivals(spark, data_dir, settings.names, pace).of("cheque_ledger", own_bounces)
     store = stream_store(spark, output_dir, "bounce_episodes")
-    return keep_current(store, bounces.select("bid", "date", "amount"), _merge_episodes, pace).read("episodes")
+    return keep_current(store, bounces, _merge_episodes, pace).read(EPISODES.name)
 
 
 def _merge_episodes(draft: Draft, bounces: DataFrame) -> None:
-    key = ["bid", "first_date"]
     days = bounces.groupBy("bid", F.col("date").alias("first_date"), F.col("date").alias("last_date")).agg(
         F.count("*").alias("bounces"), money_total("amount").alias("bounced_value")
     )
-    earlier = of_shops(draft.read_or_empty("episodes", days), days)
-    episodes = _joined_up(earlier.unionByName(days))
-    # A late bounce can move an episode's start or bridge two episodes, which retires their old keys.
-    retired = without_key_in(earlier, episodes, key).withColumn("retired", F.lit(True))
-    draft.upsert("episodes", episodes.unionByName(retired, allowMissingColumns=True), key, remove_if="retired")
+    # A late bounce can move an episode's start or bridge two episodes, so the stored ones are joined up anew.
+    EPISODES.update(draft, days, lambda stored: _joined_up(stored.unionByName(days)))
 
 
 def _joined_up(spells: DataFrame) -> DataFrame:
@@ -153,26 +171,47 @@ def stream_unrecorded_cheques(
     pace: Pace = UNTIL_EXHAUSTED,
 ) -> DataFrame:
     """Keep the list of cheques taken on a visit that the ledger lacks, and how long each has waited."""
-    taken = visits.cheques_taken(arrivals(spark, data_dir, "store_visits", pace))
-    entries = cheques.numbered_cheques(arrivals(spark, data_dir, "cheque_ledger", pace))
-    both = taken.unionByName(
-        entries.select(*visits.CHEQUE_KEY, "date", "sheet_row", "amount"), allowMissingColumns=True
-    )
+
+    def entries(ledger: DataFrame) -> DataFrame:
+        return cheques.numbered_cheques(ledger, settings.policy).select(*ENTRIES.key, "sheet_row", "amount")
+
+    arrivals = Arrivals(spark, data_dir, settings.names, pace)
+    both = together(arrivals.of("store_visits", visits.cheques_taken), arrivals.of("cheque_ledger", entries))
     store = stream_store(spark, output_dir, "unrecorded_cheques")
-    unrecorded = keep_current(store, both, _merge_unrecorded, pace).read("unrecorded")
-    waiting = F.datediff(F.lit(settings.as_of), "attempt_date")
-    return unrecorded.withColumns({"days_waiting": waiting, "overdue": waiting > visits.RECORDING_DAYS})
+    _bring_to_date(store, settings.as_of)
+    return keep_current(store, both, partial(_merge_unrecorded, settings.as_of), pace).read(UNRECORDED.name)
+
+
+def _merge_unrecorded(as_of: date, draft: Draft, batch: DataFrame) -> None:
+    with cached(batch):
+        taken = batch.select(*UNRECORDED.key).dropna()
+        entered = batch.drop("attempt_date").dropna(subset="date").dropDuplicates(ENTRIES.key)
+        # Entries are kept for good, since the visit that one records may arrive at any later time.
+        ENTRIES.upsert(draft, entered)
+
+        in_time = ENTRIES.near(draft, _both_ends(taken, "attempt_date", visits.RECORDING_DAYS).toDF("date"))
+        changes = visits.match_to_ledger(taken, with_key_in(in_time, taken, visits.CHEQUE_KEY)).where("NOT recorded")
+        if UNRECORDED.name in draft:
+            listed = UNRECORDED.near(draft, _both_ends(entered, "date", -visits.RECORDING_DAYS).toDF("attempt_date"))
+            waiting = with_key_in(listed, entered, visits.CHEQUE_KEY)
+            changes = changes.union(visits.match_to_ledger(waiting, entered).where("recorded"))
+        UNRECORDED.upsert(draft, _with_waiting_time(changes.select(*UNRECORDED.key, "recorded"), as_of), "recorded")
 
 
-def _merge_unrecorded(draft: Draft, batch: DataFrame) -> None:
-    visit_key, entry_key = ["bid", "attempt_date", "cheque_number"], [*visits.CHEQUE_KEY, "date"]
-    taken = batch.select(*visit_key).dropna()
-    entered = batch.drop("attempt_date").dropna(subset="date").dropDuplicates(entry_key)
-    # Entries are kept for good, since the visit that one records may arrive at any later time.
-    entered = draft.upsert("entries", entered, entry_key)
+def _both_ends(rows: DataFrame, day: str, days_later: int) -> DataFrame:
+    return rows.select(F.explode(F.array(day, F.date_add(day, days_later))))
+
+
+def _with_waiting_time(unrecorded: DataFrame, as_of: date) -> DataFrame:
+    waiting = F.datediff(F.lit(as_of), "attempt_date")
+    return unrecorded.withColumns({"days_waiting": waiting, "overdue": waiting > visits.RECORDING_DAYS})
+
 
-    not_before_visits = F.col("date") >= taken.agg(F.min("attempt_date")).first()[0]
-    missing = visits.match_to_ledger(taken, draft.read("entries", keys=not_before_visits)).where(~F.col("recorded"))
-    waiting = with_key_in(draft.read_or_empty("unrecorded", taken), entered, visits.CHEQUE_KEY)
-    cleared = visits.match_to_ledger(waiting, with_key_in(entered, waiting, visits.CHEQUE_KEY)).where("recorded")
-    draft.upsert("unrecorded", missing.union(cleared).select(*visit_key, "recorded"), visit_key, remove_if="recorded")
+def _bring_to_date(store: TableStore, as_of: date) -> None:
+    """Count the waiting times anew if the list was stored for another run date, as all its rows then were."""
+    if UNRECORDED.name not in store.current():
+        return
+    listed = store.read(UNRECORDED.name)
+    if any(day != as_of for (day,) in listed.select(F.date_add("attempt_date", "days_waiting")).take(1)):
+        with store.change() as draft:
+            UNRECORDED.replace(draft, _with_waiting_time(listed, as_of))

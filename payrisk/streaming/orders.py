@@ -8,20 +8,20 @@ from pyspark.sql import functions as F
 from payrisk.functions import rules
 from payrisk.functions.arithmetic import sums
 from payrisk.operators import calls, deliveries, orders
+from payrisk.operators.joins import with_key_in
 from payrisk.plans.book import Book
 from payrisk.settings import DEFAULTS, Settings
 from payrisk.sources.archive import dated_name
-from payrisk.sources.scratch import materialize
+from payrisk.sources.keyed import KeyedTable, by_month, by_range, by_shop
+from payrisk.sources.scratch import cached, materialize
 from payrisk.sources.store import Draft
-from payrisk.streaming.runner import (
-    UNTIL_EXHAUSTED,
-    Pace,
-    accumulate,
-    arrivals,
-    keep_current,
-    stored_near,
-    stream_store,
-)
+from payrisk.streaming.runner import UNTIL_EXHAUSTED, Arrivals, Pace, keep_current, stream_store
+
+SEEN_LINES = KeyedTable("lines", ("order_item_id",), by_range("order_item_id"))
+DAYS = KeyedTable("days", ("bid", "order_date"), by_month("order_date"))
+PROMISES = KeyedTable("promises", ("promised_entity_id",), by_range("promised_entity_id"))
+DELIVERIES = KeyedTable("deliveries", ("bid", "phonenumber"), by_shop)
+ALERTS = KeyedTable("alerts", ("bid", "phonenumber"), by_shop)
 
 
 def stream_daily_orders(
@@ -33,27 +33,24 @@ def stream_daily_orders(
 ) -> DataFrame:
     """Keep each shop's ordered value per day, counting a line once however much later it is reloaded."""
     owners = Book.open(spark, data_dir, settings).real_buyers.select("buyer_id", "bid").dropna()
-    lines = (
-        arrivals(spark, data_dir, "order_items", pace)
-        .where(F.col("src_created_time").isNotNull())
-        .select(
+    terms = {"order_lines": F.lit(1), "order_value": F.col("value")}
+
+    def valued(order_items: DataFrame) -> DataFrame:
+        return order_items.where(F.col("src_created_time").isNotNull()).select(
             "order_item_id",
             "buyer_id",
             F.col("src_created_time").cast("date").alias("order_date"),
             F.coalesce(deliveries.delivery_value(), F.lit(0.0)).alias("value"),
         )
-    )
 
     def add(draft: Draft, batch: DataFrame) -> None:
-        new = orders.distinct_lines(batch)
-        if "lines" in draft:
-            new = new.join(stored_near(draft, "lines", batch, "order_item_id"), "order_item_id", "left_anti")
-        new = draft.upsert("lines", new, ["order_item_id"])
-        terms = {"order_lines": F.lit(1), "order_value": F.col("value")}
-        days = orders.sum_per_shop(new, owners, ["order_date"], **terms)
-        accumulate(draft, "days", days, ["bid", "order_date"], *sums(terms))
+        seen = SEEN_LINES.near(draft, batch)
+        with cached(orders.distinct_lines(batch).join(seen, "order_item_id", "left_anti")) as new:
+            SEEN_LINES.upsert(draft, new.select(*SEEN_LINES.key))
+            DAYS.accumulate(draft, orders.sum_per_shop(new, owners, ["order_date"], **terms), *sums(terms))
 
-    return keep_current(stream_store(spark, output_dir, "daily_orders"), lines, add, pace).read("days")
+    lines = Arrivals(spark, data_dir, settings.names, pace).of("order_items", valued)
+    return keep_current(stream_store(spark, output_dir, "daily_orders"), lines, add, pace).read(DAYS.name)
 
 
 def stream_latest_promise(
@@ -64,7 +61,8 @@ def stream_latest_promise(
     pace: Pace = UNTIL_EXHAUSTED,
 ) -> DataFrame:
     """Keep each order line's most recently made promise, and whether it was ever promised another day."""
-    promises = arrivals(spark, data_dir, "promises", pace).where(F.col("updated_promise_time").isNotNull())
+    arrivals = Arrivals(spark, data_dir, settings.names, pace)
+    promises = arrivals.of("promises", lambda rows: rows.dropna(subset="updated_promise_time"))
 
     # The same aggregates reduce a batch and combine it with the table, so arrival order cannot matter.
     newest = F.max(F.struct("recorded_at", "updated_promise_time"))
@@ -77,9 +75,9 @@ def stream_latest_promise(
 
     def merge(draft: Draft, batch: DataFrame) -> None:
         per_line = batch.withColumn("rescheduled", F.lit(False)).groupBy("promised_entity_id").agg(*latest)
-        accumulate(draft, "promises", per_line, ["promised_entity_id"], *latest)
+        PROMISES.accumulate(draft, per_line, *latest)
 
-    return keep_current(stream_store(spark, output_dir, "latest_promise"), promises, merge, pace).read("promises")
+    return keep_current(stream_store(spark, output_dir, "latest_promise"), promises, merge, pace).read(PROMISES.name)
 
 
 def stream_call_alerts(
@@ -92,20 +90,19 @@ def stream_call_alerts(
     """Raise a call as soon as the day's promises push a delivery to a limit, and drop it if that ends."""
     book, today = Book.open(spark, data_dir, settings), settings.as_of
     limits = materialize(book.limits.select("bid", *calls.LIMITS_SHOWN))
-    promises = arrivals(spark, data_dir, "promises", pace).where(deliveries.promised_for(today, today))
-    key = ["bid", "phonenumber"]
+    arrivals = Arrivals(spark, data_dir, settings.names, pace)
+    promises = arrivals.of("promises", lambda rows: rows.where(deliveries.promised_for(today, today)))
+    reason = rules.call_reason(book.policy)
 
     def alert(draft: Draft, batch: DataFrame) -> None:
         due = deliveries.promised_lines(book.tables["order_items"], batch, today, today)
-        added = deliveries.delivery_values(due, book.real_buyers)
-        total = F.sum("order_value").alias("order_value")
-        changed = accumulate(draft, "deliveries", added, [*key, "delivery_day"], total)
-
-        reason = rules.call_reason(book.policy)
-        verdicts = calls.with_limits(changed, limits, "inner").select(
-            *key, "order_value", reason.alias("callReason"), (reason == rules.NO_CALL).alias("settled")
-        )
-        draft.upsert("alerts", verdicts, key, remove_if="settled")
+        with cached(deliveries.delivery_values(due, book.real_buyers).drop("delivery_day")) as added:
+            DELIVERIES.accumulate(draft, added, *sums(["order_value"]))
+            changed = with_key_in(DELIVERIES.near(draft, added), added, DELIVERIES.key)
+            verdicts = calls.with_limits(changed, limits, "inner").select(
+                *ALERTS.key, "order_value", reason.alias("callReason"), (reason == rules.NO_CALL).alias("settled")
+            )
+            ALERTS.upsert(draft, verdicts, remove_if="settled")
 
     store = stream_store(spark, output_dir, f"call_alerts/{dated_name(today)}")
-    return keep_current(store, promises, alert, pace).read("alerts")
+    return keep_current(store, promises, alert, pace).read(ALERTS.name)

@@ -2,21 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
-from payrisk.operators.joins import with_key_in
+from payrisk.operators.joins import stacked
+from payrisk.settings import SourceNames
+from payrisk.sources import sheets
 from payrisk.sources.files import Folder
 from payrisk.sources.schemas import SCHEMAS
 from payrisk.sources.scratch import output_folder
 from payrisk.sources.store import Draft, TableStore, Version
-from payrisk.sources.tables import Tables, table_path
+from payrisk.sources.tables import Tables, comes_as_csv, table_path
 
+_FILE_COLUMNS = "path string, modificationTime timestamp, length long, content binary"
 _PROGRESS = "_progress"
 
 
@@ -35,16 +38,73 @@ class Pace:
 UNTIL_EXHAUSTED = Pace()
 
 
-def arrivals(spark: SparkSession, data_dir: str, table: str, pace: Pace) -> DataFrame:
-    """A table's Parquet files as a stream. Files that are already there must fit its schema."""
-    try:
-        Tables.of(spark, data_dir).open(table)
-    except AnalysisException as error:
-        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
-            raise
-    # Given as a pattern, the path may be a single file as well as a folder.
-    pattern = table_path(data_dir, f"{{{table}}}")
-    return spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", pace.files_per_batch).parquet(pattern)
+def _unchanged(rows: DataFrame) -> DataFrame:
+    return rows
+
+
+@dataclass(frozen=True)
+class Feed:
+    """A stream, and how a micro-batch of it becomes the rows that a job merges."""
+
+    stream: DataFrame
+    rows: Callable[[DataFrame], DataFrame] = _unchanged
+
+
+@dataclass(frozen=True)
+class Arrivals:
+    """A folder of exports to which files keep being added."""
+
+    spark: SparkSession
+    data_dir: str
+    names: SourceNames
+    pace: Pace
+
+    def of(self, table: str, prepare: Callable[[DataFrame], DataFrame]) -> Feed:
+        """The arriving rows of a table, after a step that works row by row.
+
+        The source is the one that a batch job would read, and must exist and fit its schema. Parquet is
+        streamed by the declared schema. Of CSV the file names are, as each file has its own header.
+        """
+        if isinstance(self.data_dir, Tables):
+            raise TypeError("only a folder of exports can be streamed")
+        try:
+            Tables.of(self.spark, self.data_dir, self.names).open(table)
+        except AnalysisException as error:
+            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                raise
+        # Given as a pattern, the path may be a single file as well as a folder.
+        stem = f"{{{self.names.table(table)}}}"
+        if comes_as_csv(self.spark, self.data_dir, table, self.names):
+            files = arriving_files(self.spark, table_path(self.data_dir, stem, "csv"), self.pace)
+            return Feed(files, lambda batch: prepare(self._sheet_rows(batch, table)))
+        fields = [StructField(self.names.column(table, field.name), field.dataType) for field in SCHEMAS[table]]
+        reader = self.spark.readStream.schema(StructType(fields))
+        rows = reader.option("maxFilesPerTrigger", self.pace.files_per_batch).parquet(table_path(self.data_dir, stem))
+        return Feed(prepare(rows.toDF(*SCHEMAS[table].names)))
+
+    def _sheet_rows(self, files: DataFrame, sheet: str) -> DataFrame:
+        cells = sheets.read_cells(files.sparkSession, headers_of(files), sheet, self.names.columns.get(sheet, {}))
+        return sheets.typed_cells(cells, sheet)
+
+
+def arriving_files(spark: SparkSession, path: str, pace: Pace) -> DataFrame:
+    """The ``path`` of every file that appears, as a stream. The files are not opened."""
+    return spark.readStream.load(path, "binaryFile", _FILE_COLUMNS, maxFilesPerTrigger=pace.files_per_batch)[["path"]]
+
+
+def headers_of(files: DataFrame) -> dict[str, sheets.Header]:
+    """The CSV headers of one batch of such files, which has at most ``files_per_batch``."""
+    return sheets.read_headers(files.sparkSession, (path for (path,) in files.collect()))
+
+
+def together(*feeds: Feed) -> Feed:
+    """One feed with the rows of several, null in the columns that a feed lacks."""
+
+    def rows(batch: DataFrame) -> DataFrame:
+        parts = (batch.where(F.col("_feed") == number) for number in range(len(feeds)))
+        return stacked(feed.rows(part.select(*feed.stream.columns)) for feed, part in zip(feeds, parts))
+
+    return Feed(stacked(feed.stream.withColumn("_feed", F.lit(number)) for number, feed in enumerate(feeds)), rows)
 
 
 def stream_store(spark: SparkSession, output_dir: str | None, name: str) -> TableStore:
@@ -52,9 +112,7 @@ def stream_store(spark: SparkSession, output_dir: str | None, name: str) -> Tabl
     return TableStore(spark, f"{output_folder(spark, output_dir)}/{name}")
 
 
-def keep_current(
-    store: TableStore, stream: DataFrame, merge: Callable[[Draft, DataFrame], object], pace: Pace
-) -> Version:
+def keep_current(store: TableStore, feed: Feed, merge: Callable[[Draft, DataFrame], object], pace: Pace) -> Version:
     """Run the stream, handing each batch to ``merge`` as one change of the store.
 
     A batch's number is stored with its writes, so a batch that Spark replays after a stop is skipped.
@@ -64,15 +122,12 @@ def keep_current(
         raise RuntimeError(f"{store.path} has lost its {_PROGRESS} folder; start again in a new output folder")
 
     def merge_once(batch: DataFrame, number: int) -> None:
-        if store.current().has_reached(number):
-            # A replayed aggregation must still run to the end, or its state is not saved.
-            batch.write.format("noop").mode("append").save()
-            return
-        with store.change(position=number) as draft:
-            merge(draft, batch)
+        if not store.current().has_reached(number):
+            with store.change(position=number) as draft:
+                merge(draft, feed.rows(batch))
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    writer = stream.writeStream.outputMode("update").foreachBatch(merge_once).trigger(**trigger)
+    writer = feed.stream.writeStream.foreachBatch(merge_once).trigger(**trigger)
     query = writer.start(checkpointLocation=f"{store.path}/{_PROGRESS}")
     try:
         query.awaitTermination()
@@ -81,37 +136,5 @@ def keep_current(
 
     if not store.current().tables:
         with store.change() as draft:
-            merge(draft, store.spark.createDataFrame([], stream.schema))
+            merge(draft, feed.rows(store.spark.createDataFrame([], feed.stream.schema)))
     return store.current()
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """The rows, computed once for a block that reads them several times."""
-    try:
-        rows.persist().count()
-        yield rows
-    finally:
-        rows.unpersist()
-
-
-def stored_near(draft: Draft, table: str, rows: DataFrame, column: str) -> DataFrame:
-    """The stored rows within the range that a batch covers in one key column.
-
-    Batches mostly hold recent ids and days, so Parquet statistics let this skip most of the table.
-    """
-    low, high = rows.agg(F.min(column), F.max(column)).first()
-    return draft.read(table, keys=F.col(column).between(low, high))
-
-
-def accumulate(draft: Draft, table: str, rows: DataFrame, key: Sequence[str], *combine: Column) -> DataFrame:
-    """Combine a batch's aggregates with the stored ones of the same keys, and return the new rows.
-
-    The last column of ``key`` must never be null; it narrows the search of the stored table.
-    """
-    if table not in draft:
-        return draft.upsert(table, rows.sortWithinPartitions(key[-1]), key)
-    with cached(rows):
-        stored = with_key_in(stored_near(draft, table, rows, key[-1]), rows, key)
-        combined = stored.unionByName(rows).groupBy(*key).agg(*combine)
-        return draft.upsert(table, combined.sortWithinPartitions(key[-1]), key)

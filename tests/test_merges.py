@@ -1,13 +1,16 @@
 """Jobs that merge new input into stored tables."""
 
 from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from payrisk import Book, Tables
-from payrisk.jobs import history, incremental, ledger_merge
+from payrisk import Book, Settings, Tables
+from payrisk.jobs import history, incremental, ledger_merge, sync
+from payrisk.settings import SourceNames
 from payrisk.sources.files import Folder
+from payrisk.sources.schemas import SchemaError
 from payrisk.sources.store import TableStore
 from tests.builders import bounce, by_key, cheque, shop, tables
 from tests.compare import assert_same_rows
@@ -38,7 +41,7 @@ def test_an_edited_export_is_merged_and_logged_once(spark, tmp_path, stopped_bef
 
     assert {row.action for row in merge(before).collect()} == {"inserted"}
     stopped_before_publishing(lambda: merge(after))
-    assert_same_rows(store.read(ledger_merge.LEDGER), Book(before).cheques)
+    assert_same_rows(store.read(ledger_merge.LEDGER.name), Book(before).cheques)
 
     assert sorted(merge(after).collect()) == [
         (2, "updated", "B2", "Bounced", "Replaced"),
@@ -46,7 +49,7 @@ def test_an_edited_export_is_merged_and_logged_once(spark, tmp_path, stopped_bef
         (4, "inserted", "B4", None, "Cleared"),
     ]
     assert merge(after).isEmpty()
-    assert_same_rows(store.read(ledger_merge.LEDGER), Book(after).cheques)
+    assert_same_rows(store.read(ledger_merge.LEDGER.name), Book(after).cheques)
     assert by_key(store.read(ledger_merge.CHANGE_LOG).groupBy("merge").count(), "merge", "count") == {1: 3, 2: 3}
     assert store.current().number == 2
 
@@ -64,11 +67,11 @@ def test_updated_limits_equal_a_full_run(spark, awkward_dir, tmp_path, stopped_b
     store = TableStore(spark, tmp_path / "live_limits")
     start = incremental.store_limits(spark, third(0), output_dir=tmp_path)
     stopped_before_publishing(lambda: update(1))
-    assert_same_rows(store.read(incremental.LIMITS), start)
+    assert_same_rows(store.read(incremental.LIMITS.name), start)
 
     for number in (1, 2, 1):
         update(number)
-    assert_same_rows(store.read(incremental.LIMITS), Book(whole).limits)
+    assert_same_rows(store.read(incremental.LIMITS.name), Book(whole).limits)
 
 
 def test_moving_a_bounce_to_another_shop_updates_both(spark, tmp_path):
@@ -109,3 +112,44 @@ def test_history_resumes_and_ignores_merged_days(spark, tmp_path, stopped_before
         ("steady", days[0], None, True, "WL"),
     ]
     assert TableStore(spark, tmp_path / "decision_history").current().number == len(days)
+
+
+def test_a_sync_rewrites_only_the_days_that_differ(spark, tmp_path, stopped_before_publishing):
+    def visit(day, store_id="B1", cheque=None):
+        return {"store_id": store_id, "attempt_date": day and date(2017, 11, day), "cheque": cheque}
+
+    before = tables(spark, store_visits=[visit(1), visit(2, "x"), visit(3), visit(None), visit(None)])
+    after = tables(spark, store_visits=[visit(1), visit(2, None, "x"), visit(4), visit(4), visit(None)])
+    store = sync.copy_store(spark, tmp_path)
+
+    def synced(source):
+        report = sync.warehouse_sync(spark, source, output_dir=tmp_path).withColumn("day", F.day("row_day"))
+        return by_key(report, "day", "rows_added", "rows_removed", "stored_rows", "rewritten")
+
+    def files():
+        return set(store.read("store_visits").inputFiles())
+
+    synced(before)
+    first_files = files()
+    stopped_before_publishing(lambda: synced(after))
+    assert files() == first_files
+
+    assert synced(after) == {
+        1: (0, 0, 1, False),
+        2: (1, 1, 1, True),
+        3: (0, 1, 0, True),
+        4: (2, 0, 2, True),
+        None: (0, 1, 1, True),
+    }
+    assert_same_rows(store.read("store_visits"), after["store_visits"])
+    assert [Path(file).parent.name for file in files() & first_files] == ["partition=2017-11-01"]
+    second_files = files()
+    assert not any(rewritten for *_, rewritten in synced(after).values())
+    assert files() == second_files
+
+
+def test_a_sync_writes_nothing_if_a_mapped_column_is_missing(spark, empty_dir, tmp_path):
+    names = SourceNames(columns={"promises": {"made_at": "recorded_at"}})
+    with pytest.raises(SchemaError, match="recorded_at"):
+        sync.warehouse_sync(spark, empty_dir, Settings(names=names), tmp_path)
+    assert not list(tmp_path.iterdir())

@@ -2,17 +2,18 @@
 
 import random
 from datetime import date
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from payrisk import Book, Tables
+from payrisk import Book, Policy, Tables
 from payrisk.functions.bounces import recognised_label
 from payrisk.functions.parsing import ledger_date
 from payrisk.models import bounce_risk, reason_suggestions, repayment
 from payrisk.models.regression import METRICS
-from payrisk.models.segments import shop_payment_segments
+from payrisk.models.segments import shop_payment_segments, with_segment
 from payrisk.operators.joins import of_shops
 from payrisk.sources.archive import ReportArchive
 from tests.builders import account, bounce, by_key, cheque, collection, shop, tables
@@ -147,7 +148,8 @@ def test_few_distinct_shops_get_few_segments(spark, cheques):
 
 def test_misspelt_reasons_get_the_label_of_their_original(spark, sample_dir):
     source = Tables.of(spark, sample_dir)
-    typed = source["cheque_ledger"].select("bounce_reason", recognised_label(F.col("bounce_reason"))).dropna()
+    label = recognised_label(F.col("bounce_reason"), Policy())
+    typed = source["cheque_ledger"].select("bounce_reason", label).dropna()
     rows, draw = sorted(typed.collect()), random.Random(5)
     draw.shuffle(rows)
     held_out, training = rows[:100], rows[100:]
@@ -166,3 +168,10 @@ def test_misspelt_reasons_get_the_label_of_their_original(spark, sample_dir):
     assert len(suggested) > 60
     assert np.mean([label == truth[text] for text, (label, _) in suggested.items()]) >= 0.95
     assert all(label == truth[text] for text, (label, confident) in suggested.items() if confident)
+
+
+def test_segments_that_stay_empty_are_an_error(spark):
+    shops = spark.range(9).selectExpr("id AS bid", "id * 1.0D AS size")
+    with patch("payrisk.models.segments.KMeans") as k_means, pytest.raises(RuntimeError, match="segment empty"):
+        k_means.return_value.fit.return_value.summary.clusterSizes = [5, 4, 0]
+        with_segment(shops, 3)

@@ -6,6 +6,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from payrisk import Policy
 from payrisk.functions import parsing
 from payrisk.functions.bounces import bounce_label, customer_fault
 from tests.sessions import configured
@@ -100,4 +101,4 @@ def test_the_first_matching_pattern_labels_a_bounce(spark):
         "x" * 50_000 + "\nblock": ("Customer Blocked", 1),
         "Payment stopped": ("Payment stopped", 0),
     }
-    assert_reads(spark, lambda text: F.struct(bounce_label(text), customer_fault(bounce_label(text))), expected)
+    assert_reads(spark, lambda text: F.struct(bounce_label(text, Policy()), customer_fault(text, Policy())), expected)

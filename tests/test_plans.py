@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from payrisk import Book, Tables
 from payrisk.catalog import entry_points
-from payrisk.operators import ordering, salting
+from payrisk.operators import ordering, orders, salting
+from payrisk.operators.id_filters import may_be_among
 from payrisk.operators.joins import lookup
 from payrisk.sql_definitions import definition
 from tests.builders import by_key
@@ -50,6 +51,35 @@ def test_the_run_date_reaches_the_scans(spark, tiny_dir, plan):
     assert "EqualTo(report_date,2017-11-28)" in plan(book.legacy_report)
 
 
+def test_order_lines_are_picked_before_their_first_shuffle(spark, tiny_dir, plan):
+    tree = plan(Book.open(spark, tiny_dir).due_lines())
+    assert re.search(r"Location: .*/order_items.parquet.*\n.*\n.*\n\n\(\d+\) Filter\n.*\nCondition : .*getbit", tree)
+
+
+@pytest.mark.parametrize("spacing", [1, 1_000_003])
+def test_a_promise_for_the_oldest_line_does_not_let_history_through(spark, spacing):
+    lines = spark.range(2_000_000).select(F.col("id").alias("age"), (F.col("id") * spacing - 7).alias("line"))
+    due = (F.col("age") >= 1_900_000) & (F.col("age") % 10 == 0)
+
+    def passing(wanted):
+        kept = lines.where(may_be_among(lines.where(wanted).select("line"), "line"))
+        return kept.agg(F.count_if(wanted), F.count("*")).first()
+
+    usual, with_old_promise = passing(due), passing(due | (F.col("age") == 0))
+    assert (usual[0], with_old_promise[0]) == (10_000, 10_001)
+    assert usual[1] <= with_old_promise[1] <= 100_000
+
+
+def test_the_impact_of_lost_cheques_reads_each_ledger_once(spark, tiny_dir, plan):
+    read = scans(plan(QUERIES["lost_cheque_impact"](spark, tiny_dir)))
+    assert (read["cheque_ledger"], read["credit_ledger"]) == (1, 1)
+
+
+def test_bounce_patterns_run_on_counted_texts(spark, tiny_dir, plan):
+    text = plan(QUERIES["frequent_unmatched_reasons"](spark, tiny_dir))
+    assert text.index("partial_count") < text.index("RLIKE")
+
+
 @pytest.mark.parametrize(
     "name",
     [
@@ -108,10 +138,28 @@ def test_salting_spreads_identical_rows_and_null_keys(spark):
         assert by_key(spread, "value", "rows", "wide") == expected
 
 
+def test_the_attempts_of_one_line_are_spread_over_many_tasks(spark):
+    third = 2 * salting.HOT_ROWS
+    attempts = spark.range(3 * third, numPartitions=16).selectExpr(
+        "if(id % 3 = 0, 0, id) AS orderitem_id",
+        *(f"0 AS {name}" for name in ("attempt_date", "reattempt_quantity", "return_quantity", "isfillrate")),
+    )
+    with configured(spark, AS_IF_LARGE):
+        joined = orders.with_attempts(spark.range(4).toDF("order_item_id"), attempts)
+        tasks = joined.groupBy("order_item_id", "attempted", F.spark_partition_id()).count()
+        lines = tasks.groupBy("order_item_id", "attempted").agg(F.sum("count"), F.max("count") <= third / 3)
+        assert sorted(lines.collect()) == [
+            (0, True, third, True),
+            (1, True, 1, True),
+            (2, True, 1, True),
+            (3, False, 1, True),
+        ]
+
+
 def test_salting_changes_no_order_fact(spark, awkward_dir, plan, monkeypatch):
     monkeypatch.setattr(salting, "HOT_ROWS", 2)
     source = Tables.of(spark, awkward_dir)
-    scattered = source.replacing(order_items=source["order_items"].repartition(5))
+    scattered = source.replacing(**{table: source[table].repartition(5) for table in ("order_items", "item_attempts")})
     with configured(spark, AS_IF_LARGE):
         facts = QUERIES["order_item_facts"](spark, scattered)
         assert "_salt" in plan(facts)

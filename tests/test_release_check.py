@@ -1,16 +1,21 @@
 """Reconciling two reports."""
 
 from datetime import date
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
 from payrisk import Book, Policy, Settings
-from payrisk.jobs import release_check
+from payrisk.jobs import publish, release_check
 from payrisk.operators import reconcile, views
+from payrisk.plans.reconciliation import lost_cheque_impact, lost_cheque_usage
+from payrisk.sources.archive import ReportArchive
 from payrisk.sources.scratch import materialize
 from payrisk.sources.store import MissingTableError, TableStore
-from tests.builders import bounce, by_key, shop, tables
+from payrisk.sql_definitions import definition
+from tests.builders import account, bounce, by_key, cheque, collection, shop, tables
+from tests.compare import assert_matches_sql
 
 
 @pytest.fixture(scope="module")
@@ -66,7 +71,7 @@ def test_findings_are_logged_and_stored_beside_other_tables(spark, tiny_dir, tmp
     book = Book.open(spark, tiny_dir)
     staged, results = TableStore(spark, tmp_path / "staged"), TableStore(spark, tmp_path / "results")
     results.replace({"notes": spark.range(3)})
-    with pytest.raises(MissingTableError, match="legacy_view"):
+    with pytest.raises(MissingTableError, match="audit_dump"):
         release_check.check(book, staged, results)
 
     release_check.stage(book, staged)
@@ -78,3 +83,150 @@ def test_findings_are_logged_and_stored_beside_other_tables(spark, tiny_dir, tmp
     assert stored.tables == ["ChequeUsersWhoLose", "chequeStatusChanged", "creditStatusChanged", "notes"]
     assert stored.read("notes").count() == 3
     assert [record.args[0] for record in caplog.records] == list(reconcile.COMPARED_COLUMNS)
+
+
+def test_a_published_staging_run_is_checked_and_never_changed(spark, tiny_dir, tmp_path):
+    def staged_files():
+        return {path: path.stat().st_mtime_ns for path in (tmp_path / "staging").rglob("*")}
+
+    publish.publish_staging_reports(spark, tiny_dir, output_dir=tmp_path)
+    as_published = staged_files()
+    findings = release_check.reconcile_reports(spark, tiny_dir, output_dir=tmp_path, staged_dir=tmp_path)
+    assert_matches_sql(findings, definition("reconcile_reports"), tiny_dir)
+    release_check.reconcile_reports(spark, tiny_dir, Settings().with_policy(cheque_version="v1"), tmp_path)
+    assert staged_files() == as_published
+
+
+def test_two_stored_runs_differ_by_row_and_cell(spark, tmp_path):
+    def store(namespace, calls, limit):
+        shops = spark.createDataFrame([("B1", Decimal(limit))], "bid string, `cheque limit` decimal(28,2)")
+        reports = {
+            publish.CALL_LIST: spark.createDataFrame(calls, "bid string, phonenumber string, order_value double"),
+            publish.SUPPORT_VIEW: shops,
+            publish.SUPPLY_CHAIN_VIEW: shops.selectExpr("bid AS BusinessId", "'' AS note"),
+        }
+        ReportArchive(spark, tmp_path, namespace).report(Settings().as_of).replace(reports)
+
+    def compare():
+        return release_check.compare_with_production(spark, tmp_path, output_dir=tmp_path)
+
+    store("production", [("B1", None, 0.1 + 0.2), ("B1", "1", None), ("B1", "2", 5.0), ("B2", None, None)], 30000)
+    with pytest.raises(MissingTableError, match="staging"):
+        compare()
+    store("staging", [("B1", None, 0.3), ("B1", "1", None), ("B1", "2", None), ("B3", "", 1.0)], 0)
+    assert set(compare().collect()) == {
+        ("call_list", "B1", "2", "order_value", "changed", "5.0", None),
+        ("call_list", "B2", None, None, "removed", None, None),
+        ("call_list", "B3", "", None, "added", None, None),
+        ("support_view", "B1", None, "cheque limit", "changed", "30000.00", "0.00"),
+    }
+
+
+# What speaks for each reason, in an aligned row that otherwise shows nothing.
+LISTED, PRODUCT, CREDIT = {"note_y": "BL"}, {"credit_product_y": "Lender-PDC"}, {"creditActive": "yes"}
+OPEN_CHEQUE, OPEN_CREDIT = {"bounced_check_outstanding_y": 1}, {"pdc_bounced_cheques_y": 1}
+SIX_BOUNCES, REATTEMPTS = {"totalEverBounced": 6}, {"reattempt_pct": 0.26}
+
+
+def changed_shops(spark, *evidence):
+    """Aligned rows, numbered from 0, in which cheque and credit were both taken away."""
+    unchanged = {"note": "NONE", "credit_product": "0", "bounced_check_outstanding": 0, "pdc_bounced_cheques": 0}
+    plain = {f"{name}_{side}": value for name, value in unchanged.items() for side in "xy"}
+    plain |= {"takecheck_x": "yes", "takecheck_y": "no", "take_credit_x": "yes", "take_credit_y": "no"}
+    plain |= {"creditActive": "0", "totalEverBounced": 0, "reattempt_pct": 0.0}
+    return spark.createDataFrame([plain | changes | {"bid": number} for number, changes in enumerate(evidence)])
+
+
+def assert_explains(spark, explain, cases):
+    explained = explain(changed_shops(spark, *(evidence for evidence, _ in cases)))
+    expected = {number: reason for number, (_, reason) in enumerate(cases) if reason}
+    assert by_key(explained, "bid", "why_reason") == expected
+
+
+def test_reasons_for_a_changed_cheque_decision_under_the_live_rule(spark):
+    cases = [
+        (LISTED | OPEN_CHEQUE, "changeInBL/WL"),
+        (OPEN_CHEQUE | OPEN_CREDIT, "BouncedChequeOutstanding"),
+        (OPEN_CREDIT | SIX_BOUNCES, "BouncedCreditOutstanding"),
+        (SIX_BOUNCES, "5+BouncesCreditCheque"),
+        ({"totalEverBounced": 5}, "Too Many Cheque Bounces"),
+        ({"totalEverBounced": 3}, "Too Many Cheque Bounces"),
+        ({"totalEverBounced": 2} | CREDIT | PRODUCT | REATTEMPTS, "Unclear"),
+        (LISTED | {"takecheck_y": "yes"}, None),
+    ]
+    assert_explains(spark, lambda aligned: reconcile.cheque_changes(aligned, Policy()), cases)
+
+
+def test_reasons_for_a_changed_cheque_decision_under_the_alternative_rule(spark):
+    cases = [
+        (LISTED | CREDIT, "changeInBL/WL"),
+        (CREDIT | PRODUCT, "HasCreditNoCheque"),
+        (PRODUCT | OPEN_CHEQUE, "creditProductChange"),
+        (OPEN_CHEQUE | OPEN_CREDIT, "BouncedChequeOutstanding"),
+        (OPEN_CREDIT | SIX_BOUNCES, "BouncedCreditOutstanding"),
+        (SIX_BOUNCES | REATTEMPTS, "5+BouncesCreditCheque"),
+        (REATTEMPTS | {"totalEverBounced": 5}, "25pctReattempt"),
+        ({"reattempt_pct": 0.25, "totalEverBounced": 4}, "RelaxedAllowedBounces"),
+        ({"totalEverBounced": 3}, "Unclear"),
+    ]
+    assert_explains(spark, lambda aligned: reconcile.cheque_changes(aligned, Policy(cheque_version="v1")), cases)
+
+
+def test_reasons_for_a_changed_credit_decision(spark):
+    cases = [
+        (LISTED, "changeInBL/WL"),
+        (PRODUCT, None),
+        (CREDIT | PRODUCT | OPEN_CHEQUE, "creditProductChange"),
+        (CREDIT | OPEN_CHEQUE | OPEN_CREDIT, "BouncedChequeOutstanding"),
+        (CREDIT | OPEN_CREDIT | SIX_BOUNCES, "BouncedCreditOutstanding"),
+        (CREDIT | SIX_BOUNCES | REATTEMPTS, "5+BouncesCreditCheque"),
+        (CREDIT | REATTEMPTS | {"totalEverBounced": 5}, "25pctReattempt"),
+        (CREDIT | {"reattempt_pct": 0.25}, "Unclear"),
+    ]
+    assert_explains(spark, lambda aligned: reconcile.credit_changes(aligned, Policy()), cases)
+
+
+def test_credit_reasons_are_ranked_with_those_of_shops_without_an_account(spark):
+    aligned = changed_shops(spark, CREDIT, LISTED, {}, {"take_credit_x": "no", "take_credit_y": "yes"})
+    assert reconcile.credit_reason_counts(aligned, Policy()).collect() == [
+        ("Not Activated for Credit", 2, 1),
+        ("Unclear", 1, 2),
+        ("changeInBL/WL", 1, 3),
+    ]
+
+
+def test_a_shop_missing_from_the_new_report_counts_as_a_change_of_list(limits):
+    aligned = reconcile.align_with_limits(views.legacy_view(limits), limits.where("bid NOT IN ('B0', 'B6')"))
+    assert by_key(reconcile.cheque_changes(aligned, Policy()), "bid", "takeChequeStatus", "why_reason") == {
+        "B0": ("yes->no", "changeInBL/WL"),
+        "B6": ("no->yes", "changeInBL/WL"),
+    }
+
+
+def test_lost_cheques_count_from_the_29th_of_october(spark):
+    bids = ("B1", "B2", "B3", "B4", "B5")
+    listed = {"report_date": date(2017, 11, 28), "note": "NONE", "takecheck": "yes"}
+    source = tables(
+        spark,
+        businesses=[shop(bid) for bid in bids],
+        credit_accounts=[account(bid) for bid in bids[:4]],
+        legacy_report=[listed | {"bid": bid} for bid in bids],
+        cheque_ledger=[
+            *(cheque(bid, "2017-10-28", "1") for bid in bids),
+            *(cheque(bid, "2017-10-29", "20") for bid in ("B1", "B2", "B3", "B5")),
+            cheque("B1", "2018-01-01", "300"),
+            cheque("B4", "2017-11-01", "Rs 5"),
+        ],
+        credit_ledger=[
+            collection("B1", cheque_collected_date="2017-10-29", net_collection_amount="700"),
+            collection("B2", cheque_collected_date="2017-10-28", net_collection_amount="700"),
+            collection("B3", cheque_collected_date="2017-10-29", net_collection_amount="tbd"),
+        ],
+    )
+    assert sorted(lost_cheque_usage(spark, source).collect()) == [("B1", 2, 320), ("B2", 1, 20), ("B3", 1, 20)]
+    impact = lost_cheque_impact(spark, source)
+    assert by_key(impact, "bid", "takeCheque", *impact.columns[-4:]) == {
+        "B1": ("yes", 2, 320, 1, 700),
+        "B2": ("yes", 1, 20, None, None),
+        "B3": ("yes", 1, 20, 0, 0),
+    }

@@ -1,5 +1,6 @@
 """Reading inputs by declared schema from Parquet, CSV, a database and a normalised warehouse."""
 
+import gzip
 from datetime import date
 from itertools import product
 from types import SimpleNamespace
@@ -8,7 +9,8 @@ from unittest.mock import Mock
 import pytest
 from pyspark.sql import functions as F
 
-from payrisk import Tables
+from payrisk import Book, Settings, Tables
+from payrisk.settings import SourceNames
 from payrisk.sources.jdbc import by_last_digit, read_database_table
 from payrisk.sources.normalised import flattened
 from payrisk.sources.schemas import SCHEMAS, SchemaError, conform
@@ -89,12 +91,26 @@ def test_headers_can_be_mapped_but_not_missing(spark, tmp_path):
     assert mapped.first().account_status == "ACTIVE"
 
 
-def test_files_with_different_headers_are_never_mixed_up(spark, tmp_path):
-    swapped = ACCOUNTS_HEADER.replace("bid,businessid", "businessid,bid")
+def test_every_file_is_read_by_its_own_header_and_line_ending(spark, tmp_path):
+    swapped = ACCOUNTS_HEADER.replace("bid,businessid", '"a,\nnote",businessid,bid')
     (tmp_path / "a.csv").write_text(f"{ACCOUNTS_HEADER}\n,,,,OLD1,B1,1\n")
-    (tmp_path / "b.csv").write_text(f"{swapped}\n,,,,B2,OLD2,2\n")
-    with pytest.raises(Exception, match="header does not conform"):
-        read_sheet(spark, str(tmp_path), "credit_accounts").collect()
+    (tmp_path / "b [copy].csv").write_bytes(f"\ufeff{swapped}\r\n,,,,x,B2,OLD2,2\r\n".encode())
+    (tmp_path / "c.csv.gz").write_bytes(gzip.compress(f"{ACCOUNTS_HEADER}\r\n,,,,OLD3,B3,3\r\n".encode()))
+    (tmp_path / "empty.csv").touch()
+    accounts = by_key(read_sheet(spark, str(tmp_path), "credit_accounts"), "sheet_row", "businessid", "bid")
+    assert accounts == {1: ("B1", "OLD1"), 2: ("B2", "OLD2"), 3: ("B3", "OLD3")}
+
+    (tmp_path / "d.csv").write_text(ACCOUNTS_HEADER.removeprefix("product,"))
+    with pytest.raises(SchemaError, match="product in .*d.csv"):
+        read_sheet(spark, str(tmp_path), "credit_accounts")
+
+
+def test_an_export_can_keep_its_own_table_and_column_names(spark, tmp_path):
+    export = spark.sql("SELECT 'B1' AS list_name, 'blacklist' AS kind, 'unrelated' AS businessid")
+    export.write.parquet(str(tmp_path / "flags.parquet"))
+    columns = {"exception_lists": {"list_name": "businessid", "kind": "list_name"}}
+    settings = Settings.from_mapping({"names": {"tables": {"flags": "exception_lists"}, "columns": columns}})
+    assert Book.open(spark, str(tmp_path), settings).tables["exception_lists"].collect() == [("B1", "blacklist")]
 
 
 def test_a_normalised_warehouse_is_flattened(spark):
@@ -153,9 +169,23 @@ def test_large_database_tables_are_requested_in_ranges(table, bounds, split):
     assert tuple(map(options.get, ("partitionColumn", "lowerBound", "upperBound"))) == split
 
 
-def test_every_text_id_is_requested_exactly_once(spark):
+def test_a_database_is_asked_by_its_own_names(spark):
+    session = Mock()
+    session.read.jdbc.side_effect = [spark.sql("SELECT 5, 900"), spark.range(1).toDF("line_no")]
+    names = SourceNames({"sales.lines": "order_items"}, {"order_items": {"line_no": "order_item_id"}})
+    assert read_database_table(session, {"url": "jdbc:example:warehouse"}, "order_items", names).columns == [
+        "order_item_id"
+    ]
+    bounds, scan = session.read.jdbc.call_args_list
+    assert "MAX(line_no) AS highest FROM sales.lines" in bounds.args[1]
+    assert (scan.args[1], scan.kwargs["properties"]["partitionColumn"]) == ("sales.lines", "line_no")
+
+
+@pytest.mark.parametrize(("allowed", "scans"), [(1, 1), (4, 4), (16, 10)])
+def test_every_text_id_is_requested_exactly_once(spark, allowed, scans):
     ids = spark.createDataFrame([(None,), ("",), ("B",), ("B1 ",), *((f"B{n}",) for n in range(12))], "id string")
-    assert all(row.count(True) == 1 for row in ids.selectExpr(*by_last_digit("id")).collect())
+    met = ids.selectExpr(*by_last_digit("id", allowed)).collect()
+    assert all(len(row) == scans and row.count(True) == 1 for row in met)
 
 
 def test_a_cluster_must_name_its_shared_folder():

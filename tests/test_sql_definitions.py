@@ -17,7 +17,14 @@ ESTIMATED = {
     "shop_payment_segments",
     "bounce_reason_suggestions",
 }
-DEPENDING_ON_STORED_STATE = {"merge_cheque_export", "store_limits", "update_limits"}
+NEEDING_OTHER_INPUT = {
+    "merge_cheque_export",
+    "store_limits",
+    "update_limits",
+    "compare_with_production",
+    "warehouse_sync",
+    "stream_sheet_inbox",
+}
 CASES = [
     (tables, name)
     for tables in ("sample_dir", "awkward_dir", "empty_dir")
@@ -53,4 +60,4 @@ def test_query_matches_its_definition(outcomes, tables, name):
 
 
 def test_every_exact_query_has_a_definition():
-    assert set(QUERIES) - set(definition_files()) == ESTIMATED | DEPENDING_ON_STORED_STATE
+    assert set(QUERIES) - set(definition_files()) == ESTIMATED | NEEDING_OTHER_INPUT

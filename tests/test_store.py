@@ -1,6 +1,7 @@
 """Stored tables change whole or not at all."""
 
 import random
+import re
 from datetime import date
 from pathlib import Path
 
@@ -8,8 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from payrisk.functions.labels import date_label
-from payrisk.sources import store as storage
 from payrisk.sources.archive import ReportArchive, dated_name
+from payrisk.sources.keyed import KeyedTable, by_month
 from payrisk.sources.store import MissingTableError, TableStore
 from tests.builders import by_key
 
@@ -46,7 +47,7 @@ def test_superseded_folders_are_those_that_no_table_reads(spark, store):
     first = store.replace({"kept": spark.range(1), "replaced": spark.range(1)})
     with store.change() as draft:
         draft.replace("replaced", spark.range(2))
-        draft.upsert("kept", spark.range(2), ["id"])
+        draft.append("kept", spark.range(2))
     (superseded,) = store.superseded_folders()
     assert all(superseded in file for file in first.read("replaced").inputFiles())
 
@@ -65,27 +66,49 @@ def test_names_are_checked(spark, store):
         store.replace({"../elsewhere": spark.range(1)})
 
 
-def test_upserts_behave_like_a_dict(spark, store, monkeypatch):
-    monkeypatch.setattr(storage, "MERGE_FACTOR", 2)
+def test_upserts_behave_like_a_dict(spark, store):
+    table = KeyedTable("t", ("key",), lambda: F.ascii("key") % 3)
     draw, expected = random.Random(3), {}
     for batch in range(8):
         keys = draw.sample([None, "", *"abcdef"], draw.randrange(6))
         rows = [(key, batch, draw.choice([True, False, None])) for key in keys]
         with store.change(position=batch) as draft:
-            changes = spark.createDataFrame(rows, "key string, value int, gone boolean")
-            written = draft.upsert("t", changes, ["key"], remove_if="gone")
+            table.upsert(draft, spark.createDataFrame(rows, "key string, value int, gone boolean"), remove_if="gone")
 
         kept = {key: value for key, value, gone in rows if not gone}
         expected = {key: value for key, value in expected.items() if key not in keys} | kept
-        assert by_key(written, "key", "value") == kept
         assert by_key(store.read("t"), "key", "value") == expected
-    some = store.current().read("t", keys=F.col("key") >= "c")
-    assert by_key(some, "key", "value") == {key: value for key, value in expected.items() if (key or "") >= "c"}
-    folders = {Path(file).parent for file in store.read("t").inputFiles()}
-    assert len(folders) == 4, "the first write, and the seven upserts merged into four, two and one"
     assert store.current().has_reached(7) and not store.current().has_reached(8)
 
 
+def test_a_batch_with_a_late_row_touches_only_its_partitions(spark, store, capsys):
+    table = KeyedTable("days", ("day",), by_month("day"))
+    year = spark.range(365).select(F.date_add(F.lit(date(2017, 1, 1)), F.col("id").cast("int")).alias("day"))
+    batch = year.where(F.col("day").isin(date(2017, 12, 31), date(2017, 2, 3)))
+
+    def add(days):
+        with store.change() as draft:
+            table.accumulate(draft, days.withColumn("n", F.lit(1)), F.sum("n").alias("n"))
+        return set(store.read("days").inputFiles())
+
+    before, after = add(year), add(batch)
+    rewritten = spark.read.parquet(*(after - before))
+    assert {month for (month,) in rewritten.select(F.month("day")).collect()} == {2, 12}
+    assert by_key(store.read("days").groupBy("n").count(), "n", "count") == {1: 363, 2: 2}
+    assert store.superseded_folders() == sorted(str(Path(file.removeprefix("file:")).parent) for file in before - after)
+    store.read("days").explain()
+    assert not re.search("Window|Join|Exchange", capsys.readouterr().out)
+
+
+def test_whole_and_partitioned_tables_are_not_mixed_up(spark, store):
+    store.replace({"t": spark.range(3)})
+    with pytest.raises(ValueError, match="no partitions"), store.change() as draft:
+        KeyedTable("t", ("id",), lambda: F.col("id")).upsert(draft, spark.range(1))
+    with store.change() as draft:
+        draft.append("t", spark.range(1))
+    assert ids(store.read("t")) == [0, 0, 1, 2]
+
+
 def test_a_report_is_found_under_either_spelling(spark, tmp_path):
     day, other_day = date(2017, 11, 7), date(2017, 11, 14)
     older = ReportArchive(spark, tmp_path, "production", padded=False)

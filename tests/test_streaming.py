@@ -1,26 +1,29 @@
 """Streams give the batch result however their rows are ordered, batched and interrupted."""
 
+import csv
 import random
 import time
 from concurrent.futures import ThreadPoolExecutor
+from datetime import date
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import StreamingQueryException
+from pyspark.errors import AnalysisException, StreamingQueryException
 
 from payrisk import Book, Settings
 from payrisk.catalog import entry_points
 from payrisk.operators.joins import of_shops
 from payrisk.sources.files import Folder
-from payrisk.sources.schemas import SchemaError
+from payrisk.sources.schemas import SHEETS, SchemaError
 from payrisk.sources.store import TableStore
 from payrisk.sources.tables import table_path
 from payrisk.sql_definitions import definition
 from payrisk.streaming import ledgers, orders
+from payrisk.streaming.inbox import stream_sheet_inbox
 from payrisk.streaming.runner import Pace
 from tests.awkward import awkward_tables
-from tests.builders import arrow_table, bounce, buyer, cheque, line, promise, shop, write_tables
+from tests.builders import account, arrow_table, bounce, buyer, by_key, cheque, line, promise, shop, write_tables
 from tests.compare import assert_matches_sql, assert_same_rows
 
 STREAMED_TABLES = {
@@ -33,6 +36,7 @@ STREAMED_TABLES = {
     "stream_latest_promise": ["promises"],
     "stream_call_alerts": ["promises"],
 }
+LEDGER_STREAMS = [name for name, streamed in STREAMED_TABLES.items() if SHEETS.keys() & streamed]
 
 
 def deliver(data_dir, table, rows):
@@ -43,6 +47,16 @@ def deliver(data_dir, table, rows):
     upload.rename(folder / f"part-{len(list(folder.iterdir()))}.parquet")
 
 
+def export(path, rows, reordered=False):
+    """Write Arrow rows as a CSV file, or as another spreadsheet program would."""
+    rows = rows.select(rows.column_names[::-1]) if reordered else rows
+    path.parent.mkdir(parents=True, exist_ok=True)
+    with path.open("w", newline="", encoding="utf-8-sig" if reordered else "utf-8") as file:
+        writer = csv.DictWriter(file, rows.column_names, lineterminator="\r\n" if reordered else "\n")
+        writer.writeheader()
+        writer.writerows(rows.to_pylist())
+
+
 @pytest.fixture(scope="module")
 def planned_stops():
     """Maps an output folder to ``before`` or ``after``: when to stop its job's next publication."""
@@ -177,3 +191,69 @@ def test_a_file_without_a_declared_column_stops_the_stream_from_starting(spark,
     deliver(data_dir, "promises", arrow_table("promises", [promise(1)]).drop_columns("recorded_at"))
     with pytest.raises(SchemaError, match="recorded_at"):
         orders.stream_latest_promise(spark, data_dir)
+
+
+@pytest.fixture(scope="module")
+def runs_on_csv(spark, tmp_path_factory):
+    """The result of every ledger stream, with each sheet in two CSV files of different layouts."""
+    folder = tmp_path_factory.mktemp("csv")
+    for table, rows in awkward_tables(seed=1).items():
+        whole = arrow_table(table, rows)
+        if table in SHEETS:
+            export(folder / f"{table}.csv" / "first.csv", whole[: len(whole) // 2])
+            export(folder / f"{table}.csv" / "second.csv", whole[len(whole) // 2 :], reordered=True)
+        else:
+            pq.write_table(whole, table_path(folder, table))
+    with ThreadPoolExecutor(5) as pool:
+        return {
+            name: pool.submit(entry_points()[name], spark, str(folder), pace=Pace(files_per_batch=1))
+            for name in LEDGER_STREAMS
+        }
+
+
+@pytest.mark.parametrize("name", LEDGER_STREAMS)
+def test_ledger_streams_give_the_batch_result_on_csv(runs_on_csv, awkward_dir, name):
+    assert_matches_sql(runs_on_csv[name].result(), definition(name), awkward_dir)
+
+
+def test_a_single_csv_file_is_streamed_and_a_missing_source_is_refused(spark, tmp_path):
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        ledgers.stream_bounce_episodes(spark, str(tmp_path))
+    export(tmp_path / "cheque_ledger.csv", arrow_table("cheque_ledger", [bounce("B1")]))
+    assert by_key(ledgers.stream_bounce_episodes(spark, str(tmp_path)), "bid", "bounces") == {"B1": 1}
+
+
+def test_the_stored_list_shows_waiting_times_as_of_the_run_date(spark, tmp_path):
+    visit = {"store_id": "B1", "attempt_date": date(2017, 11, 21), "cheque": "42"}
+    data_dir = write_tables(tmp_path / "in", store_visits=[visit])
+    for day, waiting in {28: (7, False), 29: (8, True)}.items():
+        ledgers.stream_unrecorded_cheques(spark, data_dir, Settings(as_of=date(2017, 11, day)), tmp_path)
+        stored = TableStore(spark, tmp_path / "unrecorded_cheques").read("unrecorded")
+        assert by_key(stored, "bid", "days_waiting", "overdue") == {"B1": waiting}
+
+
+def test_an_inbox_sorts_files_by_their_headers(spark, tmp_path):
+    inbox, accounts = tmp_path / "inbox", arrow_table("credit_accounts", [account("B1"), account("B2")])
+
+    def taken_in():
+        return sorted(stream_sheet_inbox(spark, inbox, output_dir=tmp_path).collect())
+
+    with pytest.raises(FileNotFoundError):
+        taken_in()
+    export(inbox / "a", accounts)
+    export(inbox / "b", arrow_table("cheque_ledger", [cheque("B1"), {"sheet_row": None}]), reordered=True)
+    export(inbox / "c", accounts.drop_columns("product"))
+    expected = [
+        ("cheque_ledger", 1, "2017-06-01|B1|1000|Cleared||||"),
+        ("credit_accounts", 1, "B1||ACTIVE|20000|50000|Lender-PDC"),
+        ("credit_accounts", 2, "B2||ACTIVE|20000|50000|Lender-PDC"),
+    ]
+    assert taken_in() == expected
+
+    export(inbox / "a again", arrow_table("credit_accounts", [account("B1"), {}]), reordered=True)
+    assert taken_in() == [*expected[:2], ("credit_accounts", 2, "|||||")]
+    quarantined = TableStore(spark, tmp_path / "sheets").read("quarantine").collect()
+    assert sorted((Path(file).name, reason) for file, reason in quarantined) == [
+        ("b", "some rows have no sheet_row"),
+        ("c", "the header fits 0 sheets"),
+    ]
