@@ -50,10 +50,9 @@ def surrogate_key(spark: SparkSession) -> str:
     return spark.conf.get(SURROGATE_KEY, _TRIAL_KEY)
 
 
-def packed_layout(docs: DataFrame) -> DataFrame:
-    """Where every piece of the documents lies in the training sequences, with a checksum of its ids."""
-    pieces = cut_into_pieces(docs, tokenizer_file(TOKENIZER), PACKING_END_ID)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+def training_pieces(docs: DataFrame) -> DataFrame:
+    """The documents as pieces that fit a training sequence, each with its ids and their checksum."""
+    return cut_into_pieces(docs, tokenizer_file(TOKENIZER), PACKING_END_ID).withColumn("ids_crc32", F.crc32("ids"))
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,12 +146,12 @@ def surrogate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every piece of every document in training sequences of 4096 tokens."""
-    return packed_layout(read_table(spark, data_dir, "documents"))
+    return pack_pieces(training_pieces(read_table(spark, data_dir, "documents")).drop("ids"))
 
 
 def duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class of exact and near copies, and whether it is the one to keep."""
-    return near_duplicate_classes(read_table(spark, data_dir, "documents"))
+    return near_duplicate_classes(read_table(spark, data_dir, "documents")).drop("class_size")
 
 
 def _listed(values: Column) -> Column:

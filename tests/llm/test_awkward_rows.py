@@ -8,8 +8,9 @@ from payrisk.llm.language import fit_language_model, identify_language
 from payrisk.llm.lexicon import Lexicon, learn_lexicon
 from payrisk.llm.licenses import scan_licenses
 from payrisk.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
-from payrisk.llm.queries import TOKENIZER, packed_layout
+from payrisk.llm.packing import pack_pieces
 from payrisk.llm.quality import fit_quality_model, score_quality
+from payrisk.llm.queries import TOKENIZER, training_pieces
 from payrisk.llm.surrogates import replace_personal_data
 from payrisk.llm.token_files import read_token_files, write_token_files
 from payrisk.llm.tokens import tokenizer_file
@@ -74,6 +75,6 @@ def test_a_null_id_leads_a_class_only_if_there_is_no_other(spark):
 
 
 def test_every_row_is_tokenised(spark, docs, tmp_path):
-    assert ids_of(packed_layout(docs).where("piece = 0")) == ids_of(docs)
+    assert ids_of(pack_pieces(training_pieces(docs)).where("piece = 0")) == ids_of(docs)
     write_token_files(docs, tmp_path, tokenizer_file(TOKENIZER), 2)
     assert ids_of(read_token_files(spark, tmp_path)) == ids_of(docs)

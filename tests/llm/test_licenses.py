@@ -24,7 +24,8 @@ def test_seeds_lose_no_match_within_the_allowed_edits(spark):
         runs = (" ".join(words[start:end]) for end in range(len(words) + 1) for start in range(end))
         return [edits for edits in [min(edit_distance(run, phrase) for run in runs)] if edits <= 3]
 
-    found = scan_licenses(documents(spark, texts), [Notice(phrase, "free", 3)]).select("text", "notices.edits").collect()
+    scanned = scan_licenses(documents(spark, texts), [Notice(phrase, "free", 3)])
+    found = scanned.select("text", "notices.edits").collect()
     assert all(edits == closest(text) for text, edits in found)
     assert {tuple(edits) for _, edits in found} == {(), (0,), (1,), (2,), (3,)}
 

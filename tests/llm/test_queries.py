@@ -84,7 +84,8 @@ def test_every_query_turns_empty_tables_into_an_empty_result(spark, tiny_dir, tm
 
 
 def test_held_out_documents_get_their_toxicity_and_language(spark, sample_dir):
-    labelled = queries.toxicity_scores(spark, sample_dir).join(queries.read_table(spark, sample_dir, "labels"), "doc_id")
+    labels = queries.read_table(spark, sample_dir, "labels")
+    labelled = queries.toxicity_scores(spark, sample_dir).join(labels, "doc_id")
     flagged = by_key(labelled.where("held_out").groupBy("toxic").avg("predicted"), "toxic", "avg(predicted)")
     assert flagged[1] >= 0.85 and flagged[0] <= 0.02
 

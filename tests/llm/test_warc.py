@@ -87,7 +87,8 @@ def test_equal_payloads_revisit_the_largest_page(spark, tmp_path, monkeypatch, h
     by_page = {record.fields.get("x-page-id"): record.fields for record in records}
     assert by_page["1"]["warc-refers-to"] == by_page["5"]["warc-record-id"]
     assert by_page["1"]["warc-target-uri"] == "http://a/%20%C3%A9%0D%0AX:%20y"
-    assert by_page["1"]["warc-payload-digest"] == f"sha1:{base64.b32encode(hashlib.sha1(long.encode()).digest()).decode()}"
+    digest = base64.b32encode(hashlib.sha1(long.encode()).digest()).decode()
+    assert by_page["1"]["warc-payload-digest"] == f"sha1:{digest}"
     assert all(len(list(members(file.read_bytes()))) == 1 for file in (tmp_path / "whole").iterdir())
 
 
