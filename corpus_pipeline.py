@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from payrisk.llm.decontamination import decontaminate
 from payrisk.llm.near_duplicates import drop_near_duplicates
-from payrisk.llm.queries import packed_layout, read_table, surrogate_key, training_lexicon
+from payrisk.llm.packing import pack_pieces
+from payrisk.llm.queries import read_table, surrogate_key, training_lexicon, training_pieces
 from payrisk.llm.surrogates import replace_personal_data
 from payrisk.llm.toxicity import without_toxic
 from payrisk.sources.scratch import output_folder
@@ -38,8 +39,8 @@ def disguise_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every row its place in a training sequence. An empty text is one end token."""
-    return packed_layout(docs)
+    """Tokenise every row, and give each piece's ids their place in a sequence. An empty text is one end id."""
+    return pack_pieces(training_pieces(docs))
 
 
 STAGES = [
