@@ -278,8 +278,8 @@ def test_other_bounce_reasons_change_decisions(run):
     assert run("bounce_rule_impact", options={"reasons": BOUNCE_REASONS}, cheque_ledger=ledger).isEmpty()
 
     stopped = {"label": "Stopped", "pattern": "STOP", "customer_fault": True}
-    adopted = run("deliver_gate", Settings.from_mapping({"policy": {"bounce_reasons": [stopped]}}), cheque_ledger=ledger)
-    assert rows_of(adopted.where("deliver = 'no'"), "bid") == {("B1",)}
+    adopted = Settings.from_mapping({"policy": {"bounce_reasons": [stopped]}})
+    assert rows_of(run("deliver_gate", adopted, cheque_ledger=ledger).where("deliver = 'no'"), "bid") == {("B1",)}
     with pytest.raises(ValueError, match="pattern"):
         Settings.from_mapping({"policy": {"bounce_reasons": ["stopped"]}})
 
@@ -305,11 +305,8 @@ def test_joined_deliveries_have_unset_call_columns(run):
 
 def test_ids_that_only_one_system_reports(run):
     days = {"B1": 28, "B2": 21, "B7": 28, "B99": 28}
-    gaps = run(
-        "report_coverage_gaps",
-        businesses=[shop(bid) for bid in ("B1", "B2", "B3", "B7")],
-        legacy_report=[{"report_date": date(2017, 11, day), "bid": bid, "storename": "Old"} for bid, day in days.items()],
-    )
+    report = [{"report_date": date(2017, 11, day), "bid": bid, "storename": "Old"} for bid, day in days.items()]
+    gaps = run("report_coverage_gaps", businesses=[shop(bid) for bid in ("B1", "B2", "B3", "B7")], legacy_report=report)
     assert rows_of(gaps) == {
         ("B2", "only_new", "Shop B2", date(2017, 11, 21)),
         ("B3", "only_new", "Shop B3", None),
@@ -433,8 +430,8 @@ def test_past_decisions_follow_bounces_and_debts_while_they_were_open(run):
         credit_ledger=[collection("B1", "45000", cheque_collected_date="2017-06-10", days_to_repay="5")],
         order_items=[line(day, "C1", src_created_time=datetime(2017, 6, day)) for day in (16, 17, 18, 19, 20)],
     )
-    runs = history.selectExpr("day(first_day)", "day(last_day)", "deliver", "maxChequeAmountToday", "credit_limit_today")
-    assert sorted(runs.collect()) == [
+    shown = ("deliver", "maxChequeAmountToday", "credit_limit_today")
+    assert sorted(history.selectExpr("day(first_day)", "day(last_day)", *shown).collect()) == [
         (1, 2, "no", 0, 0),
         (3, 9, "yes", 10_000, 20_000),
         (10, 14, "yes", 10_000, 5_000),
