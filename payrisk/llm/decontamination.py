@@ -58,6 +58,9 @@ def find_contamination(
     ``spans``: the runs of hit words as character offsets from 0, the end excluded. A null or empty text has
     no words and is clean. An item with a null id hits words but is not listed. For a very large benchmark,
     raise ``shard_bytes``, since all of it is searched in every shard.
+
+    Each row is judged alone and whole, whatever its length or id, so repeated rows repeat and no rows give
+    none. Input columns named like a result are replaced.
     """
     search = _ShardSearch(_stored_items(benchmark), rule)
     columns = f"n_words long, n_hit long, contaminated boolean, item_ids array<string>, spans {_SPANS}"

@@ -191,6 +191,7 @@ FORMATTED_KINDS = (
         _draw_secret,
         value=lambda mention: F.substr(mention, F.length(_secret_prefix(mention)) + 1),
         render=lambda mention, stand_in: F.concat(_secret_prefix(mention), stand_in),
+        # One class of characters is found much faster than several alternatives.
         hint="[-=:_I](?<=[=:_]|A[KS]I|xox.-)",
     ),
     Kind("ip_address", rf"(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.?\d)", _draw_ip_address),

@@ -61,6 +61,9 @@ def identify_language(docs: DataFrame, model: LanguageModel, keep: Sequence[str]
     ``lang_pred`` names it; of equal ones the first by name wins. ``score`` is its share of the odds, and
     ``mean_match`` the mean length of its phrases in bytes. A null text or one without a letter is ``und``
     with both at 0, as is every text if the model knows no language.
+
+    Each row is judged alone and whole, whatever its length or id, so repeated rows repeat and no rows give
+    none. Input columns named like a result are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(dict(sorted(model.items())))
     columns = "lang_pred string, score double, mean_match double"

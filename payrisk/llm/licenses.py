@@ -74,6 +74,9 @@ def scan_licenses(docs: DataFrame, notices: Sequence[Notice] = NOTICES, keep: Se
     excluded, its ``edits``, and as ``score`` the share of the phrase that is intact. Every exact occurrence
     is reported. An inexact one gives way to a closer, or else earlier, match of the same phrase that
     overlaps it. A null or empty text has no words and no notices.
+
+    Each row is judged alone and whole, whatever its length or id, so repeated rows repeat and no rows give
+    none. Input columns named like a result are replaced.
     """
     return annotate(docs, _Scanner(notices), _COLUMNS, keep)
 

@@ -91,6 +91,9 @@ def score_quality(
     ``base_failed`` marks texts with too few words or too many repeated ones, which includes null and
     empty texts. ``quality`` is the model's probability and ``grade`` is ``low``, ``fair`` or ``high``. A
     probability equal to a threshold reaches it. A text is ``kept`` unless it failed or is graded low.
+
+    Each row is judged alone and whole, whatever its length or id, so repeated rows repeat and no rows give
+    none. Input columns named like a result are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 

@@ -30,9 +30,9 @@ def replace_personal_data(docs: DataFrame, key: str, kinds_column: str | None =
     layout and script, and have right check digits. A person is recognised by a title or a common given name.
     The words of that name are then replaced everywhere in the document, keeping gender and script.
 
-    Null and empty texts and texts without mentions stay as they are, and repeated rows stay repeated. The
-    same key and corpus always give the same result. ``kinds_column`` adds the kind of every mention in text
-    order. The shared scratch folder holds the original mentions afterwards, so protect it like the input.
+    Every row stays, whatever its length or id and also if repeated. Null and empty texts are unchanged. The same
+    key and corpus always give the same result. ``kinds_column`` adds, or replaces, a column with the kind of
+    every mention in text order. The scratch folder and logged plans reveal the mapping, so protect them.
     """
     rows = docs.select(F.struct("*").alias("doc"))
     text = F.col("doc.text").cast("string")

@@ -48,6 +48,9 @@ def score_toxicity(
     quotation. Each spelling counts once, by its worst hit, and different ones combine as independent evidence.
     A text without hits, such as a null or empty one, scores 0. ``start`` and ``end`` count characters from 0,
     the end excluded.
+
+    Each row is judged alone and whole, whatever its length or id, so repeated rows repeat and no rows give
+    none. Input columns named like a result are replaced.
     """
     return annotate(docs, _Scorer(lexicon, context), f"score double, {_HITS}", keep)
 

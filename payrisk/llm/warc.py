@@ -64,7 +64,7 @@ def write_archives(
     An archive is one gzip stream. Of pages with equal payloads of at least ``min_revisit_bytes``, the one with
     the largest id is a response and the others are revisits of it. Rows that tie for the largest id are all
     responses, and a null id counts as the smallest. Null html is an empty payload, and a null address is
-    ``about:blank``.
+    ``about:blank``. Payloads of any size are written whole, other columns are ignored, and no pages give no archive.
     """
     folder = new_folder(pages.sparkSession, folder)
     payload = F.coalesce(F.col("html").cast("binary"), F.lit(b""))

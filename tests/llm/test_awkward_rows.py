@@ -3,11 +3,12 @@
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from payrisk.llm.decontamination import decontaminate, find_contamination
 from payrisk.llm.language import fit_language_model, identify_language
 from payrisk.llm.lexicon import Lexicon, learn_lexicon
 from payrisk.llm.licenses import scan_licenses
-from payrisk.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
+from payrisk.llm.near_duplicates import near_duplicate_classes
 from payrisk.llm.packing import pack_pieces
 from payrisk.llm.quality import fit_quality_model, score_quality
 from payrisk.llm.queries import TOKENIZER, training_pieces
@@ -15,7 +16,7 @@ from payrisk.llm.surrogates import replace_personal_data
 from payrisk.llm.token_files import read_token_files, write_token_files
 from payrisk.llm.tokens import tokenizer_file
 from payrisk.llm.toxicity import score_toxicity, without_toxic
-from payrisk.sources.scratch import scratch_table
+from payrisk.sources.scratch import materialize, scratch_table
 from tests.llm.corpora import ODD_TEXTS, benchmark, documents, labels, prose
 
 CLASHING = "Score hits kept n_words label key size rank spans contaminated doc row names fingerprint origin a.b".split()
@@ -63,12 +64,6 @@ def test_clean_rows_pass_with_all_their_columns(spark, docs, name):
     assert sorted(result.drop("text").collect(), key=str) == sorted(docs.drop("text").collect(), key=str)
 
 
-def test_one_of_repeated_rows_and_one_empty_text_stay(docs):
-    kept = drop_near_duplicates(docs)
-    assert kept.dtypes == docs.dtypes
-    assert ids_of(kept) == ids_of(docs.distinct().where("doc_id IS DISTINCT FROM 1"))
-
-
 def test_a_null_id_leads_a_class_only_if_there_is_no_other(spark):
     classes = near_duplicate_classes(documents(spark, ["a", "a", "a", "b"], [None, 5, 5, None]))
     assert sorted(classes.collect(), key=str) == [*[(5, 5, 3, True)] * 2, (None, 5, 3, False), (None, None, 1, True)]
@@ -78,3 +73,14 @@ def test_every_row_is_tokenised(spark, docs, tmp_path):
     assert ids_of(pack_pieces(training_pieces(docs)).where("piece = 0")) == ids_of(docs)
     write_token_files(docs, tmp_path, tokenizer_file(TOKENIZER), 2)
     assert ids_of(read_token_files(spark, tmp_path)) == ids_of(docs)
+
+
+def test_the_pipeline_keeps_all_but_a_repeated_row_and_a_second_empty_text(spark, docs, tiny_dir):
+    *filters, (_, pack) = corpus_pipeline.STAGES
+    rows = docs.withColumn("n_chars", F.lit(None).cast("long"))
+    columns = rows.dtypes
+    for _, stage in filters:
+        rows = materialize(stage(spark, rows, tiny_dir))
+        assert rows.dtypes == columns
+    survivors = docs.distinct().where("doc_id IS DISTINCT FROM 1")
+    assert ids_of(pack(spark, rows, tiny_dir).where("piece = 0")) == ids_of(survivors)
