@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes what the one before kept. All but the last return the columns they were given, extra ones
-included, and any of them turns an empty table into an empty table. Null texts count as empty ones.
+included whatever their names, and any of them turns an empty table into an empty table. Texts are processed
+whole, a null text counts as empty, and a null in any other column is carried along.
 """
 
 from __future__ import annotations
