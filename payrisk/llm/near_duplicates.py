@@ -110,7 +110,7 @@ def _signatures(docs: DataFrame, weights: Broadcast[ShingleWeights], settings: N
     def sign(texts: pa.Array) -> Columns:
         bags = weights.value.of(texts)
         worded = np.flatnonzero(np.diff(bags.bounds))
-        buckets = pa.array(sampler.value.buckets(bags)[worded].ravel())
+        buckets = pa.array(sampler.value.buckets(bags).ravel())
         return {
             "size": pc.add(pc.binary_length(texts).fill_null(0).cast(pa.int64()), _OVERHEAD_BYTES),
             "buckets": list_column(np.repeat(worded, settings.bands), len(texts), buckets),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from itertools import pairwise
 
 import numpy as np
@@ -12,7 +13,9 @@ from payrisk.llm.arrays import bounds_of, ranges, scrambled, window_hashes
 from payrisk.llm.shingles import Bags
 
 _POOL_BITS = 16
-_SHINGLES_AT_ONCE = 512
+# Ranks are compared in fixed point, with a shingle's place in the lowest bits, so that one minimum finds both.
+_PLACE_BITS = 9
+_RANK_SCALE = 1 << 15
 # Sums of weights are rounded, which must not push a similarity that equals the threshold below it.
 _TOLERANCE = 1e-9
 
@@ -20,45 +23,71 @@ _TOLERANCE = 1e-9
 class ConsistentSampler:
     """Draws samples that two weighted sets share with a probability equal to their weighted Jaccard similarity.
 
-    Each shingle needs three random variates per sample. They are drawn once into three pools, in which
-    different bits of the shingle's hash say where its own begin.
+    Each shingle needs three random variates per sample. They are drawn once into three pools, in which bits of
+    the shingle's hash say where its own begin.
     """
 
     def __init__(self, bands: int, rows: int, seed: int) -> None:
         self._bands, self._rows = bands, rows
         random, size = np.random.default_rng(seed), (1 << _POOL_BITS) + bands * rows
-        variates = [random.gamma(2, size=size), np.log(random.gamma(2, size=size)), random.random(size)]
-        self._pools = np.array(variates, np.float32)
+        self._rates, self._shifts = np.array([random.gamma(2, size=size), random.random(size)], np.float32)
+        self._log_costs = _fixed_point(np.log(random.gamma(2, size=size)))
 
     def samples(self, bags: Bags) -> np.ndarray:
-        """One row per text, each sample a hash of the chosen shingle and the level of its weight."""
+        """One row per text that has shingles, each sample a hash of the chosen shingle and the level of its weight."""
         n_samples = self._bands * self._rows
-        rates, log_costs, shifts = sliding_window_view(self._pools, n_samples, axis=1)
-        rate_at, cost_at, shift_at = (
-            (bags.hashes >> (64 - part * _POOL_BITS) & (1 << _POOL_BITS) - 1).view(np.int64) for part in (1, 2, 3)
-        )
-        log_weights, each = np.log(bags.amounts).astype(np.float32)[:, None], np.arange(n_samples)
-        chosen = np.zeros((len(bags.bounds) - 1, n_samples), np.uint64)
-        levels, least = np.zeros(chosen.shape, np.float32), np.full(chosen.shape, np.inf, np.float32)
-        for row, (first, end) in enumerate(pairwise(bags.bounds.tolist())):
-            for start in range(first, end, _SHINGLES_AT_ONCE):
-                part = slice(start, min(start + _SHINGLES_AT_ONCE, end))
-                rate, shift = rates[rate_at[part]], shifts[shift_at[part]]
-                level = np.floor(log_weights[part] / rate + shift)
-                log_rank = log_costs[cost_at[part]] - rate * (level - shift + 1)
-                best = log_rank.argmin(axis=0)
-                better = log_rank[best, each] < least[row]
-                np.copyto(least[row], log_rank[best, each], where=better)
-                np.copyto(levels[row], level[best, each], where=better)
-                np.copyto(chosen[row], bags.hashes[part][best], where=better)
-        return chosen + scrambled(levels.astype(np.int64).view(np.uint64))
+        grid_at, cost_at = ((bags.hashes >> bits & (1 << _POOL_BITS) - 1).view(np.int64) for bits in (48, 32))
+        log_weights = np.log(bags.amounts).astype(np.float32)
+        # Most shingles are rare and occur once, so the terms for their common weight are worked out in advance.
+        usual = np.median(log_weights) if len(log_weights) else 0
+        pools = (self._rates, self._shifts, self._log_costs, _log_ceiling(usual, self._rates, self._shifts))
+        rates, shifts, log_costs, usual_ceilings = (sliding_window_view(pool, n_samples) for pool in pools)
+        places = np.arange(1 << _PLACE_BITS, dtype=np.int32)[:, None]
+
+        def least(start: int, end: int) -> np.ndarray:
+            ceilings = usual_ceilings[grid_at[start:end]]
+            if (others := np.flatnonzero(log_weights[start:end] != usual)).size:
+                grid = grid_at[start + others]
+                ceilings[others] = _log_ceiling(log_weights[start + others, None], rates[grid], shifts[grid])
+            ranks = log_costs[cost_at[start:end]]
+            ranks -= ceilings
+            ranks += places[: end - start]
+            rank, place = np.divmod(ranks.min(axis=0).astype(np.int64), len(places))
+            return rank << 32 | start + place
+
+        chosen = np.array(
+            [
+                reduce(np.minimum, (least(at, min(at + len(places), end)) for at in range(start, end, len(places))))
+                for start, end in pairwise(bags.bounds.tolist())
+                if start < end
+            ],
+            np.int64,
+        ).reshape(-1, n_samples)
+        chosen &= 0xFFFFFFFF
+        grid = grid_at[chosen] + np.arange(n_samples)
+        levels = _level(log_weights[chosen], self._rates[grid], self._shifts[grid])
+        return bags.hashes[chosen] + scrambled(levels.astype(np.int64).view(np.uint64))
 
     def buckets(self, bags: Bags) -> np.ndarray:
-        """One row per text with a hash of each band of its samples."""
+        """The same rows with a hash of each band of samples."""
         bands = window_hashes(self.samples(bags).ravel(), self._rows)[:: self._rows].reshape(-1, self._bands)
         return scrambled(bands + np.arange(self._bands, dtype=np.uint64)).view(np.int64)
 
 
+def _level(log_weight: np.ndarray, rate: np.ndarray, shift: np.ndarray) -> np.ndarray:
+    """The step of a shingle's random grid on which its weight lies."""
+    return np.floor(log_weight / rate + shift)
+
+
+def _log_ceiling(log_weight: np.ndarray, rate: np.ndarray, shift: np.ndarray) -> np.ndarray:
+    """The upper end of that step. A shingle's rank is its random cost divided by this."""
+    return _fixed_point(rate * (_level(log_weight, rate, shift) - shift + 1))
+
+
+def _fixed_point(values: np.ndarray) -> np.ndarray:
+    return (values * _RANK_SCALE).astype(np.int32) << _PLACE_BITS
+
+
 def spanning_links(bags: Bags, buckets: np.ndarray, classes: np.ndarray, threshold: float) -> Iterator[tuple[int, int]]:
     """Just enough pairs of rows to join all that share a bucket and are at least that similar.
 
