@@ -4,18 +4,18 @@ Exact copies collapse into one text first. Texts that agree on a band of samples
 bucket are linked if their weighted Jaccard similarity reaches the threshold. A class is a connected group.
 
 No bucket is capped, and none is expanded into pairs. Texts are compared inside tiles of bounded size, which
-return only a spanning forest, in two rounds:
+return only a spanning forest, in two phases:
 
-1. Every text joins a block around the first text of its largest bucket. That settles groups of near copies,
-   however large, with about one comparison per text.
+1. The texts of a bucket form blocks, and each brings along the first texts, or pivots, of its few largest
+   buckets. That settles groups of near copies, however large, with about one comparison per text.
 2. Where a bucket still holds several classes, the blocks with texts outside its main class meet all its other
    blocks. That finds every remaining link.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +35,7 @@ from payrisk.sources.scratch import scratch_table
 
 # What a text takes in a tile besides its bytes. This also bounds the number of texts there.
 _OVERHEAD_BYTES = 1024
+_PIVOTS = 4
 
 
 @dataclass(frozen=True)
@@ -96,10 +97,13 @@ def _classify(docs: DataFrame, settings: NearDuplicateSettings) -> tuple[DataFra
         .withColumn("node", F.monotonically_increasing_id())
     )
     entries = scratch_table(_shared_buckets(texts))
-    homes = entries.groupBy("node", "size").agg(F.max_by("pivot", "members").alias("home"))
-    nodes = scratch_table(homes.withColumn("class", F.col("node")))
-    compare = _comparison(_candidate_texts(docs, texts, nodes), shared_weights, settings.threshold)
-    nodes = _merged(nodes, compare(_home_tiles(nodes, settings.block_bytes), nodes))
+    by_size = F.sort_array(F.collect_list(F.struct("members", "pivot")), asc=False)
+    pivots = entries.groupBy("node").agg(F.slice(F.array_distinct(by_size["pivot"]), 1, _PIVOTS).alias("pivots"))
+    candidates = scratch_table(texts.join(pivots, "node"))
+    compare = partial(_links, _with_text(candidates, docs), shared_weights, settings.threshold)
+
+    nodes = candidates.select("node", "size", F.col("node").alias("class"))
+    nodes = _merged(nodes, compare(_home_tiles(candidates, settings.block_bytes), nodes))
     nodes = _merged(nodes, compare(_remaining_tiles(entries, nodes, settings.block_bytes), nodes))
     return rows.select("doc_id", "fingerprint"), scratch_table(_described(texts, nodes))
 
@@ -122,44 +126,45 @@ def _signatures(docs: DataFrame, weights: Broadcast[ShingleWeights], settings: N
 
 def _shared_buckets(texts: DataFrame) -> DataFrame:
     """A row per text and ``bucket`` of several texts, with the number of ``members`` and the first as ``pivot``."""
-    entries = texts.select("node", "size", F.explode("buckets").alias("bucket"))
+    entries = texts.select("node", F.explode("buckets").alias("bucket"))
     buckets = entries.groupBy("bucket").agg(F.min("node").alias("pivot"), F.count("*").alias("members"))
     shared = scratch_table(buckets.where(F.col("members") > 1))
     return split_by_keys(entries, shared, "bucket")[0].join(shared, "bucket")
 
 
-def _candidate_texts(docs: DataFrame, texts: DataFrame, nodes: DataFrame) -> DataFrame:
-    """``node``, ``buckets`` and ``text`` of the texts that share any bucket."""
-    key = ["fingerprint", "doc_id"]
-    wanted = scratch_table(texts.join(nodes, "node", "left_semi").select(*key, "node", "buckets"))
-    suspected, _ = split_by_keys(docs.select(_fingerprint(), "doc_id", valid_text()), wanted, "fingerprint")
-    return scratch_table(lookup(suspected.distinct(), wanted, key).drop(*key))
+def _with_text(candidates: DataFrame, docs: DataFrame) -> DataFrame:
+    """``node``, ``buckets`` and ``text`` of the texts that share any bucket. No others are shuffled."""
+    suspected, _ = split_by_keys(docs.select(_fingerprint(), "doc_id", valid_text()), candidates, "fingerprint")
+    found = lookup(suspected.distinct(), candidates, ["fingerprint", "doc_id"])
+    return scratch_table(found.select("node", "buckets", "text"))
 
 
-def _in_blocks(nodes: DataFrame, group: Column, block_bytes: int) -> DataFrame:
+def _in_blocks(nodes: DataFrame, group: str, block_bytes: int) -> DataFrame:
     """The nodes with a ``block``: their group, split at random into pieces of about that size if it is larger."""
-    grouped = nodes.withColumn("group", group)
-    pieces = grouped.groupBy("group").agg(F.ceil(F.sum("size") / block_bytes).alias("pieces"))
-    block = F.xxhash64("group", F.pmod(F.xxhash64("node"), "pieces"))
-    return lookup(grouped, pieces, ["group"]).withColumn("block", block).drop("group", "pieces")
+    pieces = nodes.groupBy(group).agg(F.ceil(F.sum("size") / block_bytes).alias("pieces"))
+    return lookup(nodes, pieces, [group]).withColumn("block", F.xxhash64(group, F.pmod(F.xxhash64("node"), "pieces")))
 
 
-def _home_tiles(nodes: DataFrame, block_bytes: int) -> DataFrame:
-    blocks = _in_blocks(nodes, F.col("home"), block_bytes)
-    return blocks.select(F.explode(F.array("node", "home")).alias("node"), F.col("block").alias("tile")).distinct()
+def _home_tiles(candidates: DataFrame, block_bytes: int) -> DataFrame:
+    blocks = _in_blocks(candidates.withColumn("home", F.col("pivots")[0]), "home", block_bytes)
+    node = F.explode(F.array_append("pivots", F.col("node")))
+    return blocks.select(node.alias("node"), F.col("block").alias("tile")).distinct()
 
 
 def _remaining_tiles(entries: DataFrame, nodes: DataFrame, block_bytes: int) -> DataFrame:
-    classed = entries.select("bucket", "node").join(nodes, "node")
+    classed = entries.join(nodes, "node")
     per_class = classed.groupBy("bucket", "class").count()
     mixed = per_class.groupBy("bucket").agg(F.max_by("class", "count").alias("main"), F.count("*").alias("classes"))
     unsettled = classed.join(scratch_table(mixed.where(F.col("classes") > 1)), "bucket")
-    unsettled = unsettled.select("bucket", "node", "size", "home", (F.col("class") != F.col("main")).alias("stray"))
 
-    # Strays get blocks of their own, so that the many blocks of a large class need not meet each other.
-    visitors = unsettled.groupBy("node", "size", "home").agg(F.max("stray").alias("stray"))
-    blocks = _in_blocks(visitors, F.xxhash64("home", "stray"), block_bytes).select("node", "block")
-    placed = scratch_table(unsettled.join(blocks, "node").select("bucket", "block", "node", "stray"))
+    # A text has one bucket per band. Strays get blocks of their own, so those of a large class need not meet.
+    stray = (F.col("class") != F.col("main")).alias("stray")
+    visitors = unsettled.groupBy("node", "size").agg(
+        F.xxhash64(F.max_by("main", F.struct("members", "main")), F.max(stray)).alias("neighbourhood"),
+        F.collect_list(F.struct("bucket", stray)).alias("buckets"),
+    )
+    blocks = _in_blocks(visitors, "neighbourhood", block_bytes)
+    placed = scratch_table(blocks.select("node", "block", F.inline("buckets")))
     cells = placed.select("bucket", "block").distinct()
     stray_cells = placed.where("stray").select("bucket", F.col("block").alias("other")).distinct()
     tile = F.xxhash64(F.least("block", "other"), F.greatest("block", "other"))
@@ -169,10 +174,10 @@ def _remaining_tiles(entries: DataFrame, nodes: DataFrame, block_bytes: int) ->
     return placed.join(meetings.distinct(), ["bucket", "block"]).select("node", "tile").distinct()
 
 
-def _comparison(
-    candidates: DataFrame, weights: Broadcast[ShingleWeights], threshold: float
-) -> Callable[[DataFrame, DataFrame], DataFrame]:
-    """A function from tiles and nodes to the links, as ``start`` and ``end``, between the nodes' classes."""
+def _links(
+    texts: DataFrame, weights: Broadcast[ShingleWeights], threshold: float, tiles: DataFrame, nodes: DataFrame
+) -> DataFrame:
+    """The links, as ``start`` and ``end``, that the tiles find between the classes of their nodes."""
 
     def link(tile: pa.Table) -> Columns:
         classes = tile["class"].to_numpy()
@@ -181,11 +186,8 @@ def _comparison(
         start, end = classes[np.array(list(links), int).reshape(-1, 2)].T
         return {"start": start, "end": end}
 
-    def compare(tiles: DataFrame, nodes: DataFrame) -> DataFrame:
-        members = tiles.join(nodes.select("node", "class"), "node")
-        return scratch_table(map_groups(lookup(members, candidates, ["node"]), "tile", link, "start long, end long"))
-
-    return compare
+    members = tiles.join(nodes, "node").join(texts, "node")
+    return scratch_table(map_groups(members, "tile", link, "start long, end long"))
 
 
 def _merged(nodes: DataFrame, links: DataFrame) -> DataFrame:
