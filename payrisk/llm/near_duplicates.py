@@ -56,7 +56,8 @@ def near_duplicate_classes(docs: DataFrame, settings: NearDuplicateSettings = Ne
 
     Words are compared without ASCII punctuation and with A-Z in lower case. A text without words matches
     only its exact copies, and null equals empty. The kept row has the smallest id; null counts as the largest,
-    and the hash of the text breaks a tie. All copies of a repeated row get the same result.
+    and the hash of the text breaks a tie. All copies of a repeated row get the same result. Texts are compared
+    whole, other columns are ignored, and no rows give none.
     """
     rows, shared = _classify(docs, settings)
     return with_group(rows, shared, "fingerprint").select(
@@ -71,7 +72,7 @@ def drop_near_duplicates(docs: DataFrame, settings: NearDuplicateSettings = Near
     """Exactly one row of each class, the kept one, with all its columns."""
     rows, shared = _classify(docs, settings)
     key = ["fingerprint", "doc_id"]
-    beaten = with_group(rows, shared, "fingerprint").where(~_is_kept())
+    beaten = with_group(rows, shared, "fingerprint").where(~_is_kept()).select(*key).distinct()
     keyed = docs.select(_fingerprint(), "doc_id", F.struct("*").alias("doc"))
     suspected, unique = split_by_keys(keyed, shared, "fingerprint")
     once_each = suspected.groupBy(*key).agg(F.first("doc").alias("doc"))
@@ -92,8 +93,8 @@ def _classify(docs: DataFrame, settings: NearDuplicateSettings) -> tuple[DataFra
     shared_weights = docs.sparkSession.sparkContext.broadcast(weights)
     rows = scratch_table(_signatures(docs, shared_weights, settings))
     texts = scratch_table(
-        rows.groupBy("fingerprint", "size", "buckets")
-        .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
+        rows.groupBy("fingerprint", "size")
+        .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), F.first("buckets").alias("buckets"))
         .withColumn("node", F.monotonically_increasing_id())
     )
     entries = scratch_table(_shared_buckets(texts))

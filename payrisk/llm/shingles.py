@@ -9,6 +9,7 @@ Those are found and counted exactly over all documents, without shuffling a sing
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -17,7 +18,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 
 from payrisk.llm.arrays import bounds_of, find_sorted, run_starts, tally, window_hashes
 from payrisk.llm.batches import Batches, Columns, chunks, map_batches, valid_text
@@ -94,8 +95,10 @@ class _Summary(NamedTuple):
     n_pairs: int = 0
 
     @classmethod
-    def of_row(cls, row: Row) -> _Summary:
-        return cls(np.frombuffer(row.hashes, np.uint64), np.frombuffer(row.counts, np.int64), row.n_docs, row.n_pairs)
+    def of_rows(cls, batches: Batches) -> Iterator[_Summary]:
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            hashes, counts, *totals = row.values()
+            yield cls(np.frombuffer(hashes, np.uint64), np.frombuffer(counts, np.int64), *totals)
 
     def as_row(self) -> Columns:
         flat = self._replace(hashes=self.hashes.tobytes(), counts=self.counts.tobytes())
@@ -123,15 +126,18 @@ def _merged(capacity: int, left: _Summary, right: _Summary) -> _Summary:
 def _summarise(
     docs: DataFrame, width: int, capacity: int, count: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
 ) -> _Summary:
-    merge = partial(_merged, capacity)
+    def of_texts(batches: Batches) -> Iterator[_Summary]:
+        for chunk in chunks(batches):
+            hashes = count_shingles(chunk["text"], width).hashes
+            yield _Summary(*count(hashes), chunk.num_rows, len(hashes))
 
-    def summarise_chunk(chunk: pa.RecordBatch) -> _Summary:
-        hashes = count_shingles(chunk["text"], width).hashes
-        return _Summary(*count(hashes), chunk.num_rows, len(hashes))
+    def total(summaries: Iterator[_Summary]) -> _Summary:
+        return reduce(partial(_merged, capacity), summaries, _Summary())
 
-    def summarise_task(batches: Batches) -> Iterator[Columns]:
-        yield reduce(merge, map(summarise_chunk, chunks(batches)), _Summary()).as_row()
+    def one_per_task(rows: DataFrame, summarise: Callable[[Batches], Iterator[_Summary]]) -> DataFrame:
+        schema = "hashes binary, counts binary, n_docs long, n_pairs long"
+        return map_batches(rows, lambda batches: [total(summarise(batches)).as_row()], schema)
 
-    schema = "hashes binary, counts binary, n_docs long, n_pairs long"
-    summaries = map_batches(docs.select(valid_text()), summarise_task, schema)
-    return summaries.rdd.map(_Summary.of_row).treeAggregate(_Summary(), merge, merge, depth=3)
+    n_mergers = math.isqrt(docs.sparkSession.sparkContext.defaultParallelism)
+    merged = one_per_task(one_per_task(docs.select(valid_text()), of_texts).repartition(n_mergers), _Summary.of_rows)
+    return total(_Summary.of_rows(merged.toArrow().to_batches()))
