@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from payrisk.llm.arrays import bounds_of, ranges, rows_of
 from payrisk.llm.batches import Batches, Columns, chunks, map_batches, map_groups, valid_text
-from payrisk.llm.tokens import DocumentEncoder, ids_column
+from payrisk.llm.tokens import ENCODED_AT_ONCE, DocumentEncoder, ids_column
 from payrisk.sources.scratch import scratch_table
 
 SEQUENCE_TOKENS = 4096
@@ -30,7 +30,7 @@ def cut_into_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int
     encoder = DocumentEncoder(docs.sparkSession, tokenizer, end_id)
 
     def cut(batches: Batches) -> Iterator[Columns]:
-        for chunk in chunks(batches):
+        for chunk in chunks(batches, ENCODED_AT_ONCE):
             ids, bounds = encoder(chunk["text"])
             per_doc = -(-np.diff(bounds) // capacity)
             rows, piece = rows_of(bounds_of(per_doc)), ranges(np.zeros_like(per_doc), per_doc)

@@ -28,12 +28,10 @@ from payrisk.llm import rans
 from payrisk.llm.arrays import bounds_of
 from payrisk.llm.batches import Batches, Columns, chunks, map_batches, valid_text
 from payrisk.llm.storage import create_file, new_folder, open_file, task_file
-from payrisk.llm.tokens import DocumentEncoder, ids_column
+from payrisk.llm.tokens import ENCODED_AT_ONCE, DocumentEncoder, ids_column
 from payrisk.operators.ordering import total_before
 from payrisk.sources.scratch import scratch_table
 
-FRAME_IDS = 3 << 20
-
 _MAGIC, _VERSION = b"RANS", 1
 _PREAMBLE = struct.Struct("<4sIII")
 _CODED_ARRAYS = ("symbols", "frequencies", "checksums", "states", "offsets")
@@ -47,10 +45,12 @@ class _Frame(NamedTuple):
     ids: np.ndarray
 
 
-def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int, frame_ids: int = FRAME_IDS) -> None:
+def write_token_files(
+    docs: DataFrame, folder: str, tokenizer: str, end_id: int, frame_bytes: int = ENCODED_AT_ONCE
+) -> None:
     """Write the ids of all documents, each followed by ``end_id``, to a new folder in ascending ``doc_id`` order.
 
-    A frame is closed once it has ``frame_ids`` ids, which bounds a task's memory. A null or empty text is
+    A frame takes about ``frame_bytes`` of text, which bounds a task's memory. A null or empty text is
     just the end id. Null ids come first, rows with equal ids follow the hash of their texts, and a repeated
     row is written each time. The index is written last, so a folder that has one is complete.
     """
@@ -60,7 +60,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int,
     ties = {"text_hash": F.xxhash64("text"), "origin": F.spark_partition_id()}
     keyed = docs.select(F.col("doc_id").cast("long"), valid_text()).withColumns(ties)
     ordered = keyed.repartitionByRange("doc_id", *ties).sortWithinPartitions("doc_id", *ties).drop(*ties)
-    write = partial(_write_file, folder, DocumentEncoder(spark, tokenizer, end_id), frame_ids)
+    write = partial(_write_file, folder, DocumentEncoder(spark, tokenizer, end_id), frame_bytes)
     frames = scratch_table(map_batches(ordered, write, _FRAME_COLUMNS))
 
     # Only one subtotal per file passes through a single task.
@@ -80,35 +80,18 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     return map_batches(spread, partial(_read_frames, str(folder)), "doc_id long, start long, n_tokens long, ids binary")
 
 
-def _write_file(folder: str, encoder: DocumentEncoder, frame_ids: int, batches: Batches) -> Iterator[Columns]:
+def _write_file(folder: str, encoder: DocumentEncoder, frame_bytes: int, batches: Batches) -> Iterator[Columns]:
     if (first := next(batches, None)) is None:
         return
     name, entries = task_file(".rans"), []
     with create_file(f"{folder}/{name}") as file:
-        for frame in _frames(chain([first], batches), encoder, frame_ids):
-            offset = file.tell()
-            length = file.write(_serialised(frame))
-            entries.append((name, offset, length, len(frame.lengths), len(frame.ids), frame.doc_ids[0].as_py()))
+        for chunk in chunks(chain([first], batches), frame_bytes):
+            (ids, bounds), offset = encoder(chunk["text"]), file.tell()
+            length = file.write(_serialised(_Frame(chunk["doc_id"], np.diff(bounds), ids)))
+            entries.append((name, offset, length, chunk.num_rows, len(ids), chunk["doc_id"][0].as_py()))
     yield dict(zip(("file", "offset", "length", "n_docs", "n_tokens", "first_doc_id"), zip(*entries)))
 
 
-def _frames(batches: Batches, encoder: DocumentEncoder, frame_ids: int) -> Iterator[_Frame]:
-    held: list[_Frame] = []
-    for chunk in chunks(batches, max(frame_ids // 2, 1)):
-        ids, bounds = encoder(chunk["text"])
-        held.append(_Frame(chunk["doc_id"], np.diff(bounds), ids))
-        if sum(len(part.ids) for part in held) >= frame_ids:
-            frame, held = _merged(held), []
-            yield frame
-    if held:
-        yield _merged(held)
-
-
-def _merged(parts: list[_Frame]) -> _Frame:
-    doc_ids, lengths, ids = zip(*parts)
-    return _Frame(pa.concat_arrays(doc_ids), np.concatenate(lengths), np.concatenate(ids))
-
-
 def _read_frames(folder: str, batches: Batches) -> Iterator[Columns]:
     for entry in chain.from_iterable(batch.to_pylist() for batch in batches):
         with open_file(f"{folder}/{entry['file']}") as file:

@@ -10,6 +10,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
@@ -17,12 +18,14 @@ from payrisk.llm.arrays import bounds_of, ranges
 from payrisk.llm.texts import WHITESPACE_WORDS, Texts, Words
 
 ID_TYPE = np.dtype("<u4")
-
-_REMEMBERED_WORDS = 1_000_000
-_LONGEST_REMEMBERED = 48
-# Latin and Cyrillic letters that normalise one by one, whatever stands beside them.
-_SIMPLE_LETTERS = "".join(re.findall("[A-Za-zÀ-ÖØ-öø-ÿА-я]", "".join(map(chr, range(ord("я") + 1)))))
-_SIMPLE_WORD = re.compile(f"([{_SIMPLE_LETTERS}]+)([.,;:!?]*)")
+# The more text is encoded at once, the fewer of its words are distinct.
+ENCODED_AT_ONCE = 6 << 20
+
+_REMEMBERED_BYTES = 32 << 20
+# Latin and Cyrillic letters that normalise one by one whatever stands beside them, and marks that may end a word.
+_SIMPLE_LETTER = "[A-Za-zÀ-ÖØ-öø-ÿА-я]"
+_SIMPLE_LETTERS = "".join(re.findall(_SIMPLE_LETTER, "".join(map(chr, range(ord("я") + 1)))))
+_MARKS = ".,;:!?"
 # Texts on which a tokenizer must show that it allows a short cut.
 _SPACED_PROBE = "It's  two\twords,\n then 12 more "
 _SIMPLE_PROBES = [_SIMPLE_LETTERS, "Déjà.", "camelCase,", "STRAßE?!", "Слово;", "a:"]
@@ -69,54 +72,55 @@ class _Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._model = self._tokenizer.model
-        self._known: dict[bytes, bytes] = {}
         self._spelling = {ord(letter): self._as_the_model_sees(letter) for letter in _SIMPLE_LETTERS}
 
-        whole, *parts = self._tokenize([_SPACED_PROBE, *_SPACED_PROBE.split()])
-        self._word_by_word = whole == b"".join(parts)
-        simple = [self._simple(*_SIMPLE_WORD.fullmatch(word).groups()) for word in _SIMPLE_PROBES]
-        added = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
-        inside_words = any(_SIMPLE_WORD.fullmatch(f"a{token}") for token in added)
-        self._simple_words = simple == self._tokenize(_SIMPLE_PROBES) and not inside_words
-        self._known.clear()
+        whole, *words = self._tokenize([_SPACED_PROBE, *_SPACED_PROBE.split()])
+        self._word_by_word = whole == b"".join(words)
+        self._known, self._simple_words = _parts([], []), True
+        by_short_cut = self._word_ids(pa.array(_SIMPLE_PROBES)).to_pylist()
+        self._known, self._simple_words = _parts([], []), by_short_cut == self._tokenize(_SIMPLE_PROBES)
 
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         if not self._word_by_word:
-            return _joined(self._tokenize([text.decode() for text in texts.each()]))
+            return _flat(pa.array(self._tokenize([text.decode() for text in texts.each()]), pa.binary()))
         words = Words(texts, WHITESPACE_WORDS)
-        ids, bounds = _joined(self._recall(words.vocabulary.to_numpy(zero_copy_only=False).tolist()))
+        ids, bounds = _flat(self._word_ids(words.vocabulary.cast(pa.string())))
         lengths = np.diff(bounds)[words.ids]
         return ids[ranges(bounds[words.ids], lengths)], bounds_of(lengths)[words.bounds]
 
-    def _recall(self, words: list[bytes]) -> list[bytes]:
-        if len(self._known) > _REMEMBERED_WORDS:
-            self._known.clear()
-        return [ids or self._learn(word) for word, ids in zip(words, map(self._known.get, words))]
-
-    def _learn(self, word: bytes) -> bytes:
-        text = word.decode()
-        simple = self._simple_words and _SIMPLE_WORD.fullmatch(text)
-        return self._remember(word, self._simple(*simple.groups()) if simple else self._tokenize([text])[0])
-
-    def _simple(self, letters: str, marks: str) -> bytes:
-        if (ids := self._known.get(letters.encode())) is None:
-            tokens = self._model.tokenize(letters.translate(self._spelling))
-            ids = self._remember(letters.encode(), array("I", [token.id for token in tokens]).tobytes())
-        if marks:
-            ids += self._known.get(marks.encode()) or self._remember(marks.encode(), self._tokenize([marks])[0])
-        return ids
-
-    def _remember(self, word: bytes, ids: bytes) -> bytes:
-        if len(word) <= _LONGEST_REMEMBERED:
-            self._known[word] = ids
-        return ids
+    def _word_ids(self, words: pa.Array) -> pa.Array:
+        simple = self._is_simple(words, f"[{_MARKS}]*")
+        heads = pc.if_else(simple, pc.utf8_lower(pc.ascii_rtrim(words, _MARKS)), words)
+        marks = pc.if_else(simple, pc.utf8_ltrim(words, _SIMPLE_LETTERS), "")
+        parts = pa.concat_arrays([heads, marks]).dictionary_encode()
+        ids = self._recall(parts.dictionary).take(parts.indices)
+        return pc.binary_join_element_wise(ids[: len(words)], ids[len(words) :], b"")
+
+    def _recall(self, parts: pa.Array) -> pa.Array:
+        known = self._known.filter(pc.is_in(self._known["part"], parts))
+        new = parts.filter(pc.invert(pc.is_in(parts, known["part"])))
+        is_simple = self._is_simple(new)
+        simple, others = (new.filter(flags).to_pylist() for flags in (is_simple, pc.invert(is_simple)))
+        learned = _parts(simple + others, self._tokenize_letters(simple) + self._tokenize(others))
+        self._known = pa.concat_tables([self._known, learned])
+        if self._known.nbytes > _REMEMBERED_BYTES:
+            # Frequent words were met first.
+            self._known = self._known.take(np.arange((len(self._known) - len(learned)) * 3 // 4))
+        both = pa.concat_tables([known, learned])
+        return both["ids"].take(pc.index_in(parts, both["part"])).combine_chunks()
+
+    def _is_simple(self, words: pa.Array, ending: str = "") -> pa.Array:
+        return pc.and_(pc.match_substring_regex(words, f"^{_SIMPLE_LETTER}+{ending}$"), self._simple_words)
 
     def _as_the_model_sees(self, letter: str) -> str:
         normaliser, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
         letter = normaliser.normalize_str(letter) if normaliser else letter
         return "".join(piece for piece, _ in splitter.pre_tokenize_str(letter)) if splitter else letter
 
+    def _tokenize_letters(self, words: list[str]) -> list[bytes]:
+        tokens = map(self._tokenizer.model.tokenize, (word.translate(self._spelling) for word in words))
+        return [array("I", [token.id for token in of_word]).tobytes() for of_word in tokens]
+
     def _tokenize(self, texts: list[str]) -> list[bytes]:
         encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [array("I", encoding.ids).tobytes() for encoding in encodings]
@@ -126,6 +130,10 @@ class _Encoder:
 _loaded = lru_cache(maxsize=1)(_Encoder)
 
 
-def _joined(encoded: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    sizes = np.fromiter(map(len, encoded), np.int64, len(encoded))
-    return np.frombuffer(b"".join(encoded), np.uint32), bounds_of(sizes // ID_TYPE.itemsize)
+def _parts(texts: list[str], ids: list[bytes]) -> pa.Table:
+    return pa.table({"part": pa.array(texts, pa.string()), "ids": pa.array(ids, pa.binary())})
+
+
+def _flat(encoded: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    bounds = bounds_of(pc.binary_length(encoded).to_numpy() // ID_TYPE.itemsize)
+    return np.frombuffer(encoded.buffers()[2] or b"", np.uint32, bounds[-1]), bounds

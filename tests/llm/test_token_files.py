@@ -36,7 +36,7 @@ def skewed_ids(count):
 
 @pytest.mark.parametrize("name", [WORD_TOKENIZER, "byte_bpe_50k.json"])
 def test_remembering_words_changes_no_id(spark, monkeypatch, name):
-    monkeypatch.setattr(tokens, "_REMEMBERED_WORDS", 150)
+    monkeypatch.setattr(tokens, "_REMEMBERED_BYTES", 4000)
     encoder = DocumentEncoder(spark, tokenizer_file(name), 2)
     for texts in ([*ODD_TEXTS, prose(0)], [prose(0), prose(1)], [prose(1)], [None]):
         ids, bounds = encoder(pa.array(texts, pa.string()))
@@ -84,7 +84,7 @@ def test_documents_come_back_in_id_order_from_many_files_and_frames(spark, tmp_p
     ids = [None, *range(-(2**62), 2**62, 2**56)][: len(texts) - 2] + [2**62] * 2
     with configured(spark, AS_IF_LARGE):
         docs = documents(spark, texts[::-1], ids[::-1])
-        write_token_files(docs, tmp_path, tokenizer_file(WORD_TOKENIZER), 2, frame_ids=1000)
+        write_token_files(docs, tmp_path, tokenizer_file(WORD_TOKENIZER), 2, frame_bytes=2000)
     files = list(tmp_path.glob("*.rans"))
     assert spark.read.parquet(str(tmp_path / "index")).count() > len(files) > 4
 
