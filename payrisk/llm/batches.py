@@ -23,16 +23,24 @@ from payrisk.llm.arrays import bounds_of, run_starts
 from payrisk.sources.files import Folder
 from payrisk.sources.scratch import scratch_folder
 
+BATCH_BYTES = 4 << 20
 CHUNK_BYTES = 2 << 20
 
 Batches = Iterator[pa.RecordBatch]
 Columns = Mapping[str, np.ndarray | pa.Array | list]
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _supplied: weakref.WeakSet[SparkContext] = weakref.WeakSet()
 
 
-def supply_executors(spark: SparkSession) -> None:
-    """Let the executors import this library, unless it was itself submitted as an archive."""
+def prepare_session(spark: SparkSession) -> None:
+    """Have texts sent to Python in small batches, unless the session says otherwise, and ship this library.
+
+    The default batch of 64 MB is held several times over outside the executor's heap. Nothing is shipped if
+    the library was itself submitted as an archive.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
     library = Path(__file__).parents[1]
     if spark.sparkContext in _supplied or not library.is_dir():
         return
@@ -66,11 +74,12 @@ def chunks(batches: Iterable[pa.RecordBatch], chunk_bytes: int = CHUNK_BYTES) ->
         cuts = np.flatnonzero(run_starts(before // chunk_bytes)).tolist()
         for start, end in pairwise([*cuts, batch.num_rows]):
             yield batch.slice(start, end - start)
+        pa.default_memory_pool().release_unused()
 
 
 def map_batches(rows: DataFrame, work: Callable[[Batches], Iterable[Columns]], schema: str) -> DataFrame:
     """``mapInArrow`` for work that yields plain columns, which are converted to the schema."""
-    supply_executors(rows.sparkSession)
+    prepare_session(rows.sparkSession)
     layout = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Batches) -> Batches:
@@ -82,7 +91,7 @@ def map_batches(rows: DataFrame, work: Callable[[Batches], Iterable[Columns]], s
 
 def map_groups(rows: DataFrame, key: str, work: Callable[[pa.Table], Columns], schema: str) -> DataFrame:
     """``applyInArrow`` in the same way. The caller must have bounded the size of every group."""
-    supply_executors(rows.sparkSession)
+    prepare_session(rows.sparkSession)
     layout = to_arrow_schema(StructType.fromDDL(schema))
     return rows.groupBy(key).applyInArrow(lambda group: pa.table(_typed(work(group), layout), schema=layout), schema)
 
@@ -98,7 +107,7 @@ def annotate(
 
     There is no shuffle: every row stays in its partition.
     """
-    supply_executors(docs.sparkSession)
+    prepare_session(docs.sparkSession)
     new = StructType.fromDDL(added)
     layout = to_arrow_schema(new)
     source = docs if keep is None else docs.select(*dict.fromkeys([*keep, "text"]))

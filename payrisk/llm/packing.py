@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from payrisk.llm.arrays import bounds_of, ranges, rows_of
-from payrisk.llm.batches import Batches, Columns, chunks, map_batches, map_groups, valid_text
-from payrisk.llm.tokens import ENCODED_AT_ONCE, DocumentEncoder, ids_column
+from payrisk.llm.batches import BATCH_BYTES, Batches, Columns, chunks, map_batches, map_groups, valid_text
+from payrisk.llm.tokens import DocumentEncoder, ids_column
 from payrisk.sources.scratch import scratch_table
 
 SEQUENCE_TOKENS = 4096
@@ -26,11 +26,12 @@ def cut_into_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int
 
     A piece has ``doc_id``, its number ``piece`` from 0, the ``start`` of its ids in the document, ``length``, and
     ``ids`` as little-endian unsigned 32-bit integers. A null or empty text gives one piece of just the end id.
+    Repeated rows and null ids give pieces like any other, other columns are ignored, and no rows give none.
     """
     encoder = DocumentEncoder(docs.sparkSession, tokenizer, end_id)
 
     def cut(batches: Batches) -> Iterator[Columns]:
-        for chunk in chunks(batches, ENCODED_AT_ONCE):
+        for chunk in chunks(batches, BATCH_BYTES):
             ids, bounds = encoder(chunk["text"])
             per_doc = -(-np.diff(bounds) // capacity)
             rows, piece = rows_of(bounds_of(per_doc)), ranges(np.zeros_like(per_doc), per_doc)

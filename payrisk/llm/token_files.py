@@ -26,9 +26,9 @@ from pyspark.sql import functions as F
 
 from payrisk.llm import rans
 from payrisk.llm.arrays import bounds_of
-from payrisk.llm.batches import Batches, Columns, chunks, map_batches, valid_text
+from payrisk.llm.batches import BATCH_BYTES, Batches, Columns, chunks, map_batches, valid_text
 from payrisk.llm.storage import create_file, new_folder, open_file, task_file
-from payrisk.llm.tokens import ENCODED_AT_ONCE, DocumentEncoder, ids_column
+from payrisk.llm.tokens import DocumentEncoder, ids_column
 from payrisk.operators.ordering import total_before
 from payrisk.sources.scratch import scratch_table
 
@@ -46,13 +46,14 @@ class _Frame(NamedTuple):
 
 
 def write_token_files(
-    docs: DataFrame, folder: str, tokenizer: str, end_id: int, frame_bytes: int = ENCODED_AT_ONCE
+    docs: DataFrame, folder: str, tokenizer: str, end_id: int, frame_bytes: int = BATCH_BYTES
 ) -> None:
     """Write the ids of all documents, each followed by ``end_id``, to a new folder in ascending ``doc_id`` order.
 
     A frame takes about ``frame_bytes`` of text, which bounds a task's memory. A null or empty text is
     just the end id. Null ids come first, rows with equal ids follow the hash of their texts, and a repeated
-    row is written each time. The index is written last, so a folder that has one is complete.
+    row is written each time. Other columns are ignored, and no rows give an empty index. The index is written
+    last, so a folder that has one is complete.
     """
     spark = docs.sparkSession
     folder = new_folder(spark, folder)

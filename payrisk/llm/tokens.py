@@ -5,7 +5,8 @@ from __future__ import annotations
 import os
 import re
 from array import array
-from functools import lru_cache
+from functools import lru_cache, partial
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -14,12 +15,10 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from payrisk.llm.arrays import bounds_of, ranges
+from payrisk.llm.arrays import bounds_of
 from payrisk.llm.texts import WHITESPACE_WORDS, Texts, Words
 
 ID_TYPE = np.dtype("<u4")
-# The more text is encoded at once, the fewer of its words are distinct.
-ENCODED_AT_ONCE = 6 << 20
 
 _REMEMBERED_BYTES = 32 << 20
 # Latin and Cyrillic letters that normalise one by one whatever stands beside them, and marks that may end a word.
@@ -84,9 +83,8 @@ class _Encoder:
         if not self._word_by_word:
             return _flat(pa.array(self._tokenize([text.decode() for text in texts.each()]), pa.binary()))
         words = Words(texts, WHITESPACE_WORDS)
-        ids, bounds = _flat(self._word_ids(words.vocabulary.cast(pa.string())))
-        lengths = np.diff(bounds)[words.ids]
-        return ids[ranges(bounds[words.ids], lengths)], bounds_of(lengths)[words.bounds]
+        ids, bounds = _flat(self._word_ids(words.vocabulary.cast(pa.string())).take(words.ids))
+        return ids, bounds[words.bounds]
 
     def _word_ids(self, words: pa.Array) -> pa.Array:
         simple = self._is_simple(words, f"[{_MARKS}]*")
@@ -122,7 +120,8 @@ class _Encoder:
         return [array("I", [token.id for token in of_word]).tobytes() for of_word in tokens]
 
     def _tokenize(self, texts: list[str]) -> list[bytes]:
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
+        encodings = chain.from_iterable(encode(texts[start : start + 256]) for start in range(0, len(texts), 256))
         return [array("I", encoding.ids).tobytes() for encoding in encodings]
 
 
