@@ -55,21 +55,21 @@ class LexiconAutomaton:
 
     def match(self, words: Texts) -> tuple[np.ndarray, np.ndarray]:
         """Per word, its pattern's number or ``NO_TERM``, and the edits. The first pattern wins a tie."""
-        known, places = find_sorted(np.array([ord(letter) for letter in self._letters], np.uint32), words.code_points)
-        letters = np.full(len(known), len(self._letters))
-        letters[known] = places
         starts, lengths = words.character_bounds[:-1], np.diff(words.character_bounds) - 1
 
         state = np.full(len(words), _START)
         alive, done = np.flatnonzero(lengths), 0
         while alive.size:
-            state[alive] = self._advance(state[alive], letters[starts[alive] + done])
+            state[alive] = self._advance(state[alive], words.code_points[starts[alive] + done])
             done += 1
             alive = alive[(state[alive] != _DEAD) & (lengths[alive] > done)]
         edits, terms = np.array(self._matches)[state].T
         return terms, edits
 
-    def _advance(self, states: np.ndarray, letters: np.ndarray) -> np.ndarray:
+    def _advance(self, states: np.ndarray, code_points: np.ndarray) -> np.ndarray:
+        known, places = find_sorted(np.array([ord(letter) for letter in self._letters], np.uint32), code_points)
+        letters = np.full(len(known), len(self._letters))
+        letters[known] = places
         new = self._next[states, letters] == _UNKNOWN
         for state, column in set(zip(states[new].tolist(), letters[new].tolist())):
             letter = self._letters[column] if column < len(self._letters) else None

@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from payrisk.llm.arrays import bounds_of, rows_of, run_starts, tally
+from payrisk.llm.arrays import bounds_of, rows_of, tally
 from payrisk.llm.batches import chunks
 from payrisk.llm.levenshtein import NO_TERM, LexiconAutomaton, Pattern
 from payrisk.llm.sampling import first_keys, labelled_keys, texts_of
@@ -30,6 +30,7 @@ LOOK_ALIKES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t"}
 STEM_LENGTHS = range(3, 13)
 MIN_PRECISION = 0.6
 
+_CHUNK_BYTES = 512 << 10
 _FEWEST_USES = 4
 _LONGEST_TERM = 40
 _UNTESTED_WEIGHT = 0.7
@@ -107,13 +108,13 @@ class _WordUses:
 
     def __init__(self, texts: pa.Array, n_toxic: int) -> None:
         sample = pa.record_batch({"row": np.arange(len(texts)), "text": texts})
-        parts = [_distinct_uses(chunk) for chunk in chunks([sample])]
-        used = pa.chunked_array([words for _, words in parts], pa.dictionary(pa.int64(), pa.string())).combine_chunks()
+        parts = [_distinct_uses(chunk) for chunk in chunks([sample], _CHUNK_BYTES)]
+        used = pa.chunked_array([words for _, words in parts], pa.dictionary(pa.int32(), pa.string())).combine_chunks()
         order = pc.sort_indices(used.dictionary).to_numpy()
         self.n_toxic = n_toxic
         self.vocabulary = used.dictionary.take(order)
-        self.words = np.argsort(order)[used.indices.to_numpy()]
-        self.rows = np.concatenate([np.zeros(0, np.int64), *(rows for rows, _ in parts)])
+        self.words = np.argsort(order).astype(np.int32)[used.indices.to_numpy()]
+        self.rows = np.concatenate([np.zeros(0, np.int32), *(rows for rows, _ in parts)])
         self.is_toxic = self.rows < n_toxic
         self.toxic = np.bincount(self.words[self.is_toxic], minlength=len(order))
         self.clean = np.bincount(self.words[~self.is_toxic], minlength=len(order))
@@ -142,7 +143,8 @@ def _weighted(learned: Sequence[Pattern], known: Sequence[Pattern], uses: _WordU
 def _distinct_uses(chunk: pa.RecordBatch) -> tuple[np.ndarray, pa.DictionaryArray]:
     words = folded_words(Texts.of(chunk["text"]))
     pairs, _ = tally(chunk["row"].to_numpy()[rows_of(words.bounds)] << 32 | words.ids)
-    return pairs >> 32, pa.DictionaryArray.from_arrays(pairs & 0xFFFFFFFF, words.vocabulary.cast(pa.string()))
+    rows, ids = (part.astype(np.int32) for part in np.divmod(pairs, 1 << 32))
+    return rows, pa.DictionaryArray.from_arrays(ids, words.vocabulary.cast(pa.string()))
 
 
 def _telling_patterns(uses: _WordUses) -> Iterator[Pattern]:
@@ -151,21 +153,24 @@ def _telling_patterns(uses: _WordUses) -> Iterator[Pattern]:
     A text counts half as much with each pattern that explains it. That keeps out the harmless words of a
     toxic text that was copied many times.
     """
-    first, last, length = _candidates(uses.vocabulary)
     toxic_rows = uses.rows[uses.is_toxic][np.argsort(uses.words[uses.is_toxic], kind="stable")]
     toxic_before, clean_before = bounds_of(uses.toxic), bounds_of(uses.clean)
+    first, last, length = np.hstack(
+        [spans[:, toxic_before[spans[1]] - toxic_before[spans[0]] >= _FEWEST_USES] for spans in _candidates(uses)]
+    )
     start, end, wrong = toxic_before[first], toxic_before[last], clean_before[last] - clean_before[first]
     # Of patterns with about the same uses the longest is the safest, and a whole word safer still.
     preference = 1 + 0.01 * np.where(length == 0, STEM_LENGTHS.stop, length)
 
-    left, unexplained = np.flatnonzero(end - start >= _FEWEST_USES), np.ones(uses.n_toxic)
+    left, unexplained = np.arange(len(first)), np.ones(uses.n_toxic)
     while True:
         before = np.concatenate([[0], np.cumsum(unexplained[toxic_rows])])
         right = before[end[left]] - before[start[left]]
         precise = right > MIN_PRECISION * (right + wrong[left])
         left, right = left[precise], right[precise]
         surprise = _surprise(right, wrong[left], (before[-1] + 1) / (before[-1] + clean_before[-1] + 2))
-        if surprise.max(initial=0) <= math.log(len(first) + 1):
+        # There are about as many stems as words.
+        if surprise.max(initial=0) <= math.log(2 * len(uses.vocabulary) + 1):
             return
         best = left[np.argmax(surprise * preference[left])]
         word = uses.vocabulary[first[best]].as_py()
@@ -181,16 +186,15 @@ def _surprise(right: np.ndarray, wrong: np.ndarray, usual_share: float) -> np.nd
     return np.where(share > usual_share, ratio, 0)
 
 
-def _candidates(vocabulary: pa.Array) -> np.ndarray:
+def _candidates(uses: _WordUses) -> Iterator[np.ndarray]:
     """Rows of first word, end and stem length: every word, with length 0, and every stem of several words."""
-    single = np.flatnonzero(pc.utf8_length(vocabulary).to_numpy() <= _LONGEST_TERM)
-    found = [np.stack([single, single + 1, np.zeros_like(single)])]
+    single = np.flatnonzero(pc.utf8_length(uses.vocabulary).to_numpy() <= _LONGEST_TERM)
+    yield np.stack([single, single + 1, np.zeros_like(single)])
     for length in STEM_LENGTHS:
-        stems = pc.utf8_slice_codeunits(vocabulary, 0, length).dictionary_encode().indices.to_numpy()
-        bounds = np.append(np.flatnonzero(run_starts(stems)), len(stems))
+        stems = pc.utf8_slice_codeunits(uses.vocabulary, 0, length)
+        bounds = np.append(0, pc.run_end_encode(stems).run_ends.to_numpy())
         shared = np.flatnonzero(np.diff(bounds) > 1)
-        found.append(np.stack([bounds[shared], bounds[shared + 1], np.full_like(shared, length)]))
-    return np.hstack(found)
+        yield np.stack([bounds[shared], bounds[shared + 1], np.full_like(shared, length)])
 
 
 @cache

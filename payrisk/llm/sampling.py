@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -44,8 +45,8 @@ def within_bytes(keys: Iterable[Row], max_bytes: int) -> list[Row]:
 
 def texts_of(docs: DataFrame, chosen: list[Row]) -> pa.Array:
     """The text of each chosen key."""
-    wanted = pa.table({"key": pa.array({row.key for row in chosen}, pa.int64())})
+    wanted = pa.table({"key": pa.array([row.key for row in chosen], pa.int64())})
     keyed = docs.select(F.xxhash64("text").alias("key"), valid_text())
     found = keyed.join(F.broadcast(docs.sparkSession.createDataFrame(wanted)), "key", "left_semi").distinct()
-    texts = dict(found.collect())
-    return pa.array([texts[row.key] for row in chosen], pa.string())
+    texts = found.toArrow()
+    return texts["text"].take(pc.index_in(wanted["key"], texts["key"])).combine_chunks()
