@@ -72,7 +72,7 @@ def drop_near_duplicates(docs: DataFrame, settings: NearDuplicateSettings = Near
     """Exactly one row of each class, the kept one, with all its columns."""
     rows, shared = _classify(docs, settings)
     key = ["fingerprint", "doc_id"]
-    beaten = with_group(rows, shared, "fingerprint").where(~_is_kept()).select(*key).distinct()
+    beaten = with_group(rows.distinct(), shared, "fingerprint").where(~_is_kept())
     keyed = docs.select(_fingerprint(), "doc_id", F.struct("*").alias("doc"))
     suspected, unique = split_by_keys(keyed, shared, "fingerprint")
     once_each = suspected.groupBy(*key).agg(F.first("doc").alias("doc"))
