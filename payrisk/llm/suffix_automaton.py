@@ -10,6 +10,8 @@ from payrisk.llm.arrays import ranges
 
 STRETCH_BYTES = 256
 
+_RUN_UP_BYTES = 64
+
 
 @dataclass(frozen=True, eq=False)
 class SuffixAutomaton:
@@ -52,50 +54,87 @@ class SuffixAutomaton:
         """Per text, the number of phrases when each is the longest match that starts where the last ended.
 
         A byte that the automaton's text lacks is a phrase of its own.
-        """
-        column, moves, stuck = self._parsing_table()
-        move = np.full(len(stretches.rows), stuck, np.int32)
-        counts = np.zeros(len(stretches.rows), np.int32)
-        for symbols in stretches.steps:
-            move = moves.take((move[: len(symbols)] >> 1) + column.take(symbols))
-            counts[: len(symbols)] += move & 1
-        return np.bincount(stretches.rows, counts, stretches.n_texts)
-
-    def _parsing_table(self) -> tuple[np.ndarray, np.ndarray, int]:
-        """The column of each byte, the flat table of moves, and the move to a state without edges.
 
-        A move is twice the offset of the next state's row, plus 1 if the byte begins a new phrase.
+        Greedy parses that start at different places soon fall into step. So the last bytes of a stretch
+        nearly always tell in which state the next begins, and all can be parsed side by side. Those for which
+        that guess proves wrong are parsed again in order, which makes the count exact in linear time.
         """
-        alphabet = np.flatnonzero(np.bincount(self.symbols))
-        width = len(alphabet) + 1
-        column = np.zeros(256, np.int32)
-        column[alphabet] = np.arange(1, width)
-        n_states = self.targets.max(initial=0) + 1
-        stuck = 2 * width * n_states
-
-        restart = np.full(width, stuck, np.int32)
-        first = self.sources == 0
-        restart[column[self.symbols[first]]] = 2 * width * self.targets[first]
-        moves = np.tile(restart + 1, n_states + 1)
-        moves[self.sources * width + column[self.symbols]] = 2 * width * self.targets
-        return column, moves, stuck
+        parser, continues = _Parser(self), stretches.continues
+        fresh = np.full(len(continues), parser.stuck, np.int32)
+        guesses, _ = parser.side_by_side(stretches, fresh, STRETCH_BYTES - _RUN_UP_BYTES)
+        entries = np.where(continues, np.roll(guesses, 1), fresh)
+        exits, counts = parser.side_by_side(stretches, entries)
+        for at in np.flatnonzero(continues & (entries != np.roll(exits, 1))).tolist():
+            while at < len(continues) and continues[at] and entries[at] != exits[at - 1]:
+                entries[at] = exits[at - 1]
+                exits[at], counts[at] = parser.alone(stretches.symbols_of(at), int(entries[at]))
+                at += 1
+        return np.bincount(stretches.rows, counts, stretches.n_texts)
 
 
 class Stretches:
-    """Texts cut into stretches of ``STRETCH_BYTES`` that are parsed side by side. No phrase spans two.
+    """Texts cut into stretches of ``STRETCH_BYTES`` that can be parsed side by side.
 
-    ``steps[i]`` holds byte ``i`` of all stretches that are long enough, and ``rows`` the text of each.
+    ``rows`` holds the text of each stretch, and ``continues`` whether it follows another of that text.
+    ``steps[i]`` holds byte ``i`` of all stretches that are long enough, in the order ``longest_first``.
     """
 
     def __init__(self, data: bytes, bounds: np.ndarray) -> None:
         self.n_texts = len(bounds) - 1
         per_text = -(-np.diff(bounds) // STRETCH_BYTES)
-        rows = np.repeat(np.arange(self.n_texts), per_text)
-        starts = bounds[rows] + STRETCH_BYTES * ranges(np.zeros_like(per_text), per_text)
-        lengths = np.minimum(bounds[rows + 1] - starts, STRETCH_BYTES)
-
-        longest_first = np.argsort(-lengths, kind="stable")
-        self.rows, starts = rows[longest_first], starts[longest_first]
-        running = np.searchsorted(-lengths[longest_first], -np.arange(lengths.max(initial=0)))
-        symbols = np.frombuffer(data, np.uint8)
-        self.steps = [symbols.take(starts[:count] + step) for step, count in enumerate(running)]
+        self.rows = np.repeat(np.arange(self.n_texts), per_text)
+        self._symbols = np.frombuffer(data, np.uint8)
+        self._starts = bounds[self.rows] + STRETCH_BYTES * ranges(np.zeros_like(per_text), per_text)
+        self._lengths = np.minimum(bounds[self.rows + 1] - self._starts, STRETCH_BYTES)
+        self.continues = self._starts > bounds[self.rows]
+
+        self.longest_first = np.argsort(-self._lengths, kind="stable")
+        starts = self._starts[self.longest_first]
+        running = np.searchsorted(-self._lengths[self.longest_first], -np.arange(self._lengths.max(initial=0)))
+        self.steps = [self._symbols.take(starts[:count] + step) for step, count in enumerate(running)]
+
+    def symbols_of(self, stretch: int) -> np.ndarray:
+        """The bytes of one stretch."""
+        return self._symbols[self._starts[stretch] :][: self._lengths[stretch]]
+
+
+class _Parser:
+    """An automaton as a flat table of moves, with a row per state and a column per byte that it knows.
+
+    A move is twice the offset of the next state's row, plus 1 if the byte begins a new phrase. The move
+    ``stuck`` leads to a state without edges, in which every text starts.
+    """
+
+    def __init__(self, automaton: SuffixAutomaton) -> None:
+        alphabet = np.flatnonzero(np.bincount(automaton.symbols))
+        width = len(alphabet) + 1
+        self._column = np.zeros(256, np.int32)
+        self._column[alphabet] = np.arange(1, width)
+        n_states = automaton.targets.max(initial=0) + 1
+        self.stuck = 2 * width * n_states
+
+        columns, targets = self._column[automaton.symbols], 2 * width * automaton.targets
+        restart = np.full(width, self.stuck, np.int32)
+        first = automaton.sources == 0
+        restart[columns[first]] = targets[first]
+        self._moves = np.tile(restart + 1, n_states + 1)
+        self._moves[automaton.sources * width + columns] = targets
+
+    def side_by_side(self, stretches: Stretches, entries: np.ndarray, skip: int = 0) -> tuple[np.ndarray, np.ndarray]:
+        """Each stretch's last move and number of new phrases, given the move before its byte number ``skip``."""
+        move = entries[stretches.longest_first]
+        counts = np.zeros_like(move)
+        for symbols in stretches.steps[skip:]:
+            running = slice(len(symbols))
+            move[running] = self._moves.take((move[running] >> 1) + self._column.take(symbols))
+            counts[running] += move[running] & 1
+        in_text_order = np.argsort(stretches.longest_first)
+        return move[in_text_order], counts[in_text_order]
+
+    def alone(self, symbols: np.ndarray, move: int) -> tuple[int, int]:
+        """The same for the bytes of a single stretch."""
+        moves, count = memoryview(self._moves), 0
+        for column in self._column.take(symbols).tolist():
+            move = moves[(move >> 1) + column]
+            count += move & 1
+        return move, count

@@ -17,20 +17,32 @@ LANGUAGES = {"aa": SYLLABLES, "bb": [syllable[::-1] for syllable in SYLLABLES],
 
 def phrases_by_search(text, reference):
     count = 0
-    for stretch in (text[start : start + STRETCH_BYTES] for start in range(0, len(text), STRETCH_BYTES)):
-        while stretch:
-            longest = max(size for size in range(len(stretch) + 1) if stretch[:size] in reference)
-            stretch, count = stretch[max(longest, 1) :], count + 1
+    while text:
+        longest = 1
+        while longest < len(text) and text[: longest + 1] in reference:
+            longest += 1
+        text, count = text[longest:], count + 1
     return count
 
 
+def phrases_by_automaton(texts, reference):
+    stretches = Stretches(b"".join(texts), bounds_of([len(text) for text in texts]))
+    return SuffixAutomaton.of(reference).phrases(stretches).tolist()
+
+
 @settings(deadline=None, derandomize=True, database=None)
 @given(st.text("abc", max_size=60), st.lists(st.text("abcd", max_size=40), min_size=1), st.sampled_from([1, 20]))
 def test_phrases_are_the_longest_matches(reference, texts, repeats):
-    texts = [(text * repeats).encode() for text in texts]
-    stretches = Stretches(b"".join(texts), bounds_of([len(text) for text in texts]))
-    found = SuffixAutomaton.of(reference.encode()).phrases(stretches)
-    assert found.tolist() == [phrases_by_search(text, reference.encode()) for text in texts]
+    texts, reference = [(text * repeats).encode() for text in texts], reference.encode()
+    assert phrases_by_automaton(texts, reference) == [phrases_by_search(text, reference) for text in texts]
+
+
+def test_phrases_run_across_stretches_even_where_parses_never_fall_into_step():
+    passage = prose(0, 600).encode()
+    reference = passage + b"z" * 7
+    texts = [passage, b"", b"z" * 7 * STRETCH_BYTES, passage[:STRETCH_BYTES], b"?".join([passage] * 3)]
+    assert len(passage) > 10 * STRETCH_BYTES
+    assert phrases_by_automaton(texts, reference) == [1, 0, STRETCH_BYTES, 1, 5]
 
 
 def test_unseen_texts_are_identified_although_one_language_has_little_text(spark):
