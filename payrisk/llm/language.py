@@ -12,11 +12,11 @@ from itertools import chain, groupby, zip_longest
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from payrisk.llm.batches import Columns, annotate
-from payrisk.llm.sampling import text_keys, texts_of, within_bytes
+from payrisk.llm.sampling import keys_per_group, text_keys, texts_of, within_bytes
 from payrisk.llm.suffix_automaton import Stretches, SuffixAutomaton
 from payrisk.llm.texts import WHITESPACE_WORDS, Texts, Words, lower_case_letters
 
@@ -39,9 +39,8 @@ def fit_language_model(
     to give passages to a reference text of ``reference_bytes``. More than ``MAX_LANGUAGES`` raise an error,
     which bounds the model that is broadcast.
     """
-    keys = text_keys(docs.where(F.col("lang").isNotNull()), "lang").distinct()
-    ranked = keys.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("key")))
-    firsts = ranked.where(F.col("rank") <= max_rows).orderBy("lang", "key").limit(MAX_LANGUAGES * max_rows + 1)
+    keys = text_keys(docs.where(F.col("lang").isNotNull()), "lang")
+    firsts = keys_per_group(keys, "lang", max_rows).orderBy("lang", "key").limit(MAX_LANGUAGES * max_rows + 1)
     chosen = {lang: within_bytes(rows, max_bytes) for lang, rows in groupby(firsts.collect(), lambda row: row.lang)}
     if len(chosen) > MAX_LANGUAGES:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} values")

@@ -10,11 +10,13 @@ from collections.abc import Iterable
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from payrisk.llm.batches import valid_text
 
+_SLOTS_PER_ROW = 4
+
 
 def text_keys(docs: DataFrame, *columns: str) -> DataFrame:
     """The named columns of the rows that have a text, with its hash as ``key`` and its ``size`` in bytes."""
@@ -33,6 +35,18 @@ def first_keys(keys: DataFrame, max_rows: int, max_bytes: int) -> list[Row]:
     return within_bytes(keys.orderBy("key", "label").limit(max_rows).collect(), max_bytes)
 
 
+def keys_per_group(keys: DataFrame, group: str, max_rows: int) -> DataFrame:
+    """At most ``max_rows`` distinct keys of each group, with their ``size``.
+
+    A group's keys are dealt into a fixed number of slots, and each slot keeps its smallest. That is an ordinary
+    aggregation over many tasks, so only the slots' winners meet in one, however large the group is.
+    """
+    slot = F.pmod("key", F.lit(_SLOTS_PER_ROW * max_rows))
+    winners = keys.groupBy(group, slot).agg(F.min("key").alias("key"), F.min_by("size", "key").alias("size"))
+    ranked = winners.withColumn("rank", F.row_number().over(Window.partitionBy(group).orderBy("key")))
+    return ranked.where(F.col("rank") <= max_rows).select(group, "key", "size")
+
+
 def within_bytes(keys: Iterable[Row], max_bytes: int) -> list[Row]:
     """The keys, in order, whose texts still fit."""
     chosen = []
