@@ -19,7 +19,8 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "6g",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
     }
-    session = build_session("local[*]", config)
+    # A failed task is tried again, as on a cluster.
+    session = build_session("local[*,2]", config)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
