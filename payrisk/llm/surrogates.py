@@ -49,10 +49,13 @@ def replace_personal_data(docs: DataFrame, key: str, kinds_column: str | None =
 
     between = F.split(text, _mention_pattern(F.col("names")))
     new_text = F.array_join(F.zip_with(between, "new.surrogate", lambda kept, new: F.concat_ws("", kept, new)), "")
-    changed = marked.join(in_order, "row").select(
-        F.col("doc").withField("text", new_text).alias("doc"), F.col("new.kind").alias("kinds")
+    no_kinds = F.array().cast("array<string>")
+    # A name made of titles alone, such as "Herr Professor", marks its row but gives nothing to replace.
+    changed = marked.join(in_order, "row", "left").select(
+        F.col("doc").withField("text", F.coalesce(new_text, text)).alias("doc"),
+        F.coalesce("new.kind", no_kinds).alias("kinds"),
     )
-    result = changed.unionByName(rows.where(~has_mention).withColumn("kinds", F.array().cast("array<string>")))
+    result = changed.unionByName(rows.where(~has_mention).withColumn("kinds", no_kinds))
     if kinds_column:
         result = result.withColumn("doc", F.col("doc").withField(kinds_column, F.col("kinds")))
     return result.select("doc.*")
