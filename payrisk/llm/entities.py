@@ -15,11 +15,20 @@ from itertools import chain
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from payrisk.llm.names import ALL_GIVEN_NAMES, GENDERED_ENDING, SPELLINGS, TITLES, given_name_swaps
+from payrisk.llm.names import (
+    ALL_GIVEN_NAMES,
+    GENDERED_ENDING,
+    INTRODUCTIONS,
+    PARTICLES,
+    SPELLINGS,
+    TITLES,
+    given_name_swaps,
+)
 
 WORD_START, WORD_END = r"(?<![\p{L}\d])", r"(?![\p{L}\d])"
 
 _NAME_WORD = r"(?:[DO]['’])?\p{Lu}\p{Ll}++(?:-?\p{Lu}\p{Ll}++)?"
+_HEX_GROUP = r"(?::\p{XDigit}{1,4}+)"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 # What stands before a secret and stays: the setting it is assigned to, or its issuer's prefix.
 _ASSIGNMENT = r"""(?i:password|passwd|secret|token|api[_-]?key)["']?(?: ?= ?["']?|: ?["']|: (?=[^\s\d]{0,64}\d))"""
@@ -41,13 +50,25 @@ def _any_of(words: Iterable[str]) -> str:
 _GIVEN_NAME = _any_of(ALL_GIVEN_NAMES)
 _TITLE = _any_of(TITLES)
 _LOWER_CASE_INITIALS = "".join(sorted({title[0] for title in TITLES if title.islower()}))
+_PARTICLES = f"(?:{_any_of(PARTICLES)} ){{0,2}}"
+_NAME_PART = rf"(?:\p{{Lu}}\. ){{0,2}}{_PARTICLES}{_NAME_WORD}"
+_ANNOUNCED_NAME = f"{_NAME_PART}(?: {_NAME_PART})?"
 # The lookaheads spare most places the long lists.
 PERSON = (
-    rf"(?=[\p{{Lu}}{_LOWER_CASE_INITIALS}]\p{{L}}++\.? \p{{Lu}}){WORD_START}"
-    rf"(?:(?:{_TITLE} ){{1,2}}{_NAME_WORD}(?: {_NAME_WORD})?|(?:{_GIVEN_NAME} ){{1,2}}{_NAME_WORD}){WORD_END}"
+    rf"(?=[\p{{Lu}}{_LOWER_CASE_INITIALS}]){WORD_START}"
+    rf"(?:(?=\p{{L}}++\.? {_PARTICLES}\p{{Lu}})"
+    rf"(?:(?:{_TITLE} ){{1,2}}{_ANNOUNCED_NAME}|(?:{_GIVEN_NAME} ){{1,2}}{_NAME_PART})"
+    rf"|(?<=\p{{L}} )(?<=(?iu:{_any_of(INTRODUCTIONS)}) ){_ANNOUNCED_NAME}){WORD_END}"
 )
 
 
+def name_words(text: Column) -> Column:
+    """The distinct words of the names of the persons in a text, without titles, initials and particles."""
+    persons = F.array_join(F.regexp_extract_all(text, F.lit(PERSON), 0), " ")
+    titles = [title.rstrip(".") for title in TITLES]
+    return F.array_except(F.regexp_extract_all(persons, F.lit(_NAME_WORD), 0), F.lit(titles))
+
+
 @dataclass(frozen=True)
 class Kind:
     """A kind of personal data.
@@ -115,6 +136,14 @@ def _in_layout(mention: Column, stand_in: Column) -> Column:
     return _by_character(mention, change)
 
 
+def _in_case(mention: Column, stand_in: Column) -> Column:
+    return F.when(mention == F.upper(mention), F.upper(stand_in)).otherwise(stand_in)
+
+
+def _draw_hexadecimal(value: Column, seed: Column, attempt: int) -> Column:
+    return _scrambled(value, seed, "abcdef")
+
+
 def _draw_email(value: Column, seed: Column, attempt: int) -> Column:
     without_ending = F.regexp_replace(value, r"[^.]+$", "")
     return F.concat(_scrambled(_lengthened(without_ending, attempt), seed), F.substring_index(value, ".", -1))
@@ -182,7 +211,7 @@ FORMATTED_KINDS = (
         r"[\p{L}\d][\p{L}\d._%+-]{0,63}+@[\p{L}\d-]++(?:\.[\p{L}\d-]++){0,8}\.\p{L}{2,}+",
         _draw_email,
         value=F.lower,
-        render=lambda mention, stand_in: F.when(mention == F.upper(mention), F.upper(stand_in)).otherwise(stand_in),
+        render=_in_case,
         hint="@",
     ),
     Kind(
@@ -195,6 +224,22 @@ FORMATTED_KINDS = (
         hint="[-=:_I](?<=[=:_]|A[KS]I|xox.-)",
     ),
     Kind("ip_address", rf"(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.?\d)", _draw_ip_address),
+    Kind(
+        "ipv6_address",
+        rf"\p{{XDigit}}{{4}}(?:{_HEX_GROUP}{{7}}|{_HEX_GROUP}{{1,5}}:{_HEX_GROUP}{{1,5}})",
+        _draw_hexadecimal,
+        F.lower,
+        _in_case,
+        hint=f"{_HEX_GROUP}:",
+    ),
+    Kind(
+        "mac_address",
+        r"\p{XDigit}{2}(?::\p{XDigit}{2}){5}",
+        _draw_hexadecimal,
+        F.lower,
+        _in_case,
+        hint=f"{_HEX_GROUP}:",
+    ),
     Kind("iban", r"[A-Z]{2}\d\d(?: ?[A-Z\d]{4}){2,6}(?: ?[A-Z\d]{0,3}\d){1,2}", _draw_iban, _compact, _in_layout),
     Kind(
         "card",

@@ -26,12 +26,19 @@ TITLES = tuple(
     """Dr Dr. Frau Herr Herrn Madame Miss Mme Monsieur Mr Mr. Mrs Mrs. Ms Ms. Prof. Professor Señor Señora Sr. Sra.
     господин госпожа κύριος κυρία""".split()
 )
-# The endings by which Slavic and Greek family names show gender.
-GENDERED_ENDING = "(?:[ое]ва?|ина?|ский|ская|[oe]va?|sk[ia]|ος|ου|ης?|ας?)$"
+# The words with which people introduce themselves, in English, German, French, Spanish and Russian.
+INTRODUCTIONS = ("my name is", "mein name ist", "ich heiße", "je m'appelle", "je m’appelle", "me llamo", "меня зовут")
+# Small words that may stand before a family name.
+PARTICLES = tuple("bin da de del den der di dos du la le van von".split())
+# The endings by which Slavic and Greek family names, and many given names, show gender.
+GENDERED_ENDING = "(?:[ое]ва?|ина?|ский|ская|[ая]|[oe]va?|sk[ia]|[ao]|ος|ου|ης?|ας?)$"
 
 
 class Spelling(NamedTuple):
-    """The letters from which a script's family names are made up."""
+    """The letters from which a script's family names are made up.
+
+    No final completes a gendered ending, so two different names stay different whatever endings they get.
+    """
 
     consonants: str
     vowels: str
@@ -39,7 +46,7 @@ class Spelling(NamedTuple):
 
 
 SPELLINGS = {
-    "Cyrillic": Spelling("бвгдзклмнпрстф", "аеиоу", "лмнрт"),
+    "Cyrillic": Spelling("бвгдзклмнпрстф", "аеиоу", "дзлмрт"),
     "Greek": Spelling("βγδζθκλμνπρστφ", "αεηιο", "κλνρτ"),
     "Latin": Spelling("bdfgklmnprstvz", "aeiou", "lnrst"),
 }

@@ -14,8 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from payrisk.llm.entities import FORMATTED_KINDS, PERSON, WORD_END, WORD_START, Kind, all_kinds
-from payrisk.llm.names import TITLES
+from payrisk.llm.entities import FORMATTED_KINDS, PERSON, WORD_END, WORD_START, Kind, all_kinds, name_words
 from payrisk.sources.scratch import scratch_table
 
 MAX_ATTEMPTS = 40
@@ -26,9 +25,10 @@ _FORMATTED = "|".join(kind.pattern for kind in FORMATTED_KINDS)
 def replace_personal_data(docs: DataFrame, key: str, kinds_column: str | None = None) -> DataFrame:
     """The documents with all their columns, and surrogates in ``text`` for the mentions found there.
 
-    E-mail addresses, secrets, IPv4 addresses, bank accounts, cards, national ids and phone numbers keep their
-    layout and script, and have right check digits. A person is recognised by a title or a common given name.
-    The words of that name are then replaced everywhere in the document, keeping gender and script.
+    E-mail, IP and MAC addresses, secrets, bank accounts, cards, national ids and phone numbers keep their
+    layout and script, and have right check digits. A person is recognised by a title, a common given name or an
+    introduction such as "my name is". The words of that name are then replaced everywhere in the document,
+    keeping gender and script. Initials and particles such as "von" stay.
 
     Every row stays, whatever its length or id and also if repeated. Null and empty texts are unchanged. The same
     key and corpus always give the same result. ``kinds_column`` adds, or replaces, a column with the kind of
@@ -39,7 +39,7 @@ def replace_personal_data(docs: DataFrame, key: str, kinds_column: str | None =
     has_mention = _has_mention(text)
     marked = scratch_table(
         rows.where(has_mention)
-        .withColumns({"row": F.monotonically_increasing_id(), "names": _name_words(text)})
+        .withColumns({"row": F.monotonically_increasing_id(), "names": name_words(text)})
         .withColumn("mentions", F.regexp_extract_all(text, _mention_pattern(F.col("names")), 0))
     )
     mentions = marked.select("row", F.posexplode("mentions").alias("place", "mention"))
@@ -108,10 +108,5 @@ def _has_mention(text: Column) -> Column:
     return F.coalesce(found | text.rlike(PERSON), F.lit(False))
 
 
-def _name_words(text: Column) -> Column:
-    persons = F.regexp_extract_all(text, F.lit(PERSON), 0)
-    return F.array_except(F.flatten(F.transform(persons, lambda person: F.split(person, " "))), F.lit(list(TITLES)))
-
-
 def _mention_pattern(names: Column) -> Column:
     return F.concat(F.concat_ws("|", F.lit(f"{WORD_START}(?:{_FORMATTED}"), names), F.lit(f"){WORD_END}"))
