@@ -76,6 +76,7 @@ class Kind:
     ``value`` reduces a mention, ``draw`` makes a stand-in value from a value, a seed and the number of failed
     attempts, and ``render`` spells a stand-in value as a mention was spelt. The values of a ``closed`` kind
     come from a fixed list and stand in for each other. ``hint`` is a quick pattern that every mention contains.
+    ``genuine`` tells mentions from other matches of the pattern.
     """
 
     name: str
@@ -85,6 +86,7 @@ class Kind:
     render: Callable[[Column, Column], Column] = lambda mention, stand_in: stand_in
     closed: bool = False
     hint: str = r"\d"
+    genuine: Callable[[Column], Column] = lambda mention: F.lit(True)
 
 
 def _roll(seed: Column, place: Column | int, sides: Column | int) -> Column:
@@ -162,9 +164,7 @@ def _draw_ip_address(value: Column, seed: Column, attempt: int) -> Column:
     return F.concat_ws(".", *(_roll(seed, place, sides) + 1 for place, sides in enumerate([223, 254, 254, 254])))
 
 
-def _draw_card(value: Column, seed: Column, attempt: int) -> Column:
-    """A number of the same length and network with a right Luhn check digit."""
-    body = F.concat(F.left(value, F.lit(1)), _scrambled(F.substr(value, F.lit(3)), seed))
+def _with_luhn_digit(body: Column) -> Column:
     terms = F.transform(
         F.split(F.reverse(body), ""),
         lambda digit, place: F.when(place % 2 == 0, F.translate(digit, "0123456789", "0246813579")).otherwise(digit),
@@ -173,6 +173,17 @@ def _draw_card(value: Column, seed: Column, attempt: int) -> Column:
     return F.concat(body, F.pmod(-total, 10).cast("string"))
 
 
+def _is_card(mention: Column) -> Column:
+    """Digits grouped like a card's count even if mistyped. An unbroken run needs a right check digit."""
+    digits = F.regexp_replace(mention, r"\D", "")
+    return (digits != mention) | (digits == _with_luhn_digit(F.left(digits, F.length(digits) - 1)))
+
+
+def _draw_card(value: Column, seed: Column, attempt: int) -> Column:
+    """A number of the same length and network with a right check digit."""
+    return _with_luhn_digit(F.concat(F.left(value, F.lit(1)), _scrambled(F.substr(value, F.lit(3)), seed)))
+
+
 def _draw_iban(value: Column, seed: Column, attempt: int) -> Column:
     """An account of the same country and shape with right check digits."""
 
@@ -247,6 +258,7 @@ FORMATTED_KINDS = (
         _draw_card,
         _compact,
         _in_layout,
+        genuine=_is_card,
     ),
     Kind("national_id", r"\d{3}-\d\d-\d{4}", _draw_number, _compact, _in_layout),
     Kind(

@@ -28,7 +28,8 @@ def replace_personal_data(docs: DataFrame, key: str, kinds_column: str | None =
     E-mail, IP and MAC addresses, secrets, bank accounts, cards, national ids and phone numbers keep their
     layout and script, and have right check digits. A person is recognised by a title, a common given name or an
     introduction such as "my name is". The words of that name are then replaced everywhere in the document,
-    keeping gender and script. Initials and particles such as "von" stay.
+    keeping gender and script. Initials and particles such as "von" stay, and so does an unbroken run of digits
+    that fails a card's check digit.
 
     Every row stays, whatever its length or id and also if repeated. Null and empty texts are unchanged. The same
     key and corpus always give the same result. ``kinds_column`` adds, or replaces, a column with the kind of
@@ -43,8 +44,9 @@ def replace_personal_data(docs: DataFrame, key: str, kinds_column: str | None =
         .withColumn("mentions", F.regexp_extract_all(text, _mention_pattern(F.col("names")), 0))
     )
     mentions = marked.select("row", F.posexplode("mentions").alias("place", "mention"))
-    replaced = mentions.join(surrogate_table(mentions, key), "mention")
-    listed = F.sort_array(F.collect_list(F.struct("place", "kind", "surrogate")))
+    replaced = mentions.join(surrogate_table(mentions, key), "mention", "left")
+    surrogate = F.coalesce("surrogate", "mention").alias("surrogate")
+    listed = F.sort_array(F.collect_list(F.struct("place", "kind", surrogate)))
     in_order = replaced.groupBy("row").agg(listed.alias("new"))
 
     between = F.split(text, _mention_pattern(F.col("names")))
@@ -53,7 +55,7 @@ def replace_personal_data(docs: DataFrame, key: str, kinds_column: str | None =
     # A name made of titles alone, such as "Herr Professor", marks its row but gives nothing to replace.
     changed = marked.join(in_order, "row", "left").select(
         F.col("doc").withField("text", F.coalesce(new_text, text)).alias("doc"),
-        F.coalesce("new.kind", no_kinds).alias("kinds"),
+        F.coalesce(F.array_compact("new.kind"), no_kinds).alias("kinds"),
     )
     result = changed.unionByName(rows.where(~has_mention).withColumn("kinds", no_kinds))
     if kinds_column:
@@ -62,13 +64,15 @@ def replace_personal_data(docs: DataFrame, key: str, kinds_column: str | None =
 
 
 def surrogate_table(mentions: DataFrame, key: str) -> DataFrame:
-    """Each distinct ``mention`` with its ``kind`` and its ``surrogate``, spelt alike."""
+    """Each distinct genuine ``mention`` with its ``kind`` and its ``surrogate``, spelt alike."""
     if not key:
         raise ValueError("surrogates need a key")
     kinds, mention = all_kinds(key), F.col("mention")
     kind = F.coalesce(*(F.when(mention.rlike(f"^(?:{each.pattern})$"), each.name) for each in kinds))
-    classified = mentions.select("mention").distinct().withColumn("kind", kind)
-    values = scratch_table(classified.withColumn("value", _by_kind(kinds, lambda each: each.value(mention))))
+    # Stored, or the filter below would be pushed under the distinct and classify every occurrence once per kind.
+    classified = scratch_table(mentions.select("mention").distinct().withColumn("kind", kind))
+    genuine = classified.where(_by_kind(kinds, lambda each: each.genuine(mention)))
+    values = scratch_table(genuine.withColumn("value", _by_kind(kinds, lambda each: each.value(mention))))
     assigned = values.join(_distinct_stand_ins(values, kinds, key), ["kind", "value"])
     surrogate = _by_kind(kinds, lambda each: each.render(mention, F.col("stand_in")))
     return scratch_table(assigned.select("mention", "kind", surrogate.alias("surrogate")))
