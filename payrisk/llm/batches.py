@@ -96,6 +96,16 @@ def map_groups(rows: DataFrame, key: str, work: Callable[[pa.Table], Columns], s
     return rows.groupBy(key).applyInArrow(lambda group: pa.table(_typed(work(group), layout), schema=layout), schema)
 
 
+def map_cogroups(
+    rows: DataFrame, others: DataFrame, key: str, work: Callable[[pa.Table, pa.Table], Columns], schema: str
+) -> DataFrame:
+    """``map_groups`` for work that takes the rows of two tables with the same key."""
+    prepare_session(rows.sparkSession)
+    layout = to_arrow_schema(StructType.fromDDL(schema))
+    groups = rows.groupBy(key).cogroup(others.groupBy(key))
+    return groups.applyInArrow(lambda left, right: pa.table(_typed(work(left, right), layout), schema=layout), schema)
+
+
 def annotate(
     docs: DataFrame,
     describe: Callable[[pa.Array], Columns],

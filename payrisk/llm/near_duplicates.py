@@ -20,18 +20,17 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from payrisk.llm.arrays import list_column
-from payrisk.llm.batches import Columns, annotate, map_groups, valid_text
+from payrisk.llm.batches import Columns, map_groups, valid_text
 from payrisk.llm.joins import split_by_keys, with_group
-from payrisk.llm.shingles import RESOLUTION, ShingleWeights, fit_shingle_weights
+from payrisk.llm.shingles import Bags, ShingleWeights, map_with_frequencies, packed_frequencies
 from payrisk.llm.weighted_minhash import ConsistentSampler, spanning_links
 from payrisk.operators.graph import connected_components
 from payrisk.operators.joins import lookup, without_key_in
-from payrisk.sources.scratch import scratch_table
+from payrisk.sources.scratch import scratch_table, short_lived_shuffles
 
 # What a text takes in a tile besides its bytes. This also bounds the number of texts there.
 _OVERHEAD_BYTES = 1024
@@ -46,7 +45,6 @@ class NearDuplicateSettings:
     threshold: float = 0.8
     bands: int = 24
     rows: int = 6
-    idf_resolution: int = RESOLUTION
     block_bytes: int = 2 << 20
     seed: int = 0
 
@@ -59,8 +57,8 @@ def near_duplicate_classes(docs: DataFrame, settings: NearDuplicateSettings = Ne
     and the hash of the text breaks a tie. All copies of a repeated row get the same result. Texts are compared
     whole, other columns are ignored, and no rows give none.
     """
-    rows, shared = _classify(docs, settings)
-    return with_group(rows, shared, "fingerprint").select(
+    _, shared = _classify(docs, settings)
+    return with_group(docs.select("doc_id", _fingerprint()), shared, "fingerprint").select(
         "doc_id",
         F.coalesce("class_id", "doc_id").alias("class_id"),
         F.coalesce("class_size", F.lit(1)).alias("class_size"),
@@ -72,7 +70,7 @@ def drop_near_duplicates(docs: DataFrame, settings: NearDuplicateSettings = Near
     """Exactly one row of each class, the kept one, with all its columns."""
     rows, shared = _classify(docs, settings)
     key = ["fingerprint", "doc_id"]
-    beaten = with_group(rows.distinct(), shared, "fingerprint").where(~_is_kept())
+    beaten = with_group(rows, shared, "fingerprint").where(~_is_kept())
     keyed = docs.select(_fingerprint(), "doc_id", F.struct("*").alias("doc"))
     suspected, unique = split_by_keys(keyed, shared, "fingerprint")
     once_each = suspected.groupBy(*key).agg(F.first("doc").alias("doc"))
@@ -88,20 +86,23 @@ def _fingerprint() -> Column:
 
 
 def _classify(docs: DataFrame, settings: NearDuplicateSettings) -> tuple[DataFrame, DataFrame]:
-    """Every row's ``doc_id`` and ``fingerprint``, and a description of the texts whose class has several rows."""
-    weights = fit_shingle_weights(docs, settings.shingle_words, settings.idf_resolution)
-    shared_weights = docs.sparkSession.sparkContext.broadcast(weights)
-    rows = scratch_table(_signatures(docs, shared_weights, settings))
+    """Each ``doc_id`` and ``fingerprint`` once, and a description of the texts whose class has several rows."""
+    n_docs, n_bytes = docs.select(valid_text()).agg(F.count("*"), F.sum(F.octet_length("text"))).first()
+    n_blocks = ((n_bytes or 0) + n_docs * _OVERHEAD_BYTES) // settings.block_bytes + 1
+    weights = ShingleWeights(settings.shingle_words, n_docs)
+    with short_lived_shuffles(docs.sparkSession):
+        rows = scratch_table(_signatures(docs, n_blocks, weights, settings))
+    alike = (F.first(name).alias(name) for name in ("buckets", "frequencies"))
     texts = scratch_table(
         rows.groupBy("fingerprint", "size")
-        .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"), F.first("buckets").alias("buckets"))
+        .agg(F.min("doc_id").alias("doc_id"), F.sum("copies").alias("copies"), *alike)
         .withColumn("node", F.monotonically_increasing_id())
     )
     entries = scratch_table(_shared_buckets(texts))
     by_size = F.sort_array(F.collect_list(F.struct("members", "pivot")), asc=False)
     pivots = entries.groupBy("node").agg(F.slice(F.array_distinct(by_size["pivot"]), 1, _PIVOTS).alias("pivots"))
     candidates = scratch_table(texts.join(pivots, "node"))
-    compare = partial(_links, _with_text(candidates, docs), shared_weights, settings.threshold)
+    compare = partial(_links, _with_text(candidates, docs), weights, settings.threshold)
 
     nodes = candidates.select("node", "size", F.col("node").alias("class"))
     nodes = _merged(nodes, compare(_home_tiles(candidates, settings.block_bytes), nodes))
@@ -109,20 +110,30 @@ def _classify(docs: DataFrame, settings: NearDuplicateSettings) -> tuple[DataFra
     return rows.select("doc_id", "fingerprint"), scratch_table(_described(texts, nodes))
 
 
-def _signatures(docs: DataFrame, weights: Broadcast[ShingleWeights], settings: NearDuplicateSettings) -> DataFrame:
+def _signatures(docs: DataFrame, n_blocks: int, weights: ShingleWeights, settings: NearDuplicateSettings) -> DataFrame:
+    """Each distinct row with its ``copies``, its ``buckets`` and the document ``frequencies`` of its shingles."""
     sampler = docs.sparkSession.sparkContext.broadcast(ConsistentSampler(settings.bands, settings.rows, settings.seed))
 
-    def sign(texts: pa.Array) -> Columns:
-        bags = weights.value.of(texts)
-        worded = np.flatnonzero(np.diff(bags.bounds))
-        buckets = pa.array(sampler.value.buckets(bags).ravel())
-        return {
-            "size": pc.add(pc.binary_length(texts).fill_null(0).cast(pa.int64()), _OVERHEAD_BYTES),
-            "buckets": list_column(np.repeat(worded, settings.bands), len(texts), buckets),
+    def sign(block: pa.Table, counts: Bags, frequencies: np.ndarray) -> Columns:
+        worded = np.flatnonzero(np.diff(counts.bounds))
+        buckets = pa.array(sampler.value.buckets(weights.of_counts(counts, frequencies)).ravel())
+        return {name: block[name].combine_chunks() for name in ("doc_id", "fingerprint", "copies")} | {
+            "size": pc.binary_length(block["text"]).fill_null(0).to_numpy().astype(np.int64) + _OVERHEAD_BYTES,
+            "buckets": list_column(np.repeat(worded, settings.bands), block.num_rows, buckets),
+            "frequencies": packed_frequencies(counts, frequencies),
         }
 
-    keyed = docs.select("doc_id", _fingerprint(), "text")
-    return annotate(keyed, sign, "size long, buckets array<long>", ["doc_id", "fingerprint"])
+    # The id spreads the copies of a text over all blocks, and the repeats of a row take the room of one.
+    blocks = (
+        docs.select("doc_id", _fingerprint(), valid_text())
+        .withColumn("block", F.pmod(F.xxhash64("doc_id", "fingerprint"), F.lit(n_blocks)))
+        .repartition("block")
+        .groupBy("block", "fingerprint", "doc_id")
+        .agg(F.count("*").alias("copies"), F.first("text").alias("text"))
+    )
+    keys = f"doc_id {blocks.schema['doc_id'].dataType.simpleString()}, fingerprint string"
+    schema = f"{keys}, copies long, size long, buckets array<long>, frequencies binary"
+    return map_with_frequencies(blocks, weights.width, n_blocks, sign, schema)
 
 
 def _shared_buckets(texts: DataFrame) -> DataFrame:
@@ -134,10 +145,10 @@ def _shared_buckets(texts: DataFrame) -> DataFrame:
 
 
 def _with_text(candidates: DataFrame, docs: DataFrame) -> DataFrame:
-    """``node``, ``buckets`` and ``text`` of the texts that share any bucket. No others are shuffled."""
+    """``node``, ``buckets``, ``frequencies`` and ``text`` of the texts that share any bucket."""
     suspected, _ = split_by_keys(docs.select(_fingerprint(), "doc_id", valid_text()), candidates, "fingerprint")
     found = lookup(suspected.distinct(), candidates, ["fingerprint", "doc_id"])
-    return scratch_table(found.select("node", "buckets", "text"))
+    return scratch_table(found.select("node", "buckets", "frequencies", "text"))
 
 
 def _in_blocks(nodes: DataFrame, group: str, block_bytes: int) -> DataFrame:
@@ -176,14 +187,15 @@ def _remaining_tiles(entries: DataFrame, nodes: DataFrame, block_bytes: int) ->
 
 
 def _links(
-    texts: DataFrame, weights: Broadcast[ShingleWeights], threshold: float, tiles: DataFrame, nodes: DataFrame
+    texts: DataFrame, weights: ShingleWeights, threshold: float, tiles: DataFrame, nodes: DataFrame
 ) -> DataFrame:
     """The links, as ``start`` and ``end``, that the tiles find between the classes of their nodes."""
 
     def link(tile: pa.Table) -> Columns:
         classes = tile["class"].to_numpy()
         buckets = pc.list_flatten(tile["buckets"]).to_numpy().reshape(tile.num_rows, -1)
-        links = spanning_links(weights.value.of(tile["text"].combine_chunks()), buckets, classes, threshold)
+        bags = weights.of(tile["text"].combine_chunks(), tile["frequencies"].combine_chunks())
+        links = spanning_links(bags, buckets, classes, threshold)
         start, end = classes[np.array(list(links), int).reshape(-1, 2)].T
         return {"start": start, "end": end}
 

@@ -1,30 +1,33 @@
 """Texts as TF-IDF weighted sets of word shingles.
 
 A shingle weighs ``1 + log10(its count in the text)`` times ``1 + log10(documents / documents that have it)``.
-Document frequencies have a floor: a shingle that makes up less than one part in ``resolution`` of all the
-corpus's (document, shingle) pairs counts as being that frequent. So a text does not lose weight merely by having
-a few copies, weights mean the same at every corpus size, and at most ``resolution`` frequencies need to be known.
-Those are found and counted exactly over all documents, without shuffling a single shingle.
+Every shingle has its own document frequency, counted exactly over all documents.
+
+Texts come in blocks. Each block counts its own shingles and sends the counts, packed by spans of hashes, to the
+tasks that add them up. The totals return in the order in which they were sent, so no hash travels twice, a common
+shingle travels once per block, and no task holds more than one block or one span.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+import zlib
+from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial, reduce
 from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from payrisk.llm.arrays import bounds_of, find_sorted, run_starts, tally, window_hashes
-from payrisk.llm.batches import Batches, Columns, chunks, map_batches, valid_text
+from payrisk.llm.arrays import bounds_of, run_starts, window_hashes
+from payrisk.llm.batches import Columns, map_cogroups, map_groups
 from payrisk.llm.texts import PLAIN_WORDS, Texts, Words
 
-RESOLUTION = 1 << 17
+# A span of hashes receives about as many shingles as this many blocks have.
+_BLOCKS_PER_SPAN = 4
 
 
 class Bags(NamedTuple):
@@ -52,92 +55,79 @@ def count_shingles(texts: pa.Array, width: int) -> Bags:
     return Bags(hashes[firsts], np.diff(firsts, append=len(hashes)), np.searchsorted(firsts, bounds))
 
 
-@dataclass(frozen=True, eq=False)
+@dataclass(frozen=True)
 class ShingleWeights:
-    """The inverse document frequencies of a corpus: of its sorted ``common`` shingles, and of all others."""
+    """TF-IDF weights for shingles of ``width`` words in a corpus of ``n_docs`` documents."""
 
     width: int
-    common: np.ndarray
-    common_idf: np.ndarray
-    rare_idf: float
-
-    def of(self, texts: pa.Array) -> Bags:
-        """The TF-IDF weights of the texts' shingles."""
-        bags = count_shingles(texts, self.width)
-        idf = np.full(len(bags.hashes), self.rare_idf)
-        is_common, places = find_sorted(self.common, bags.hashes)
-        idf[is_common] = self.common_idf[places]
-        return bags._replace(amounts=(1 + np.log10(bags.amounts)) * idf)
-
-
-def fit_shingle_weights(docs: DataFrame, width: int, resolution: int = RESOLUTION) -> ShingleWeights:
-    """Read all documents twice: to find every shingle that may lie above the floor, and to count those."""
-    suspects = docs.sparkSession.sparkContext.broadcast(_summarise(docs, width, resolution, tally).hashes)
-
-    def tally_suspects(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        hashes = np.sort(hashes)
-        return tally(hashes[find_sorted(suspects.value, hashes)[0]])
-
-    exact = _summarise(docs, width, resolution, tally_suspects)
-    n_docs = max(exact.n_docs, 1)
-    floor = min(max(exact.n_pairs / resolution, 1), n_docs)
-    common = exact.counts > floor
-    idf = 1 + np.log10(n_docs / np.append(exact.counts[common], floor))
-    return ShingleWeights(width, exact.hashes[common], idf[:-1], float(idf[-1]))
-
+    n_docs: int
 
-class _Summary(NamedTuple):
-    """Document counts of sorted shingle hashes, and the numbers of documents and pairs that they come from."""
+    def of_counts(self, counts: Bags, frequencies: np.ndarray) -> Bags:
+        """The weights of counted shingles, given the document frequency of each."""
+        return counts._replace(amounts=(1 + np.log10(counts.amounts)) * (1 + np.log10(self.n_docs / frequencies)))
 
-    hashes: np.ndarray = np.zeros(0, np.uint64)
-    counts: np.ndarray = np.zeros(0, np.int64)
-    n_docs: int = 0
-    n_pairs: int = 0
+    def of(self, texts: pa.Array, frequencies: pa.Array) -> Bags:
+        """The weights of the texts' shingles, given their ``packed_frequencies``."""
+        unpacked = np.frombuffer(b"".join(map(zlib.decompress, frequencies.to_pylist())), np.int64)
+        return self.of_counts(count_shingles(texts, self.width), unpacked)
 
-    @classmethod
-    def of_rows(cls, batches: Batches) -> Iterator[_Summary]:
-        for row in (row for batch in batches for row in batch.to_pylist()):
-            hashes, counts, *totals = row.values()
-            yield cls(np.frombuffer(hashes, np.uint64), np.frombuffer(counts, np.int64), *totals)
 
-    def as_row(self) -> Columns:
-        flat = self._replace(hashes=self.hashes.tobytes(), counts=self.counts.tobytes())
-        return {name: [value] for name, value in flat._asdict().items()}
+def packed_frequencies(counts: Bags, frequencies: np.ndarray) -> list[bytes]:
+    """Per text, the document frequencies of its shingles as one small value that can travel with it."""
+    return [zlib.compress(frequencies[start:end].tobytes(), 1) for start, end in pairwise(counts.bounds.tolist())]
 
 
-def _merged(capacity: int, left: _Summary, right: _Summary) -> _Summary:
-    """Merge Misra-Gries summaries (Agarwal and others, 2012).
+def map_with_frequencies(
+    texts: DataFrame, width: int, n_blocks: int, work: Callable[[pa.Table, Bags, np.ndarray], Columns], schema: str
+) -> DataFrame:
+    """Hand ``work`` each block's rows, their counted shingles, and the document frequency of each of those.
 
-    Every shingle with more than one part in ``capacity`` of the pairs survives any order of merges, and
-    counts are exact as long as there are no more shingles than that.
+    A row has a ``text``, stands for ``copies`` documents, and lies in a ``block``. The caller must have bounded
+    the size of each of the ``n_blocks``.
     """
-    hashes = np.concatenate([left.hashes, right.hashes])
-    order = np.argsort(hashes, kind="stable")
-    firsts = np.flatnonzero(run_starts(hashes[order]))
-    counts = np.add.reduceat(np.concatenate([left.counts, right.counts])[order], firsts)
-    if len(counts) > capacity:
-        counts -= np.sort(counts)[-capacity - 1]
-    left_over = counts > 0
-    return _Summary(
-        hashes[order[firsts[left_over]]], counts[left_over], left.n_docs + right.n_docs, left.n_pairs + right.n_pairs
-    )
-
-
-def _summarise(
-    docs: DataFrame, width: int, capacity: int, count: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
-) -> _Summary:
-    def of_texts(batches: Batches) -> Iterator[_Summary]:
-        for chunk in chunks(batches):
-            hashes = count_shingles(chunk["text"], width).hashes
-            yield _Summary(*count(hashes), chunk.num_rows, len(hashes))
-
-    def total(summaries: Iterator[_Summary]) -> _Summary:
-        return reduce(partial(_merged, capacity), summaries, _Summary())
-
-    def one_per_task(rows: DataFrame, summarise: Callable[[Batches], Iterator[_Summary]]) -> DataFrame:
-        schema = "hashes binary, counts binary, n_docs long, n_pairs long"
-        return map_batches(rows, lambda batches: [total(summarise(batches)).as_row()], schema)
-
-    n_mergers = math.isqrt(docs.sparkSession.sparkContext.defaultParallelism)
-    merged = one_per_task(one_per_task(docs.select(valid_text()), of_texts).repartition(n_mergers), _Summary.of_rows)
-    return total(_Summary.of_rows(merged.toArrow().to_batches()))
+    n_spans = math.ceil(n_blocks / _BLOCKS_PER_SPAN)
+
+    def count(block: pa.Table) -> Columns:
+        bags = count_shingles(block["text"].combine_chunks(), width)
+        hashes, _, documents = _totals(bags.hashes, np.repeat(block["copies"].to_numpy(), np.diff(bags.bounds)))
+        spans = ((hashes >> 32) * n_spans >> 32).view(np.int64)
+        bounds = np.append(np.flatnonzero(run_starts(spans)), len(spans))
+        return {
+            "block": np.full(len(bounds) - 1, block["block"][0].as_py()),
+            "span": spans[bounds[:-1]],
+            "hashes": _binary_column(hashes, bounds),
+            "documents": _binary_column(documents, bounds),
+        }
+
+    def add_up(span: pa.Table) -> Columns:
+        _, places, totals = _totals(_numbers(span["hashes"]), _numbers(span["documents"]))
+        bounds = bounds_of(pc.binary_length(span["documents"]).to_numpy() // totals.itemsize)
+        return {
+            "block": span["block"].to_numpy(),
+            "span": span["span"].to_numpy(),
+            "documents": _binary_column(totals[places], bounds),
+        }
+
+    def hand_over(block: pa.Table, totals: pa.Table) -> Columns:
+        bags = count_shingles(block["text"].combine_chunks(), width)
+        _, places = np.unique(bags.hashes, return_inverse=True)
+        return work(block, bags, _numbers(totals.sort_by("span")["documents"])[places])
+
+    counted = map_groups(texts, "block", count, "block long, span long, hashes binary, documents binary")
+    added = map_groups(counted, "span", add_up, "block long, span long, documents binary")
+    return map_cogroups(texts, added, "block", hand_over, schema)
+
+
+def _totals(hashes: np.ndarray, amounts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct hashes in order, the place of every given one among them, and the sums of their amounts."""
+    distinct, places = np.unique(hashes, return_inverse=True)
+    return distinct, places, np.bincount(places, amounts).astype(np.int64)
+
+
+def _binary_column(numbers: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    buffers = [None, pa.py_buffer(bounds * numbers.itemsize), pa.py_buffer(numbers)]
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers).cast(pa.binary())
+
+
+def _numbers(column: pa.ChunkedArray) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_numpy()), np.int64)

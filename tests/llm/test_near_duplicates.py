@@ -14,20 +14,19 @@ import pytest
 from payrisk.llm import near_duplicates
 from payrisk.llm.joins import split_by_keys
 from payrisk.llm.near_duplicates import NearDuplicateSettings, near_duplicate_classes
-from payrisk.llm.shingles import RESOLUTION, Bags, fit_shingle_weights
+from payrisk.llm.shingles import Bags, ShingleWeights
 from payrisk.llm.weighted_minhash import ConsistentSampler
 from tests.builders import by_key
 from tests.llm.corpora import ODD_TEXTS, documents, prose
 
 
-def plain_weights(texts, resolution=RESOLUTION):
+def plain_weights(texts):
     bags = []
     for text in texts:
         words = re.findall(rb"[0-9a-z\x80-\xff]+", (text or "").encode().lower())
         bags.append(Counter(tuple(words[at : at + 5]) for at in range(max(len(words) - 4, bool(words)))))
     frequency = Counter(shingle for bag in bags for shingle in bag)
-    floor = frequency.total() / resolution
-    idf = {shingle: 1 + math.log10(len(texts) / max(count, floor)) for shingle, count in frequency.items()}
+    idf = {shingle: 1 + math.log10(len(texts) / count) for shingle, count in frequency.items()}
     return [Counter({shingle: (1 + math.log10(n)) * idf[shingle] for shingle, n in bag.items()}) for bag in bags]
 
 
@@ -62,16 +61,29 @@ def test_samples_agree_as_often_as_the_weighted_similarity(factor):
     assert (first == second).mean() == pytest.approx(similarity, abs=0.03)
 
 
-@pytest.mark.parametrize(("resolution", "partitions"), [(RESOLUTION, 1), (300, 7)])
-def test_frequencies_are_exact_above_the_floor_however_rows_are_spread(spark, resolution, partitions):
+@pytest.mark.parametrize(("n_blocks", "partitions"), [(1, 1), (30, 7)])
+def test_frequencies_are_exact_however_rows_are_spread(spark, n_blocks, partitions):
     texts = [f"{prose(number, 30)} {prose(-(number % 3), 8)} {prose(0.5 + number % 40, 8)}" for number in range(120)]
-    weights = fit_shingle_weights(documents(spark, texts).repartition(partitions), 5, resolution)
-    bags = weights.of(pa.array(texts))
-    assert 0 < len(weights.common) <= resolution
-    for found, expected in zip(np.split(bags.amounts, bags.bounds[1:-1]), plain_weights(texts, resolution)):
+    texts += [*ODD_TEXTS, texts[0]]
+    ids = [*range(len(texts)), 7, 7]
+    texts += [texts[7]] * 2
+    docs, weights = documents(spark, texts, ids).repartition(partitions), ShingleWeights(5, len(texts))
+    rows = near_duplicates._signatures(docs, n_blocks, weights, NearDuplicateSettings()).toArrow().sort_by("doc_id")
+    bags = weights.of(pa.array(texts[:-2]), rows["frequencies"].combine_chunks())
+    for found, expected in zip(np.split(bags.amounts, bags.bounds[1:-1]), plain_weights(texts)[:-2], strict=True):
         assert sorted(found) == pytest.approx(sorted(expected.values()))
 
 
+def test_boilerplate_weighs_less_even_where_it_is_a_tiny_part_of_the_corpus(spark):
+    article, footers = prose(1, 604), [prose(2, 88), prose(3, 88)]
+    texts = [f"{article} {footer}" for footer in footers]
+    texts += [f"{prose(10 + number)} {footers[number % 2]}" for number in range(14)]
+    texts += [" ".join(map(str, range(start, start + 100_000))) for start in range(0, 1_200_000, 100_000)]
+    # The first two have a weighted similarity of 0.82, but of 0.77 if their footers weighed as much as the article.
+    found = by_key(near_duplicate_classes(documents(spark, texts)), "doc_id", "class_id")
+    assert found == {number: number for number in range(len(texts))} | {1: 0}
+
+
 @pytest.mark.parametrize("block_bytes", [8_000, 1 << 20])
 def test_classes_equal_those_of_comparing_all_pairs(spark, block_bytes):
     long = prose(1, 700).split()
