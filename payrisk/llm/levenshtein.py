@@ -39,7 +39,7 @@ class _Node:
 
 
 class LexiconAutomaton:
-    """Finds the closest pattern for many words at once. A word's first letter must be right."""
+    """Finds the closest pattern for many words at once. An error may lie in any letter."""
 
     def __init__(self, patterns: Sequence[Pattern]) -> None:
         self._patterns = patterns
@@ -51,7 +51,9 @@ class LexiconAutomaton:
         # The last column stands for every letter that no pattern has.
         self._next = np.full((64, len(self._letters) + 1), _UNKNOWN, np.int32)
         self._number({})
-        self._number({self._root: 0})
+        start: dict[_Node, int] = {}
+        _reach(start, self._root, 0)
+        self._number(start)
 
     def match(self, words: Texts) -> tuple[np.ndarray, np.ndarray]:
         """Per word, its pattern's number or ``NO_TERM``, and the edits. The first pattern wins a tie."""
@@ -79,22 +81,15 @@ class LexiconAutomaton:
 
     def _after(self, state: dict[_Node, int], letter: str | None) -> dict[_Node, int]:
         reached: dict[_Node, int] = {}
-
-        def reach(node: _Node, edits: int) -> None:
-            if edits < reached.get(node, node.most_edits + 1):
-                reached[node] = edits
-                if node.any_ending:
-                    reach(node.any_ending, edits)
-                for skipped in node.children.values():
-                    reach(skipped, edits + 1)
-
         for node, edits in state.items():
             if letter in node.children:
-                reach(node.children[letter], edits)
-            if node is not self._root:
-                reach(node, edits if node.absorbs else edits + 1)
+                _reach(reached, node.children[letter], edits)
+            if node.absorbs:
+                _reach(reached, node, edits)
+            elif edits < node.most_edits:
+                _reach(reached, node, edits + 1)
                 for replaced in node.children.values():
-                    reach(replaced, edits + 1)
+                    _reach(reached, replaced, edits + 1)
         return reached
 
     def _number(self, state: dict[_Node, int]) -> int:
@@ -109,6 +104,16 @@ class LexiconAutomaton:
         return number
 
 
+def _reach(state: dict[_Node, int], node: _Node, edits: int) -> None:
+    """Add a node to a state, and all that follow from it without reading a letter."""
+    if edits < state.get(node, node.most_edits + 1):
+        state[node] = edits
+        if node.any_ending:
+            _reach(state, node.any_ending, edits)
+        for skipped in node.children.values():
+            _reach(state, skipped, edits + 1)
+
+
 def _trie(patterns: Sequence[Pattern]) -> _Node:
     root = _Node()
     for number, pattern in enumerate(patterns):

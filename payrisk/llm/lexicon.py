@@ -73,9 +73,9 @@ class Lexicon:
         return LexiconAutomaton([term.pattern for term in self.terms])
 
 
-def word_pattern(word: str) -> Pattern:
-    """A whole word, allowed one edit from five letters on and two from nine."""
-    return Pattern(word, max_edits=(len(word) >= 5) + (len(word) >= 9))
+def word_pattern(word: str, stem: bool = False) -> Pattern:
+    """A whole word or a stem, allowed one edit from five letters on and two from nine."""
+    return Pattern(word, max_edits=(len(word) >= 5) + (len(word) >= 9), stem=stem)
 
 
 def folded_words(texts: Texts) -> Words:
@@ -174,7 +174,7 @@ def _telling_patterns(uses: _WordUses) -> Iterator[Pattern]:
             return
         best = left[np.argmax(surprise * preference[left])]
         word = uses.vocabulary[first[best]].as_py()
-        yield Pattern(word[: length[best]], stem=True) if length[best] else word_pattern(word)
+        yield word_pattern(word[: length[best]], stem=True) if length[best] else word_pattern(word)
         unexplained[toxic_rows[start[best] : end[best]]] /= 2
         left = left[(end[left] <= start[best]) | (start[left] >= end[best])]
 

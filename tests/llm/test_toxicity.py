@@ -17,11 +17,10 @@ PATTERNS = st.builds(Pattern, st.text("abé", min_size=1, max_size=6), st.intege
 def closest_by_table(word, patterns):
     found = []
     for number, pattern in enumerate(patterns):
-        if word[:1] == pattern.text[0]:
-            ends = range(1, len(word) + 1) if pattern.stem else [len(word)]
-            edits = min(edit_distance(word[1:end], pattern.text[1:]) for end in ends)
-            if edits <= pattern.max_edits:
-                found.append((edits, number))
+        ends = range(len(word) + 1) if pattern.stem else [len(word)]
+        edits = min(edit_distance(word[:end], pattern.text) for end in ends)
+        if edits <= pattern.max_edits:
+            found.append((edits, number))
     return min(found, default=(0, NO_TERM))
 
 
@@ -67,5 +66,19 @@ def test_labels_teach_new_stems_and_clear_innocent_words(spark):
     assert "morons" in lexicon.harmless
 
 
+def test_a_learned_stem_is_found_with_an_error_in_any_letter(spark):
+    def text(number):
+        insult = f"zrakvyp{'aeiou'[number // 5 % 5]}{prose(number, 1)}" if number % 5 == 0 else "zrakvyl"
+        return f"{prose(number, 40)} {insult} {prose(number + 0.5, 40)}"
+
+    docs = documents(spark, [text(number) for number in range(200)])
+    lexicon = learn_lexicon(docs, labels(spark, "toxic", [int(number % 5 == 0) for number in range(200)]))
+    # Misspellings made up for the test, and the clean texts' word that resembles the stem.
+    misspelt = ["zrokvypa", "zrkvypa", "zrakkvypa", "srakvypa", "rakvypa", "azrakvypa"]
+    scored = score_toxicity(documents(spark, [*misspelt, "zrakvyl"]), lexicon).collect()
+    found = {row.text: [(hit.term, hit.edits) for hit in row.hits] for row in scored}
+    assert found == dict.fromkeys(misspelt, [("zrakvyp", 1)]) | {"zrakvyl": []}
+
+
 def test_without_labels_the_known_words_are_the_lexicon(spark):
     assert learn_lexicon(documents(spark, ["text", None]), labels(spark, "toxic", [None, 1])) == Lexicon.of()
