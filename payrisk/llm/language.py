@@ -7,11 +7,13 @@ phrases, times the bits needed to point into that reference, estimates the cross
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 from itertools import chain, groupby, zip_longest
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,8 +38,8 @@ def fit_language_model(
     """One suffix automaton per value of ``lang``. Rows with a null ``lang`` or without letters teach nothing.
 
     Per language, at most ``max_rows`` distinct texts of together ``max_bytes`` are sampled. They take turns
-    to give passages to a reference text of ``reference_bytes``. More than ``MAX_LANGUAGES`` raise an error,
-    which bounds the model that is broadcast.
+    to give passages, chosen by hash from their whole length, to a reference text of ``reference_bytes``. More
+    than ``MAX_LANGUAGES`` raise an error, which bounds the model that is broadcast.
     """
     keys = text_keys(docs.where(F.col("lang").isNotNull()), "lang")
     firsts = keys_per_group(keys, "lang", max_rows).orderBy("lang", "key").limit(MAX_LANGUAGES * max_rows + 1)
@@ -99,6 +101,9 @@ def _reference_text(texts: pa.Array, size: int) -> bytes:
     passages = []
     for start, end in zip(bounds, bounds[1:]):
         words = data[start:end].split()
-        passages.append([b" ".join(words[at : at + _PASSAGE_WORDS]) for at in range(0, len(words), _PASSAGE_WORDS)])
+        own = [b" ".join(words[at : at + _PASSAGE_WORDS]) for at in range(0, len(words), _PASSAGE_WORDS)]
+        # Each text has its own order, so a passage that many share does not take the same turn in all of them.
+        order = partial(xxhash.xxh3_64_intdigest, seed=xxhash.xxh3_64_intdigest(data[start:end]))
+        passages.append(sorted(own, key=order))
     in_turns = filter(None, chain.from_iterable(zip_longest(*passages)))
     return b"".join(passage + b" " for passage in dict.fromkeys(in_turns))[:size]

@@ -56,6 +56,15 @@ def test_unseen_texts_are_identified_although_one_language_has_little_text(spark
     assert all(0.9 < score <= 1 for _, score in predicted.values())
 
 
+def test_a_language_is_learned_from_whole_texts_although_they_open_in_another(spark):
+    headed = [f"{prose(number, 32, LANGUAGES['cc'])} {prose(number, 640)}" for number in range(40)]
+    plain = [prose(100 + number, 640, LANGUAGES["bb"]) for number in range(40)]
+    docs = documents(spark, headed + plain, lang=["aa"] * 40 + ["bb"] * 40)
+    model = fit_language_model(docs, reference_bytes=6000)
+    unseen = identify_language(documents(spark, [prose(200 + number) for number in range(20)]), model)
+    assert {row.lang_pred for row in unseen.collect()} == {"aa"}
+
+
 def test_the_whole_text_decides_and_ties_go_to_the_first_name(spark):
     model = {lang: SuffixAutomaton.of(prose(0, 500, parts).encode()) for lang, parts in LANGUAGES.items()}
     texts = [f"{prose(1, 2000)} {prose(2, 9000, LANGUAGES['bb'])}", prose(3), "12 + 3 = ́", "", None]
