@@ -3,6 +3,10 @@
 Exact copies collapse into one text first. Texts that agree on a band of samples share a bucket, and two of a
 bucket are linked if their weighted Jaccard similarity reaches the threshold. A class is a connected group.
 
+The more often a text is copied, the less its shingles weigh beside those of an edit, so TF-IDF alone would break up
+the largest groups. Texts are therefore sampled and compared under equal weights as well, and either similarity makes
+a link: shingles being common can bring two texts together, but never keeps them apart.
+
 No bucket is capped, and none is expanded into pairs. Texts are compared inside tiles of bounded size, which
 return only a spanning forest, in two phases:
 
@@ -39,7 +43,7 @@ _PIVOTS = 4
 
 @dataclass(frozen=True)
 class NearDuplicateSettings:
-    """With 24 bands of 6 rows, a pair of similarity 0.8 shares a bucket with probability 0.9993."""
+    """With 24 bands of 6 rows per weighting, a pair of similarity 0.8 shares a bucket with probability 0.9993."""
 
     shingle_words: int = 5
     threshold: float = 0.8
@@ -116,10 +120,10 @@ def _signatures(docs: DataFrame, n_blocks: int, weights: ShingleWeights, setting
 
     def sign(block: pa.Table, counts: Bags, frequencies: np.ndarray) -> Columns:
         worded = np.flatnonzero(np.diff(counts.bounds))
-        buckets = pa.array(sampler.value.buckets(weights.of_counts(counts, frequencies)).ravel())
+        buckets = sampler.value.buckets(weights.of_counts(counts, frequencies))
         return {name: block[name].combine_chunks() for name in ("doc_id", "fingerprint", "copies")} | {
             "size": pc.binary_length(block["text"]).fill_null(0).to_numpy().astype(np.int64) + _OVERHEAD_BYTES,
-            "buckets": list_column(np.repeat(worded, settings.bands), block.num_rows, buckets),
+            "buckets": list_column(np.repeat(worded, buckets.shape[1]), block.num_rows, pa.array(buckets.ravel())),
             "frequencies": packed_frequencies(counts, frequencies),
         }
 

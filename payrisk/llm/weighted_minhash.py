@@ -69,9 +69,10 @@ class ConsistentSampler:
         return bags.hashes[chosen] + scrambled(levels.astype(np.int64).view(np.uint64))
 
     def buckets(self, bags: Bags) -> np.ndarray:
-        """The same rows with a hash of each band of samples."""
-        bands = window_hashes(self.samples(bags).ravel(), self._rows)[:: self._rows].reshape(-1, self._bands)
-        return scrambled(bands + np.arange(self._bands, dtype=np.uint64)).view(np.int64)
+        """The same rows with a hash of each band of samples, drawn by the given weights and again by equal ones."""
+        samples = np.hstack([self.samples(bags), self.samples(bags._replace(amounts=np.ones_like(bags.amounts)))])
+        bands = window_hashes(samples.ravel(), self._rows)[:: self._rows].reshape(-1, 2 * self._bands)
+        return scrambled(bands + np.arange(2 * self._bands, dtype=np.uint64)).view(np.int64)
 
 
 def _level(log_weight: np.ndarray, rate: np.ndarray, shift: np.ndarray) -> np.ndarray:
@@ -89,7 +90,7 @@ def _fixed_point(values: np.ndarray) -> np.ndarray:
 
 
 def spanning_links(bags: Bags, buckets: np.ndarray, classes: np.ndarray, threshold: float) -> Iterator[tuple[int, int]]:
-    """Just enough pairs of rows to join all that share a bucket and are at least that similar.
+    """Just enough pairs of rows to join all that share a bucket and are that similar, by their weights or equal ones.
 
     Rows of one class are joined already and are not compared, so a group of near copies costs about one
     comparison per row.
@@ -105,9 +106,15 @@ def spanning_links(bags: Bags, buckets: np.ndarray, classes: np.ndarray, thresho
             continue
         spread[shingle[start:end]] = bags.amounts[start:end]
         at = ranges(bags.bounds[others], sizes[others])
-        shared = np.add.reduceat(np.minimum(spread[shingle[at]], bags.amounts[at]), bounds_of(sizes[others])[:-1])
+        overlap, starts = np.minimum(spread[shingle[at]], bags.amounts[at]), bounds_of(sizes[others])[:-1]
         spread[shingle[start:end]] = 0
-        for other in others[shared / (totals[row] + totals[others] - shared) >= threshold - _TOLERANCE].tolist():
+        by_weight = _jaccard(np.add.reduceat(overlap, starts), totals[row], totals[others])
+        by_count = _jaccard(np.add.reduceat(overlap > 0, starts, dtype=np.int32), sizes[row], sizes[others])
+        for other in others[np.maximum(by_weight, by_count) >= threshold - _TOLERANCE].tolist():
             if classes[other] != classes[row]:
                 classes[classes == classes[other]] = classes[row]
                 yield row, other
+
+
+def _jaccard(shared: np.ndarray, own: float, others: np.ndarray) -> np.ndarray:
+    return shared / (own + others - shared)

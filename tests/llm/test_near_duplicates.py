@@ -34,7 +34,9 @@ def classes_of_all_pairs(texts):
     weights, classes = plain_weights(texts), list(range(len(texts)))
     for left, right in combinations(range(len(texts)), 2):
         shared, either = (weights[left] & weights[right]).total(), (weights[left] | weights[right]).total()
-        if (texts[left] or "") == (texts[right] or "") or (shared and shared >= 0.8 * either - 1e-9):
+        n_shared, n_either = len(weights[left] & weights[right]), len(weights[left] | weights[right])
+        similar = shared >= 0.8 * either - 1e-9 or 5 * n_shared >= 4 * n_either
+        if (texts[left] or "") == (texts[right] or "") or (shared and similar):
             low, high = sorted([classes[left], classes[right]])
             classes = [low if label == high else label for label in classes]
     return {number: (label, classes.count(label), label == number) for number, label in enumerate(classes)}
@@ -109,6 +111,14 @@ def test_a_large_group_of_near_copies_is_compared_in_small_tiles_and_linear_work
     assert max(sizes) < 100 and sum(sizes) < 2200
 
 
+def test_near_copies_stay_together_however_often_their_text_is_copied(spark):
+    # Three changed words leave at least 131 of 161 shingles in common, but only about 0.6 of their weight.
+    copies = [prose(0, 150), *(edited(prose(0, 150), number, 3) for number in range(600))]
+    others = [f"{prose(0, 100)} {prose(number, 50)}" for number in range(1, 21)]
+    found = by_key(near_duplicate_classes(documents(spark, copies + others)), "doc_id", "class_id")
+    assert found == {number: 0 if number < len(copies) else number for number in range(len(copies + others))}
+
+
 def test_the_key_filter_passes_every_key_and_few_others(spark):
     rows = spark.range(50_000).selectExpr("nullif(id, 0) AS id")
     suspected, others = split_by_keys(rows, rows.where("id IS NULL OR id < 10000"), "id")
