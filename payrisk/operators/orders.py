@@ -88,10 +88,16 @@ def attempt_counts(item_attempts: DataFrame, *by: str) -> DataFrame:
     )
 
 
-def line_outcomes(lines: DataFrame, item_attempts: DataFrame) -> DataFrame:
-    """One row per order line with its attempt counts and ``weight``, its rows in order history."""
-    outcomes = distinct_lines(lines).join(attempt_counts(item_attempts), "order_item_id", "left")
-    outcomes = outcomes.fillna(0, ["attempts", "reattempts", "returns"])
+def line_outcomes(lines: DataFrame, item_attempts: DataFrame, tasks: int | None = None) -> DataFrame:
+    """One row per order line with its attempt counts and ``weight``, its rows in order history.
+
+    Left to itself, Spark reduces both sides and joins them in the same tasks, which hold all of that at once.
+    With ``tasks`` each side is reduced on its own, and at least that many tasks share the join evenly.
+    """
+    once, counts = distinct_lines(lines), attempt_counts(item_attempts)
+    if tasks:
+        once, counts = (side.repartition(tasks, "order_item_id") for side in (once, counts))
+    outcomes = once.join(counts, "order_item_id", "left").fillna(0, ["attempts", "reattempts", "returns"])
     return outcomes.withColumn("weight", F.col("copies") * F.greatest("attempts", F.lit(1)))
 
 

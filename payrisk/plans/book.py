@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from payrisk.operators import calls, cheques, credit, deliveries, legacy, limits, orders, shops
 from payrisk.settings import DEFAULTS, Settings
+from payrisk.sources.sizing import tasks_for
 from payrisk.sources.tables import Source, Tables
 
 ORDER_TABLES = ("order_items", "listings", "item_attempts", "buyers", "businesses")
@@ -67,7 +68,8 @@ class Book:
     @cached_property
     def line_outcomes(self) -> DataFrame:
         """One row per such order line, with how its deliveries went."""
-        return orders.line_outcomes(self.order_lines, self.tables["item_attempts"])
+        attempts = self.tables["item_attempts"]
+        return orders.line_outcomes(self.order_lines, attempts, tasks_for(self.tables["order_items"], attempts))
 
     @cached_property
     def order_history(self) -> DataFrame:

@@ -53,3 +53,13 @@ class Folder:
         if self.holds(name) or not self._file_system.rename(draft, self._path_class(self._path, name)):
             self._file_system.delete(draft, False)
             raise FileExistsError(f"{self.path}/{name}")
+
+
+def stored_bytes(spark: SparkSession, uris: list[str]) -> int:
+    """The total size of files as ``DataFrame.inputFiles`` names them, from one listing per folder."""
+    wanted, total = set(uris), 0
+    for parent in {uri[: uri.rindex("/") + 1] for uri in wanted}:
+        folder = spark._jvm.org.apache.hadoop.fs.Path(spark._jvm.java.net.URI(parent))
+        entries = folder.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(folder)
+        total += sum(entry.getLen() for entry in entries if entry.getPath().toUri().toString() in wanted)
+    return total

@@ -2,6 +2,8 @@
 
 import re
 from collections import Counter
+from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,6 +13,8 @@ from payrisk.catalog import entry_points
 from payrisk.operators import ordering, orders, salting
 from payrisk.operators.id_filters import may_be_among
 from payrisk.operators.joins import lookup
+from payrisk.sources import sizing
+from payrisk.sources.tables import table_path
 from payrisk.sql_definitions import definition
 from tests.builders import by_key
 from tests.compare import assert_matches_sql
@@ -185,3 +189,42 @@ def test_tables_bucketed_by_line_need_no_shuffle_by_line(spark, tiny_dir, plan):
     by_line = r"hashpartitioning\(order_?item_id"
     assert re.search(by_line, plan(Book(source).order_history))
     assert not re.search(by_line, plan(Book(bucketed).order_history))
+
+
+def test_more_order_lines_make_more_tasks_and_not_larger_ones(spark, tiny_dir, sample_dir, monkeypatch):
+    monkeypatch.setattr(sizing, "BYTES_PER_TASK", 6_000)
+
+    def most_lines_in_a_task(folder):
+        tasks = Book.open(spark, folder).line_outcomes.groupBy(F.spark_partition_id()).agg(F.sum("weight"))
+        return max(lines for _, lines in tasks.collect())
+
+    assert most_lines_in_a_task(sample_dir) < 2 * most_lines_in_a_task(tiny_dir)
+
+
+def test_tasks_follow_the_size_of_a_table_unless_it_is_bucketed(spark, tmp_path, monkeypatch):
+    rows, folder = spark.range(100).withColumn("day", F.col("id") % 2), tmp_path / "50% of lines"
+    rows.write.parquet(str(folder), partitionBy="day")
+    rows.write.bucketBy(2, "id").saveAsTable("bucketed_numbers")
+    stored = spark.read.parquet(str(folder))
+    assert sizing.tasks_for(stored) is None
+
+    monkeypatch.setattr(sizing, "BYTES_PER_TASK", 1)
+    size = sum(path.stat().st_size for path in folder.rglob("*.parquet"))
+    assert sizing.tasks_for(stored) == size
+    with configured(spark, {"spark.sql.shuffle.partitions": str(size)}):
+        assert sizing.tasks_for(stored) == size + 1
+    assert sizing.tasks_for(rows) is None and sizing.tasks_for(spark.table("bucketed_numbers")) is None
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "delivery_quality",
+    ],
+)
+def test_a_long_order_history_is_joined_in_many_tasks(spark, awkward_dir, monkeypatch, name):
+    outcomes = Mock(wraps=orders.line_outcomes)
+    monkeypatch.setattr(orders, "line_outcomes", outcomes)
+    monkeypatch.setattr(sizing, "BYTES_PER_TASK", Path(table_path(awkward_dir, "order_items")).stat().st_size // 9)
+    assert_matches_sql(QUERIES[name](spark, awkward_dir), definition(name), awkward_dir)
+    assert outcomes.called and all(call.args[2] > 8 for call in outcomes.call_args_list)
