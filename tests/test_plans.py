@@ -229,3 +229,13 @@ def test_a_long_order_history_is_joined_in_many_tasks(spark, awkward_dir, monkey
     monkeypatch.setattr(sizing, "BYTES_PER_TASK", Path(table_path(awkward_dir, "order_items")).stat().st_size // 9)
     assert_matches_sql(QUERIES[name](spark, awkward_dir), definition(name), awkward_dir)
     assert outcomes.called and all(call.args[2] > 8 for call in outcomes.call_args_list)
+
+
+@pytest.mark.parametrize("name", ["trust_score"])
+def test_joining_orders_in_many_tasks_changes_no_rating(spark, tiny_dir, monkeypatch, name):
+    expected = sorted(QUERIES[name](spark, tiny_dir).collect())
+    outcomes = Mock(wraps=orders.line_outcomes)
+    monkeypatch.setattr(orders, "line_outcomes", outcomes)
+    monkeypatch.setattr(sizing, "BYTES_PER_TASK", 4_000)
+    assert sorted(QUERIES[name](spark, tiny_dir).collect()) == expected
+    assert outcomes.called and all(call.args[2] > 8 for call in outcomes.call_args_list)
