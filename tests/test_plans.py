@@ -234,7 +234,7 @@ def test_a_long_order_history_is_joined_in_many_tasks(spark, awkward_dir, monkey
     assert outcomes.called and all(call.args[2] > 8 for call in outcomes.call_args_list)
 
 
-@pytest.mark.parametrize("name", ["trust_score"])
+@pytest.mark.parametrize("name", ["trust_score", "shop_payment_segments"])
 def test_joining_orders_in_many_tasks_changes_no_rating(spark, tiny_dir, monkeypatch, name):
     expected = sorted(QUERIES[name](spark, tiny_dir).collect())
     outcomes = Mock(wraps=orders.line_outcomes)
