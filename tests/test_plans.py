@@ -227,6 +227,7 @@ def test_tasks_follow_the_size_of_a_table_unless_it_is_bucketed(spark, tmp_path,
         "snapshot_align",
         "change_reason_counts",
         "cheque_change_v0",
+        "cheque_change_v1",
     ],
 )
 def test_a_long_order_history_is_joined_in_many_tasks(spark, awkward_dir, monkeypatch, name):
