@@ -231,6 +231,7 @@ def test_tasks_follow_the_size_of_a_table_unless_it_is_bucketed(spark, tmp_path,
         "cheque_eligibility_v1",
         "credit_change",
         "lost_cheque_usage",
+        "cohort_semi_join",
     ],
 )
 def test_a_long_order_history_is_joined_in_many_tasks(spark, awkward_dir, monkeypatch, name):
